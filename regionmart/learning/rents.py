@@ -1,0 +1,173 @@
+"""Models of rent growth: forecasts, market segments and early warnings of high pressure.
+
+A single region has too few months to learn from, so each model is fitted on all regions together.
+Every feature of a month looks backwards only.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from regionmart.analytics.rents import with_changes
+from regionmart.functions.numeric import array_median
+from regionmart.functions.periods import month_of_year, shifted, year_of
+from regionmart.learning.linear import clipped, fit_least_squares, fit_probability, indicator
+from regionmart.models.affordability import DEFAULT_RULES
+from regionmart.models.rent_series import read_monthly_index
+from regionmart.operators.clustering import k_means
+from regionmart.operators.series import MONTH, in_month_order, months_away, months_between, neighbours
+from regionmart.storage.scratch import checkpointed
+
+INDEX = "rental_price_index"
+HORIZON_MONTHS = 6
+
+# A move beyond this log ratio within months is taken for a slip, such as a lost decimal point.
+IMPLAUSIBLE_MOVE = math.log(1.25)
+
+# The stretches, in months back, whose mean growth describes where a region is in its cycle.
+GROWTH_SPANS = ((0, 2), (3, 5), (6, 8), (9, 11), (12, 17), (18, 23), (24, 35))
+
+DEFAULT_FORECAST_ORIGIN = 202412
+MIN_HISTORY_MONTHS = 24
+DEFAULT_WARNING_YEAR = 2024
+DEFAULT_PROFILE_YEARS = range(2020, 2025)
+
+
+def _with_growth_history(monthly: DataFrame) -> DataFrame:
+    """Add `drift`, the mean monthly log growth so far, and `cycle`, each span's growth above it."""
+    order = in_month_order()
+    move = F.log(F.col(INDEX) / F.lag(INDEX).over(order))
+    growth = F.when(F.abs(move) < IMPLAUSIBLE_MOVE, move / (F.col(MONTH) - F.lag(MONTH).over(order)))
+    drift = F.zeroifnull(F.avg("growth").over(order))
+    spans = [F.avg("growth").over(months_between(-far, -near)) for near, far in GROWTH_SPANS]
+    return monthly.withColumn("growth", growth).withColumns(
+        {"drift": drift, "cycle": F.array(*(F.zeroifnull(span - drift) for span in spans))}
+    )
+
+
+def _growth_features() -> list[Column]:
+    return [F.col("drift"), *(F.col("cycle")[span] for span in range(len(GROWTH_SPANS)))]
+
+
+def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataFrame:
+    """Forecast the months after the `date_id` `origin`, for regions with enough history up to it.
+
+    A region is expected to keep its drift. A regression learns, from the same month of earlier
+    years, how its cycle and its usual seasonal path add to that.
+    """
+    order = in_month_order()
+    horizons = range(1, HORIZON_MONTHS + 1)
+    origins = _with_growth_history(monthly).withColumns(
+        {
+            "history": F.row_number().over(order),
+            "recent": neighbours(INDEX, -4, 0),
+            "actuals": F.array(*(months_away(INDEX, months) for months in horizons)),
+        }
+    )
+    usual = array_median(F.sort_array(F.array_append("recent", F.col(INDEX))))
+    level = F.when(F.abs(F.log(F.col(INDEX) / usual)) < IMPLAUSIBLE_MOVE, F.col(INDEX)).otherwise(usual)
+    horizon, date_id = F.col("horizon"), F.col("date_id")
+    surprise = F.log(F.col("actual_index") / F.col("level")) - horizon * F.col("drift")
+    earlier_years = in_month_order(["region", "horizon"]).rowsBetween(Window.unboundedPreceding, -1)
+    cases = checkpointed(
+        origins.where((month_of_year() == origin % 100) & (date_id <= origin))
+        .select("*", level.alias("level"), F.posexplode("actuals").alias("step", "actual_index"))
+        .withColumn("horizon", F.col("step") + 1)
+        .withColumn("surprise", F.when((date_id < origin) & (F.abs(surprise) < IMPLAUSIBLE_MOVE), surprise))
+        .withColumn("seasonal", F.zeroifnull(F.avg("surprise").over(earlier_years)))
+        .drop("recent", "actuals")
+    )
+
+    features = [
+        F.col("seasonal"),
+        *(indicator(horizon == months) for months in horizons),
+        *(feature * horizon**power for feature in _growth_features() for power in (1, 2)),
+    ]
+    seasoned = cases.where(F.col("history") >= MIN_HISTORY_MONTHS)
+    expected = fit_least_squares(seasoned.where("surprise IS NOT NULL"), features, F.col("surprise"))
+    change = clipped(horizon * F.col("drift") + expected, HORIZON_MONTHS * IMPLAUSIBLE_MOVE)
+    return seasoned.where(date_id == origin).select(
+        "region",
+        shifted(date_id, horizon).alias("date_id"),
+        horizon,
+        "actual_index",
+        (F.col("level") * F.exp(change)).alias("forecast_index"),
+    )
+
+
+def pressure_warnings(
+    monthly: DataFrame,
+    year: int = DEFAULT_WARNING_YEAR,
+    threshold_pct: float = DEFAULT_RULES.high_change_pct,
+) -> DataFrame:
+    """For each month of `year`, the chance that annual growth is above the threshold six months on.
+
+    The model learns only from months whose outcome was known before the year began.
+    """
+    later_change = months_away("yoy_change_pct", HORIZON_MONTHS)
+    # Half of the year in question has already happened.
+    known_months = 12 - HORIZON_MONTHS
+    known_move = clipped(F.log(F.col(INDEX) / months_away(INDEX, -known_months)), IMPLAUSIBLE_MOVE)
+    examples = checkpointed(
+        _with_growth_history(with_changes(monthly))
+        .withColumns(
+            {
+                "outcome": F.round(later_change, 6) > threshold_pct,
+                "known_move": F.coalesce(known_move, known_months * F.col("drift")),
+            }
+        )
+        .where(F.isnotnull("yoy_change_pct") & (year_of() <= year))
+        .select("region", "date_id", "outcome", "known_move", "drift", "cycle")
+    )
+    settled = examples.where(F.isnotnull("outcome") & (year_of(shifted("date_id", HORIZON_MONTHS)) < year))
+    probability = fit_probability(settled, [F.col("known_move"), *_growth_features()], F.col("outcome"))
+    return examples.where(year_of() == year).select(
+        "region", "date_id", "outcome", probability.alias("probability")
+    )
+
+
+def segments(
+    monthly: DataFrame, years: Sequence[int] = DEFAULT_PROFILE_YEARS, count: int = 4
+) -> DataFrame:
+    """Group the regions by their median annual growth in each of `years`, if they have them all."""
+    profile = {f"growth_{year}": year for year in years}
+
+    def median_growth(year: int) -> Column:
+        changes = F.collect_list(F.when(year_of() == year, F.col("yoy_change_pct")))
+        return array_median(F.sort_array(changes))
+
+    profiles = checkpointed(
+        with_changes(monthly)
+        .groupBy("region")
+        .agg(*(median_growth(year).alias(name) for name, year in profile.items()))
+        .dropna()
+    )
+    return k_means(profiles, list(profile), count).select(
+        "region",
+        (sum(map(F.col, profile)) / len(profile)).alias("mean_growth_pct"),
+        F.col("cluster").alias("segment"),
+        "distance",
+    )
+
+
+def rental_forecast(
+    spark: SparkSession, data_dir: str, origin: int = DEFAULT_FORECAST_ORIGIN
+) -> DataFrame:
+    """Six months of rent forecasts per region, beside what happened."""
+    return forecast(read_monthly_index(spark, data_dir), origin)
+
+
+def pressure_early_warning(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_WARNING_YEAR
+) -> DataFrame:
+    """Which regions' rent growth is likely to be in the high-pressure range in six months."""
+    return pressure_warnings(read_monthly_index(spark, data_dir), year)
+
+
+def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four market segments of regions whose rents have grown alike."""
+    return segments(read_monthly_index(spark, data_dir))
