@@ -2,7 +2,7 @@
 
 Each lies in the `sql` folder beside its job and is written for DuckDB, by the most direct method
 and with no thought of scale. A file may read another by naming it in a `-- uses:` line, and may
-call `NUMBER(x)`, `WHOLE(x)`, `DATE_IN(x)`, `STRIP(x)` and `DATE_ID(x)` on a column.
+call the upper-case shorthands below on columns.
 """
 
 from __future__ import annotations
@@ -12,15 +12,22 @@ from functools import cache
 from pathlib import Path
 
 _SPACE = r"[ \t\n\v\f\r]*"
-_NUMBER = rf"regexp_extract(@, '^{_SPACE}([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){_SPACE}$', 1)"
+_NUMBER = rf"regexp_extract(@1, '^{_SPACE}([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){_SPACE}$', 1)"
+_DATE = rf"regexp_extract(@1, '^{_SPACE}(\d\d\d\d-\d\d-\d\d)([ T]|{_SPACE}$)', 1)"
 _SHORTHANDS = {
     "NUMBER": f"nullif(nullif(try_cast({_NUMBER} AS DOUBLE), 'inf'), '-inf')",
     "WHOLE": f"try_cast(round(try_cast({_NUMBER} AS DECIMAL(38, 18))) AS BIGINT)",
-    "DATE_IN": rf"try_cast(regexp_extract(@, '^{_SPACE}(\d{{4}}-\d\d-\d\d)([ T]|{_SPACE}$)', 1) AS DATE)",
-    "STRIP": r"regexp_replace(@, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')",
-    "DATE_ID": "CAST(year(@) * 100 + month(@) AS INTEGER)",
+    "DATE_IN": f"try_cast({_DATE} AS DATE)",
+    "STRIP": r"regexp_replace(@1, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')",
+    "DATE_ID": "CAST(year(@1) * 100 + month(@1) AS INTEGER)",
+    # Fifteen digits drop the division's binary error, so that true halves round away from zero.
+    "PER_RATE": (
+        "CASE WHEN @2 > 0 THEN "
+        "CAST(round(CAST(printf('%.15g', @1 / @2) AS DECIMAL(38, 15)), 2) AS DOUBLE) END"
+    ),
+    "PRESSURE": "if(@1 > 5 AND @2 < 40000, 'High', if(@1 > 2, 'Moderate', 'Low')) || ' Pressure'",
 }
-_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w.]+)\)")
+_CALL = re.compile(rf"\b({'|'.join(_SHORTHANDS)})\(([\w., ]+)\)")
 
 
 @cache
@@ -28,6 +35,11 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def _expand(call: re.Match) -> str:
+    columns = call[2].split(", ")
+    return re.sub(r"@(\d)", lambda slot: columns[int(slot[1]) - 1], _SHORTHANDS[call[1]])
+
+
 def has_specification(name: str) -> bool:
     return name in _files()
 
@@ -41,7 +53,7 @@ def specification(name: str) -> str:
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 include(used)
-        steps[step] = _CALL.sub(lambda call: _SHORTHANDS[call[1]].replace("@", call[2]), text)
+        steps[step] = _CALL.sub(_expand, text)
 
     include(name)
     named = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
