@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import percent_change
 from regionmart.functions.periods import date_id_at, month_of_year
-from regionmart.models.rent_series import read_monthly_index
+from regionmart.models.rent_series import INDEX, read_monthly_index
 from regionmart.operators.series import MONTH, in_month_order, months_away, months_between
 
-INDEX = "rental_price_index"
 NATIONAL_BASE = 1000.0
 
 
@@ -83,56 +85,61 @@ def adjust_seasonally(monthly: DataFrame) -> DataFrame:
 def smooth(monthly: DataFrame, level_weight: float = 0.5, trend_weight: float = 0.1) -> DataFrame:
     """Holt's linear smoothing, stepping over missing months.
 
-    Each step depends on the one before, so a region's months are folded as an array; it holds one
-    value per calendar month at most.
+    Each step depends on the one before, which no window can express. Spark sorts the months by
+    region, and each task walks through its share holding only the last level and trend.
     """
 
-    def state(month: Column, expected: Column, level: Column, trend: Column) -> Column:
-        return F.struct(
-            month.alias(MONTH),
-            expected.alias("expected_index"),
-            level.alias("level"),
-            trend.alias("trend"),
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        level = trend = 0.0
+        for batch in batches:
+            steps = []
+            for months, value in zip(batch["months"].tolist(), batch["value"].tolist()):
+                if months is None:
+                    expected, level, trend = None, value, 0.0
+                else:
+                    expected, before = level + months * trend, level
+                    level = level_weight * value + (1 - level_weight) * expected
+                    trend = trend_weight * (level - before) / months + (1 - trend_weight) * trend
+                steps.append((expected, level, trend))
+            smoothed = [pa.array(column, pa.float64()) for column in zip(*steps)]
+            yield pa.record_batch(
+                [batch["region"], batch["date_id"], *smoothed],
+                names=["region", "date_id", "expected_index", "level", "trend"],
+            )
+
+    months_since = F.col(MONTH) - F.lag(MONTH).over(in_month_order())
+    return (
+        monthly.withColumn("months", months_since)
+        .sortWithinPartitions("region", MONTH)
+        .select("region", "date_id", "months", F.col(INDEX).alias("value"))
+        .mapInArrow(
+            walk, "region string, date_id int, expected_index double, level double, trend double"
         )
-
-    def step(path: Column, reading: Column) -> Column:
-        last = F.element_at(path, -1)
-        months = reading[MONTH] - last[MONTH]
-        expected = last["level"] + months * last["trend"]
-        level = level_weight * reading[INDEX] + (1 - level_weight) * expected
-        trend = trend_weight * (level - last["level"]) / months + (1 - trend_weight) * last["trend"]
-        return F.concat(path, F.array(state(reading[MONTH], expected, level, trend)))
-
-    series = monthly.groupBy("region").agg(
-        F.sort_array(F.collect_list(F.struct(MONTH, INDEX))).alias("readings")
-    )
-    first = F.get("readings", 0)
-    start = state(first[MONTH], F.lit(None).cast("double"), first[INDEX], first[INDEX] * 0)
-    path = F.aggregate(F.slice("readings", 2, F.size("readings")), F.array(start), step)
-    return series.select("region", F.inline(path)).select(
-        "region", date_id_at(MONTH).alias("date_id"), "expected_index", "level", "trend"
     )
 
 
 def chain_regions(monthly: DataFrame) -> DataFrame:
-    """One index for all regions, linked month by month through the regions that have both months."""
+    """One index for all regions, linked month by month through the regions that have both."""
+    link = F.struct(F.count("growth").alias("regions"), F.avg("growth").alias("growth"))
     links = (
         monthly.withColumn("growth", F.log(F.col(INDEX) / months_away(INDEX, -1)))
         .groupBy(MONTH)
-        .agg(F.struct(F.count("growth").alias("regions"), F.avg("growth").alias("growth")).alias("link"))
+        .agg(link.alias("link"))
     )
     # One entry per calendar month remains, so the chaining is done on a single small map.
     calendar = links.agg(
         F.sequence(F.min(MONTH), F.max(MONTH)).alias("months"),
         F.map_from_entries(F.sort_array(F.collect_list(F.struct(MONTH, "link")))).alias("links"),
     ).select(F.explode("months").alias(MONTH), "links")
-    link = F.try_element_at("links", MONTH)
+    own = F.try_element_at("links", MONTH)
     so_far = F.map_values(F.map_filter("links", lambda month, _: month <= F.col(MONTH)))
-    growth = F.aggregate(so_far, F.lit(0.0), lambda total, each: total + F.coalesce(each["growth"], F.lit(0.0)))
+    growth = F.aggregate(
+        F.array_compact(so_far["growth"]), F.lit(0.0), lambda total, step: total + step
+    )
     return calendar.select(
         date_id_at(MONTH).alias("date_id"),
-        F.zeroifnull(link["regions"]).alias("matched_regions"),
-        F.exp(F.zeroifnull(link["growth"])).alias("link"),
+        F.zeroifnull(own["regions"]).alias("matched_regions"),
+        F.exp(F.zeroifnull(own["growth"])).alias("link"),
         (NATIONAL_BASE * F.exp(growth)).alias("national_index"),
     )
 

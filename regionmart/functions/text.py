@@ -30,11 +30,10 @@ def quoted(text: str) -> str:
 
 def number_sql(text: str) -> str:
     """Finite decimal text, with optional sign, exponent and outer white space, as a double."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return (
-        f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' AND abs({value}) < double('inf') "
-        f"THEN {value} END"
-    )
+    # The remainder by infinity leaves a finite value as it is and makes NaN of an overflow, which
+    # saves casting the text a second time to test it.
+    finite = f"nanvl(try_cast({text} AS DOUBLE) % double('inf'), NULL)"
+    return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN {finite} END"
 
 
 def whole_number_sql(text: str) -> str:

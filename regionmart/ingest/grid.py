@@ -43,9 +43,9 @@ def position(cells: Column | str, text: Column | str) -> Column:
 
 
 def first_value() -> Column:
-    """The row's leftmost non-null cell."""
+    """The row's leftmost non-null cell. It is nearly always one of the first two."""
     values = F.array_except("cells", F.array(F.lit(None).cast("string")))
-    return F.coalesce(F.get("cells", 0), F.get(values, 0))
+    return F.coalesce(F.get("cells", 0), F.get("cells", 1), F.get(values, 0))
 
 
 def first_filled() -> Column:
@@ -90,7 +90,12 @@ def other_headers(clean) -> Column:
 
 
 def with_layout(rows: DataFrame, layout: DataFrame) -> DataFrame:
-    """Give sheet rows the columns of their layout. All columns that both have must be equal."""
+    """Give sheet rows the columns of their layout. All columns that both have must be equal.
+
+    Both sides grow with the archive, so neither is broadcast. Left to itself, Spark would broadcast
+    sheet rows that compress well, and then melt them all in the few tasks that hold the layouts.
+    """
     rows = rows.withColumn("stretch", stretch())
     layout = layout.withColumn("stretch", F.explode("stretches")).drop("stretches")
-    return rows.join(layout, [name for name in rows.columns if name in layout.columns])
+    shared = [name for name in rows.columns if name in layout.columns]
+    return rows.join(layout.hint("merge"), shared)

@@ -6,6 +6,8 @@ same workbook translates the codes into terms.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ LABEL_HEADER = "Series"
 
 UNNAMED_PREFIX = "Unnamed: "
 
+LAYOUT_COLUMNS = (
+    "sheet string, header_row int, header_found boolean, key_col int, stretches array<bigint>, "
+    "terms array<string>, raw_codes array<string>"
+)
+
 
 def _is_header() -> Column:
     # One search of the whole row rules out nearly all rows before cells are looked at singly.
-    mentions_date = F.lower(F.array_join("cells", "")).contains(DATE_HEADER)
+    mentions_date = F.lower(F.concat_ws("", "cells")).contains(DATE_HEADER)
     return mentions_date & F.exists("cells", lambda text: F.lower(stripped(text)) == DATE_HEADER)
 
 
@@ -99,7 +106,9 @@ def definitions(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def labelled_layouts(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE) -> DataFrame:
+def labelled_layouts(
+    sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE
+) -> DataFrame:
     """The given files' layouts with their `terms` by column and the `raw_codes` that lack a label.
 
     Codes are looked up once per header cell, not once per rate.
@@ -119,33 +128,43 @@ def labelled_layouts(sheet_rows: DataFrame, files: DataFrame, place: grid.Place
     )
 
 
+def dated_rows(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The body rows of the data sheets that begin with a `date`, each with its file's layout."""
+    rows = sheet_rows.select("file_id", "sheet", "row_idx", "cells")
+    dated = (
+        with_parsed(rows.withColumn("date", grid.first_value()), date=as_date("date"))
+        .where("date IS NOT NULL")
+        .withColumn("key_col", grid.first_filled())
+    )
+    return grid.with_layout(dated, layouts).where("row_idx > header_row")
+
+
+def rate_cells(dated: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per filled cell of `dated_rows` with labelled layouts, under its column's term."""
+    unnamed = F.concat(F.lit(UNNAMED_PREFIX), F.col("col_idx").cast("string"))
+    term = F.coalesce(F.get("terms", "col_idx"), unnamed)
+    return (
+        dated.select("*", F.posexplode("cells").alias("col_idx", "rate_pct"))
+        .where("col_idx > key_col AND rate_pct IS NOT NULL")
+        .select(*carry, "row_idx", "col_idx", "date", term.alias("term"), "rate_pct")
+    )
+
+
 def melt_rates(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE) -> DataFrame:
     """One row per filled cell beside a date in the given files' data sheets.
 
     `rate_pct` keeps its text, and a code without a definition is its own `term`. The columns of
     `files` are carried along.
     """
-    rows = sheet_rows.select(
-        "file_id", "sheet", "row_idx", "cells", grid.first_value().alias("date")
-    )
-    dated = with_parsed(rows, date=as_date("date"), key_col=grid.first_filled()).where(
-        "date IS NOT NULL"
-    )
-    unnamed = F.concat(F.lit(UNNAMED_PREFIX), F.col("col_idx").cast("string"))
-    return (
-        grid.with_layout(dated, labelled_layouts(sheet_rows, files, place))
-        .where("row_idx > header_row")
-        .select("*", F.posexplode("cells").alias("col_idx", "rate_pct"))
-        .where("col_idx > key_col AND rate_pct IS NOT NULL")
-        .select(
-            *files.columns,
-            "row_idx",
-            "col_idx",
-            "date",
-            F.coalesce(F.get("terms", "col_idx"), unnamed).alias("term"),
-            "rate_pct",
-        )
-    )
+    layouts = labelled_layouts(sheet_rows, files, place)
+    return rate_cells(dated_rows(sheet_rows, layouts), files.columns)
+
+
+def rate_dates(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """`file_id` and `date` of the rows that hold a rate, without the cost of looking up terms."""
+    with_rate = sheet_rows.where(F.size(F.array_compact("cells")) > 1)
+    layouts = rate_layouts(sheet_rows).join(files, "file_id")
+    return dated_rows(with_rate, layouts).select("file_id", "date")
 
 
 def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from regionmart.functions.text import DATE_PATTERN, normalised_header, stripped
 from regionmart.ingest import consents, grid, rents
 from regionmart.ingest.registry import SOURCES, Source
-from regionmart.operators.columns import stack
+from regionmart.operators.columns import stack, with_parsed
+from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import checkpointed
 from regionmart.vocabulary import CONSENTS, RENTS
 
@@ -40,7 +42,7 @@ class Signature:
     """How a source's header row is recognised.
 
     `titles` maps each published title to the pattern of its variants, and `spelling` is how the
-    cleaner compares titles. `hint` is a quick search of the whole row that any header passes.
+    cleaner compares titles. `hint` is a quick search of the whole row, found twice in any header.
     """
 
     source: Source
@@ -49,29 +51,36 @@ class Signature:
     hint: str
     has_date_titles: bool = False
 
-    def published_title(self, text: Column) -> Column:
-        title = normalised_header(text)
-        return F.coalesce(*(F.when(title.rlike(words), name) for name, words in self.titles.items()))
+    def may_be_header(self) -> Column:
+        return F.regexp_count(F.lower(F.concat_ws(" ", "cells")), F.lit(self.hint)) >= 2
+
+    def published_titles(self) -> Column:
+        """The published title that each cell of a row is a variant of; null for other cells."""
+
+        def published(title: Column) -> Column:
+            return F.coalesce(
+                *(F.when(title.rlike(words), name) for name, words in self.titles.items())
+            )
+
+        return F.transform(F.transform("cells", normalised_header), published)
 
     def score(self) -> Column:
         """How many different columns of the table a row names."""
+        if self.has_date_titles:
+            named = F.filter("cells", lambda text: stripped(text).rlike(DATE_PATTERN))
+        else:
+            named = F.array_compact(self.published_titles())
+        return F.size(F.array_distinct(named))
 
-        def column(text: Column) -> Column:
-            if self.has_date_titles:
-                return F.when(stripped(text).rlike(DATE_PATTERN), text)
-            return self.published_title(text)
+    def with_mended_header(self, rows: DataFrame) -> DataFrame:
+        """Add `header`: the cells with published titles for variants, unless both are there."""
 
-        return F.size(F.array_distinct(F.array_compact(F.transform("cells", column))))
+        def mended(text: Column, published: Column) -> Column:
+            return F.when(~F.array_contains("present", published), published).otherwise(text)
 
-    def retitled(self) -> Column:
-        """The header with published titles in place of variants, unless the real one is there too."""
         present = F.array_compact(F.transform("cells", self.spelling))
-
-        def title(text: Column) -> Column:
-            published = self.published_title(text)
-            return F.when(~F.array_contains(present, published), published).otherwise(text)
-
-        return F.transform("cells", title)
+        header = F.zip_with("cells", self.published_titles(), mended)
+        return with_parsed(with_parsed(rows, present=present), header=header).drop("present")
 
 
 SIGNATURES = (
@@ -79,7 +88,7 @@ SIGNATURES = (
         SOURCES[CONSENTS],
         {consents.HEADERS[column]: words for column, words in CONSENT_KEYWORDS.items()},
         normalised_header,
-        hint=r"(?i)floor|value|retirement|house|apartment",
+        hint=r"floor|value|retirement|house|apartment",
     ),
     Signature(
         SOURCES[RENTS],
@@ -97,37 +106,35 @@ def displaced_tables(sheet_rows: DataFrame, files: DataFrame, signature: Signatu
     The published place wins if a header is there; else the earliest header of the best sheet does.
     """
     place, sheet, row_idx = signature.source.place, F.col("sheet"), F.col("row_idx")
-    headers = (
-        sheet_rows.join(files, "file_id", "left_semi")
-        .withColumn("score", F.when(F.array_join("cells", " ").rlike(signature.hint), signature.score()))
-        .where(F.col("score") >= MIN_RECOGNISED)
-    )
-    is_elsewhere = (sheet != place.sheet) | (row_idx != place.header_row)
-    per_sheet = headers.groupBy("file_id", "sheet").agg(
-        F.min(F.struct(is_elsewhere.alias("is_elsewhere"), row_idx, "score", "cells")).alias("first")
-    )
-    rank = F.struct(
-        "is_elsewhere", (sheet != place.sheet).alias("is_renamed"), -F.col("score"), sheet, row_idx, "cells"
-    )
+    is_renamed, is_moved = sheet != place.sheet, row_idx != place.header_row
+    scored = with_parsed(sheet_rows.where(signature.may_be_header()), score=signature.score())
+    earliest = F.struct((is_renamed | is_moved).alias("is_elsewhere"), row_idx, "score", "cells")
+    rank = F.struct("is_elsewhere", is_renamed, -F.col("score"), sheet, row_idx, "cells")
     best = (
-        per_sheet.select("file_id", "sheet", "first.*")
+        scored.where(F.col("score") >= MIN_RECOGNISED)
+        .groupBy("file_id", "sheet")
+        .agg(F.min(earliest).alias("earliest"))
+        .select("file_id", "sheet", "earliest.*")
         .groupBy("file_id")
         .agg(F.min(rank).alias("best"))
+        .join(files, "file_id")
         .select("file_id", "best.sheet", "best.row_idx", "best.cells")
-        .withColumn("header", signature.retitled())
     )
-    changes = F.array(
-        F.when(sheet != place.sheet, "sheet_renamed"),
-        F.when(row_idx != place.header_row, "header_moved"),
+    changes = F.concat_ws(
+        ",",
+        F.when(is_renamed, "sheet_renamed"),
+        F.when(is_moved, "header_moved"),
         F.when(F.col("header") != F.col("cells"), "columns_retitled"),
     )
-    return best.select(
-        "file_id", "sheet", row_idx.alias("header_row"), "header", F.array_join(changes, ",").alias("changes")
-    ).where("changes != ''")
+    return (
+        signature.with_mended_header(best)
+        .select("file_id", sheet, row_idx.alias("header_row"), "header", changes.alias("changes"))
+        .where("changes != ''")
+    )
 
 
 def recover(sheet_rows: DataFrame, files: DataFrame, signature: Signature) -> DataFrame:
-    """The cleaned rows of the displaced tables, each with its own `row_idx` and what had changed."""
+    """The cleaned rows of the displaced tables, with their own `row_idx` and what had changed."""
     place = signature.source.place
     found = checkpointed(displaced_tables(sheet_rows, files, signature))
     offset = F.col("header_row") - place.header_row
@@ -146,9 +153,12 @@ def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A row has its source's raw columns, and nulls in the other source's.
     """
-    return stack(
-        recover(*grid.landed(spark, data_dir, signature.source.name), signature)
-        .withColumn("period", F.col("period").cast("string"))
-        .select(F.lit(signature.source.name).alias("source"), "*")
-        for signature in SIGNATURES
-    )
+
+    def recovered(signature: Signature) -> DataFrame:
+        source = signature.source.name
+        rows = recover(*grid.landed(spark, data_dir, source), signature)
+        return rows.select(F.lit(source).alias("source"), "*").withColumn(
+            "period", F.col("period").cast("string")
+        )
+
+    return stack(run_together(spark, *(partial(recovered, each) for each in SIGNATURES)))

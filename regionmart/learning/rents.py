@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,19 +18,19 @@ from regionmart.functions.numeric import array_median
 from regionmart.functions.periods import month_of_year, shifted, year_of
 from regionmart.learning.linear import clipped, fit_least_squares, fit_probability, indicator
 from regionmart.models.affordability import DEFAULT_RULES
-from regionmart.models.rent_series import read_monthly_index
+from regionmart.models.rent_series import INDEX, read_monthly_index
 from regionmart.operators.clustering import k_means
-from regionmart.operators.series import MONTH, in_month_order, months_away, months_between, neighbours
+from regionmart.operators.columns import each_of
+from regionmart.operators.series import MONTH, in_month_order, months_away, neighbours
 from regionmart.storage.scratch import checkpointed
 
-INDEX = "rental_price_index"
 HORIZON_MONTHS = 6
 
 # A move beyond this log ratio within months is taken for a slip, such as a lost decimal point.
 IMPLAUSIBLE_MOVE = math.log(1.25)
 
-# The stretches, in months back, whose mean growth describes where a region is in its cycle.
-GROWTH_SPANS = ((0, 2), (3, 5), (6, 8), (9, 11), (12, 17), (18, 23), (24, 35))
+# The borders, in readings back, of the spans whose mean growth places a region in its cycle.
+GROWTH_SPAN_BORDERS = (0, 3, 6, 9, 12, 18, 24, 36)
 
 DEFAULT_FORECAST_ORIGIN = 202412
 MIN_HISTORY_MONTHS = 24
@@ -38,61 +39,97 @@ DEFAULT_PROFILE_YEARS = range(2020, 2025)
 
 
 def _with_growth_history(monthly: DataFrame) -> DataFrame:
-    """Add `drift`, the mean monthly log growth so far, and `cycle`, each span's growth above it."""
+    """Add `drift`, the mean monthly log growth so far, and the running `totals` at each border.
+
+    A span's growth is the difference of two running totals, so no window frame is summed afresh.
+    """
     order = in_month_order()
     move = F.log(F.col(INDEX) / F.lag(INDEX).over(order))
-    growth = F.when(F.abs(move) < IMPLAUSIBLE_MOVE, move / (F.col(MONTH) - F.lag(MONTH).over(order)))
-    drift = F.zeroifnull(F.avg("growth").over(order))
-    spans = [F.avg("growth").over(months_between(-far, -near)) for near, far in GROWTH_SPANS]
-    return monthly.withColumn("growth", growth).withColumns(
-        {"drift": drift, "cycle": F.array(*(F.zeroifnull(span - drift) for span in spans))}
+    steps = monthly.withColumns({"move": move, "months": F.col(MONTH) - F.lag(MONTH).over(order)})
+
+    def so_far(name: str) -> Column:
+        plausible = F.when(F.abs("move") < IMPLAUSIBLE_MOVE, F.col(name)).otherwise(0)
+        return F.sum(plausible).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias(name)
+
+    totals = [F.lag("total", readings).over(order) for readings in GROWTH_SPAN_BORDERS[1:]]
+    return steps.withColumn("total", F.struct(so_far("move"), so_far("months"))).select(
+        *monthly.columns,
+        F.zeroifnull(F.try_divide("total.move", "total.months")).alias("drift"),
+        F.array("total", *totals).alias("totals"),
     )
 
 
+def _cycle() -> Column:
+    """Each span's mean monthly growth above the drift; zero for a span before the series began."""
+
+    def growth(near: int, far: int) -> Column:
+        return F.expr(
+            f"try_divide(totals[{near}].move - zeroifnull(totals[{far}].move), "
+            f"totals[{near}].months - zeroifnull(totals[{far}].months))"
+        )
+
+    spans = pairwise(range(len(GROWTH_SPAN_BORDERS)))
+    return F.array(*(F.zeroifnull(growth(*span) - F.col("drift")) for span in spans)).alias("cycle")
+
+
 def _growth_features() -> list[Column]:
-    return [F.col("drift"), *(F.col("cycle")[span] for span in range(len(GROWTH_SPANS)))]
+    return [F.col("drift"), *(F.col("cycle")[span] for span in range(len(GROWTH_SPAN_BORDERS) - 1))]
 
 
-def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataFrame:
-    """Forecast the months after the `date_id` `origin`, for regions with enough history up to it.
+def _forecast_cases(monthly: DataFrame, origin: int) -> DataFrame:
+    """A row per region, horizon and starting month: `origin` and that month of earlier years.
 
-    A region is expected to keep its drift. A regression learns, from the same month of earlier
-    years, how its cycle and its usual seasonal path add to that.
+    `surprise` is the log growth beyond the drift, known for the earlier years only, and `seasonal`
+    is its mean over the years before the row's own.
     """
-    order = in_month_order()
+    order, index = in_month_order(), F.col(INDEX)
     horizons = range(1, HORIZON_MONTHS + 1)
-    origins = _with_growth_history(monthly).withColumns(
-        {
-            "history": F.row_number().over(order),
-            "recent": neighbours(INDEX, -4, 0),
-            "actuals": F.array(*(months_away(INDEX, months) for months in horizons)),
-        }
+    later = [F.lead(F.struct(MONTH, INDEX), readings).over(order) for readings in horizons]
+    usual = array_median(F.sort_array(F.array_append("recent", index)))
+    level = F.when(F.abs(F.log(index / usual)) < IMPLAUSIBLE_MOVE, index).otherwise(usual)
+    starts = (
+        _with_growth_history(monthly)
+        .withColumns({"recent": neighbours(INDEX, -4, 0), "later": F.array(*later)})
+        .where((month_of_year() == origin % 100) & (F.col("date_id") <= origin))
+        .withColumns({"level": level, "later": F.map_from_entries(F.array_compact("later"))})
+        .select("*", _cycle())
     )
-    usual = array_median(F.sort_array(F.array_append("recent", F.col(INDEX))))
-    level = F.when(F.abs(F.log(F.col(INDEX) / usual)) < IMPLAUSIBLE_MOVE, F.col(INDEX)).otherwise(usual)
-    horizon, date_id = F.col("horizon"), F.col("date_id")
+
+    horizon = F.col("horizon")
     surprise = F.log(F.col("actual_index") / F.col("level")) - horizon * F.col("drift")
+    is_usable = (F.col("date_id") < origin) & (F.abs(surprise) < IMPLAUSIBLE_MOVE)
     earlier_years = in_month_order(["region", "horizon"]).rowsBetween(Window.unboundedPreceding, -1)
-    cases = checkpointed(
-        origins.where((month_of_year() == origin % 100) & (date_id <= origin))
-        .select("*", level.alias("level"), F.posexplode("actuals").alias("step", "actual_index"))
-        .withColumn("horizon", F.col("step") + 1)
-        .withColumn("surprise", F.when((date_id < origin) & (F.abs(surprise) < IMPLAUSIBLE_MOVE), surprise))
+    return (
+        starts.withColumn("horizon", each_of(horizons))
+        .withColumn("actual_index", F.try_element_at("later", F.col(MONTH) + horizon))
+        .withColumn("surprise", F.when(is_usable, surprise))
         .withColumn("seasonal", F.zeroifnull(F.avg("surprise").over(earlier_years)))
-        .drop("recent", "actuals")
+        .drop("recent", "later", "totals")
     )
 
+
+def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataFrame:
+    """Forecast the months after the `date_id` `origin`, for regions with enough history up to it.
+
+    A region is expected to keep its drift. A regression learns, from the same month of earlier
+    years, how its cycle and its usual seasonal path add to that.
+    """
+    counted = monthly.withColumn("history", F.row_number().over(in_month_order()))
+    cases = _forecast_cases(counted, origin)
+    seasoned = checkpointed(cases.where(F.col("history") >= MIN_HISTORY_MONTHS))
+
+    horizon = F.col("horizon")
     features = [
         F.col("seasonal"),
-        *(indicator(horizon == months) for months in horizons),
+        *(indicator(horizon == months) for months in range(1, HORIZON_MONTHS + 1)),
         *(feature * horizon**power for feature in _growth_features() for power in (1, 2)),
     ]
-    seasoned = cases.where(F.col("history") >= MIN_HISTORY_MONTHS)
-    expected = fit_least_squares(seasoned.where("surprise IS NOT NULL"), features, F.col("surprise"))
+    examples = seasoned.where("surprise IS NOT NULL")
+    expected = fit_least_squares(examples, features, F.col("surprise"))
     change = clipped(horizon * F.col("drift") + expected, HORIZON_MONTHS * IMPLAUSIBLE_MOVE)
-    return seasoned.where(date_id == origin).select(
+    return seasoned.where(F.col("date_id") == origin).select(
         "region",
-        shifted(date_id, horizon).alias("date_id"),
+        shifted("date_id", horizon).alias("date_id"),
         horizon,
         "actual_index",
         (F.col("level") * F.exp(change)).alias("forecast_index"),
@@ -104,27 +141,30 @@ def pressure_warnings(
     year: int = DEFAULT_WARNING_YEAR,
     threshold_pct: float = DEFAULT_RULES.high_change_pct,
 ) -> DataFrame:
-    """For each month of `year`, the chance that annual growth is above the threshold six months on.
+    """For each month of `year`, the chance that annual growth is above the threshold 6 months on.
 
     The model learns only from months whose outcome was known before the year began.
     """
     later_change = months_away("yoy_change_pct", HORIZON_MONTHS)
     # Half of the year in question has already happened.
     known_months = 12 - HORIZON_MONTHS
-    known_move = clipped(F.log(F.col(INDEX) / months_away(INDEX, -known_months)), IMPLAUSIBLE_MOVE)
+    known_move = clipped(F.log(F.col(INDEX) / F.col("known_from")), IMPLAUSIBLE_MOVE)
     examples = checkpointed(
         _with_growth_history(with_changes(monthly))
-        .withColumns(
-            {
-                "outcome": F.round(later_change, 6) > threshold_pct,
-                "known_move": F.coalesce(known_move, known_months * F.col("drift")),
-            }
-        )
+        .withColumns({"later": later_change, "known_from": months_away(INDEX, -known_months)})
         .where(F.isnotnull("yoy_change_pct") & (year_of() <= year))
-        .select("region", "date_id", "outcome", "known_move", "drift", "cycle")
+        .select(
+            "region",
+            "date_id",
+            (F.round("later", 6) > threshold_pct).alias("outcome"),
+            F.coalesce(known_move, known_months * F.col("drift")).alias("known_move"),
+            "drift",
+            _cycle(),
+        )
     )
-    settled = examples.where(F.isnotnull("outcome") & (year_of(shifted("date_id", HORIZON_MONTHS)) < year))
-    probability = fit_probability(settled, [F.col("known_move"), *_growth_features()], F.col("outcome"))
+    is_settled = F.isnotnull("outcome") & (year_of(shifted("date_id", HORIZON_MONTHS)) < year)
+    features = [F.col("known_move"), *_growth_features()]
+    probability = fit_probability(examples.where(is_settled), features, F.col("outcome"))
     return examples.where(year_of() == year).select(
         "region", "date_id", "outcome", probability.alias("probability")
     )

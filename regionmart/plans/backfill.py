@@ -5,6 +5,7 @@ from __future__ import annotations
 from calendar import monthrange
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,11 +49,10 @@ class RentBackfill:
 
     def __init__(self, warehouse: Warehouse):
         run = "folder_id bigint, run_date date, file_id bigint"
-        self.rows = warehouse.table(
-            Layer.RAW, "rental_index_by_run", f"{run}, {MELTED_COLUMNS}", ["run_date"]
-        )
-        self.ledger = warehouse.table(
-            Layer.AUDIT, "rental_runs", f"{run}, row_count bigint, last_period date", ["run_date"]
+        by_run = partial(warehouse.table, partition_by=["run_date"], clustered=False)
+        self.rows = by_run(Layer.RAW, "rental_index_by_run", f"{run}, {MELTED_COLUMNS}")
+        self.ledger = by_run(
+            Layer.AUDIT, "rental_runs", f"{run}, row_count bigint, last_period date"
         )
 
     def missing(self, run_dates: Sequence[date]) -> list[date]:

@@ -1,92 +1,108 @@
 """The ingest stage: choose each folder's workbooks, keep a copy of them, and clean the copy.
 
-A run is recorded in two tables, both partitioned by source and run date so that running a day
-again replaces only that day. `audit.file_choices` has a row for every file that was looked for,
-found or not, and `lake.extracts` holds the sheet rows of those found.
+A run is recorded in three tables, all partitioned by source and run date, so that running a day
+again replaces only that day:
+
+- `audit.file_choices` has a row for every file that was looked for, found or not.
+- `lake.extracts` holds the sheet rows of those found.
+- `audit.rate_layouts` tells how each rate workbook was read, and which codes lack a definition.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionmart.ingest.rates import labelled_layouts
+from regionmart.ingest import rates
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
+from regionmart.operators.columns import stack
 from regionmart.sources.tables import SCHEMAS, read_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
 
-CHOICE_COLUMNS = "folder_id bigint, series string, file_id bigint, status string"
-RAW_CODE_COLUMNS = "folder_id bigint, series string, file_id bigint, raw_codes array<string>"
+CHOICE_COLUMNS = "folder_id bigint, series string, file_id bigint"
 
 
-@dataclass(frozen=True)
 class IngestRun:
-    """One source's ingest on one run date, as recorded in a warehouse."""
-
-    warehouse: Warehouse
-    source: Source
-    run_date: date = DEFAULT_RUN_DATE
+    """The ingest of some sources on one run date, as recorded in a warehouse."""
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        run_date: date = DEFAULT_RUN_DATE,
+        sources: Iterable[str] = tuple(SOURCES),
+    ):
+        self.warehouse, self.run_date = warehouse, run_date
+        self.sources = [SOURCES[name] for name in sources]
+        self._choices = self._table(Layer.AUDIT, "file_choices", f"{CHOICE_COLUMNS}, status string")
+        self._extracts = self._table(Layer.LAKE, "extracts", SCHEMAS["sheet_rows"])
+        self._rate_layouts = self._table(
+            Layer.AUDIT, "rate_layouts", f"{CHOICE_COLUMNS}, {rates.LAYOUT_COLUMNS}"
+        )
 
-    def land(self, data_dir: str) -> None:
-        """Choose each folder's files, record the choice and copy the chosen files to the lake."""
+    def land(self, data_dir: str) -> IngestRun:
+        """Choose each folder's files and copy them to the lake, in one pass over all sheets."""
         spark = self.warehouse.spark
-        choices = self.source.choose(read_table(spark, data_dir, "workbook_files"), self.run_date)
-        status = F.when(F.isnull("file_id"), "skipped").otherwise("found")
-        extract = read_table(spark, data_dir, "sheet_rows").join(choices, "file_id", "left_semi")
+        files = read_table(spark, data_dir, "workbook_files")
+        choices = stack(
+            source.choose(files, self.run_date).withColumn("source", F.lit(source.name))
+            for source in self.sources
+        ).withColumn("status", F.when(F.isnull("file_id"), "skipped").otherwise("found"))
+        # A file that serves two series is copied once.
+        chosen = choices.select("file_id", "source").distinct()
+        extracts = read_table(spark, data_dir, "sheet_rows").join(chosen, "file_id")
         run_together(
             spark,
-            partial(self._save, self._choice_table(), choices.withColumn("status", status)),
-            partial(self._save, self._extract_table(), extract),
+            partial(self._save, self._choices, choices, self.sources),
+            partial(self._save, self._extracts, extracts, self.sources),
         )
+        if (source := SOURCES[RATES]) in self.sources:
+            extract = self._load(self._extracts, source)
+            layouts = rates.labelled_layouts(extract, self.found(source), source.place)
+            self._save(self._rate_layouts, layouts, [source])
+        return self
 
-    def choices(self) -> DataFrame:
-        """Every file that the run looked for, with `status` 'found' or 'skipped'."""
-        return self._load(self._choice_table())
+    def choices(self, source: Source) -> DataFrame:
+        """Every file of a source that the run looked for, with `status` 'found' or 'skipped'."""
+        return self._load(self._choices, source)
 
-    def rows(self) -> DataFrame:
-        """The cleaned rows of the landed copies."""
-        return self.source.clean(self._load(self._extract_table()), self._found())
+    def found(self, source: Source) -> DataFrame:
+        return self.choices(source).where("status = 'found'").select(*source.choice_columns)
 
-    def report_raw_codes(self) -> DataFrame:
-        """Record the chosen rate files whose codes stay raw for lack of a definition."""
-        layouts = labelled_layouts(self._load(self._extract_table()), self._found(), self.source.place)
-        table = self._table(Layer.AUDIT, "raw_rate_codes", RAW_CODE_COLUMNS)
-        self._save(table, layouts.where(F.size("raw_codes") > 0))
-        return self._load(table)
+    def rate_layouts(self) -> DataFrame:
+        """The sheet, header and terms of each chosen rate file, and its undefined `raw_codes`."""
+        return self._load(self._rate_layouts, SOURCES[RATES])
 
-    def _found(self) -> DataFrame:
-        return self.choices().where("status = 'found'").select(*self.source.choice_columns)
+    def rows(self, source: Source) -> DataFrame:
+        """The cleaned rows of a source's landed copies."""
+        if source.name == RATES:
+            return rates.rate_cells(self.dated_rate_rows(), source.choice_columns)
+        return source.clean(self._load(self._extracts, source), self.found(source))
 
-    def _choice_table(self) -> Table:
-        return self._table(Layer.AUDIT, "file_choices", CHOICE_COLUMNS)
-
-    def _extract_table(self) -> Table:
-        return self._table(Layer.LAKE, "extracts", SCHEMAS["sheet_rows"])
+    def dated_rate_rows(self) -> DataFrame:
+        return rates.dated_rows(self._load(self._extracts, SOURCES[RATES]), self.rate_layouts())
 
     def _table(self, layer: Layer, name: str, columns: str) -> Table:
         schema = f"{columns}, source string, run_date date"
-        return self.warehouse.table(layer, name, schema, ["source", "run_date"])
-
-    def _save(self, table: Table, rows: DataFrame) -> None:
-        table.replace_partition((self.source.name, self.run_date), rows)
-
-    def _load(self, table: Table) -> DataFrame:
-        rows = table.read_partitions([(self.source.name, self.run_date)])
-        return rows.drop(*table.partition_by)
+        return self.warehouse.table(layer, name, schema, ["source", "run_date"], clustered=False)
 
+    def _save(self, table: Table, rows: DataFrame, sources: list[Source]) -> None:
+        partitions = [(source.name, self.run_date) for source in sources]
+        if len(partitions) == 1:
+            table.replace_partition(partitions[0], rows)
+        else:
+            table.empty_partitions(partitions)
+            table.replace_partitions(rows.withColumn("run_date", F.lit(self.run_date)))
 
-def ingest(warehouse: Warehouse, data_dir: str, source: str, run_date: date) -> IngestRun:
-    run = IngestRun(warehouse, SOURCES[source], run_date)
-    run.land(data_dir)
-    return run
+    def _load(self, table: Table, source: Source) -> DataFrame:
+        return table.read_partitions([(source.name, self.run_date)]).drop(*table.partition_by)
 
 
 def ingest_building_consents(
@@ -96,7 +112,8 @@ def ingest_building_consents(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Land each folder's newest consents release and return it in the raw table's columns."""
-    return ingest(Warehouse(spark, location), data_dir, CONSENTS, run_date).rows()
+    run = IngestRun(Warehouse(spark, location), run_date, [CONSENTS]).land(data_dir)
+    return run.rows(SOURCES[CONSENTS])
 
 
 def ingest_rental_index(
@@ -106,7 +123,8 @@ def ingest_rental_index(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Land each folder's newest rent release and return it as long raw rows."""
-    return ingest(Warehouse(spark, location), data_dir, RENTS, run_date).rows()
+    run = IngestRun(Warehouse(spark, location), run_date, [RENTS]).land(data_dir)
+    return run.rows(SOURCES[RENTS])
 
 
 def ingest_mortgage_rates(
@@ -116,6 +134,7 @@ def ingest_mortgage_rates(
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
     """Land each folder's three rate workbooks and return one long table, each series by date."""
-    run = ingest(Warehouse(spark, location), data_dir, RATES, run_date)
-    run.report_raw_codes()
-    return run.rows().orderBy("folder_id", "series", "date", "row_idx", "col_idx")
+    run = IngestRun(Warehouse(spark, location), run_date, [RATES]).land(data_dir)
+    # Melting keeps the order, so the far fewer wide rows are sorted.
+    in_order = run.dated_rate_rows().orderBy("folder_id", "series", "date", "row_idx")
+    return rates.rate_cells(in_order, SOURCES[RATES].choice_columns)

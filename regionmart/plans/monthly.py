@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,13 +12,11 @@ from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.models.affordability import MART, affordability
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.plans.ingest import IngestRun
-from regionmart.plans.raw_load import create_raw_tables, load_runs
+from regionmart.plans.raw_load import create_raw_tables, load_run
 from regionmart.quality.checks import run_suite
 from regionmart.quality.suite import WAREHOUSE_SUITE
 from regionmart.sources.tables import read_table
-from regionmart.storage.parallel import run_together
 from regionmart.storage.warehouse import Layer, Warehouse
-from regionmart.vocabulary import RATES
 
 PER_FOLDER = ("folder_id",)
 TEST_RESULTS = "test_results"
@@ -47,16 +44,12 @@ class MonthlyJob:
 
     def ingest(self) -> None:
         """Land the chosen workbooks. Unavailable ones are recorded and skipped."""
-        landings = (partial(run.land, self.data_dir) for run in self._runs().values())
-        run_together(self.warehouse.spark, *landings)
+        IngestRun(self.warehouse, self.run_date).land(self.data_dir)
 
     def load(self) -> None:
         """Refresh the raw tables from the landed workbooks."""
         create_raw_tables(self.warehouse)
-        runs = self._runs()
-        run_together(
-            self.warehouse.spark, partial(load_runs, list(runs.values())), runs[RATES].report_raw_codes
-        )
+        load_run(IngestRun(self.warehouse, self.run_date))
 
     def transform(self) -> DataFrame:
         """Publish the staging views and store the mart."""
@@ -74,11 +67,6 @@ class MonthlyJob:
         results = run_suite(models, WAREHOUSE_SUITE, files.select(*PER_FOLDER).distinct())
         return warehouse.store(Layer.AUDIT, TEST_RESULTS, results)
 
-    def _runs(self) -> dict[str, IngestRun]:
-        return {
-            name: IngestRun(self.warehouse, source, self.run_date) for name, source in SOURCES.items()
-        }
-
     def _publish_staging(self) -> dict[str, DataFrame]:
         create_raw_tables(self.warehouse)
         return {

@@ -13,7 +13,7 @@ from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.operators.columns import conform, stack
 from regionmart.operators.joins import lookup_join
-from regionmart.plans.ingest import IngestRun, ingest
+from regionmart.plans.ingest import IngestRun
 from regionmart.storage.parallel import run_together
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
@@ -32,13 +32,15 @@ def create_raw_tables(warehouse: Warehouse) -> None:
             warehouse.attach(Layer.RAW, source.target, table.path, table.schema)
 
 
-def load_raw_table(warehouse: Warehouse, source: Source, rows: DataFrame, folders: DataFrame) -> None:
+def load_raw_table(
+    warehouse: Warehouse, source: Source, rows: DataFrame, folders: DataFrame
+) -> None:
     """Make `rows` all that the source's raw table holds for `folders`; other folders keep theirs.
 
     Columns are matched by name, and absent ones are null. The table must have been declared.
     """
     if not warehouse.has(Layer.RAW, source.target):
-        raise MissingRelationError(f"Raw table {source.target} must be created before it is loaded.")
+        raise MissingRelationError(f"Raw table {source.target} must be created before a load.")
     table = _target(warehouse, source)
     table.recover()
     kept = lookup_join(table.read(), folders.distinct(), ["folder_id"], "left_anti")
@@ -49,26 +51,26 @@ def load_raw_table(warehouse: Warehouse, source: Source, rows: DataFrame, folder
     warehouse.spark.catalog.refreshTable(warehouse.relation(Layer.RAW, source.target))
 
 
-def load_runs(runs: Sequence[IngestRun]) -> None:
-    """Load each run into its source's raw table, for the folders in which it found a file."""
+def load_run(run: IngestRun) -> None:
+    """Load each source of a run into its raw table, for the folders in which a file was found."""
 
-    def load(run: IngestRun) -> None:
-        folders = run.choices().where("status = 'found'").select("folder_id")
-        load_raw_table(run.warehouse, run.source, run.rows(), folders)
+    def load(source: Source) -> None:
+        folders = run.found(source).select("folder_id")
+        load_raw_table(run.warehouse, source, run.rows(source), folders)
 
-    run_together(runs[0].warehouse.spark, *(partial(load, run) for run in runs))
+    run_together(run.warehouse.spark, *(partial(load, source) for source in run.sources))
 
 
-def load_summary(runs: Sequence[IngestRun]) -> DataFrame:
+def load_summary(run: IngestRun) -> DataFrame:
     """Per folder and raw table: whether it was loaded, and how many rows it now holds."""
 
-    def tallies(run: IngestRun) -> DataFrame:
-        looked_for = run.choices().selectExpr("folder_id", "status = 'found' AS is_found")
-        stored = run.warehouse.read(Layer.RAW, run.source.target).selectExpr("folder_id", "1 AS row")
-        return stack([looked_for, stored]).withColumn("table_name", F.lit(run.source.target))
+    def tallies(source: Source) -> DataFrame:
+        looked_for = run.choices(source).selectExpr("folder_id", "status = 'found' AS is_found")
+        stored = run.warehouse.read(Layer.RAW, source.target).selectExpr("folder_id", "1 AS row")
+        return stack([looked_for, stored]).withColumn("table_name", F.lit(source.target))
 
     tables = (
-        stack(map(tallies, runs))
+        stack(map(tallies, run.sources))
         .groupBy("folder_id", "table_name")
         .agg(F.bool_or("is_found").alias("is_loaded"), F.count("row").alias("row_count"))
         .where("is_loaded IS NOT NULL")
@@ -95,9 +97,7 @@ def raw_full_refresh(
     """
     warehouse = Warehouse(spark, location)
     create_raw_tables(warehouse)
-    runs = run_together(
-        spark, *(partial(ingest, warehouse, data_dir, source, run_date) for source in SOURCES)
-    )
+    run = IngestRun(warehouse, run_date).land(data_dir)
     for _ in range(loads):
-        load_runs(runs)
-    return load_summary(runs)
+        load_run(run)
+    return load_summary(run)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.periods import month_start, months_apart
 from regionmart.ingest import consents, grid
-from regionmart.ingest.rates import melt_rates
+from regionmart.ingest.rates import rate_dates
 from regionmart.ingest.registry import SOURCES
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.operators.columns import each_of, stack
@@ -90,9 +90,9 @@ def find_header_drift(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
 def freshness(files: DataFrame, sheet_rows: DataFrame, run_date: date) -> DataFrame:
     """Per folder and source, the newest month that can be read and how far it lags the run."""
     is_rates = F.col("source") == RATES
-    rate_dates = melt_rates(sheet_rows, files.where(is_rates).select("file_id"))
+    dates = rate_dates(sheet_rows, files.where(is_rates).select("file_id"))
     contents = (
-        stack([sheet_rows.select("file_id"), rate_dates.select("file_id", "date")])
+        stack([sheet_rows.select("file_id"), dates])
         .groupBy("file_id")
         .agg(F.max("date").alias("last_rate_date"), F.lit(True).alias("is_read"))
     )

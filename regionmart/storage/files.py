@@ -33,11 +33,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def existing_children(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
-    """The paths of those `names` that exist under `folder`."""
+    """Those of the relative `names` that exist under `folder`."""
     file_system, location = _locate(spark, folder)
-    return [
-        child(folder, name) for name in names if file_system.exists(location.suffix(f"/{name}"))
-    ]
+    return [name for name in names if file_system.exists(location.suffix(f"/{name}"))]
+
+
+def matching_children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The relative names under `folder` that match a glob pattern."""
+    file_system, location = _locate(spark, child(folder, pattern))
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or ())
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

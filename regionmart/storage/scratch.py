@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,14 +17,12 @@ from regionmart.storage import files
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without naming one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        folder = tempfile.mkdtemp(prefix="regionmart-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not re.fullmatch(r"local(-cluster)?(\[.*\])?", context.master):
+        raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="regionmart-")).as_uri())
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -34,9 +33,15 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """`rows` computed once and saved to the shared folder, with their lineage cut."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """`rows` computed once and written to the shared folder, with their lineage cut.
+
+    They are written as Parquet, so later steps read only the columns that they need, and joins
+    are planned from the real size and not from an estimate.
+    """
+    spark = rows.sparkSession
+    path = files.child(scratch_folder(spark), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

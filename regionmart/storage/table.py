@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,6 @@ from regionmart.storage import files
 Partition = tuple
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
-_PENDING, _PUBLISHED = "pending", "published"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -22,6 +22,9 @@ class Table:
 
     Partition columns hold integers, dates or plain names, and their number of values is bounded
     by the calendar or by a bucket count. A partition is given as the tuple of those values.
+
+    Rows are shuffled by partition before they are written, which keeps files few and large. A
+    table whose writes each go to a handful of partitions can save that with `clustered=False`.
     """
 
     def __init__(
@@ -30,13 +33,15 @@ class Table:
         path: str,
         schema: StructType | str,
         partition_by: Sequence[str] = (),
+        clustered: bool = True,
     ):
         self.spark = spark
         self.path = path
         self.schema = struct_of(schema)
         self.partition_by = list(partition_by)
+        self.clustered = clustered
         self._staged_rows = files.child(f"{path}.staged", "rows")
-        self._staged_state = files.child(f"{path}.staged", "state")
+        self._staged_note = files.child(f"{path}.staged", "pending")
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -51,7 +56,15 @@ class Table:
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of some partitions, without listing the files of the others."""
-        return self._scan(self._stored_folders(partitions))
+        return self._scan([files.child(self.path, name) for name in self._stored(partitions)])
+
+    def partitions(self, **fixed: object) -> list[Partition]:
+        """The stored partitions that have the `fixed` values, read as text off the folder names."""
+        pattern = self._folder([fixed.get(column, "*") for column in self.partition_by])
+        return [
+            tuple(level.partition("=")[2] for level in name.split("/"))
+            for name in files.matching_children(self.spark, self.path, pattern)
+        ]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that `rows` belong to."""
@@ -59,25 +72,21 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table. Columns are matched by name; absent ones are null."""
-        if self._merge_was_interrupted():
-            files.write_note(self.spark, self._staged_state, _PUBLISHED)
-        self._write(conform(rows, self.schema), self.path, self.partition_by, "static")
+        if self._pending() is not None:
+            files.write_note(self.spark, self._staged_note, "")
+        self._write(rows, "", "static")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which `rows` fall and leave all others alone."""
-        self._write(conform(rows, self.schema), self.path, self.partition_by, "dynamic")
+        self._write(rows, "", "dynamic")
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Replace what lies under the given leading partition values, even with no rows."""
-        fixed, free = self.partition_by[: len(partition)], self.partition_by[len(partition) :]
-        folder = files.child(self.path, self._folder_name(partition))
-        self._write(conform(rows, self.schema).drop(*fixed), folder, free, "static")
+        self._write(rows, self._folder(partition), "static")
 
     def empty_partitions(self, partitions: Iterable[Partition]) -> None:
         """Leave the given partitions without rows."""
-        for partition in partitions:
-            if self._stored_folders([partition]):
-                self.replace_partition(partition, empty_frame(self.spark, self.schema))
+        self._empty(self._stored(partitions))
 
     def merge(
         self,
@@ -87,61 +96,79 @@ class Table:
     ) -> None:
         """Rewrite the partitions that `incoming` touches as `combine(stored, incoming)`.
 
-        `combine` sees the stored rows of those partitions only, and must leave at least one row
-        in each. A caller that already knows the partitions can pass them to save a scan.
+        `combine` sees the stored rows of those partitions only. A caller that already knows the
+        partitions can pass them to save a scan.
         """
         self.recover()
-        if not self.exists():
-            folders = []
-        else:
-            touched = self.partitions_of(incoming) if partitions is None else partitions
-            folders = self._stored_folders(touched)
-        merged = combine(self._scan(folders), incoming)
-        if folders:
-            self.rewrite(merged)
+        if partitions is None:
+            partitions = self.partitions_of(incoming) if self.exists() else []
+        touched = self._stored(partitions)
+        merged = combine(self._scan([files.child(self.path, name) for name in touched]), incoming)
+        if touched:
+            self._stage(merged, touched)
+            self.recover()
         else:
             self.replace_partitions(merged)
 
     def rewrite(self, rows: DataFrame) -> None:
-        """Like `replace_partitions`, for rows that were computed from this table.
+        """Like `replace_partitions`, for rows that were computed from this table."""
+        self._stage(rows, [])
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish a `merge` or `rewrite` that stopped after its result had been staged."""
+        vacated = self._pending()
+        if vacated is not None:
+            self.replace_partitions(self._staged())
+            self._empty(vacated)
+            files.write_note(self.spark, self._staged_note, "")
+
+    def _stage(self, rows: DataFrame, replaced: list[str]) -> None:
+        """Write a result beside the table, and note which `replaced` folders it leaves empty.
 
         An overwrite isn't atomic, and a stop in the middle would lose stored rows that can't be
-        derived again. So the result is first written beside the table and then copied in, which
-        `recover` can do again.
+        derived again. Copying a staged result in can simply be done once more.
         """
         conform(rows, self.schema).write.mode("overwrite").parquet(self._staged_rows)
-        files.write_note(self.spark, self._staged_state, _PENDING)
-        self.recover()
+        filled = map(self._folder, self.partitions_of(self._staged())) if replaced else ()
+        vacated = sorted(set(replaced).difference(filled))
+        files.write_note(self.spark, self._staged_note, json.dumps(vacated))
 
-    def recover(self) -> None:
-        """Finish a `rewrite` that stopped after its result had been staged."""
-        if self._merge_was_interrupted():
-            self.replace_partitions(self.spark.read.schema(self.schema).parquet(self._staged_rows))
-            files.write_note(self.spark, self._staged_state, _PUBLISHED)
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged_rows)
 
-    def _merge_was_interrupted(self) -> bool:
-        return files.read_note(self.spark, self._staged_state) == _PENDING
+    def _pending(self) -> list[str] | None:
+        """The note of a staged result. One that is blank or was cut off stands for none."""
+        note = files.read_note(self.spark, self._staged_note) or ""
+        return json.loads(note) if note.endswith("]") else None
 
-    def _folder_name(self, partition: Partition) -> str:
+    def _folder(self, partition: Partition) -> str:
         return "/".join(
             f"{column}={_NULL_PARTITION if value is None else value}"
             for column, value in zip(self.partition_by, partition)
         )
 
-    def _stored_folders(self, partitions: Iterable[Partition]) -> list[str]:
-        names = sorted({self._folder_name(partition) for partition in partitions})
+    def _stored(self, partitions: Iterable[Partition]) -> list[str]:
+        names = sorted({self._folder(partition) for partition in partitions})
         return files.existing_children(self.spark, self.path, names)
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _empty(self, folders: Iterable[str]) -> None:
+        for folder in folders:
+            self._write(empty_frame(self.spark, self.schema), folder, "static")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*self.schema.names)
-
-    @staticmethod
-    def _write(rows: DataFrame, path: str, partition_by: list[str], overwrite: str) -> None:
-        # Rebalancing gives each partition few files, yet spreads a large one over many tasks.
-        if partition_by:
-            rows = rows.hint("rebalance", *partition_by)
+        return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
+
+    def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
+        """Write below `folder`, whose name gives the values of the leading partition columns."""
+        depth = folder.count("=")
+        fixed, free = self.partition_by[:depth], self.partition_by[depth:]
+        rows = conform(rows, self.schema).drop(*fixed)
+        if free and self.clustered:
+            # Unlike a plain repartition, this spreads a large partition over many tasks.
+            rows = rows.hint("rebalance", *free)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-        writer.partitionBy(*partition_by).parquet(path)
+        writer.partitionBy(*free).parquet(files.child(self.path, folder))

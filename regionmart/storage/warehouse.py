@@ -54,9 +54,14 @@ class Warehouse:
         return files.child(self.location, "checkpoints", stream_name)
 
     def table(
-        self, layer: Layer, name: str, schema: StructType | str, partition_by: Sequence[str] = ()
+        self,
+        layer: Layer,
+        name: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        clustered: bool = True,
     ) -> Table:
-        return Table(self.spark, self.path(layer, name), schema, partition_by)
+        return Table(self.spark, self.path(layer, name), schema, partition_by, clustered)
 
     def has(self, layer: Layer, name: str) -> bool:
         return self.spark.catalog.tableExists(self.relation(layer, name))

@@ -22,16 +22,18 @@ class DeliveryLog:
             Layer.AUDIT, name, f"{columns}, batch_id bigint", [period, "batch_id"]
         )
 
-    def periods_of(self, batch: DataFrame) -> list[Partition]:
-        return [tuple(row) for row in batch.select(self.period).distinct().collect()]
-
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """One copy of each row that no earlier batch accepted. A replay gets the same rows again."""
+        """One copy of each row that no earlier batch accepted. A replay gets the same rows."""
         once_each = batch.distinct()
         if not self.table.exists():
             return once_each
-        earlier = self.table.read_partitions(self.periods_of(batch)).where(F.col("batch_id") < batch_id)
+        periods = batch.select(self.period).distinct().collect()
+        earlier = self.table.read_partitions(periods).where(F.col("batch_id") < batch_id)
         return once_each.join(earlier, self.id_column, "left_anti")
 
     def record(self, rows: DataFrame, batch_id: int) -> None:
         self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+
+    def periods_added_to(self, batch_id: int) -> list[Partition]:
+        """The periods in which a batch has recorded rows."""
+        return [(period,) for period, _ in self.table.partitions(batch_id=batch_id)]

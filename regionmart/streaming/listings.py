@@ -17,13 +17,13 @@ from regionmart.sources import listing_api
 from regionmart.sources.tables import stream_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached
+from regionmart.storage.table import Partition
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
-from regionmart.streaming.job import StreamJob, id_bucket
+from regionmart.streaming.job import StreamJob
 
 LATE_AFTER_DAYS = 7
 SPELL_GAP_DAYS = 25
-LISTINGS_PER_RANGE = 2**20
 
 
 class ListingIngest(StreamJob):
@@ -149,7 +149,7 @@ class WeeklyFigures(StreamJob):
         log = self.sightings
         log.record(log.unseen(batch, batch_id), batch_id)
         self.figures.replace_partitions(
-            log.table.read_partitions(log.periods_of(batch))
+            log.table.read_partitions(log.periods_added_to(batch_id))
             .groupBy("date_id", "week_start", "region")
             .agg(
                 F.count("*").alias("sightings"),
@@ -168,14 +168,15 @@ class ListingSpells(StreamJob):
     """Folds new sightings into the stored spells, which may lengthen one or join several.
 
     Spells can be merged without the sightings behind them, so old sightings are never read again.
-    A spell notes the last batch that changed it, by which a replayed batch is recognised.
+    They are stored by the month in which they end, so those that ended long before a batch's
+    sightings aren't read either. A spell notes the last batch that changed it, which keeps a
+    replayed batch from being counted twice.
     """
 
     name = "listing_spells"
 
-    def __init__(self, warehouse: Warehouse, listings_per_range: int = LISTINGS_PER_RANGE):
+    def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.bucket = id_bucket("listing_id", listings_per_range)
         self.sightings = DeliveryLog(
             warehouse,
             "spell_sighting_log",
@@ -187,9 +188,10 @@ class ListingSpells(StreamJob):
         self.spells = warehouse.table(
             Layer.MARTS,
             "listing_spells",
-            "listing_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, sightings bigint, "
-            f"first_priced {priced}, last_priced {priced}, batch_id bigint, bucket int",
-            ["bucket"],
+            "listing_id bigint, first_seen timestamp_ntz, last_seen timestamp_ntz, "
+            f"sightings bigint, first_priced {priced}, last_priced {priced}, batch_id bigint, "
+            "last_month int",
+            ["last_month"],
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -202,7 +204,7 @@ class ListingSpells(StreamJob):
             run_together(
                 batch.sparkSession,
                 partial(self.sightings.record, unseen, batch_id),
-                partial(self.spells.merge, self._pieces(unseen), partial(self._join_up, batch_id)),
+                partial(self._fold_in, unseen, batch_id),
             )
 
     def result(self) -> DataFrame:
@@ -215,41 +217,48 @@ class ListingSpells(StreamJob):
             "last_priced.asking_price AS last_price",
         )
 
+    def _fold_in(self, sightings: DataFrame, batch_id: int) -> None:
+        self.spells.recover()
+        months = self._months_in_reach(sightings)
+        self.spells.merge(self._pieces(sightings), partial(self._join_up, batch_id), months)
+
+    def _months_in_reach(self, sightings: DataFrame) -> list[Partition]:
+        """The stored months whose spells end late enough for one of the sightings to join them."""
+        stored = self.spells.partitions()
+        reach = date_id_of(F.date_sub(day_of(F.min("seen_at")), SPELL_GAP_DAYS))
+        first = sightings.agg(reach).first()[0] if stored else None
+        return [] if first is None else [(month,) for (month,) in stored if int(month) >= first]
+
     def _pieces(self, sightings: DataFrame) -> DataFrame:
         """Sightings summed up by slots too short for a break, which bounds a listing's rows."""
         slot = F.floor(F.unix_date(day_of("seen_at")) / SPELL_GAP_DAYS)
         priced = F.when(F.col("asking_price") > 0, F.struct(*SIGHTING_ORDER, "asking_price"))
-        return (
-            sightings.groupBy("listing_id", slot.alias("slot"))
-            .agg(
-                F.min("seen_at").alias("first_seen"),
-                F.max("seen_at").alias("last_seen"),
-                F.count("*").alias("sightings"),
-                F.min(priced).alias("first_priced"),
-                F.max(priced).alias("last_priced"),
-            )
-            .withColumn("bucket", self.bucket)
+        return sightings.groupBy("listing_id", slot.alias("slot")).agg(
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.count("*").alias("added"),
+            F.min(priced).alias("first_priced"),
+            F.max(priced).alias("last_priced"),
         )
 
     def _join_up(self, batch_id: int, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         order = Window.partitionBy("listing_id").orderBy("first_seen", "last_seen")
-        everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         reached = F.max("last_seen").over(order.rowsBetween(Window.unboundedPreceding, -1))
         follows_break = F.col("first_seen") > reached + F.expr(f"INTERVAL {SPELL_GAP_DAYS} DAYS")
+        added = F.when(~F.max("batch_id").eqNullSafe(batch_id), F.sum("added"))
         return (
             stack([stored, pieces])
-            .withColumn("is_replay", F.max("batch_id").over(everything).eqNullSafe(batch_id))
-            .where("batch_id IS NOT NULL OR NOT is_replay")
             .withColumn("follows_break", follows_break)
             .withColumn("spell", F.count_if("follows_break").over(order))
-            .groupBy("listing_id", "bucket", "spell")
+            .groupBy("listing_id", "spell")
             .agg(
                 F.min("first_seen").alias("first_seen"),
                 F.max("last_seen").alias("last_seen"),
-                F.sum("sightings").alias("sightings"),
+                (F.zeroifnull(F.sum("sightings")) + F.zeroifnull(added)).alias("sightings"),
                 F.min("first_priced").alias("first_priced"),
                 F.max("last_priced").alias("last_priced"),
                 F.max(F.coalesce("batch_id", F.lit(batch_id))).alias("batch_id"),
+                date_id_of(F.max("last_seen")).alias("last_month"),
             )
         )
 

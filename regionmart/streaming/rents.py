@@ -30,10 +30,13 @@ from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
-from regionmart.streaming.job import StreamJob, id_bucket
+from regionmart.streaming.job import StreamJob
 from regionmart.vocabulary import RENTS
 
+# Folders are stored in buckets of id ranges, so that a small batch rewrites few of them.
 FOLDERS_PER_RANGE = 1_024
+FOLDER_BUCKETS = 256
+
 RELEASE_ORDER = ("release_month", "landed_at", "file_id")
 
 
@@ -50,10 +53,11 @@ class ReleaseIngest(StreamJob):
         warehouse: Warehouse,
         read_sheet_rows: Callable[[], DataFrame],
         folders_per_range: int = FOLDERS_PER_RANGE,
+        buckets: int = FOLDER_BUCKETS,
     ):
         super().__init__(warehouse)
         self.read_sheet_rows = read_sheet_rows
-        self.bucket = id_bucket("folder_id", folders_per_range)
+        self.bucket = F.expr(f"int(pmod(folder_id DIV {folders_per_range}, {buckets}))")
         release = "folder_id bigint, release_month date, landed_at timestamp_ntz, file_id bigint"
         self.rents = warehouse.table(
             Layer.RAW, "rental_index_live", f"{release}, {MELTED_COLUMNS}, bucket int", ["bucket"]
