@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regionmart.analytics.rents import with_changes
 from regionmart.functions.numeric import ratio
 from regionmart.functions.periods import day_of, year_of
+from regionmart.jobs import job
 from regionmart.models.affordability import DEFAULT_RULES, MART, MartRules, read_models
 from regionmart.models.rent_series import read_monthly_index
 from regionmart.models.sightings import last_of_each_week, located, read_sightings
@@ -162,22 +163,26 @@ def weekly_prices_against_rates(
     )
 
 
+@job
 def affordability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart summarised by region, year and quarter, with subtotals."""
     return roll_up(read_models(spark, data_dir)[MART])
 
 
+@job
 def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's ten regions with the highest affordability index, and where they stood before."""
     rates = benchmark_rates(fact_mortgage(spark, data_dir))
     return rank_regions(read_monthly_index(spark, data_dir), rates)
 
 
+@job
 def pressure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long regions stay in a pressure band, judged by each month's own rent growth."""
     return band_spells(read_monthly_index(spark, data_dir), STAGED_CONSENTS.read(spark, data_dir))
 
 
+@job
 def weekly_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly asking prices against the one-year rate that was current at each sighting."""
     return weekly_prices_against_rates(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import if_positive
 from regionmart.functions.periods import date_id_of, day_of, shifted, week_start, year_of
+from regionmart.jobs import job
 from regionmart.models.sightings import (
     SIGHTING_ORDER,
     counted_sightings,
@@ -169,31 +170,37 @@ def estimate_percentiles(sightings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def listing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's monthly stock of listings comes about."""
     return stock_flows(read_sightings(spark, data_dir))
 
 
+@job
 def asking_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and quartile asking prices, which mistyped prices don't distort."""
     return price_quartiles(read_sightings(spark, data_dir))
 
 
+@job
 def time_on_market_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings stay on the market, allowing for those that haven't left yet."""
     return survival_curves(read_sightings(spark, data_dir))
 
 
+@job
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relisted homes linked into chains, so that a new id doesn't reset their time on the market."""
     return chain_listings(read_sightings(spark, data_dir))
 
 
+@job
 def approx_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings by region and year with subtotals; monthly counts can't be added up."""
     return estimate_active(read_sightings(spark, data_dir))
 
 
+@job
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national spread of asking prices by month and property type."""
     return estimate_percentiles(read_sightings(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.analytics.rents import with_changes
+from regionmart.jobs import job
 from regionmart.models.rent_series import read_monthly_index
 from regionmart.models.star import fact_listings
 from regionmart.operators.latest import latest
@@ -55,11 +56,13 @@ def prices_against_rents(monthly: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
+@job
 def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One reporting row per region, with its latest rent and listing figures."""
     return scorecard(read_monthly_index(spark, data_dir), fact_listings(spark, data_dir))
 
 
+@job
 def price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether asking prices outrun rents in each region."""
     return prices_against_rents(read_monthly_index(spark, data_dir), fact_listings(spark, data_dir))

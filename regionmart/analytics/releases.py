@@ -11,7 +11,8 @@ from regionmart.functions.numeric import percent_change, ratio
 from regionmart.functions.periods import date_id_of, month_start
 from regionmart.functions.text import standard_region
 from regionmart.ingest.registry import SOURCES
-from regionmart.ingest.rents import melt_rents
+from regionmart.ingest.rents import files_with_readings, region_rows, rent_cells
+from regionmart.jobs import job
 from regionmart.models.staging import STAGED_CONSENTS, STAGED_RATES
 from regionmart.operators.latest import latest
 from regionmart.sources.tables import read_table
@@ -68,7 +69,7 @@ def compare_releases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         "folder_id", month_start("release_month").alias("month"), "landed_at", "file_id"
     )
     releases = latest(dated, ["folder_id", "month"], ["landed_at", "file_id"]).drop("landed_at")
-    readable = melt_rents(sheet_rows, releases).select(*releases.columns).distinct()
+    readable = files_with_readings(sheet_rows, releases)
 
     def side(is_new: bool, previous: str, release: str) -> Column:
         return F.struct(
@@ -79,7 +80,8 @@ def compare_releases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
     order = Window.partitionBy("folder_id").orderBy("month")
     sides = (
-        readable.withColumns({"last": F.lag("month").over(order), "next": F.lead("month").over(order)})
+        readable.withColumn("last", F.lag("month").over(order))
+        .withColumn("next", F.lead("month").over(order))
         .select(
             "folder_id",
             "file_id",
@@ -88,19 +90,15 @@ def compare_releases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
         .where("previous_month IS NOT NULL AND release_month IS NOT NULL")
     )
 
-    def reading(is_side: Column) -> Column:
-        return F.round(F.avg(F.when(is_side, F.col("rental_price_index"))), 6)
+    def reading(is_new: bool) -> Column:
+        return F.round(F.avg(F.when(F.col("is_new") == is_new, F.col("rental_price_index"))), 6)
 
+    regions = region_rows(sheet_rows, sides).withColumn("region", standard_region())
     paired = (
-        melt_rents(sheet_rows, sides)
-        .groupBy(
-            "folder_id",
-            "release_month",
-            standard_region().alias("region"),
-            date_id_of("period").alias("date_id"),
-            "previous_month",
-        )
-        .agg(reading(~F.col("is_new")).alias("old_index"), reading(F.col("is_new")).alias("new_index"))
+        rent_cells(regions, sides.columns)
+        .withColumn("date_id", date_id_of("period"))
+        .groupBy("folder_id", "release_month", "region", "date_id", "previous_month")
+        .agg(reading(is_new=False).alias("old_index"), reading(is_new=True).alias("new_index"))
     )
     change_kind = (
         F.when(F.isnull("old_index"), "added")
@@ -112,6 +110,7 @@ def compare_releases(files: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def rate_term_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rates laid out by term; a curve is inverted if five years cost less than one."""
     return (
@@ -123,6 +122,7 @@ def rate_term_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rate_series_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three rate series side by side, with the discount offered and the premium really paid."""
     return (
@@ -134,6 +134,7 @@ def rate_series_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dwelling type's share of a folder's yearly consents, and its growth on the year before."""
     years = STAGED_CONSENTS.apply(SOURCES[CONSENTS].read(spark, data_dir), ["folder_id"])
@@ -155,6 +156,7 @@ def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def rental_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every rent release changed, folder by folder."""
     return compare_releases(

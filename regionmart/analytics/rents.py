@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import percent_change
 from regionmart.functions.periods import date_id_at, month_of_year
+from regionmart.jobs import job
 from regionmart.models.rent_series import INDEX, read_monthly_index
 from regionmart.operators.series import MONTH, in_month_order, months_away, months_between
 
@@ -144,26 +145,31 @@ def chain_regions(monthly: DataFrame) -> DataFrame:
     )
 
 
+@job
 def rental_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's monthly index with its own changes; the published one is a single figure."""
     return with_changes(read_monthly_index(spark, data_dir)).drop(MONTH)
 
 
+@job
 def rental_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken monthly rent series for every region."""
     return fill_gaps(read_monthly_index(spark, data_dir))
 
 
+@job
 def rental_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's trend, seasonal factors and seasonally adjusted index."""
     return adjust_seasonally(read_monthly_index(spark, data_dir))
 
 
+@job
 def rental_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's running level and monthly trend, from the past alone."""
     return smooth(read_monthly_index(spark, data_dir))
 
 
+@job
 def national_rental_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A national rent index that regions joining or leaving don't move."""
     return chain_regions(read_monthly_index(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import percent_change
+from regionmart.jobs import job
 from regionmart.models.affordability import DEFAULT_RULES
 from regionmart.models.star import fact_listings, fact_mortgage
 from regionmart.operators.columns import each_of, single_row, stack
@@ -130,11 +131,13 @@ def lagged_sensitivity(
     )
 
 
+@job
 def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's listing volume and prices move in the month in which the rate changes."""
     return regional_sensitivity(fact_listings(spark, data_dir), fact_mortgage(spark, data_dir))
 
 
+@job
 def rate_sensitivity_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months listings take to respond to a rate change, over all regions."""
     return lagged_sensitivity(fact_listings(spark, data_dir), fact_mortgage(spark, data_dir))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.periods import month_from_name
 from regionmart.functions.text import as_number, as_whole_number, normalised_header, stripped
 from regionmart.ingest import grid
+from regionmart.jobs import job
 from regionmart.operators.running import max_before, min_before, with_running
 from regionmart.vocabulary import CONSENTS, FIRST_YEAR, LAST_YEAR
 
@@ -111,11 +112,13 @@ def monthly_consents(
     )
 
 
+@job
 def consent_sheet_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned consents rows of every release in the archive."""
     return clean_consents(*grid.landed(spark, data_dir, CONSENTS))
 
 
+@job
 def consent_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly consents of every release, most of which the yearly cleaning leaves out."""
     return monthly_consents(*grid.landed(spark, data_dir, CONSENTS))

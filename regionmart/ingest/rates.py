@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.text import as_date, stripped
 from regionmart.ingest import grid
+from regionmart.jobs import job
 from regionmart.operators.columns import with_parsed
 from regionmart.vocabulary import RATES
 
@@ -167,6 +168,7 @@ def rate_dates(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     return dated_rows(with_rate, layouts).select("file_id", "date")
 
 
+@job
 def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data sheet, header row and number of filled body rows of every rate workbook."""
     sheet_rows, files = grid.landed(spark, data_dir, RATES)
@@ -179,12 +181,14 @@ def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def series_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate workbook's own lookup from series codes to terms."""
     sheet_rows, files = grid.landed(spark, data_dir, RATES)
     return definitions(sheet_rows).join(files, "file_id")
 
 
+@job
 def rate_sheet_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rates of every landed rate workbook in long form, with terms in place of codes."""
     return melt_rates(*grid.landed(spark, data_dir, RATES))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.text import DATE_PATTERN, normalised_header, stripped
 from regionmart.ingest import consents, grid, rents
 from regionmart.ingest.registry import SOURCES, Source
+from regionmart.jobs import job
 from regionmart.operators.columns import stack, with_parsed
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import checkpointed
@@ -148,6 +149,7 @@ def recover(sheet_rows: DataFrame, files: DataFrame, signature: Signature) -> Da
     return cleaned.withColumn("row_idx", F.col("row_idx") + offset)
 
 
+@job
 def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of every consents or rent release that the fixed layout would misread.
 

@@ -13,7 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionmart.functions.periods import day_of, month_start, months_apart
+from regionmart.functions.periods import day_of, month_from_name, month_start, months_apart
+from regionmart.jobs import job
 from regionmart.operators.columns import each_of
 from regionmart.sources.tables import read_table
 from regionmart.vocabulary import (
@@ -113,6 +114,24 @@ def month_keys(day: Column | str) -> dict[str, Column]:
     }
 
 
+def month_in_name(file_name: Column) -> Column:
+    """The month that a file name gives as `2025-09` or in one of the `month_keys` spellings."""
+
+    def part(pattern: str, group: int) -> Column:
+        return F.regexp_extract(file_name, pattern, group)
+
+    in_digits = r"(?<!\d)([12]\d{3})-(0[1-9]|1[0-2])(?!\d)"
+    in_words = r"([A-Za-z]++)[-_ ]([12]\d{3})(?!\d)"
+    spellings = (
+        (part(in_digits, 1), part(in_digits, 2).try_cast("int")),
+        (part(in_words, 2), month_from_name(part(in_words, 1))),
+    )
+    return F.coalesce(
+        *(F.make_date(year.try_cast("int"), month, F.lit(1)) for year, month in spellings)
+    )
+
+
+@job
 def latest_release(
     spark: SparkSession,
     data_dir: str,
@@ -131,6 +150,7 @@ def latest_release(
     )
 
 
+@job
 def release_candidates(
     spark: SparkSession, data_dir: str, window: ReleaseWindow = ReleaseWindow()
 ) -> DataFrame:
@@ -162,6 +182,7 @@ def release_candidates(
     )
 
 
+@job
 def rate_file_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbook that each folder's run reads for each rate series, and how it was found."""
     return choose_rate_files(read_table(spark, data_dir, "workbook_files"))

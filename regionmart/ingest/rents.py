@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionmart.functions.text import as_number, date_sql, stripped
+from regionmart.functions.text import as_number, date_sql, number_sql, stripped
 from regionmart.ingest import grid
-from regionmart.operators.columns import with_parsed
+from regionmart.jobs import job
+from regionmart.operators.columns import struct_of, with_parsed
 from regionmart.vocabulary import RENTS
 
 PLACE = grid.Place(sheet="HUD RPI", header_row=9)
@@ -22,12 +25,8 @@ MELTED_COLUMNS = (
 )
 
 
-def melt_rents(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE) -> DataFrame:
-    """One row per number under a date header in the given files' rent sheets.
-
-    `region` and `annual_change` keep their text, and a region's one annual change is copied to
-    each of its months. The columns of `files` are carried along.
-    """
+def region_rows(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE) -> DataFrame:
+    """The given files' sheet rows that name a `region`, with the `periods` of their columns."""
     layout = (
         grid.layouts(sheet_rows, place)
         .withColumn("header", grid.other_headers(stripped))
@@ -45,28 +44,41 @@ def melt_rents(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLAC
         .withColumns({"region": grid.first_value(), "key_col": grid.first_filled()})
         .where(~F.col("region").startswith(MISSING_REGION_MARK))
     )
+    return grid.with_layout(regions, layout).withColumn("annual_change", grid.cell("change_col"))
+
+
+def rent_cells(regions: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row per number under a date header in `region_rows`."""
     cells = (
-        grid.with_layout(regions, layout)
-        .withColumn("annual_change", grid.cell("change_col"))
-        .select("*", F.posexplode("cells").alias("col_idx", "text"))
+        regions.select("*", F.posexplode("cells").alias("col_idx", "text"))
         .withColumn("period", F.get("periods", "col_idx"))
         .where("period IS NOT NULL")
     )
     return (
         with_parsed(cells, rental_price_index=as_number("text"))
         .where("rental_price_index IS NOT NULL")
-        .select(
-            *files.columns,
-            "row_idx",
-            "col_idx",
-            "region",
-            "annual_change",
-            "period",
-            "rental_price_index",
-        )
+        .select(*carry, *struct_of(MELTED_COLUMNS).names)
     )
 
 
+def melt_rents(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLACE) -> DataFrame:
+    """One row per number under a date header in the given files' rent sheets.
+
+    `region` and `annual_change` keep their text, and a region's one annual change is copied to
+    each of its months. The columns of `files` are carried along.
+    """
+    return rent_cells(region_rows(sheet_rows, files, place), files.columns)
+
+
+def files_with_readings(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Those of `files` that melting would give a row for. A row is read up to its first reading."""
+    is_reading = f"cell.periods IS NOT NULL AND {number_sql('cell.cells')} IS NOT NULL"
+    rows = region_rows(sheet_rows, files)
+    with_reading = rows.where(f"exists(arrays_zip(cells, periods), cell -> {is_reading})")
+    return with_reading.select(*files.columns).distinct()
+
+
+@job
 def rental_sheet_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rent readings of every release in the archive, in long form."""
     return melt_rents(*grid.landed(spark, data_dir, RENTS))

@@ -1,17 +1,20 @@
-"""Models of asking prices: a mix-adjusted index, and valuations of single listings."""
+"""Models of asking prices: two indexes of the price level, and valuations of single listings."""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import if_positive
-from regionmart.functions.periods import day_of
+from regionmart.functions.periods import date_id_of, day_of
+from regionmart.jobs import job
 from regionmart.learning.linear import clipped, fit_least_squares, indicator
 from regionmart.models.sightings import SIGHTING_ORDER, counted_sightings, located, read_sightings
+from regionmart.operators.components import connected_components
 from regionmart.operators.fixed_effects import period_effects
 from regionmart.operators.joins import lookup_join
 from regionmart.storage.scratch import checkpointed
@@ -34,7 +37,27 @@ REGION_PRIOR_LISTINGS = 0.5
 def price_index(sightings: DataFrame) -> DataFrame:
     """The monthly price level with the mix of regions, types and sizes held fixed; 100 at first."""
     prices = counted_sightings(sightings, "property_type", "bedrooms", "asking_price")
-    effects = period_effects(prices.where("asking_price > 0"), "date_id", STRATUM, F.log("asking_price"))
+    return _index_within(prices.where("asking_price > 0"), STRATUM)
+
+
+def repeat_index(sightings: DataFrame) -> DataFrame:
+    """The monthly price level from the first prices of homes that were listed more than once.
+
+    Each home, a chain of relistings, is a stratum of its own, so it is only compared with itself.
+    """
+    homes = connected_components(sightings.select("listing_id", "relisted_from"))
+    first_prices = (
+        sightings.where("asking_price > 0")
+        .groupBy("listing_id")
+        .agg(F.min(F.struct(*SIGHTING_ORDER, "asking_price")).alias("first"))
+        .select("listing_id", date_id_of("first.seen_at").alias("date_id"), "first.asking_price")
+    )
+    relisted = first_prices.join(homes.toDF("listing_id", "home"), "listing_id")
+    return _index_within(relisted, ["home"])
+
+
+def _index_within(prices: DataFrame, stratum: Sequence[str]) -> DataFrame:
+    effects = period_effects(prices, "date_id", stratum, F.log("asking_price"))
     return effects.selectExpr("date_id", "count AS prices", "100 * exp(effect) AS price_index")
 
 
@@ -102,11 +125,19 @@ def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START)
     )
 
 
+@job
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A monthly asking-price index that changes in what is listed, and where, don't move."""
     return price_index(read_sightings(spark, data_dir))
 
 
+@job
+def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly asking-price index from relisted homes, which needs no description of a home."""
+    return repeat_index(read_sightings(spark, data_dir))
+
+
+@job
 def asking_price_model(
     spark: SparkSession, data_dir: str, start: date = DEFAULT_VALUATION_START
 ) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from regionmart.analytics.rents import with_changes
 from regionmart.functions.numeric import array_median
 from regionmart.functions.periods import month_of_year, shifted, year_of
+from regionmart.jobs import job
 from regionmart.learning.linear import clipped, fit_least_squares, fit_probability, indicator
 from regionmart.models.affordability import DEFAULT_RULES
 from regionmart.models.rent_series import INDEX, read_monthly_index
@@ -194,6 +195,7 @@ def segments(
     )
 
 
+@job
 def rental_forecast(
     spark: SparkSession, data_dir: str, origin: int = DEFAULT_FORECAST_ORIGIN
 ) -> DataFrame:
@@ -201,6 +203,7 @@ def rental_forecast(
     return forecast(read_monthly_index(spark, data_dir), origin)
 
 
+@job
 def pressure_early_warning(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_WARNING_YEAR
 ) -> DataFrame:
@@ -208,6 +211,7 @@ def pressure_early_warning(
     return pressure_warnings(read_monthly_index(spark, data_dir), year)
 
 
+@job
 def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four market segments of regions whose rents have grown alike."""
     return segments(read_monthly_index(spark, data_dir))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import rounded_ratio
 from regionmart.functions.periods import date_id_of
+from regionmart.jobs import job
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.operators.columns import each_of
 from regionmart.storage.warehouse import Layer, Warehouse
@@ -125,6 +126,7 @@ def in_reading_order(stored_mart: DataFrame) -> DataFrame:
     )
 
 
+@job
 def mart_affordability(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build the mart from the raw tables, replace the stored one and return it in reading order."""
     mart = read_models(spark, data_dir)[MART]

@@ -21,6 +21,7 @@ from regionmart.functions.text import (
     standard_region_sql,
     whole_number_sql,
 )
+from regionmart.jobs import job
 from regionmart.operators.columns import struct_of, with_parsed
 from regionmart.sources.tables import SCHEMAS, read_table, table_path
 from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
@@ -151,6 +152,7 @@ STAGED_RATES = StagingModel(
 STAGING_MODELS = (STAGED_RENTS, STAGED_RATES, STAGED_CONSENTS)
 
 
+@job
 def stg_building_consents(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -158,11 +160,13 @@ def stg_building_consents(
     return STAGED_CONSENTS.publish_over_folder(Warehouse(spark, location), data_dir)
 
 
+@job
 def stg_rental_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the rent index with standard region names, dates and numbers."""
     return STAGED_RENTS.publish_over_folder(Warehouse(spark, location), data_dir)
 
 
+@job
 def stg_mortgage_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Publish the rates of the eight standard terms, typed and with a label for each series."""
     return STAGED_RATES.publish_over_folder(Warehouse(spark, location), data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import if_positive
 from regionmart.functions.periods import date_id_of, day_of, year_of
+from regionmart.jobs import job
 from regionmart.models.affordability import DEFAULT_RULES, MartRules, affordability_index
 from regionmart.models.sightings import counted_sightings, monthly_sightings, read_sightings
 from regionmart.models.staging import STAGED_CONSENTS, STAGED_RATES
@@ -123,27 +124,32 @@ def listing_affordability(listings: DataFrame, mortgage: DataFrame, supply: Data
     )
 
 
+@job
 def fact_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly consents in long form, by dwelling type."""
     return supply_facts(STAGED_CONSENTS.read(spark, data_dir))
 
 
+@job
 def fact_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One rate per month, term and series."""
     return mortgage_facts(STAGED_RATES.read(spark, data_dir))
 
 
+@job
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly sightings rolled up to region and month, each listing counting once a month."""
     return listing_facts(read_sightings(spark, data_dir))
 
 
+@job
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the three facts span. The sightings tell their months without a shuffle."""
     listing_months = monthly_sightings(read_sightings(spark, data_dir))
     return time_dimension(fact_supply(spark, data_dir), fact_mortgage(spark, data_dir), listing_months)
 
 
+@job
 def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's share of the month's consents, less its active listings."""
     listings = checkpointed(fact_listings(spark, data_dir).select("date_id", "region", "num_listings"))
@@ -152,6 +158,7 @@ def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def mart_listing_affordability(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.periods import day_of, month_start, months_apart
 from regionmart.ingest.releases import DEFAULT_RUN_DATE, ReleaseWindow
 from regionmart.ingest.rents import MELTED_COLUMNS, melt_rents
+from regionmart.jobs import job
 from regionmart.operators.columns import each_of, stack
 from regionmart.operators.latest import latest
 from regionmart.sources.tables import read_table
@@ -82,6 +83,7 @@ class RentBackfill:
         return self.ledger.read().withColumn("is_new", ~file_before.eqNullSafe(F.col("file_id")))
 
 
+@job
 def release_backfill(
     spark: SparkSession,
     data_dir: str,

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.jobs import job
 from regionmart.models import star
 from regionmart.models.affordability import MART, affordability
 from regionmart.models.staging import STAGING_MODELS
@@ -109,6 +110,7 @@ def check_star_keys(warehouse: Warehouse) -> DataFrame:
     return stored
 
 
+@job
 def warehouse_build(
     spark: SparkSession, data_dir: str, location: str | None = None, builds: int = 2
 ) -> DataFrame:
@@ -122,6 +124,7 @@ def warehouse_build(
     return layer_inventory(warehouse)
 
 
+@job
 def star_schema_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Build and store the star schema, and return its key checks."""
     warehouse = Warehouse(spark, location)

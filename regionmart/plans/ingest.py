@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from regionmart.ingest import rates
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
+from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import SCHEMAS, read_table
 from regionmart.storage.parallel import run_together
@@ -105,6 +106,7 @@ class IngestRun:
         return table.read_partitions([(source.name, self.run_date)]).drop(*table.partition_by)
 
 
+@job
 def ingest_building_consents(
     spark: SparkSession,
     data_dir: str,
@@ -116,6 +118,7 @@ def ingest_building_consents(
     return run.rows(SOURCES[CONSENTS])
 
 
+@job
 def ingest_rental_index(
     spark: SparkSession,
     data_dir: str,
@@ -127,6 +130,7 @@ def ingest_rental_index(
     return run.rows(SOURCES[RENTS])
 
 
+@job
 def ingest_mortgage_rates(
     spark: SparkSession,
     data_dir: str,

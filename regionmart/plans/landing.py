@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.periods import day_of
 from regionmart.ingest.releases import RELEASED_SOURCES
+from regionmart.jobs import job
 from regionmart.operators.latest import latest, replace_groups
 from regionmart.sources.tables import SCHEMAS, read_table
 from regionmart.storage.table import Table
@@ -64,6 +65,7 @@ def archive_contents(archive: Table) -> DataFrame:
     )
 
 
+@job
 def land_raw_extracts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Archive all downloads, land the latest day once more as a rerun would, and list the archive."""
     files = read_table(spark, data_dir, "workbook_files")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import day_of, month_start, week_start
+from regionmart.jobs import job
 from regionmart.models.sightings import (
     SIGHTING_ORDER,
     last_of_each_week,
@@ -142,11 +143,13 @@ def apply_restatements(facts: Table, changes: DataFrame) -> None:
     facts.merge(changes, restated)
 
 
+@job
 def ingest_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the API's pages into the raw listings table, setting bad pages and entries aside."""
     return load_responses(Warehouse(spark, location), read_table(spark, data_dir, "listing_responses"))
 
 
+@job
 def listings_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the weekly listing table, merge the newly pulled listings in, and return it."""
     warehouse = Warehouse(spark, location)
@@ -160,6 +163,7 @@ def listings_merge(spark: SparkSession, data_dir: str, location: str | None = No
     return weekly.read()
 
 
+@job
 def late_listing_restatement(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

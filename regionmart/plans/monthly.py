@@ -2,26 +2,42 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regionmart.ingest.registry import SOURCES
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
+from regionmart.jobs import job
 from regionmart.models.affordability import MART, affordability
 from regionmart.models.staging import STAGING_MODELS
+from regionmart.operators.columns import stack
 from regionmart.plans.ingest import IngestRun
-from regionmart.plans.raw_load import create_raw_tables, load_run
+from regionmart.plans.raw_load import create_raw_tables, load_run, load_summary
 from regionmart.quality.checks import run_suite
 from regionmart.quality.suite import WAREHOUSE_SUITE
 from regionmart.sources.tables import read_table
 from regionmart.storage.warehouse import Layer, Warehouse
 
+logger = logging.getLogger(__name__)
+
 PER_FOLDER = ("folder_id",)
 TEST_RESULTS = "test_results"
 
 
+class Stage(StrEnum):
+    """The stages of the monthly job, in the order in which they run."""
+
+    INGEST = "ingest"
+    LOAD = "load"
+    TRANSFORM = "transform"
+    TEST = "test"
+
+
 @dataclass(frozen=True)
 class MonthlyJob:
     """The four stages, each of which a scheduler may call as a task of its own.
@@ -34,52 +50,84 @@ class MonthlyJob:
     data_dir: str
     run_date: date = DEFAULT_RUN_DATE
 
-    def run(self) -> DataFrame:
-        """Run all stages and return the stored mart."""
-        self.ingest()
-        self.load()
-        mart = self.transform()
-        self.test()
-        return mart
-
-    def ingest(self) -> None:
+    def run(self, *stages: Stage) -> None:
+        """Run the given stages, or else all of them."""
+        steps = dict(zip(Stage, (self._ingest, self._load, self._transform, self._test)))
+        for stage in stages or Stage:
+            logger.info("Starting the %s stage for %s", stage, self.run_date)
+            steps[stage]()
+
+    def result(self, stage: Stage) -> DataFrame:
+        """What a stage left behind: file choices, the load summary, the mart or test results."""
+        if stage == Stage.TRANSFORM:
+            return self.warehouse.read(Layer.MARTS, MART)
+        if stage == Stage.TEST:
+            return self.warehouse.read(Layer.AUDIT, TEST_RESULTS)
+        run = IngestRun(self.warehouse, self.run_date)
+        if stage == Stage.LOAD:
+            return load_summary(run)
+        return stack(
+            run.choices(source).select(F.lit(source.name).alias("source"), "*")
+            for source in run.sources
+        )
+
+    def _ingest(self) -> None:
         """Land the chosen workbooks. Unavailable ones are recorded and skipped."""
         IngestRun(self.warehouse, self.run_date).land(self.data_dir)
 
-    def load(self) -> None:
+    def _load(self) -> None:
         """Refresh the raw tables from the landed workbooks."""
         create_raw_tables(self.warehouse)
         load_run(IngestRun(self.warehouse, self.run_date))
 
-    def transform(self) -> DataFrame:
+    def _transform(self) -> None:
         """Publish the staging views and store the mart."""
-        mart = affordability(*self._publish_staging().values(), scope=PER_FOLDER)
-        return self.warehouse.store(Layer.MARTS, MART, mart)
+        mart = affordability(*self._publish_staging(), scope=PER_FOLDER)
+        self.warehouse.store(Layer.MARTS, MART, mart)
 
-    def test(self) -> DataFrame:
+    def _test(self) -> None:
         """Store every folder's result of every data test. Failures remove no rows."""
         warehouse = self.warehouse
+        models = {MART: warehouse.read(Layer.MARTS, MART)}
         if not warehouse.has(Layer.MARTS, MART):
+            # Without a lasting catalog, a new session knows the stored tables but not the views.
             self._publish_staging()
-        models = {model.name: warehouse.read(Layer.STAGING, model.name) for model in STAGING_MODELS}
-        models[MART] = warehouse.read(Layer.MARTS, MART)
+        for model in STAGING_MODELS:
+            models[model.name] = warehouse.read(Layer.STAGING, model.name)
         files = read_table(warehouse.spark, self.data_dir, "workbook_files")
         results = run_suite(models, WAREHOUSE_SUITE, files.select(*PER_FOLDER).distinct())
-        return warehouse.store(Layer.AUDIT, TEST_RESULTS, results)
+        warehouse.store(Layer.AUDIT, TEST_RESULTS, results)
 
-    def _publish_staging(self) -> dict[str, DataFrame]:
+    def _publish_staging(self) -> list[DataFrame]:
         create_raw_tables(self.warehouse)
-        return {
-            model.name: model.publish(self.warehouse, SOURCES[model.source].target, PER_FOLDER)
+        return [
+            model.publish(self.warehouse, SOURCES[model.source].target, PER_FOLDER)
             for model in STAGING_MODELS
-        }
+        ]
 
 
+@job
 def monthly_run(
     spark: SparkSession,
     data_dir: str,
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Take every folder from landed workbooks to a tested affordability mart, and return the mart."""
-    return MonthlyJob(Warehouse(spark, location), data_dir, run_date).run()
+    """Take every folder from landed workbooks to a tested affordability mart, and return that."""
+    monthly = MonthlyJob(Warehouse(spark, location), data_dir, run_date)
+    monthly.run()
+    return monthly.result(Stage.TRANSFORM)
+
+
+@job
+def monthly_stage(
+    spark: SparkSession,
+    data_dir: str,
+    location: str,
+    stage: Stage,
+    run_date: date = DEFAULT_RUN_DATE,
+) -> DataFrame:
+    """Run one stage of the monthly job, as a scheduler's task, and return what it left behind."""
+    monthly = MonthlyJob(Warehouse(spark, location), data_dir, run_date)
+    monthly.run(stage)
+    return monthly.result(stage)

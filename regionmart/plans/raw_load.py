@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
+from regionmart.jobs import job
 from regionmart.operators.columns import conform, stack
 from regionmart.operators.joins import lookup_join
 from regionmart.plans.ingest import IngestRun
@@ -84,6 +85,7 @@ def load_summary(run: IngestRun) -> DataFrame:
     )
 
 
+@job
 def raw_full_refresh(
     spark: SparkSession,
     data_dir: str,

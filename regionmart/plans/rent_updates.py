@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import date_id_of, day_of
+from regionmart.jobs import job
 from regionmart.models.affordability import MART_SCHEMA, affordability
 from regionmart.models.rent_series import (
     READING_KEY,
@@ -150,6 +151,7 @@ def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
+@job
 def rental_upsert(
     spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 2
 ) -> DataFrame:
@@ -161,6 +163,7 @@ def rental_upsert(
     return series.readings.read().drop("landed_at")
 
 
+@job
 def rental_revision_history(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -169,6 +172,7 @@ def rental_revision_history(
     return Warehouse(spark, location).store(Layer.MARTS, "rental_revision_history", history)
 
 
+@job
 def mart_incremental_refresh(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

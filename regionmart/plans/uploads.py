@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from regionmart.ingest.registry import SOURCES, Source
+from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import read_table
 from regionmart.sources.workbooks import (
@@ -70,6 +71,7 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     )
 
 
+@job
 def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """The typed cells of every readable upload; the others are quarantined with a reason."""
     warehouse = Warehouse(spark, location)
@@ -78,6 +80,7 @@ def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = N
     return typed_cells(decoded)
 
 
+@job
 def ingest_uploaded_workbooks(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:

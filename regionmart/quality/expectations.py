@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import array_median, ratio
 from regionmart.functions.text import as_date, as_number, date_sql
+from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import read_table
+from regionmart.storage.scratch import checkpointed
 
 # How many of the latest loads the bounds are learnt from; older ones describe a market long gone.
 RECENT_LOADS = 12
@@ -152,8 +154,20 @@ def _within_bounds(value: str) -> Column:
     return F.col(value).between(F.col("lower_bound"), F.col("upper_bound"))
 
 
+def _measure_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stack(measure_loads(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS)
+
+
+@job
 def expectation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed data tests for the next load of the rent index, its updates and the listings."""
-    return suggest_bounds(
-        stack(measure_loads(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS)
-    )
+    return suggest_bounds(_measure_feeds(spark, data_dir))
+
+
+@job
+def latest_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test each feed's newest load against the bounds learnt from the loads before it."""
+    newest = F.max("load").over(Window.partitionBy("table_name"))
+    measured = checkpointed(_measure_feeds(spark, data_dir).withColumn("newest", newest))
+    bounds = suggest_bounds(measured.where("load < newest"))
+    return check_loads(measured.where("load = newest").drop("newest", "row_count"), bounds)

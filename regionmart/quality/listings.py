@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import date_id_of, week_start
+from regionmart.jobs import job
 from regionmart.models.sightings import located, read_sightings
 from regionmart.models.staging import STAGED_RENTS
 from regionmart.operators.columns import stack
@@ -84,11 +85,13 @@ def match_regions(sightings: DataFrame, rents: DataFrame) -> DataFrame:
     )
 
 
+@job
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings feed's failures of each expectation, by month."""
     return validate_sightings(read_sightings(spark, data_dir))
 
 
+@job
 def region_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mapping from the listings' region names to the rent index's, tolerating one typo."""
     return match_regions(read_sightings(spark, data_dir), STAGED_RENTS.read(spark, data_dir))

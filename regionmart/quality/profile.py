@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import read_table
 
@@ -40,6 +41,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return profiles.select(F.inline("profiles"))
 
 
+@job
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the raw tables, as stored."""
     return stack(

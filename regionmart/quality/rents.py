@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionmart.functions.numeric import array_median
+from regionmart.functions.numeric import array_median, percent_change
 from regionmart.functions.periods import date_id_at, date_id_of, first_day, year_of
 from regionmart.functions.text import as_number
-from regionmart.models.affordability import DEFAULT_RULES
-from regionmart.models.rent_series import NULL_FAULTS, fault, read_monthly_index
-from regionmart.models.staging import STAGED_RENTS, STAGING_MODELS
+from regionmart.jobs import job
+from regionmart.models.affordability import DEFAULT_RULES, MartRules
+from regionmart.models.rent_series import (
+    INDEX,
+    NULL_FAULTS,
+    READING_KEY,
+    fault,
+    read_monthly_index,
+    usable_readings,
+)
+from regionmart.models.staging import STAGED_CONSENTS, STAGED_RENTS, STAGING_MODELS
 from regionmart.operators.columns import stack, with_parsed
-from regionmart.operators.series import MONTH, in_month_order, neighbours
+from regionmart.operators.series import MONTH, in_month_order, months_away, neighbours, numbered
 from regionmart.sources.tables import read_table
 from regionmart.storage.warehouse import Layer, Warehouse
 
@@ -113,6 +121,39 @@ def outliers(monthly: DataFrame) -> DataFrame:
     )
 
 
+def compare_changes(
+    raw: DataFrame, consents: DataFrame, rules: MartRules = DEFAULT_RULES
+) -> DataFrame:
+    """Per region, the published annual change against each month's change on the year before.
+
+    Only months that have both are compared. A month is `misbanded` if the two give different bands.
+    """
+    monthly = numbered(
+        usable_readings(raw)
+        .where(F.col(INDEX) > 0)
+        .groupBy(*READING_KEY)
+        .agg(F.avg(INDEX).alias(INDEX), F.max("annual_change_pct").alias("published"))
+    )
+    published, own, dwellings = F.col("published"), F.col("own"), F.col("all_dwellings")
+    misbanded = rules.pressure(published, dwellings) != rules.pressure(own, dwellings)
+    # Staged consents have one row for each of at most 99 years.
+    return (
+        monthly.withColumn("year_ago", months_away(INDEX, -12))
+        .where("year_ago IS NOT NULL AND published IS NOT NULL")
+        .withColumn("own", F.round(percent_change(F.col("year_ago"), F.col(INDEX)), 6))
+        .join(F.broadcast(consents), year_of() == F.col("consent_year"), "left")
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("months_compared"),
+            F.count_if(misbanded).alias("months_misbanded"),
+            F.avg(F.abs(published - own)).alias("mean_gap_pct"),
+            F.max("date_id").alias("last_date_id"),
+            F.max_by(published - own, "date_id").alias("last_gap_pct"),
+        )
+    )
+
+
+@job
 def rental_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the faulty raw rent rows with their reasons, and check that no row is unaccounted for."""
     raw = read_table(spark, data_dir, "raw_rental_index")
@@ -121,16 +162,26 @@ def rental_quarantine(spark: SparkSession, data_dir: str, location: str | None =
     return quarantine
 
 
+@job
 def mart_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months in which the mart's joins find no rate or consents, or multiply rent rows."""
     return join_coverage(*(model.read(spark, data_dir) for model in STAGING_MODELS))
 
 
+@job
 def rental_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing months inside each region's rent series."""
     return month_gaps(read_monthly_index(spark, data_dir))
 
 
+@job
 def rental_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rent readings that don't fit their neighbouring months, such as slipped decimal points."""
     return outliers(read_monthly_index(spark, data_dir))
+
+
+@job
+def annual_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a region's one published annual change puts its months in the wrong band."""
+    raw = read_table(spark, data_dir, "raw_rental_index")
+    return compare_changes(raw, STAGED_CONSENTS.read(spark, data_dir))

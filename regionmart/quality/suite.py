@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.periods import date_id_of
 from regionmart.functions.text import as_whole_number
 from regionmart.ingest.rates import rate_sheet_melt
+from regionmart.jobs import job
 from regionmart.models.affordability import MART, read_models
 from regionmart.models.staging import STAGED_CONSENTS, STAGED_RATES, STAGED_RENTS
 from regionmart.operators.columns import stack
@@ -47,11 +48,13 @@ ROW_LABELS = {
 }
 
 
+@job
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result of every declared test, passing ones included."""
     return run_suite(read_models(spark, data_dir), WAREHOUSE_SUITE)
 
 
+@job
 def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per model row and tested column that is null in it."""
 
@@ -69,6 +72,7 @@ def not_null_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(failures(*model) for model in read_models(spark, data_dir).items())
 
 
+@job
 def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that come more than once. One distinct value means copies; more mean a conflict.
 
@@ -120,6 +124,7 @@ def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def accepted_values_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown terms and series in loaded and newly landed rates, which staging drops silently."""
 

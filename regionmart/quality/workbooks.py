@@ -12,6 +12,7 @@ from regionmart.ingest import consents, grid
 from regionmart.ingest.rates import rate_dates
 from regionmart.ingest.registry import SOURCES
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
+from regionmart.jobs import job
 from regionmart.operators.columns import each_of, stack
 from regionmart.sources.tables import read_table
 from regionmart.vocabulary import CONSENTS, RATES, TERMS
@@ -120,11 +121,13 @@ def freshness(files: DataFrame, sheet_rows: DataFrame, run_date: date) -> DataFr
     )
 
 
+@job
 def sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed sheet's shape without its blank rows and columns, and a short preview."""
     return profile_sheets(read_table(spark, data_dir, "sheet_rows"))
 
 
+@job
 def rate_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and terms of each ingested rate series, and the rows staging would drop."""
     return (
@@ -142,11 +145,13 @@ def rate_series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consents releases whose sheet or headers have changed, so that columns would load as null."""
     return find_header_drift(*grid.landed(spark, data_dir, CONSENTS))
 
 
+@job
 def source_freshness(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

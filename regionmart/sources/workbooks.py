@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,14 +25,15 @@ ROWS_PER_BATCH = 5_000
 cloudpickle.register_pickle_by_value(xlsx)
 
 
-def decode_uploads(uploads: DataFrame) -> DataFrame:
+def decode_uploads(uploads: DataFrame, custom_dates: bool = False) -> DataFrame:
     """One row per filled sheet row of each upload, or one row with the `problem` of reading it.
 
-    `cells` is text as in landed sheets, with dates as yyyy-MM-dd; `kinds` tells what each cell was.
+    `cells` is text as in landed sheets, with dates as yyyy-MM-dd; `kinds` has each cell's kind.
+    A number is a date if it has a built-in date format or, with `custom_dates`, any date format.
     """
     schema = struct_of(DECODED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
-    read_rows = xlsx.read_rows
+    read_rows = partial(xlsx.read_rows, custom_dates=custom_dates)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[dict] = []
@@ -49,7 +51,8 @@ def decode_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def unreadable_uploads(decoded: DataFrame) -> DataFrame:
-    return decoded.where("problem IS NOT NULL").selectExpr("upload_id", "source", "problem AS reason")
+    unreadable = decoded.where("problem IS NOT NULL")
+    return unreadable.selectExpr("upload_id", "source", "problem AS reason")
 
 
 def as_sheet_rows(decoded: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 import io
 import math
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
+from typing import IO
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -23,35 +25,48 @@ DATE_FORMATS = range(14, 23)
 EPOCH_1900, EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
 MAX_COLUMNS = 16_384
 
+# Quoted text, bracketed colours or locales, and escaped characters in a number format.
+_FORMAT_LITERALS = r'"[^"]*"|\[[^]]*\]|\\.'
+
 _DAMAGE = (
-    zipfile.BadZipFile, zlib.error, ElementTree.ParseError,
-    EOFError, LookupError, OSError, RuntimeError, ValueError,
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OSError,
+    RuntimeError,
+    ValueError,
 )
 
 
-def read_rows(content: bytes | None) -> list[dict]:
-    """A record per sheet row that holds values, or a single record naming the `problem`."""
+def read_rows(content: bytes | None, custom_dates: bool = False) -> list[dict]:
+    """A record per sheet row that holds values, or a single record naming the `problem`.
+
+    With `custom_dates`, the workbook's own formats that show a day or year also mark dates.
+    """
     if not content:
         return [{"problem": "no_content"}]
     if not content.startswith(b"PK"):
         return [{"problem": "not_a_workbook"}]
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_Workbook(archive).rows())
+            return list(_Workbook(archive, custom_dates).rows())
     except _DAMAGE:
         return [{"problem": "damaged_workbook"}]
 
 
 class _Workbook:
-    def __init__(self, archive: zipfile.ZipFile):
+    def __init__(self, archive: zipfile.ZipFile, custom_dates: bool):
         self.archive = archive
         self.book = self._part("workbook.xml")
         self.links = [link.attrib for link in self._part("_rels/workbook.xml.rels")]
         self.strings = [_joined_text(item) for item in self._linked("sharedStrings", "{*}si")]
+        date_formats = {*DATE_FORMATS, *(self._custom_date_formats() if custom_dates else ())}
         self.date_styles = {
             str(place)
             for place, style in enumerate(self._linked("styles", "{*}cellXfs/{*}xf"))
-            if int(style.get("numFmtId", 0)) in DATE_FORMATS
+            if int(style.get("numFmtId", 0)) in date_formats
         }
         flags = {settings.get("date1904") for settings in self.book.iterfind("{*}workbookPr")}
         self.epoch = EPOCH_1904 if flags & {"1", "true"} else EPOCH_1900
@@ -61,7 +76,7 @@ class _Workbook:
         for sheet_pos, sheet in enumerate(self.book.iterfind("{*}sheets/{*}sheet")):
             attributes = {_local(name): value for name, value in sheet.items()}
             number = 0
-            for row in self._part(targets[attributes["id"]]).iterfind("{*}sheetData/{*}row"):
+            for row in self._sheet_rows(targets[attributes["id"]]):
                 number = int(row.get("r") or _row_of_first_cell(row) or number + 1)
                 if values := self._values(row):
                     dense = [values.get(place, (None, None)) for place in range(max(values) + 1)]
@@ -103,9 +118,25 @@ class _Workbook:
         except (OverflowError, ValueError):
             return None, None
 
+    def _custom_date_formats(self) -> Iterator[int]:
+        for own in self._linked("styles", "{*}numFmts/{*}numFmt"):
+            if re.search("[dDyY]", re.sub(_FORMAT_LITERALS, "", own.attrib["formatCode"])):
+                yield int(own.attrib["numFmtId"])
+
+    def _sheet_rows(self, target: str) -> Iterator[Element]:
+        """A sheet's rows one at a time, since the tree of a whole sheet can be very large."""
+        with self._open(target) as stream:
+            for _, element in ElementTree.iterparse(stream):
+                if element.tag.endswith("row") and _local(element.tag) == "row":
+                    yield element
+                    element.clear()
+
     def _part(self, target: str) -> Element:
-        name = posixpath.normpath(posixpath.join("/xl", target)).lstrip("/")
-        return ElementTree.fromstring(self.archive.read(name))
+        with self._open(target) as stream:
+            return ElementTree.parse(stream).getroot()
+
+    def _open(self, target: str) -> IO[bytes]:
+        return self.archive.open(posixpath.normpath(posixpath.join("/xl", target)).lstrip("/"))
 
     def _linked(self, link_type: str, path: str) -> Iterator[Element]:
         for link in self.links:

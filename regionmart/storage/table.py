@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 from regionmart.operators.columns import conform, empty_frame, struct_of
 from regionmart.storage import files
 
+logger = logging.getLogger(__name__)
+
 Partition = tuple
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -164,6 +167,7 @@ class Table:
 
     def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
         """Write below `folder`, whose name gives the values of the leading partition columns."""
+        logger.info("Writing %s", files.child(self.path, folder))
         depth = folder.count("=")
         fixed, free = self.partition_by[:depth], self.partition_by[depth:]
         rows = conform(rows, self.schema).drop(*fixed)

@@ -42,8 +42,11 @@ class Warehouse:
         self.location = files.qualified(spark, str(location or scratch_folder(spark)))
         self.name = name or f"regionmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
 
+    def folder(self, layer: Layer) -> str:
+        return files.child(self.location, layer)
+
     def path(self, layer: Layer, name: str) -> str:
-        return files.child(self.location, layer, name.lower())
+        return files.child(self.folder(layer), name.lower())
 
     def relation(self, layer: Layer, name: str) -> str:
         """The name under which SQL finds a published table or view."""
@@ -104,5 +107,5 @@ class Warehouse:
         return f"`{self.name}_{layer}`"
 
     def _create_schema(self, layer: Layer) -> None:
-        folder = quoted(files.child(self.location, layer))
+        folder = quoted(self.folder(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} LOCATION {folder}")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import if_positive
 from regionmart.functions.periods import date_id_of, day_of, week_start
+from regionmart.jobs import job
 from regionmart.models.sightings import SIGHTING_ORDER, located, monthly_sightings
 from regionmart.models.star import LISTING_FACT_INPUTS, LISTING_FACT_SCHEMA, summarise_listings
 from regionmart.operators.columns import stack
@@ -263,18 +264,21 @@ class ListingSpells(StreamJob):
         )
 
 
+@job
 def stream_listing_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Ingest the API pages that have arrived, and return the ledger of their outcomes."""
     arrivals = stream_table(spark, data_dir, "listing_responses")
     return ListingIngest(Warehouse(spark, location)).catch_up(arrivals)
 
 
+@job
 def stream_fact_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bring the region-month listings fact up to date, correcting months as late rows come."""
     arrivals = stream_table(spark, data_dir, "listing_snapshots")
     return ListingFacts(Warehouse(spark, location)).catch_up(arrivals)
 
 
+@job
 def stream_weekly_listings(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
@@ -283,6 +287,7 @@ def stream_weekly_listings(
     return WeeklyFigures(Warehouse(spark, location)).catch_up(arrivals)
 
 
+@job
 def stream_listing_spells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bring each listing's unbroken spells on the market up to date."""
     arrivals = stream_table(spark, data_dir, "listing_snapshots")

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import day_of, year_of
-from regionmart.ingest.rents import MELTED_COLUMNS, melt_rents
+from regionmart.ingest.rents import MELTED_COLUMNS, files_with_readings, melt_rents
+from regionmart.jobs import job
 from regionmart.models.affordability import DEFAULT_RULES, affordability_index
 from regionmart.models.rent_series import (
     BAD_INDEX,
@@ -74,20 +75,26 @@ class ReleaseIngest(StreamJob):
         # The range of ids lets the scan skip the sheets of files that landed long ago.
         first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
         sheet_rows = self.read_sheet_rows().where(F.col("file_id").between(first, last))
-        readable = melt_rents(sheet_rows, batch.select("file_id")).groupBy("file_id").count()
-        reason = F.when(F.isnull("release_month"), "undated").when(F.isnull("count"), "no_readings")
-
-        with cached(batch.join(readable, "file_id", "left").withColumn("reason", reason)) as files:
-            usable = files.where("reason IS NULL").select(*batch.columns)
-            winners = latest(usable, ["folder_id"], RELEASE_ORDER)
-            combine = partial(replace_groups, keys=["folder_id"], version=RELEASE_ORDER, offered=winners)
-            buckets = self.rents.partitions_of(usable)
+        readable = files_with_readings(sheet_rows, batch.select("file_id"))
+        judged = batch.join(readable.selectExpr("*", "true AS is_readable"), "file_id", "left")
+        reason = (
+            F.when(F.isnull("release_month"), "undated")
+            .when(F.isnull("is_readable"), "no_readings")
+            .alias("reason")
+        )
+        with cached(judged.select(*batch.columns, reason)) as files:
+            unusable = files.where("reason IS NOT NULL")
             run_together(
                 batch.sparkSession,
-                partial(self.rents.merge, melt_rents(sheet_rows, winners), combine, buckets),
-                partial(self.unusable.replace_partition, (batch_id,), files.where("reason IS NOT NULL")),
+                partial(self._load, files.where("reason IS NULL").drop("reason"), sheet_rows),
+                partial(self.unusable.replace_partition, (batch_id,), unusable),
             )
 
+    def _load(self, usable: DataFrame, sheet_rows: DataFrame) -> None:
+        winners = latest(usable, ["folder_id"], RELEASE_ORDER)
+        newer = partial(replace_groups, keys=["folder_id"], version=RELEASE_ORDER, offered=winners)
+        self.rents.merge(melt_rents(sheet_rows, winners), newer, self.rents.partitions_of(usable))
+
     def result(self) -> DataFrame:
         return (
             self.rents.read()
@@ -201,12 +208,14 @@ class RentQuality(StreamJob):
         return self.counts.read().groupBy(*self.KEY).agg(*totals)
 
 
+@job
 def stream_release_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the rent files that have landed, and describe the release now held for each folder."""
     job = ReleaseIngest(Warehouse(spark, location), partial(read_table, spark, data_dir, "sheet_rows"))
     return job.catch_up(stream_table(spark, data_dir, "workbook_files"))
 
 
+@job
 def stream_affordability(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Bring affordability and supply pressure up to date with the rent updates that have arrived."""
     job = LiveAffordability(
@@ -215,6 +224,7 @@ def stream_affordability(spark: SparkSession, data_dir: str, location: str | Non
     return job.catch_up(stream_table(spark, data_dir, "rental_updates"))
 
 
+@job
 def stream_rental_quality(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Test the rent updates that have arrived, and return the counts per release and landing day."""
     arrivals = stream_table(spark, data_dir, "rental_updates")
