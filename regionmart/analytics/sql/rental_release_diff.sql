@@ -6,7 +6,7 @@ WITH releases AS (
     WHERE source = 'hud_rental_index' AND release_month IS NOT NULL
     GROUP BY folder_id, month
 ), readings AS (
-    SELECT folder_id, month, upper(trim(region, ' ')) AS region, DATE_ID(period) AS date_id,
+    SELECT folder_id, month, STANDARD(region) AS region, DATE_ID(period) AS date_id,
            round(avg(rental_price_index), 6) AS reading
     FROM releases
     JOIN rental_sheet_melt USING (file_id)

@@ -1,3 +1,3 @@
 -- The sightings that name a region, under its standard spelling.
 -- uses: sightings
-SELECT * REPLACE (upper(trim(region, ' ')) AS region) FROM sightings WHERE trim(region, ' ') <> ''
+SELECT * REPLACE (STANDARD(region) AS region) FROM sightings WHERE trim(region, ' ') <> ''

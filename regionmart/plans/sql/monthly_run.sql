@@ -4,7 +4,7 @@ WITH rents AS (
            NUMBER(annual_change) AS change
     FROM ingest_rental_index
 )
-SELECT folder_id, upper(trim(region, ' ')) AS region, period, consent_year AS year,
+SELECT folder_id, STANDARD(region) AS region, period, consent_year AS year,
        date_id % 100 AS month, rental_price_index, change AS rental_annual_change_pct,
        rate AS one_year_special_rate, PER_RATE(rental_price_index, rate) AS affordability_index,
        COLUMNS('^(all_dwellings|houses|apartments|townhouses)$') AS 'annual_consents_\1',

@@ -19,6 +19,8 @@ _SHORTHANDS = {
     "WHOLE": f"try_cast(round(try_cast({_NUMBER} AS DECIMAL(38, 18))) AS BIGINT)",
     "DATE_IN": f"try_cast({_DATE} AS DATE)",
     "STRIP": r"regexp_replace(@1, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')",
+    # Unicode upper-cases the sharp s to two letters, which DuckDB's `upper` doesn't do.
+    "STANDARD": "upper(replace(trim(@1, ' '), 'ß', 'ss'))",
     "DATE_ID": "CAST(year(@1) * 100 + month(@1) AS INTEGER)",
     # Fifteen digits drop the division's binary error, so that true halves round away from zero.
     "PER_RATE": (

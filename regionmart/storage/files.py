@@ -32,6 +32,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) and file_system.getFileStatus(location).isFile()
 
 
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly under `folder`; none if it doesn't exist."""
+    file_system, location = _locate(spark, folder)
+    listed = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [status.getPath().getName() for status in listed]
+
+
 def existing_children(spark: SparkSession, folder: str, names: list[str]) -> list[str]:
     """Those of the relative `names` that exist under `folder`."""
     file_system, location = _locate(spark, folder)

@@ -15,6 +15,9 @@ from regionmart.storage import files
 from regionmart.storage.scratch import scratch_folder
 from regionmart.storage.table import Table
 
+# The empty file that marks a folder as a warehouse.
+MARKER = "_regionmart"
+
 
 class Layer(StrEnum):
     """Where a relation lives, in the order in which data flows."""
@@ -35,12 +38,16 @@ class Warehouse:
 
     Without a location the warehouse is a scratch one that lasts as long as the application.
     Without a name, one is derived from the location, so that two warehouses never share a schema.
+
+    Jobs replace their own tables. So that they can never replace anything else, a location must be
+    new, empty or a warehouse already.
     """
 
     def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, str(location or scratch_folder(spark)))
         self.name = name or f"regionmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self._claim_location()
 
     def folder(self, layer: Layer) -> str:
         return files.child(self.location, layer)
@@ -103,6 +110,13 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.relation(layer, name)} AS {select}")
         return self.read(layer, name)
 
+    def _claim_location(self) -> None:
+        present = files.children(self.spark, self.location)
+        if not present:
+            files.write_note(self.spark, files.child(self.location, MARKER), "")
+        elif MARKER not in present:
+            raise FileExistsError(f"{self.location} holds other files and isn't a warehouse.")
+
     def _schema(self, layer: Layer) -> str:
         return f"`{self.name}_{layer}`"
 

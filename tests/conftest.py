@@ -8,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from regionmart.session import build_session
 from regionmart.storage.warehouse import Warehouse
+from tests.odd_tables import OddTables
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,18 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture(scope="session")
+def odd_rows() -> dict[str, list]:
+    return OddTables().all()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, odd_rows: dict, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return data_folder(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return data_folder(tmp_path_factory.mktemp("empty"))

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -18,6 +21,17 @@ from regionmart.sources.tables import SCHEMAS, table_path
 from regionmart.specifications import specification
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str) -> Iterator[None]:
+    """Let the enclosed job be killed when it reaches a method."""
+    with mock.patch.object(owner, method, side_effect=Stop), pytest.raises(Stop):
+        yield
+
+
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
@@ -31,7 +45,7 @@ def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence | dict]) -> DataFrame:
     """A DataFrame with a DDL schema, or with that of the input table of this name."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), struct_of(SCHEMAS.get(schema, schema)))
 
 
 def add_file(data_dir: Path | str, table: str, rows: Iterable[Sequence | dict] | pa.Table) -> None:
@@ -39,7 +53,10 @@ def add_file(data_dir: Path | str, table: str, rows: Iterable[Sequence | dict] |
     folder = Path(table_path(data_dir, table))
     folder.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(table, rows)
-    pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    # Spark skips hidden files, so a running stream never sees a half-written one.
+    pq.write_table(content, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def data_folder(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
@@ -49,14 +66,16 @@ def data_folder(folder: Path, **tables: Iterable[Sequence | dict]) -> str:
     return str(folder)
 
 
-def query(data_dir: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL in DuckDB with a view for each table of the data folder."""
+def query(data_dir: str, sql: str, using: Sequence[str] = ()) -> duckdb.DuckDBPyConnection:
+    """Run SQL in DuckDB with a view for each table of the folder and each specification used."""
     connection = duckdb.connect()
     for table in SCHEMAS:
         path = Path(table_path(data_dir, table))
         if path.exists():
             pattern = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{pattern}')")
+    for name in using:
+        connection.execute(f"CREATE VIEW {name} AS {specification(name)}")
     return connection.execute(sql)
 
 
@@ -79,6 +98,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(actual) == len(expected), f"{len(actual)} rows, but {len(expected)} expected"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    utilities = rows.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def file_stamps(folder: Path | str) -> dict[str, int]:
     """The data files under a folder with their times, to tell whether they were rewritten."""
     root = Path(str(folder).removeprefix("file:"))
