@@ -37,6 +37,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         command.add_argument("--show", type=int, default=20, help="rows to print without --output")
         command.add_argument("--strict", action="store_true", help="fail if a data test failed")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
     return parser
 
 
@@ -73,8 +76,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     job = all_jobs()[options.job]
     parameters = inspect.signature(job).parameters
     given = {name: value for name, value in vars(options).items() if name in parameters}
+    settings = dict(setting.partition("=")[::2] for setting in options.conf)
     try:
-        result = job(build_session(f"regionmart {options.job}"), **given)
+        result = job(build_session(f"regionmart {options.job}", settings=settings), **given)
     except MissingRelationError as error:
         logger.error("%s", error)
         return EXIT_MISSING_INPUT

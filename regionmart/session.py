@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
+    # The jobs run unattended, so they serve no web page.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when a later step must then shuffle again.
