@@ -15,6 +15,7 @@ from regionmart.models.sightings import (
     monthly_sightings,
     read_sightings,
 )
+from regionmart.operators.columns import copied_if
 from regionmart.operators.components import connected_components
 from regionmart.operators.joins import lookup_join
 from regionmart.operators.quantiles import exact_quantiles
@@ -63,7 +64,7 @@ def stock_flows(sightings: DataFrame) -> DataFrame:
         "returning_listings": "NOT (is_new OR continues)",
     }
     # A listing that doesn't stay is booked a second time, as a departure in the following month.
-    booked = steps.withColumn("has_left", F.explode(F.when(F.col("stays"), F.lit([False])).otherwise(F.lit([False, True]))))
+    booked = steps.withColumn("has_left", copied_if(~F.col("stays")))
 
     def count_present(condition: str) -> Column:
         return F.expr(f"count_if(NOT has_left AND {condition})")

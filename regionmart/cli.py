@@ -18,7 +18,7 @@ from regionmart.storage.warehouse import MissingRelationError
 logger = logging.getLogger(__name__)
 
 # How the text of an option is read, by the type of the job's parameter.
-OPTION_READERS = {int: int, float: float, date: date.fromisoformat}
+OPTION_READERS = {int: int, float: float, date: date.fromisoformat, date | None: date.fromisoformat}
 
 EXIT_TESTS_FAILED = 3
 EXIT_MISSING_INPUT = 4

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.text import as_date, stripped
 from regionmart.ingest import grid
 from regionmart.jobs import job
-from regionmart.operators.columns import with_parsed
+from regionmart.operators.columns import copied_if, with_parsed
 from regionmart.vocabulary import RATES
 
 # The sheet that is preferred, and the header row that is assumed if none can be detected.
@@ -33,10 +33,30 @@ LAYOUT_COLUMNS = (
 )
 
 
-def _is_header() -> Column:
-    # One search of the whole row rules out nearly all rows before cells are looked at singly.
+def says_date(cells: str) -> Column:
+    """Whether a row has the cell by which a header is detected."""
+    return F.exists(cells, lambda text: F.lower(stripped(text)).eqNullSafe(DATE_HEADER))
+
+
+def _row_groups(sheet_rows: DataFrame, place: grid.Place) -> DataFrame:
+    """Each sheet's rows, summed up by stretch and by the column that they start in.
+
+    The few rows that could be the header are also passed on singly, as a `candidate`. Making that
+    part of the key leaves only numbers to aggregate, so the one pass over all rows needs no sort.
+    """
     mentions_date = F.lower(F.concat_ws("", "cells")).contains(DATE_HEADER)
-    return mentions_date & F.exists("cells", lambda text: F.lower(stripped(text)) == DATE_HEADER)
+    may_be_header = mentions_date | (F.col("row_idx") == place.header_row)
+    return (
+        sheet_rows.withColumn("is_copy", copied_if(may_be_header))
+        .groupBy(
+            "file_id",
+            "sheet",
+            grid.stretch().alias("stretch"),
+            grid.first_filled().alias("col_idx"),
+            F.when(F.col("is_copy"), F.struct("row_idx", "cells")).alias("candidate"),
+        )
+        .agg(F.min("sheet_pos").alias("sheet_pos"), F.max("row_idx").alias("last_row"))
+    )
 
 
 def rate_layouts(sheet_rows: DataFrame, place: grid.Place = PLACE) -> DataFrame:
@@ -46,32 +66,21 @@ def rate_layouts(sheet_rows: DataFrame, place: grid.Place = PLACE) -> DataFrame:
     that says "date". Which rows lie below the header is only known afterwards, so the last row
     that starts in each column is noted on the way; that settles `key_col` without a second scan.
     """
-    row_idx = F.col("row_idx")
-
-    def candidate(assumed: bool) -> Column:
-        return F.struct(F.lit(assumed).alias("assumed"), row_idx, "cells")
-
-    marks = sheet_rows.select(
-        "file_id",
-        "sheet",
-        "sheet_pos",
-        "row_idx",
-        grid.stretch().alias("stretch"),
-        grid.first_filled().alias("col_idx"),
-        F.when(_is_header(), candidate(False))
-        .when(row_idx == place.header_row, candidate(True))
-        .alias("header"),
+    header = F.when(
+        ~F.col("assumed") | (F.col("candidate.row_idx") == place.header_row),
+        F.struct("assumed", "candidate.row_idx", "candidate.cells"),
     )
-    by_start = marks.groupBy("file_id", "sheet", "stretch", "col_idx").agg(
-        F.min("sheet_pos").alias("sheet_pos"),
-        F.min("header").alias("header"),
-        F.max("row_idx").alias("last_row"),
-    )
-    sheets = by_start.groupBy("file_id", "sheet").agg(
-        F.min("sheet_pos").alias("sheet_pos"),
-        F.min("header").alias("header"),
-        F.collect_list(F.struct("col_idx", "last_row")).alias("starts"),
-        F.collect_set("stretch").alias("stretches"),
+    start = F.when(F.isnull("candidate"), F.struct("col_idx", "last_row"))
+    sheets = (
+        _row_groups(sheet_rows, place)
+        .withColumn("assumed", ~says_date("candidate.cells"))
+        .groupBy("file_id", "sheet")
+        .agg(
+            F.min("sheet_pos").alias("sheet_pos"),
+            F.min(header).alias("header"),
+            F.collect_list(start).alias("starts"),
+            F.collect_set("stretch").alias("stretches"),
+        )
     )
     header_row = F.coalesce("header.row_idx", F.lit(place.header_row))
     body_starts = F.filter("starts", lambda start: start["last_row"] > header_row)

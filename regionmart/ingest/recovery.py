@@ -1,166 +1,225 @@
-"""Recovering releases whose sheet was renamed, header moved or columns retitled.
+"""Recovering workbooks whose sheet was renamed, header moved or columns retitled.
 
-A table is recognised by what its header row holds, wherever that row is. The sheet is then laid
-out again as published, so that the ordinary cleaner, with all its rules, can read it. Rate
-workbooks need none of this, since their layout is always detected.
+A table is recognised by what its header row holds, wherever that row is. It is then laid out again
+as published, so that the ordinary cleaner, with all its rules, can read it. The archive is scanned
+twice: once for rows that could be headers, and once for the rows of the displaced tables.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regionmart.functions.text import DATE_PATTERN, normalised_header, stripped
-from regionmart.ingest import consents, grid, rents
+from regionmart.functions.text import DATE_PATTERN, NUMBER_PATTERN, normalised_header, stripped
+from regionmart.ingest import consents, grid, rates, rents
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.jobs import job
 from regionmart.operators.columns import stack, with_parsed
-from regionmart.storage.parallel import run_together
+from regionmart.sources.tables import read_table
 from regionmart.storage.scratch import checkpointed
-from regionmart.vocabulary import CONSENTS, RENTS
+from regionmart.vocabulary import CONSENTS, RATES, RENTS, TERMS
 
-# A row is taken for a header once this many of its cells are recognised.
-MIN_RECOGNISED = 3
+CHANGES = ("sheet_renamed", "header_moved", "columns_retitled")
 
-# What a normalised title must contain to be taken for each consents column; the first match counts.
+# What a title must hold to be taken for each consents column; the first match counts.
 CONSENT_KEYWORDS = {
     "floor_area": r"floor",
     "value": r"value",
     "retirement_units": r"retirement",
-    "townhouses": r"town_?house",
+    "townhouses": r"town\s*house",
     "apartments": r"apartment",
     "houses": r"(?<![a-z])houses?(?![a-z])",
-    "all_dwellings": r"^(all|total)(?![a-z])",
+    "all_dwellings": r"^\s*(all|total)(?![a-z])",
 }
 
+# A column of rates is headed by a dotted series code or by its term.
+RATE_TITLE_PATTERN = rf"^\s*+([a-z]\w*+(\.\w++)++|{'|'.join(TERMS)})\s*+$"
+
+
+def _holds(text: Column, pattern: str) -> Column:
+    """A search that ignores case and knows all kinds of white space."""
+    return text.rlike(f"(?iU){pattern}")
+
 
 @dataclass(frozen=True)
 class Signature:
-    """How a source's header row is recognised.
+    """How the header row of a table that belongs at `place` is recognised.
 
     `titles` maps each published title to the pattern of its variants, and `spelling` is how the
-    cleaner compares titles. `hint` is a quick search of the whole row, found twice in any header.
+    cleaner compares titles. A wide table is known by its `data_titles`, such as months, instead.
     """
 
-    source: Source
-    titles: Mapping[str, str]
-    spelling: Callable[[Column], Column]
-    hint: str
-    has_date_titles: bool = False
-
-    def may_be_header(self) -> Column:
-        return F.regexp_count(F.lower(F.concat_ws(" ", "cells")), F.lit(self.hint)) >= 2
+    source: str
+    place: grid.Place
+    titles: Mapping[str, str] = field(default_factory=dict)
+    spelling: Callable[[Column], Column] = stripped
+    data_titles: str | None = None
+    min_score: int = 3
 
-    def published_titles(self) -> Column:
-        """The published title that each cell of a row is a variant of; null for other cells."""
+    def is_renamed(self) -> Column:
+        return F.col("sheet") != self.place.sheet
 
-        def published(title: Column) -> Column:
-            return F.coalesce(
-                *(F.when(title.rlike(words), name) for name, words in self.titles.items())
-            )
-
-        return F.transform(F.transform("cells", normalised_header), published)
+    def is_moved(self) -> Column:
+        return F.col("row_idx") != self.place.header_row
 
     def score(self) -> Column:
         """How many different columns of the table a row names."""
-        if self.has_date_titles:
-            named = F.filter("cells", lambda text: stripped(text).rlike(DATE_PATTERN))
+        if self.data_titles:
+            named = F.filter("cells", lambda text: _holds(text, self.data_titles))
         else:
-            named = F.array_compact(self.published_titles())
+            named = F.array_compact(F.transform("cells", self._published_title))
         return F.size(F.array_distinct(named))
 
     def with_mended_header(self, rows: DataFrame) -> DataFrame:
         """Add `header`: the cells with published titles for variants, unless both are there."""
 
-        def mended(text: Column, published: Column) -> Column:
-            return F.when(~F.array_contains("present", published), published).otherwise(text)
+        def as_spelt(text: Column, title: Column) -> Column:
+            return F.when(title.isNotNull(), self.spelling(text)).otherwise("")
+
+        def mended(text: Column, title: Column) -> Column:
+            return F.when(~F.array_contains("spelt", title), title).otherwise(text)
+
+        rows = with_parsed(rows, titles=F.transform("cells", self._published_title))
+        rows = with_parsed(rows, spelt=F.zip_with("cells", "titles", as_spelt))
+        return rows.withColumn("header", F.zip_with("cells", "titles", mended))
+
+    def _published_title(self, text: Column) -> Column:
+        """The published title that a cell is a variant of; null for other cells."""
+        matches = (F.when(_holds(text, words), title) for title, words in self.titles.items())
+        return F.coalesce(*matches, F.lit(None).cast("string"))
 
-        present = F.array_compact(F.transform("cells", self.spelling))
-        header = F.zip_with("cells", self.published_titles(), mended)
-        return with_parsed(with_parsed(rows, present=present), header=header).drop("present")
+
+class RateSignature(Signature):
+    """The rate cleaner finds a first sheet and a "date" row by itself, so neither is displaced."""
+
+    def is_renamed(self) -> Column:
+        return super().is_renamed() & (F.col("sheet_pos") > 0)
+
+    def is_moved(self) -> Column:
+        return super().is_moved() & ~rates.says_date("cells")
 
 
 SIGNATURES = (
     Signature(
-        SOURCES[CONSENTS],
-        {consents.HEADERS[column]: words for column, words in CONSENT_KEYWORDS.items()},
-        normalised_header,
-        hint=r"floor|value|retirement|house|apartment",
+        CONSENTS,
+        consents.PLACE,
+        titles={consents.HEADERS[column]: words for column, words in CONSENT_KEYWORDS.items()},
+        spelling=normalised_header,
+    ),
+    Signature(
+        RENTS,
+        rents.PLACE,
+        titles={rents.ANNUAL_CHANGE_HEADER: r"(annual|year).*(change|growth)"},
+        data_titles=DATE_PATTERN,
     ),
+    RateSignature(RATES, rates.PLACE, data_titles=RATE_TITLE_PATTERN),
     Signature(
-        SOURCES[RENTS],
-        {rents.ANNUAL_CHANGE_HEADER: r"(annual|year).*(change|growth)"},
-        stripped,
-        hint=r"\d-\d\d-\d",
-        has_date_titles=True,
+        RATES,
+        rates.DEFINITIONS,
+        titles={
+            rates.CODE_HEADER: r"^\s*(series\s*)?(id|code)\s*$",
+            rates.LABEL_HEADER: r"^\s*(series|(series\s*)?(description|name|label|term))\s*$",
+        },
+        spelling=lambda title: title,
+        min_score=2,
     ),
 )
 
 
-def displaced_tables(sheet_rows: DataFrame, files: DataFrame, signature: Signature) -> DataFrame:
-    """The files whose table isn't as published: where it is, its mended header and the `changes`.
+def possible_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows, with their file's `source`, that are neither a lone title nor a run of numbers."""
+    middle = (F.size("cells") / 2).cast("int")
+    left, right = (grid.cell(middle + step).rlike(NUMBER_PATTERN) for step in (0, 1))
+    rows = sheet_rows.where((F.size("cells") > 1) & ~(left & right).eqNullSafe(True))
+    return rows.join(files.select("file_id", "source"), "file_id")
+
+
+def locate_table(candidates: DataFrame, signature: Signature) -> DataFrame:
+    """Per file: where the table is and belongs, its mended `header`, and which `CHANGES` it shows.
 
     The published place wins if a header is there; else the earliest header of the best sheet does.
     """
-    place, sheet, row_idx = signature.source.place, F.col("sheet"), F.col("row_idx")
-    is_renamed, is_moved = sheet != place.sheet, row_idx != place.header_row
-    scored = with_parsed(sheet_rows.where(signature.may_be_header()), score=signature.score())
-    earliest = F.struct((is_renamed | is_moved).alias("is_elsewhere"), row_idx, "score", "cells")
-    rank = F.struct("is_elsewhere", is_renamed, -F.col("score"), sheet, row_idx, "cells")
+    is_renamed, is_moved = signature.is_renamed(), signature.is_moved()
+    own = candidates.where(F.col("source") == signature.source)
+    earliest = F.struct(
+        (is_renamed | is_moved).alias("is_elsewhere"), "row_idx", "sheet_pos", "score", "cells"
+    )
+    rank = F.struct(
+        "is_elsewhere", is_renamed, -F.col("score"), "sheet_pos", "sheet", "row_idx", "cells"
+    )
     best = (
-        scored.where(F.col("score") >= MIN_RECOGNISED)
+        with_parsed(own, score=signature.score())
+        .where(F.col("score") >= signature.min_score)
         .groupBy("file_id", "sheet")
         .agg(F.min(earliest).alias("earliest"))
         .select("file_id", "sheet", "earliest.*")
         .groupBy("file_id")
         .agg(F.min(rank).alias("best"))
-        .join(files, "file_id")
-        .select("file_id", "best.sheet", "best.row_idx", "best.cells")
+        .select("file_id", "best.sheet", "best.sheet_pos", "best.row_idx", "best.cells")
     )
-    changes = F.concat_ws(
-        ",",
-        F.when(is_renamed, "sheet_renamed"),
-        F.when(is_moved, "header_moved"),
-        F.when(F.col("header") != F.col("cells"), "columns_retitled"),
+    return signature.with_mended_header(best).select(
+        "file_id",
+        F.col("sheet").alias("found_sheet"),
+        F.col("row_idx").alias("found_row"),
+        F.lit(signature.place.sheet).alias("published_sheet"),
+        (F.col("row_idx") - signature.place.header_row).alias("rows_moved"),
+        "header",
+        is_renamed.alias("sheet_renamed"),
+        is_moved.alias("header_moved"),
+        (F.col("header") != F.col("cells")).alias("columns_retitled"),
     )
+
+
+def displaced_tables(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """All located tables of the files in which any isn't as published, and the file's `changes`."""
+    candidates = checkpointed(possible_headers(sheet_rows, files))
+    tables = stack(locate_table(candidates, signature) for signature in SIGNATURES)
+    in_file = Window.partitionBy("file_id")
+    changes = F.concat_ws(",", *(F.when(F.bool_or(name).over(in_file), name) for name in CHANGES))
+    return tables.withColumn("changes", changes).where("changes != ''").drop(*CHANGES)
+
+
+def as_published(sheet_rows: DataFrame, tables: DataFrame) -> DataFrame:
+    """The sheet rows of located tables, each put back in its place under its mended header."""
     return (
-        signature.with_mended_header(best)
-        .select("file_id", sheet, row_idx.alias("header_row"), "header", changes.alias("changes"))
-        .where("changes != ''")
+        sheet_rows.join(tables.withColumnRenamed("found_sheet", "sheet"), ["file_id", "sheet"])
+        .where("row_idx >= found_row")
+        .selectExpr(
+            "file_id",
+            "published_sheet AS sheet",
+            "sheet_pos",
+            "row_idx - rows_moved AS row_idx",
+            "if(row_idx = found_row, header, cells) AS cells",
+        )
     )
 
 
-def recover(sheet_rows: DataFrame, files: DataFrame, signature: Signature) -> DataFrame:
+def recover(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """The cleaned rows of the displaced tables, with their own `row_idx` and what had changed."""
-    place = signature.source.place
-    found = checkpointed(displaced_tables(sheet_rows, files, signature))
-    offset = F.col("header_row") - place.header_row
-    as_published = sheet_rows.join(found, ["file_id", "sheet"]).select(
-        "file_id",
-        F.lit(place.sheet).alias("sheet"),
-        (F.col("row_idx") - offset).alias("row_idx"),
-        F.expr("if(row_idx = header_row, header, cells)").alias("cells"),
-    )
-    cleaned = signature.source.clean(as_published, found.drop("header"))
-    return cleaned.withColumn("row_idx", F.col("row_idx") + offset)
+    tables = checkpointed(displaced_tables(sheet_rows, files))
+    restored = checkpointed(as_published(sheet_rows, tables))
+
+    def cleaned(source: Source) -> DataFrame:
+        found = tables.where(F.col("published_sheet") == source.place.sheet).select(
+            F.lit(source.name).alias("source"), "file_id", "changes", "found_sheet", "found_row"
+        )
+        row_idx = F.col("row_idx") - source.place.header_row + F.col("found_row")
+        rows = source.clean(restored, found).withColumn("row_idx", row_idx)
+        rows = rows.withColumnRenamed("date", "period")
+        return rows.withColumn("period", F.col("period").cast("string"))
+
+    return stack(map(cleaned, SOURCES.values()))
 
 
 @job
 def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of every consents or rent release that the fixed layout would misread.
+    """The raw rows of every landed workbook that the ordinary cleaners would misread.
 
-    A row has its source's raw columns, and nulls in the other source's.
+    A row has its source's raw columns, with a rate's date as `period`, and nulls in the others.
     """
-
-    def recovered(signature: Signature) -> DataFrame:
-        source = signature.source.name
-        rows = recover(*grid.landed(spark, data_dir, source), signature)
-        return rows.select(F.lit(source).alias("source"), "*").withColumn(
-            "period", F.col("period").cast("string")
-        )
-
-    return stack(run_together(spark, *(partial(recovered, each) for each in SIGNATURES)))
+    return recover(
+        read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "workbook_files")
+    )

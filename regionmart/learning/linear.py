@@ -13,6 +13,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from regionmart.storage.scratch import cached
+
 # The ridge penalty weighs as much as this many examples, so it only matters when there are few.
 PRIOR_EXAMPLES = 1.0
 
@@ -28,18 +30,19 @@ def clipped(value: Column, limit: float) -> Column:
 
 def fit_least_squares(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The ridge regression's prediction of `label`; zero if there are no examples."""
-    training = _training_set(examples, features, label)
-    size = training.count()
-    if size == 0:
-        return F.lit(0.0)
-    model = LinearRegression(solver="normal", regParam=PRIOR_EXAMPLES / size).fit(training)
+    with cached(_training_set(examples, features, label)) as training:
+        size = training.count()
+        if size == 0:
+            return F.lit(0.0)
+        model = LinearRegression(solver="normal", regParam=PRIOR_EXAMPLES / size).fit(training)
     return _score(model, features)
 
 
 def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The logistic regression's probability that `label` is true.
 
-    Unless the examples show both outcomes there is nothing to fit, and their smoothed share stands in.
+    Unless the examples show both outcomes there is nothing to fit, and their smoothed share stands
+    in. MLlib keeps the examples in memory while it iterates.
     """
     training = _training_set(examples, features, label)
     size, positives = training.agg(F.count("*"), F.zeroifnull(F.sum("label"))).first()

@@ -80,14 +80,12 @@ def _home_features(start: date) -> list[Column]:
     ]
 
 
-def _region_levels(examples: DataFrame, value: Column) -> DataFrame:
-    """Each region's median `value`, shrunk towards zero where it rests on few listings."""
+def _with_level(listings: DataFrame, examples: DataFrame, value: Column) -> DataFrame:
+    """Add the region's median `value`, shrunk towards zero where it rests on few examples."""
     weight = F.count("*") / (F.count("*") + REGION_PRIOR_LISTINGS)
-    return examples.groupBy("region").agg((weight * _median(value)).alias("level"))
-
-
-def _median(value: Column) -> Column:
-    return F.percentile_approx(value, 0.5, 1_000)
+    median = F.percentile_approx(value, 0.5, 1_000)
+    levels = examples.groupBy("region").agg((weight * median).alias("level"))
+    return lookup_join(listings, levels, ["region"], "left").fillna({"level": 0.0})
 
 
 def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START) -> DataFrame:
@@ -112,16 +110,13 @@ def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START)
     log_price = F.log("asking_price") - national
 
     above_region = log_price - F.col("level")
-    plausible = lookup_join(examples, _region_levels(examples, log_price), ["region"]).where(
-        F.abs(above_region) < MISTYPED
-    )
+    plausible = _with_level(examples, examples, log_price).where(F.abs(above_region) < MISTYPED)
     home_effect = fit_least_squares(plausible, _home_features(start), above_region)
-    levels = _region_levels(examples, log_price - home_effect)
-    return lookup_join(listings.where(~is_past), levels, ["region"], "left").select(
+    return _with_level(listings.where(~is_past), examples, log_price - home_effect).select(
         "listing_id",
         "region",
         if_positive("asking_price").alias("actual_price"),
-        F.exp(national + F.zeroifnull("level") + home_effect).alias("predicted_price"),
+        F.exp(national + F.col("level") + home_effect).alias("predicted_price"),
     )
 
 

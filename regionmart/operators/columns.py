@@ -45,6 +45,11 @@ def each_of(values: Iterable) -> Column:
     return F.explode(F.array(*map(F.lit, values)))
 
 
+def copied_if(condition: Column) -> Column:
+    """Repeat the rows that meet a condition; the value is true on the added copy only."""
+    return F.explode(F.when(condition, F.lit([False, True])).otherwise(F.lit([False])))
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, repeats kept, aligned by name; absent columns are null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -32,10 +32,22 @@ def one_edit_matches(names: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _within_reach(names: DataFrame, others: DataFrame) -> DataFrame:
-    """The names whose length allows a match, which spares long notes the expansion into keys."""
-    lengths = others.select(F.length("name").alias("size")).distinct()
-    reach = lengths.selectExpr("explode(sequence(size - 1, size + 1)) AS size")
-    return names.join(reach, F.length("name") == F.col("size"), "left_semi")
+    """The names that share a half with one of `others`, as any two names one edit apart do.
+
+    This spares all others, long notes above all, the expansion into a key per code point.
+    """
+    shared = _halves(others).select("half").distinct()
+    return lookup_join(_halves(names), shared, ["half"], "left_semi").select("name").distinct()
+
+
+def _halves(names: DataFrame) -> DataFrame:
+    """Hashes of a name's first and last half, for each `size` that the shorter of a pair can have."""
+    ends = F.array(*(F.expr(f"{end}(name, size DIV 2)") for end in ("left", "right")))
+    return (
+        names.withColumn("size", F.explode(F.sequence(F.length("name") - 1, F.length("name"))))
+        .select("name", "size", F.posexplode(ends).alias("side", "text"))
+        .select("name", F.xxhash64("size", "side", "text").alias("half"))
+    )
 
 
 def _edit_keys(names: DataFrame, shortened_slot: int, whole_slot: int) -> DataFrame:

@@ -10,9 +10,9 @@ again replaces only that day:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +23,12 @@ from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import SCHEMAS, read_table
-from regionmart.storage.parallel import run_together
-from regionmart.storage.table import Table
+from regionmart.storage.table import Partition, Table
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
 
+logger = logging.getLogger(__name__)
+
 CHOICE_COLUMNS = "folder_id bigint, series string, file_id bigint"
 
 
@@ -56,22 +57,26 @@ class IngestRun:
             source.choose(files, self.run_date).withColumn("source", F.lit(source.name))
             for source in self.sources
         ).withColumn("status", F.when(F.isnull("file_id"), "skipped").otherwise("found"))
+        self._save(self._choices, choices, self.sources)
+
         # A file that serves two series is copied once.
-        chosen = choices.select("file_id", "source").distinct()
+        chosen = self.all_choices().select("file_id", "source").distinct()
         extracts = read_table(spark, data_dir, "sheet_rows").join(chosen, "file_id")
-        run_together(
-            spark,
-            partial(self._save, self._choices, choices, self.sources),
-            partial(self._save, self._extracts, extracts, self.sources),
-        )
+        self._save(self._extracts, extracts, self.sources)
+
         if (source := SOURCES[RATES]) in self.sources:
             extract = self._load(self._extracts, source)
             layouts = rates.labelled_layouts(extract, self.found(source), source.place)
             self._save(self._rate_layouts, layouts, [source])
+        if logger.isEnabledFor(logging.INFO):
+            self._report()
         return self
 
+    def all_choices(self) -> DataFrame:
+        """Every file that the run looked for, with `status` 'found' or 'skipped'."""
+        return self._choices.read_partitions(self._partitions(self.sources))
+
     def choices(self, source: Source) -> DataFrame:
-        """Every file of a source that the run looked for, with `status` 'found' or 'skipped'."""
         return self._load(self._choices, source)
 
     def found(self, source: Source) -> DataFrame:
@@ -90,12 +95,22 @@ class IngestRun:
     def dated_rate_rows(self) -> DataFrame:
         return rates.dated_rows(self._load(self._extracts, SOURCES[RATES]), self.rate_layouts())
 
+    def _report(self) -> None:
+        counts = self.all_choices().groupBy("source", "status").count()
+        for source, status, count in sorted(counts.collect()):
+            logger.info("%s: %d %s", source, count, status)
+        if undefined := self.rate_layouts().where("size(raw_codes) > 0").count():
+            logger.warning("%d rate files keep raw codes for lack of definitions", undefined)
+
+    def _partitions(self, sources: list[Source]) -> list[Partition]:
+        return [(source.name, self.run_date) for source in sources]
+
     def _table(self, layer: Layer, name: str, columns: str) -> Table:
         schema = f"{columns}, source string, run_date date"
         return self.warehouse.table(layer, name, schema, ["source", "run_date"], clustered=False)
 
     def _save(self, table: Table, rows: DataFrame, sources: list[Source]) -> None:
-        partitions = [(source.name, self.run_date) for source in sources]
+        partitions = self._partitions(sources)
         if len(partitions) == 1:
             table.replace_partition(partitions[0], rows)
         else:
@@ -103,7 +118,7 @@ class IngestRun:
             table.replace_partitions(rows.withColumn("run_date", F.lit(self.run_date)))
 
     def _load(self, table: Table, source: Source) -> DataFrame:
-        return table.read_partitions([(source.name, self.run_date)]).drop(*table.partition_by)
+        return table.read_partitions(self._partitions([source])).drop(*table.partition_by)
 
 
 @job

@@ -150,15 +150,19 @@ def ingest_listings(spark: SparkSession, data_dir: str, location: str | None = N
 
 
 @job
-def listings_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the weekly listing table, merge the newly pulled listings in, and return it."""
+def listings_merge(
+    spark: SparkSession, data_dir: str, location: str | None = None, rebuild: bool = False
+) -> DataFrame:
+    """Merge the newly pulled listings into the stored weekly listing table, and return it.
+
+    The table is first built from the snapshots if the warehouse lacks it, or with `rebuild`.
+    """
     warehouse = Warehouse(spark, location)
     weekly = WeeklyListings(warehouse)
-    _, pulled = run_together(
-        spark,
-        partial(weekly.rebuild, read_sightings(spark, data_dir)),
-        partial(load_responses, warehouse, read_table(spark, data_dir, "listing_responses")),
-    )
+    steps = [partial(load_responses, warehouse, read_table(spark, data_dir, "listing_responses"))]
+    if rebuild or not weekly.table.is_built():
+        steps.append(partial(weekly.rebuild, read_sightings(spark, data_dir)))
+    pulled, *_ = run_together(spark, *steps)
     weekly.merge(pulled)
     return weekly.read()
 

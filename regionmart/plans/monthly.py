@@ -8,14 +8,12 @@ from datetime import date
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regionmart.ingest.registry import SOURCES
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
 from regionmart.models.affordability import MART, affordability
 from regionmart.models.staging import STAGING_MODELS
-from regionmart.operators.columns import stack
 from regionmart.plans.ingest import IngestRun
 from regionmart.plans.raw_load import create_raw_tables, load_run, load_summary
 from regionmart.quality.checks import run_suite
@@ -64,12 +62,7 @@ class MonthlyJob:
         if stage == Stage.TEST:
             return self.warehouse.read(Layer.AUDIT, TEST_RESULTS)
         run = IngestRun(self.warehouse, self.run_date)
-        if stage == Stage.LOAD:
-            return load_summary(run)
-        return stack(
-            run.choices(source).select(F.lit(source.name).alias("source"), "*")
-            for source in run.sources
-        )
+        return load_summary(run) if stage == Stage.LOAD else run.all_choices()
 
     def _ingest(self) -> None:
         """Land the chosen workbooks. Unavailable ones are recorded and skipped."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -44,10 +43,12 @@ def load_raw_table(
         raise MissingRelationError(f"Raw table {source.target} must be created before a load.")
     table = _target(warehouse, source)
     table.recover()
-    kept = lookup_join(table.read(), folders.distinct(), ["folder_id"], "left_anti")
-    if kept.isEmpty():
+    stored = table.read()
+    others = stored.select("folder_id").distinct().exceptAll(folders)
+    if not stored.inputFiles() or others.isEmpty():
         table.replace(rows)
     else:
+        kept = lookup_join(stored, others, ["folder_id"], "left_semi")
         table.rewrite(kept.unionByName(conform(rows, table.schema)))
     warehouse.spark.catalog.refreshTable(warehouse.relation(Layer.RAW, source.target))
 

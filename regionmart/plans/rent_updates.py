@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 from functools import partial
 from itertools import batched
 
@@ -151,14 +152,30 @@ def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
+def _updates_since(spark: SparkSession, data_dir: str, since: date | None) -> DataFrame:
+    updates = read_table(spark, data_dir, "rental_updates")
+    return updates.where(F.col("landed_at") >= since) if since else updates
+
+
 @job
 def rental_upsert(
-    spark: SparkSession, data_dir: str, location: str | None = None, batches: int = 2
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    since: date | None = None,
+    rebuild: bool = False,
+    batches: int = 2,
 ) -> DataFrame:
-    """Store the monthly rent series, merge the later releases in as they landed, and return it."""
+    """Merge later releases, as they landed, into the stored monthly rent series and return it.
+
+    The series is first built from the raw table if the warehouse lacks it, or with `rebuild`.
+    Otherwise `since` may name the landing day from which updates are still to be merged.
+    """
     series = RentSeries(Warehouse(spark, location))
-    series.rebuild(read_table(spark, data_dir, "raw_rental_index"))
-    for batch in arrival_batches(read_table(spark, data_dir, "rental_updates"), batches):
+    if rebuild or not series.readings.is_built():
+        series.rebuild(read_table(spark, data_dir, "raw_rental_index"))
+        since = None
+    for batch in arrival_batches(_updates_since(spark, data_dir, since), batches):
         series.merge(batch)
     return series.readings.read().drop("landed_at")
 
@@ -174,11 +191,21 @@ def rental_revision_history(
 
 @job
 def mart_incremental_refresh(
-    spark: SparkSession, data_dir: str, location: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    since: date | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Store the mart, bring the months that later releases touch up to date, and return it."""
+    """Bring the stored mart's months that later releases touch up to date, and return the mart.
+
+    It is first built from the raw tables if the warehouse lacks it, or with `rebuild`. Otherwise
+    `since` may name the landing day from which updates are still to be applied.
+    """
     rents, rates, consents = (model.read(spark, data_dir) for model in STAGING_MODELS)
     mart = RefreshableMart(Warehouse(spark, location), rates, consents)
-    mart.rebuild(rents)
-    mart.refresh(read_table(spark, data_dir, "rental_updates"))
+    if rebuild or not mart.table.is_built():
+        mart.rebuild(rents)
+        since = None
+    mart.refresh(_updates_since(spark, data_dir, since))
     return mart.read()

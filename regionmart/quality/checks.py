@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -104,7 +106,8 @@ def run_suite(
             )
             for number, test in own.items()
         ]
-        return models[model].select(*scope, F.inline(F.array(*findings))).where("is_suspect")
+        rows = models[model].where(reduce(or_, (test.is_suspect() for test in own.values())))
+        return rows.select(*scope, F.inline(F.array(*findings))).where("is_suspect")
 
     failures = F.coalesce(
         *(

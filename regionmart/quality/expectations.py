@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from regionmart.functions.numeric import array_median, ratio
 from regionmart.functions.text import as_date, as_number, date_sql
 from regionmart.jobs import job
-from regionmart.operators.columns import stack
+from regionmart.operators.columns import stack, with_parsed
 from regionmart.sources.tables import read_table
 from regionmart.storage.scratch import checkpointed
 
@@ -45,10 +45,16 @@ class Feed:
     others: Sequence[str] = ()
 
 
-_RENT_COLUMNS = (("rental_price_index", "annual_change"), ("period",), ("region",))
+_RENT_NUMBERS = ("rental_price_index", "annual_change")
 FEEDS = (
-    Feed("raw_rental_index", f"trunc({date_sql('period')}, 'month')", *_RENT_COLUMNS),
-    Feed("rental_updates", "release_month", *_RENT_COLUMNS),
+    # Raw rent rows don't say when they were loaded, so each month of readings counts as a load.
+    Feed(
+        "raw_rental_index",
+        f"trunc({date_sql('period')}, 'month')",
+        numbers=_RENT_NUMBERS,
+        others=("region",),
+    ),
+    Feed("rental_updates", "release_month", _RENT_NUMBERS, dates=("period",), others=("region",)),
     Feed(
         "listing_snapshots",
         "trunc(CAST(seen_at AS DATE), 'week')",
@@ -64,52 +70,59 @@ def measure_loads(rows: DataFrame, feed: Feed) -> DataFrame:
     typed = {name: as_number(name) if name in is_text else F.col(name) for name in feed.numbers}
     typed |= {name: as_date(name) for name in feed.dates}
 
-    measures = {(WHOLE_ROW, "row_count"): F.count("*")}
+    size = F.count("*")
+    measures = {(WHOLE_ROW, "row_count"): size}
     for name in (*feed.numbers, *feed.dates, *feed.others):
-        measures[name, "null_rate"] = F.count_if(F.isnull(name)) / F.count("*")
-    for name in is_text & typed.keys():
-        measures[name, "unreadable_rate"] = (F.count(name) - F.count(f"typed_{name}")) / F.count("*")
+        measures[name, "null_rate"] = (size - F.count(name)) / size
+        if name in is_text and name in typed:
+            measures[name, "unreadable_rate"] = (F.count(name) - F.count(f"typed_{name}")) / size
     for name in feed.numbers:
         spread = F.percentile_approx(f"typed_{name}", list(PERCENTILES.values()), 1_000)
         measures |= {(name, metric): spread[place] for place, metric in enumerate(PERCENTILES)}
 
     listed = (
         F.struct(
-            F.lit(name).alias("column_name"), F.lit(metric).alias("metric"), value.cast("double").alias("value")
+            F.lit(name).alias("column_name"),
+            F.lit(metric).alias("metric"),
+            value.cast("double").alias("value"),
         )
         for (name, metric), value in measures.items()
     )
     return (
-        rows.withColumns({f"typed_{name}": value for name, value in typed.items()})
-        .groupBy(F.expr(feed.load).alias("load"))
-        .agg(F.count("*").alias("row_count"), F.array(*listed).alias("measures"))
+        with_parsed(rows, load=F.expr(feed.load))
         .where("load IS NOT NULL")
+        .withColumns({f"typed_{name}": value for name, value in typed.items()})
+        .groupBy("load")
+        .agg(size.alias("row_count"), F.array(*listed).alias("measures"))
         .select(F.lit(feed.table).alias("table_name"), "load", "row_count", F.inline("measures"))
     )
 
 
-def suggest_bounds(measured: DataFrame, recent_loads: int = RECENT_LOADS) -> DataFrame:
-    """Bounds on each metric for the next load, and how the same rule has fared on past loads.
+def _margin() -> Column:
+    """How far from the `centre` of its recent `values` a metric may lie, in loads of that `size`."""
+    centre, size = F.col("centre"), F.col("size")
+    offsets = F.sort_array(F.transform("values", lambda value: F.abs(value - centre)))
+    # Even a perfectly steady feed varies by chance, the more so the smaller its loads are.
+    chance = F.coalesce(
+        F.when(_is_rate(), F.sqrt((centre * (1 - centre) + 1 / size) / size)),
+        F.when(F.col("metric") == "row_count", F.sqrt(centre)),
+    )
+    # Whole numbers, such as bedrooms, can't move by less than one.
+    one_step = F.when(~_is_rate() & F.forall("values", lambda value: value == F.rint(value)), 1.0)
+    return F.greatest(
+        DEVIATIONS * MAD_TO_DEVIATION * array_median(offsets),
+        DEVIATIONS * chance,
+        MIN_RELATIVE_MARGIN * F.abs(centre),
+        one_step,
+    )
 
-    Every past load is tested against the bounds learnt from the loads before it, so the share that
-    passed tells how often a test would raise an alarm. A window holds one row per load.
-    """
+
+def _bounds_after_each_load(measured: DataFrame, recent_loads: int) -> DataFrame:
+    """The bounds that each load and those before it suggest, and the `next_value` that came."""
     order = Window.partitionBy(*TEST_KEY).orderBy("load")
     recent = order.rowsBetween(1 - recent_loads, 0)
-    centre = F.col("centre")
-    deviation = MAD_TO_DEVIATION * array_median(
-        F.sort_array(F.transform("values", lambda value: F.abs(value - centre)))
-    )
-    is_rate = F.col("metric").endswith("_rate")
-    # Even a perfectly steady feed varies by chance, the more so the smaller its loads are.
-    chance = (
-        F.when(is_rate, F.sqrt((centre * (1 - centre) + 1 / F.col("size")) / F.col("size")))
-        .when(F.col("metric") == "row_count", F.sqrt(centre))
-        .otherwise(0.0)
-    )
-    margin = F.greatest(DEVIATIONS * deviation, DEVIATIONS * chance, MIN_RELATIVE_MARGIN * F.abs(centre))
-    floor = F.when(is_rate | (F.array_min("values") >= 0), 0.0)
-    learnt = (
+    centre, margin = F.col("centre"), F.col("margin")
+    return (
         measured.where("value IS NOT NULL")
         .withColumns(
             {
@@ -119,26 +132,41 @@ def suggest_bounds(measured: DataFrame, recent_loads: int = RECENT_LOADS) -> Dat
             }
         )
         .withColumn("centre", array_median(F.col("values")))
-        .withColumn("margin", margin)
+        .withColumn("margin", _margin())
         .withColumns(
             {
-                "lower_bound": F.greatest(centre - F.col("margin"), floor),
-                "upper_bound": F.least(centre + F.col("margin"), F.when(is_rate, 1.0)),
+                "lower_bound": F.greatest(centre - margin, F.when(F.array_min("values") >= 0, 0.0)),
+                "upper_bound": F.least(centre + margin, F.when(_is_rate(), 1.0)),
             }
         )
     )
 
+
+def suggest_bounds(measured: DataFrame, recent_loads: int = RECENT_LOADS) -> DataFrame:
+    """Bounds on each metric for the next load, and how the same rule has fared on past loads.
+
+    Every past load is tested against the bounds learnt from the loads before it, so the share that
+    passed tells how often a test would raise an alarm. A window holds one row per load.
+    """
+
     def newest(value: Column | str) -> Column:
         return F.max_by(value, "load")
 
-    return learnt.groupBy(*TEST_KEY).agg(
-        newest("lower_bound").alias("lower_bound"),
-        newest("upper_bound").alias("upper_bound"),
-        newest(centre).alias("typical_value"),
-        F.max("load").alias("last_load"),
-        newest(F.size("values")).alias("loads_learnt_from"),
-        F.count("next_value").alias("loads_backtested"),
-        ratio(F.count_if(_within_bounds("next_value")), F.count("next_value")).alias("backtest_pass_rate"),
+    lower, upper, tested = newest("lower_bound"), newest("upper_bound"), F.count("next_value")
+    wording = F.format_string("%s(%s) between %.7g and %.7g", "metric", "column_name", lower, upper)
+    return (
+        _bounds_after_each_load(measured, recent_loads)
+        .groupBy(*TEST_KEY)
+        .agg(
+            wording.alias("proposed_test"),
+            lower.alias("lower_bound"),
+            upper.alias("upper_bound"),
+            newest("centre").alias("typical_value"),
+            F.max("load").alias("last_load"),
+            newest(F.size("values")).alias("loads_learnt_from"),
+            tested.alias("loads_backtested"),
+            ratio(F.count_if(_within_bounds("next_value")), tested).alias("backtest_pass_rate"),
+        )
     )
 
 
@@ -150,6 +178,10 @@ def check_loads(measured: DataFrame, bounds: DataFrame) -> DataFrame:
     )
 
 
+def _is_rate() -> Column:
+    return F.col("metric").endswith("_rate")
+
+
 def _within_bounds(value: str) -> Column:
     return F.col(value).between(F.col("lower_bound"), F.col("upper_bound"))
 

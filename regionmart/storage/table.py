@@ -49,6 +49,10 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def is_built(self) -> bool:
+        """Whether the last `replace` ran to its end, going by the mark that Spark then leaves."""
+        return files.exists(self.spark, files.child(self.path, "_SUCCESS"))
+
     def create(self) -> None:
         """Make the table exist, without touching any rows that it has."""
         files.make_folder(self.spark, self.path)

@@ -35,7 +35,7 @@ def load(month: int, size: int = 200, scale: float = 1, unnamed: int = 2, marks:
 def test_the_newest_load_fails_just_the_tests_for_what_changed(spark, tmp_path, change, failing):
     rows = [row for month in range(1, 12) for row in load(month)] + load(12, **change)
     results = latest_load_check(spark, data_folder(tmp_path, raw_rental_index=rows)).collect()
-    assert len(results) == 14
+    assert len(results) == 12
     assert {f"{row.column_name} {row.metric}" for row in results if not row.passed} == failing
 
 

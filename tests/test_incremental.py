@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from random import Random
 
+import pytest
+
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.plans import landing, listings, rent_updates
 from regionmart.plans.backfill import RentBackfill, release_backfill
@@ -11,10 +13,12 @@ from regionmart.sources.listing_api import accepted_listings, parse_responses
 from regionmart.sources.tables import read_table
 from regionmart.storage.table import Table
 from regionmart.vocabulary import RENTS
-from tests.builders import day, landed_file, moment, response, sheet, sighting, update
+from tests.builders import day, landed_file, moment, rent, response, sheet, sighting, update
 from tests.support import (
+    add_file,
     assert_as_specified,
     assert_same_rows,
+    data_folder,
     file_stamps,
     frame,
     query,
@@ -55,6 +59,27 @@ def test_a_stopped_refresh_can_be_rerun_and_rewrites_only_touched_months(spark,
     assert untouched and file_stamps(f"{mart.table.path}/date_id=202301") == untouched
 
 
+@pytest.mark.parametrize("job", [rent_updates.rental_upsert, rent_updates.mart_incremental_refresh])
+def test_a_lasting_table_is_updated_and_rebuilt_only_on_request(spark, warehouse, tmp_path, job):
+    def indexes(**options) -> dict:
+        stored = job(spark, data_dir, warehouse.location, since=day("2025-11-01"), **options)
+        return dict(stored.select("region", "rental_price_index").collect())
+
+    def land(update_id: int, landed: str, region: str) -> None:
+        row = update(update_id, landed, "2025-07-01", region, "2025-06-30", update_id)
+        add_file(data_dir, "rental_updates", [row])
+
+    data_dir = data_folder(tmp_path / "data", raw_rental_index=[rent("A", "2025-06-30", 1)])
+    land(2, "2025-10-01", "B")
+    assert indexes() == {"A": 1, "B": 2}
+
+    add_file(data_dir, "raw_rental_index", [rent("C", "2025-06-30", 3)])
+    land(4, "2025-10-31 23:59", "D")
+    land(5, "2025-11-01", "A")
+    assert indexes() == {"A": 5, "B": 2}
+    assert indexes(rebuild=True) == {"A": 5, "B": 2, "C": 3, "D": 4}
+
+
 def test_neither_an_equal_value_nor_a_late_older_release_opens_a_version(spark):
     arrivals = [("08", 100), ("09", 100), ("08", 50), ("09", 110), ("10", 100)]
     updates = [

@@ -7,7 +7,7 @@ import pytest
 from regionmart.ingest import consents, rates, recovery, rents
 from regionmart.ingest.grid import ROWS_PER_STRETCH
 from regionmart.quality.workbooks import find_header_drift, profile_sheets
-from regionmart.vocabulary import CONSENTS, RENTS
+from regionmart.vocabulary import CONSENTS, RATES, RENTS
 from tests.builders import CONSENT_HEADER, consent_sheet, day, landed_file, rent_sheet, sheet
 from tests.support import assert_same_rows, data_folder, frame
 
@@ -173,3 +173,34 @@ def test_recovery_gives_back_what_a_sheet_held_before_it_was_displaced(spark, tm
             (5, "header_moved,columns_retitled", 13, JANUARY, "3 990.0"),
         ],
     )
+
+
+def test_recovery_finds_the_rates_and_definitions_that_detection_misses(spark):
+    def rate_book(file_id: int, name: str, pos: int, header_row: int, label: str = "Series") -> list:
+        data = [["Series Id", "R.6M", "R.1Y", "R.2Y"], [JANUARY, None, "6.5"]]
+        definitions = [[label, "Series Id"], ["1 year", "R.1Y"]]
+        return [
+            *sheet(file_id, "Cover", [["Date", JANUARY]], pos=1 - pos),
+            *sheet(file_id, name, data, header_row, pos),
+            *sheet(file_id, "Series Definitions", definitions, pos=2),
+        ]
+
+    books = [
+        rate_book(1, "Data", 1, 4),
+        rate_book(2, "Monthly", 0, 4),
+        rate_book(3, "Monthly", 1, 4),
+        rate_book(4, "Data", 1, 8),
+        rate_book(5, "Data", 1, 4, label="Description"),
+    ]
+    recovered = recovery.recover(
+        frame(spark, "sheet_rows", sum(books, [])),
+        frame(spark, "workbook_files", [landed_file(n, RATES) for n in range(1, 6)]),
+    )
+    assert_same_rows(
+        recovered.select("file_id", "changes", "row_idx", "period", "term", "rate_pct"),
+        [
+            (3, "sheet_renamed", 5, JANUARY, "1 year", "6.5"),
+            (4, "header_moved", 9, JANUARY, "1 year", "6.5"),
+            (5, "columns_retitled", 5, JANUARY, "1 year", "6.5"),
+        ],
+    )
