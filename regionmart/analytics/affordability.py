@@ -103,7 +103,12 @@ def rank_regions(monthly: DataFrame, rates: DataFrame, places: int = 10) -> Data
         leaders.join(F.broadcast(fields), "date_id")
         .join(F.broadcast(earlier_places), ["date_id", "region"], "left")
         .select(
-            "date_id", "place", "region", "affordability_index", "regions_ranked", "place_year_before"
+            "date_id",
+            "place",
+            "region",
+            "affordability_index",
+            "regions_ranked",
+            "place_year_before",
         )
     )
 
@@ -150,7 +155,8 @@ def weekly_prices_against_rates(
         .groupBy("series", "term", "rate_date")
         .agg(F.avg("rate_pct").alias("current_rate"))
     )
-    priced = last_of_each_week(located(sightings), "region", "asking_price").where("asking_price > 0")
+    weekly = last_of_each_week(located(sightings), "region", "asking_price")
+    priced = weekly.where("asking_price > 0")
     return (
         as_of_join(priced, day_of("seen_at"), daily, "rate_date", ["series", "term"])
         .groupBy("week_start", "region")
@@ -171,7 +177,7 @@ def affordability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten regions with the highest affordability index, and where they stood before."""
+    """Each month's ten regions with the highest affordability index, and their earlier places."""
     rates = benchmark_rates(fact_mortgage(spark, data_dir))
     return rank_regions(read_monthly_index(spark, data_dir), rates)
 

@@ -47,7 +47,7 @@ def _known_type() -> Column:
 
 
 def stock_flows(sightings: DataFrame) -> DataFrame:
-    """Per month and region: listings that are new, continue, return or have left, and price cuts."""
+    """Per month and region: new, continuing, returning and departed listings, and price cuts."""
     listing = ["listing_id"]
     region, price = F.col("region"), if_positive("asking_price")
     steps = numbered(counted_sightings(sightings, "asking_price")).select(
@@ -123,7 +123,8 @@ def chain_listings(sightings: DataFrame) -> DataFrame:
     spans = sightings.groupBy("listing_id").agg(
         day_of(F.min("seen_at")).alias("first_seen"), day_of(F.max("seen_at")).alias("last_seen")
     )
-    members = checkpointed(spans.join(components.toDF("listing_id", "component"), "listing_id", "left"))
+    components = components.toDF("listing_id", "component")
+    members = checkpointed(spans.join(components, "listing_id", "left"))
     linked = members.where("component IS NOT NULL")
     chains = linked.groupBy("component").agg(
         F.min("listing_id").alias("chain_id"),
@@ -159,7 +160,8 @@ def estimate_percentiles(sightings: DataFrame) -> DataFrame:
     """Price percentiles per month and property type over all different priced sightings."""
     priced = (
         sightings.where("asking_price > 0")
-        .select("sighting_id", date_id_of("seen_at").alias("date_id"), _known_type(), "asking_price")
+        .withColumn("date_id", date_id_of("seen_at"))
+        .select("sighting_id", "date_id", _known_type(), "asking_price")
         .distinct()
     )
     spread = F.percentile_approx("asking_price", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
@@ -191,7 +193,7 @@ def time_on_market_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relisted homes linked into chains, so that a new id doesn't reset their time on the market."""
+    """Relisted homes linked into chains, so that a new id doesn't reset their days on market."""
     return chain_listings(read_sightings(spark, data_dir))
 
 

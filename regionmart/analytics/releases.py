@@ -43,7 +43,8 @@ SERIES_COLUMNS = {
 def _folder_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each folder's ingested rates, staged, without those that aren't numbers."""
     ingested = SOURCES[RATES].read(spark, data_dir).withColumn("date_id", date_id_of("date"))
-    staged = STAGED_RATES.parse_once(ingested, ["rate_pct"], ["folder_id", "series", "date_id", "term"])
+    carried = ["folder_id", "series", "date_id", "term"]
+    staged = STAGED_RATES.parse_once(ingested, ["rate_pct"], carried)
     return staged.where("rate_pct IS NOT NULL")
 
 
@@ -136,7 +137,7 @@ def rate_series_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each dwelling type's share of a folder's yearly consents, and its growth on the year before."""
+    """Each dwelling type's share of a folder's yearly consents, and its yearly growth."""
     years = STAGED_CONSENTS.apply(SOURCES[CONSENTS].read(spark, data_dir), ["folder_id"])
     by_type = years.unpivot(
         ["folder_id", "consent_year", "all_dwellings"],
@@ -145,8 +146,8 @@ def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "consents_issued",
     )
     issued = F.col("consents_issued")
-    year_before = Window.partitionBy("folder_id", "dwelling_type").orderBy("consent_year")
-    return by_type.withColumn("before", F.first(issued).over(year_before.rangeBetween(-1, -1))).select(
+    by_year = Window.partitionBy("folder_id", "dwelling_type").orderBy("consent_year")
+    return by_type.withColumn("before", F.first(issued).over(by_year.rangeBetween(-1, -1))).select(
         "folder_id",
         "consent_year",
         "dwelling_type",

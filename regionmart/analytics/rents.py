@@ -36,7 +36,7 @@ def with_changes(monthly: DataFrame) -> DataFrame:
 
 
 def fill_gaps(monthly: DataFrame) -> DataFrame:
-    """Each region's months without a break; missing ones lie on the line between their neighbours."""
+    """Each region's months without a break; missing ones are interpolated on a straight line."""
     order = in_month_order()
     spans = monthly.withColumns(
         {

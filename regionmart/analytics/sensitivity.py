@@ -23,7 +23,7 @@ _NOISE = 1e-12
 
 
 def rate_changes(mortgage: DataFrame) -> DataFrame:
-    """The benchmark rate's change on the month before. With a row per month, it may be broadcast."""
+    """The benchmark rate's monthly change. With a row per month, it is safe to broadcast."""
     change = F.col("rate_pct") - months_away("rate_pct", -1, ["series", "term"])
     return (
         numbered(mortgage.where(DEFAULT_RULES.is_benchmark()))

@@ -1,7 +1,8 @@
 -- uses: monthly_rents, one_year_rates
 WITH ranked AS (
     SELECT date_id, region, rental_price_index / one_year_rate AS affordability_index,
-           row_number() OVER (PARTITION BY date_id ORDER BY round(rental_price_index, 6) DESC, region)
+           row_number()
+               OVER (PARTITION BY date_id ORDER BY round(rental_price_index, 6) DESC, region)
                AS place,
            count(*) OVER (PARTITION BY date_id) AS regions_ranked
     FROM monthly_rents

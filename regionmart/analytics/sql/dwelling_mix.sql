@@ -7,7 +7,8 @@ WITH by_type AS (
 SELECT own.folder_id, own.consent_year, own.dwelling_type, own.consents_issued,
        CASE WHEN own.all_dwellings > 0 THEN 100 * (own.consents_issued / own.all_dwellings) END
            AS share_pct,
-       CASE WHEN past.consents_issued > 0 THEN 100 * (own.consents_issued / past.consents_issued - 1) END
+       CASE WHEN past.consents_issued > 0
+           THEN 100 * (own.consents_issued / past.consents_issued - 1) END
            AS growth_pct
 FROM by_type own
 LEFT JOIN by_type past

@@ -9,7 +9,8 @@ WITH banded AS (
     SELECT region, min(date_id) AS start_date_id, max(date_id) AS end_date_id,
            CAST(count(*) AS INTEGER) AS months, band AS supply_pressure,
            max(yoy_change_pct) AS peak_change_pct, max(step) AS last_step
-    FROM (SELECT *, step - row_number() OVER (PARTITION BY region, band ORDER BY step) AS run FROM banded)
+    FROM (SELECT *, step - row_number() OVER (PARTITION BY region, band ORDER BY step) AS run
+          FROM banded)
     GROUP BY region, band, run
 )
 SELECT spells.* EXCLUDE (last_step), band AS next_pressure

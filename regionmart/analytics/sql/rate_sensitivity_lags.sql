@@ -5,7 +5,8 @@ WITH points AS (
     JOIN rate_steps r ON r.step BETWEEN l.step - 12 AND l.step
     WHERE multiple IS NOT NULL
 ), wanted AS (
-    SELECT unnest(['volume', 'price']) AS measure, CAST(range AS INTEGER) AS lag_months FROM range(13)
+    SELECT unnest(['volume', 'price']) AS measure, CAST(range AS INTEGER) AS lag_months
+    FROM range(13)
 )
 SELECT measure, lag_months, pairs, if(is_defined, slope, NULL) AS slope,
        if(is_defined, r, NULL) AS correlation

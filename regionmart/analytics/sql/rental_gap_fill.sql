@@ -1,6 +1,7 @@
 -- uses: monthly_rents
 WITH spine AS (
-    SELECT region, CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS day
+    SELECT region,
+           CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS day
     FROM monthly_rents
     GROUP BY region
 )

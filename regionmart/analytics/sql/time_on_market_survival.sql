@@ -7,7 +7,8 @@ WITH listings AS (
     GROUP BY listing_id
 ), durations AS (
     SELECT property_type, weeks,
-           CAST(sum(count(*)) OVER (PARTITION BY property_type ORDER BY weeks DESC) AS BIGINT) AS at_risk,
+           CAST(sum(count(*))
+               OVER (PARTITION BY property_type ORDER BY weeks DESC) AS BIGINT) AS at_risk,
            count(*) FILTER (NOT is_open) AS ended, count(*) FILTER (is_open) AS still_open
     FROM listings
     GROUP BY property_type, weeks

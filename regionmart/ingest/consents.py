@@ -50,7 +50,8 @@ def clean_consents(sheet_rows: DataFrame, files: DataFrame, place: grid.Place =
     order doesn't matter and a missing one is null. The columns of `files` are carried along.
     """
     period = F.col("period")
-    is_kept = ~period.startswith("(") & (as_number("period").isNotNull() | period.rlike(KEPT_TITLES))
+    is_period = as_number("period").isNotNull() | period.rlike(KEPT_TITLES)
+    is_kept = is_period & ~period.startswith("(")
     rows = (
         grid.below_header(sheet_rows, place)
         .withColumns({"period": grid.first_value(), "key_col": grid.first_filled()})
@@ -83,11 +84,12 @@ def monthly_consents(
         grid.cell("all_dwellings_col").alias("all_dwellings"),
     )
     row_idx, has_period = F.col("row_idx"), F.col("period").isNotNull()
+    year_given = F.struct(row_idx, as_whole_number("period").alias("year"))
     marked = rows.where(has_period | F.col("month").isNotNull()).withColumns(
         {
             "is_title": has_period & as_number("period").isNull(),
             "opens_block": stripped("period") == MONTH_BLOCK_TITLE,
-            "period": F.when(has_period, F.struct(row_idx, as_whole_number("period").alias("year"))),
+            "period": F.when(has_period, year_given),
         }
     )
     placed = with_running(

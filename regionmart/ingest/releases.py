@@ -38,7 +38,7 @@ RATE_FILE_STEMS = {SPECIAL_SERIES: "hb21", STANDARD_SERIES: "hb20", WEIGHTED_SER
 
 @dataclass(frozen=True)
 class ReleaseWindow:
-    """The release months a run tries: `attempts` of them, going back from `first_lag` months ago."""
+    """The release months that a run tries: `attempts` of them, from `first_lag` months back."""
 
     first_lag: int = 2
     attempts: int = 8
@@ -96,7 +96,9 @@ def choose_rate_files(files: DataFrame) -> DataFrame:
         .agg(F.min(F.when(is_candidate, rank)).alias("best"))
     )
     match_kind = (
-        F.when(F.isnull("best"), "missing").when(F.col("best.renamed"), "similar").otherwise("exact")
+        F.when(F.isnull("best"), "missing")
+        .when(F.col("best.renamed"), "similar")
+        .otherwise("exact")
     )
     return best.select(
         "folder_id", "series", match_kind.alias("match_kind"), "best.file_id", "best.file_name"
@@ -154,7 +156,7 @@ def latest_release(
 def release_candidates(
     spark: SparkSession, data_dir: str, window: ReleaseWindow = ReleaseWindow()
 ) -> DataFrame:
-    """The release months that a run on a folder's last landing day asks for, and which have landed."""
+    """The release months that a run on a folder's last landing day tries, and which are there."""
 
     def landed_months(source: str) -> Column:
         return F.collect_set(F.when(F.col("source") == source, month_start("release_month")))

@@ -9,7 +9,8 @@ WITH opened AS (
     FROM opened
 ), block AS (
     SELECT *,
-           last_value(period IGNORE NULLS) OVER (PARTITION BY file_id ORDER BY row_idx) AS year_text,
+           last_value(period IGNORE NULLS)
+               OVER (PARTITION BY file_id ORDER BY row_idx) AS year_text,
            list_position(
                string_split('jan feb mar apr may jun jul aug sep oct nov dec', ' '),
                lower(left(STRIP(beside_period), 3))) AS month

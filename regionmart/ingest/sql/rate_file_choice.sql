@@ -14,4 +14,5 @@ LEFT JOIN workbook_files f
     ON f.folder_id = w.folder_id AND source = 'mortgage_rates'
     AND contains(file_name, stem) AND ends_with(file_name, '.xlsx')
 QUALIFY row_number() OVER (
-    PARTITION BY w.folder_id, series ORDER BY match_kind, file_name, landed_at DESC, file_id DESC) = 1
+    PARTITION BY w.folder_id, series
+    ORDER BY match_kind, file_name, landed_at DESC, file_id DESC) = 1

@@ -62,7 +62,7 @@ def _index_within(prices: DataFrame, stratum: Sequence[str]) -> DataFrame:
 
 
 def _home_features(start: date) -> list[Column]:
-    """Type, bedrooms and size, each with a mark for unknown, and the market's path up to `start`."""
+    """Type, bedrooms and size, each with a mark for unknown, and the market's path to `start`."""
     bedrooms = F.when(F.col("bedrooms").between(*PLAUSIBLE_BEDROOMS), F.log1p("bedrooms"))
     area = clipped(F.log(if_positive("floor_area_sqm") / TYPICAL_AREA_SQM), 3)
     years_before = F.datediff(F.lit(start), day_of("seen_at")) / 365.25

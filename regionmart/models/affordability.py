@@ -59,7 +59,7 @@ DEFAULT_RULES = MartRules()
 
 
 def affordability_index(cost: Column, rate_pct: Column) -> Column:
-    """A rent index or price per point of the rate, to 2 decimals; null unless the rate is above 0."""
+    """A rent index or price per point of the rate, to 2 decimals; null without a positive rate."""
     return rounded_ratio(cost, rate_pct, 2)
 
 
@@ -127,7 +127,9 @@ def in_reading_order(stored_mart: DataFrame) -> DataFrame:
 
 
 @job
-def mart_affordability(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def mart_affordability(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Build the mart from the raw tables, replace the stored one and return it in reading order."""
     mart = read_models(spark, data_dir)[MART]
     return in_reading_order(Warehouse(spark, location).store(Layer.MARTS, MART, mart))

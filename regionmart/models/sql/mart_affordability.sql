@@ -1,5 +1,6 @@
 -- uses: stg_rental_index, benchmark_readings, stg_building_consents
-SELECT region, period, CAST(year(period) AS INTEGER) AS year, CAST(month(period) AS INTEGER) AS month,
+SELECT region, period, CAST(year(period) AS INTEGER) AS year,
+       CAST(month(period) AS INTEGER) AS month,
        rental_price_index, annual_change_pct AS rental_annual_change_pct,
        rate_pct AS one_year_special_rate,
        PER_RATE(rental_price_index, rate_pct) AS affordability_index,

@@ -2,7 +2,8 @@
 SELECT *, DATE_ID(period) AS date_id
 FROM (
     SELECT DISTINCT STANDARD(region) AS region, DATE_IN(period) AS period,
-           NUMBER(rental_price_index) AS rental_price_index, NUMBER(annual_change) AS annual_change_pct,
+           NUMBER(rental_price_index) AS rental_price_index,
+           NUMBER(annual_change) AS annual_change_pct,
            release_month, landed_at, update_id
     FROM rental_updates
 )

@@ -75,7 +75,8 @@ class StagingModel:
     def publish(self, warehouse: Warehouse, raw_name: str, carry: Sequence[str] = ()) -> DataFrame:
         """Publish the model as a staging view over a raw table of the warehouse."""
         selected = ", ".join([*carry, *_aliased(self.columns), *_aliased(self.totals)])
-        select = f"SELECT {selected} FROM {warehouse.relation(Layer.RAW, raw_name)} WHERE {self.keep}"
+        raw = warehouse.relation(Layer.RAW, raw_name)
+        select = f"SELECT {selected} FROM {raw} WHERE {self.keep}"
         if self.totals:
             select += " GROUP BY ALL"
         return warehouse.publish_view(Layer.STAGING, self.name, select)
@@ -167,6 +168,8 @@ def stg_rental_index(spark: SparkSession, data_dir: str, location: str | None =
 
 
 @job
-def stg_mortgage_rates(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stg_mortgage_rates(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Publish the rates of the eight standard terms, typed and with a label for each series."""
     return STAGED_RATES.publish_over_folder(Warehouse(spark, location), data_dir)

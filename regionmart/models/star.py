@@ -19,7 +19,8 @@ from regionmart.vocabulary import DWELLING_TYPES
 
 LISTING_MART = "mart_listing_affordability"
 LISTING_FACT_SCHEMA = (
-    "date_id int, region string, avg_asking_price double, num_listings bigint, days_on_market double"
+    "date_id int, region string, avg_asking_price double, num_listings bigint, "
+    "days_on_market double"
 )
 
 # The sighting columns that the listings fact is computed from, besides region and time.
@@ -27,7 +28,7 @@ LISTING_FACT_INPUTS = ("asking_price", "listed_on")
 
 
 def supply_facts(consents: DataFrame) -> DataFrame:
-    """Staged consents by dwelling type, dated to January. Area and value are totals of all types."""
+    """Staged consents by dwelling type, dated to January. Area and value cover all types."""
     is_total = F.col("dwelling_type") == "all_dwellings"
     return consents.unpivot(
         ["consent_year", "floor_area_000sqm", "value_million_nzd"],
@@ -146,14 +147,15 @@ def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the three facts span. The sightings tell their months without a shuffle."""
     listing_months = monthly_sightings(read_sightings(spark, data_dir))
-    return time_dimension(fact_supply(spark, data_dir), fact_mortgage(spark, data_dir), listing_months)
+    supply, mortgage = fact_supply(spark, data_dir), fact_mortgage(spark, data_dir)
+    return time_dimension(supply, mortgage, listing_months)
 
 
 @job
 def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's share of the month's consents, less its active listings."""
-    listings = checkpointed(fact_listings(spark, data_dir).select("date_id", "region", "num_listings"))
-    return with_supply(listings, fact_supply(spark, data_dir)).select(
+    listings = fact_listings(spark, data_dir).select("date_id", "region", "num_listings")
+    return with_supply(checkpointed(listings), fact_supply(spark, data_dir)).select(
         *listings.columns, "listing_share", "consents_issued", "supply_gap"
     )
 
@@ -164,5 +166,6 @@ def mart_listing_affordability(
 ) -> DataFrame:
     """Build the listing-price mart, replace the stored one and return it."""
     listings = checkpointed(fact_listings(spark, data_dir))
-    mart = listing_affordability(listings, fact_mortgage(spark, data_dir), fact_supply(spark, data_dir))
+    mortgage, supply = fact_mortgage(spark, data_dir), fact_supply(spark, data_dir)
+    mart = listing_affordability(listings, mortgage, supply)
     return Warehouse(spark, location).store(Layer.MARTS, LISTING_MART, mart)

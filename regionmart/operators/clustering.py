@@ -82,26 +82,30 @@ def _best_start(
             centres = means
         return centres
 
-    best = min((run() for _ in range(STARTS)), key=lambda centres: weights @ gaps(centres).min(axis=1))
+    runs = (run() for _ in range(STARTS))
+    best = min(runs, key=lambda centres: weights @ gaps(centres).min(axis=1))
     return best[np.argsort(best.sum(axis=1))]
 
 
 def _assign(
     points: DataFrame, columns: Sequence[str], centres: np.ndarray, earlier: np.ndarray | None
 ) -> tuple[np.ndarray, float, np.ndarray | None]:
-    """One pass: the clusters' means, the share that moved since `earlier`, and the worst-placed point.
+    """One pass: the clusters' means, the share moved since `earlier`, and the worst-placed point.
 
     There is no such point if every cluster consists of equal points.
     """
     nearest, point = _nearest(columns, centres), F.array(*columns)
-    moved = F.lit(True) if earlier is None else nearest["cluster"] != _nearest(columns, earlier)["cluster"]
+    moved = F.lit(True)
+    if earlier is not None:
+        moved = nearest["cluster"] != _nearest(columns, earlier)["cluster"]
+    farthest = F.max(F.struct(nearest["gap"], point))
     clusters = sorted(
         points.groupBy(nearest["cluster"].alias("cluster"))
         .agg(
             F.count("*").alias("size"),
             F.count_if(moved).alias("moved"),
             F.array(*map(F.avg, columns)).alias("mean"),
-            F.when(F.min(point) != F.max(point), F.max(F.struct(nearest["gap"], point))).alias("worst"),
+            F.when(F.min(point) != F.max(point), farthest).alias("worst"),
         )
         .collect()
     )

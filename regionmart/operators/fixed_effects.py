@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 _SYSTEM_SCHEMA = "period int, other int, overlap double, excess double"
 
 
-def period_effects(rows: DataFrame, period: str, stratum: Sequence[str], value: Column) -> DataFrame:
+def period_effects(
+    rows: DataFrame, period: str, stratum: Sequence[str], value: Column
+) -> DataFrame:
     """Each integer `period` with its `count` of rows and its `effect` relative to the earliest.
 
     The effect is null for a period that no chain of shared strata links to the earliest.
     """
     strata = (
-        rows.groupBy(*stratum, period)
+        rows.groupBy(*stratum, F.col(period).alias("period"))
         .agg(F.count("*").cast("double").alias("size"), F.sum(value).alias("total"))
         .groupBy(*stratum)
-        .agg(F.collect_list(F.struct(F.col(period).alias("period"), "size", "total")).alias("cells"))
+        .agg(F.collect_list(F.struct("period", "size", "total")).alias("cells"))
     )
     system = (
         strata.select("cells")

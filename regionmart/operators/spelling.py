@@ -41,7 +41,7 @@ def _within_reach(names: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _halves(names: DataFrame) -> DataFrame:
-    """Hashes of a name's first and last half, for each `size` that the shorter of a pair can have."""
+    """Hashes of a name's first and last half, for each `size` the shorter of a pair can have."""
     ends = F.array(*(F.expr(f"{end}(name, size DIV 2)") for end in ("left", "right")))
     return (
         names.withColumn("size", F.explode(F.sequence(F.length("name") - 1, F.length("name"))))

@@ -25,11 +25,14 @@ RUN_KEY = ("folder_id", "run_date")
 
 
 def monthly_dates(first: date, last: date) -> list[date]:
-    """`first` and the same day of each later month up to `last`; short months use their last day."""
+    """`first` and the same day of each later month up to `last`, or a short month's last day."""
+
+    def in_month(number: int) -> date:
+        year, month = number // 12, number % 12 + 1
+        return date(year, month, min(first.day, monthrange(year, month)[1]))
+
     months = range(first.year * 12 + first.month - 1, last.year * 12 + last.month)
-    starts = (date(number // 12, number % 12 + 1, 1) for number in months)
-    days = (start.replace(day=min(first.day, monthrange(start.year, start.month)[1])) for start in starts)
-    return [day for day in days if day <= last]
+    return [day for day in map(in_month, months) if day <= last]
 
 
 def releases_as_of(
@@ -39,10 +42,12 @@ def releases_as_of(
     candidates = (
         files.where(F.col("source") == RENTS)
         .withColumn("run_date", each_of(run_dates))
-        .where((day_of("landed_at") <= F.col("run_date")) & window.admits("release_month", "run_date"))
+        .where(day_of("landed_at") <= F.col("run_date"))
+        .where(window.admits("release_month", "run_date"))
         .select(*RUN_KEY, month_start("release_month").alias("month"), "landed_at", "file_id")
     )
-    return latest(candidates, RUN_KEY, ["month", "landed_at", "file_id"]).select(*RUN_KEY, "file_id")
+    chosen = latest(candidates, RUN_KEY, ["month", "landed_at", "file_id"])
+    return chosen.select(*RUN_KEY, "file_id")
 
 
 class RentBackfill:

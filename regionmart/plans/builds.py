@@ -39,7 +39,8 @@ def layer_inventory(warehouse: Warehouse) -> DataFrame:
 
     def describe(layer: Layer, name: str) -> DataFrame:
         rows = warehouse.read(layer, name)
-        is_view = warehouse.spark.catalog.getTable(warehouse.relation(layer, name)).tableType == "VIEW"
+        entry = warehouse.spark.catalog.getTable(warehouse.relation(layer, name))
+        is_view = entry.tableType == "VIEW"
         return (
             rows.groupBy(*rows.columns)
             .count()
@@ -100,7 +101,7 @@ def check_star_keys(warehouse: Warehouse) -> DataFrame:
             F.count_distinct("date_id").alias("month_count"),
             F.min("date_id").alias("first_date_id"),
             F.max("date_id").alias("last_date_id"),
-            F.zeroifnull(F.sum(F.when(F.isnull("known_month"), F.col("count")))).alias("orphan_rows"),
+            F.sum(F.expr("if(known_month IS NULL, zeroifnull(count), 0)")).alias("orphan_rows"),
             F.count_if(F.col("count") > 1).alias("repeated_keys"),
         )
     )

@@ -36,7 +36,7 @@ def downloads(files: DataFrame) -> DataFrame:
 
 
 def land_downloads(archive: Table, files: DataFrame, sheet_rows: DataFrame) -> None:
-    """Archive the files. Each replaces an earlier one of its folder, source and day, and no other."""
+    """Archive the files. Each replaces only an earlier one of its folder, source and day."""
     winners = latest(downloads(files), EXTRACT_KEY, LANDING_ORDER)
     hollow = winners.join(sheet_rows.select("file_id").distinct(), "file_id", "left_anti")
     incoming = sheet_rows.join(winners, "file_id").unionByName(hollow, allowMissingColumns=True)
@@ -59,15 +59,14 @@ def archive_contents(archive: Table) -> DataFrame:
             F.count("row_idx").alias("row_count"),
             F.zeroifnull(F.sum("filled")).alias("cell_count"),
         )
-        .select(
-            *EXTRACT_KEY, name.alias("extract_name"), "file_id", "sheet_count", "row_count", "cell_count"
-        )
+        .withColumn("extract_name", name)
+        .select(*EXTRACT_KEY, "extract_name", "file_id", "sheet_count", "row_count", "cell_count")
     )
 
 
 @job
 def land_raw_extracts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Archive all downloads, land the latest day once more as a rerun would, and list the archive."""
+    """Archive all downloads, land the latest day again as a rerun would, and list the archive."""
     files = read_table(spark, data_dir, "workbook_files")
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     archive = download_archive(Warehouse(spark, location))

@@ -16,7 +16,7 @@ from regionmart.models.sightings import (
     read_sightings,
 )
 from regionmart.models.star import LISTING_FACT_INPUTS, LISTING_FACT_SCHEMA, listing_measures
-from regionmart.operators.columns import stack
+from regionmart.operators.columns import copied_if, stack
 from regionmart.sources.listing_api import accepted_listings, parse_responses, rejected_entries
 from regionmart.sources.tables import read_table
 from regionmart.storage.parallel import run_together
@@ -103,15 +103,21 @@ def closed_and_final_facts(sightings: DataFrame) -> DataFrame:
     listings = (
         monthly_sightings(timed, *LISTING_FACT_INPUTS, "on_time")
         .groupBy("listing_id", "date_id")
-        .agg(F.max(F.when(F.col("on_time"), sighting)).alias("closed"), F.max(sighting).alias("final"))
+        .agg(
+            F.max(F.when(F.col("on_time"), sighting)).alias("closed"),
+            F.max(sighting).alias("final"),
+        )
         .withColumn("differs", F.expr("closed.sighting_id IS DISTINCT FROM final.sighting_id"))
     )
-    regions = F.when(F.expr("closed.region != final.region"), F.array("closed.region", "final.region"))
-    placed = listings.withColumn("region", F.explode(regions.otherwise(F.array("final.region"))))
+    # A listing whose late sighting names another region is booked under both.
+    moves = F.col("closed.region") != F.col("final.region")
+    placed = listings.withColumn("is_former", copied_if(moves)).withColumn(
+        "region", F.expr("if(is_former, closed.region, final.region)")
+    )
 
     def facts(side: str) -> Column:
         counted = F.when(F.col(f"{side}.region") == F.col("region"), F.col(side))
-        measures = listing_measures(counted["seen_at"], counted["asking_price"], counted["listed_on"])
+        measures = listing_measures(*(counted[name] for name in ("seen_at", *LISTING_FACT_INPUTS)))
         return F.struct(*measures).alias(side)
 
     return placed.groupBy(*FACT_KEY).agg(
@@ -126,7 +132,8 @@ def restatements(compared: DataFrame) -> DataFrame:
         .when(F.col("final.num_listings") == 0, "delete")
         .otherwise("update")
     )
-    return compared.where("differs").select(*FACT_KEY, change_kind.alias("change_kind"), "closed", "final")
+    changed = compared.where("differs")
+    return changed.select(*FACT_KEY, change_kind.alias("change_kind"), "closed", "final")
 
 
 def closed_fact_table(warehouse: Warehouse) -> Table:
@@ -146,7 +153,8 @@ def apply_restatements(facts: Table, changes: DataFrame) -> None:
 @job
 def ingest_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the API's pages into the raw listings table, setting bad pages and entries aside."""
-    return load_responses(Warehouse(spark, location), read_table(spark, data_dir, "listing_responses"))
+    responses = read_table(spark, data_dir, "listing_responses")
+    return load_responses(Warehouse(spark, location), responses)
 
 
 @job

@@ -100,9 +100,10 @@ class RefreshableMart:
         """Replace the rows of each region and month by those of its winning update."""
         usable = usable_readings(updates, UPDATE_ORDER)
         with cached(latest(usable, READING_KEY, UPDATE_ORDER)) as winners:
-            rows = affordability(winners, self.rates, self.consents, carry=(*UPDATE_ORDER, "date_id"))
-            combine = partial(replace_groups, keys=READING_KEY, version=UPDATE_ORDER, offered=winners)
-            self.table.merge(rows, combine, self.table.partitions_of(winners))
+            carried = (*UPDATE_ORDER, "date_id")
+            rows = affordability(winners, self.rates, self.consents, carry=carried)
+            newer = partial(replace_groups, keys=READING_KEY, version=UPDATE_ORDER, offered=winners)
+            self.table.merge(rows, newer, self.table.partitions_of(winners))
 
     def read(self) -> DataFrame:
         return self.table.read().drop("release_month", "landed_at", "date_id")

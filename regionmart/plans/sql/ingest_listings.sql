@@ -1,6 +1,7 @@
 -- uses: response_pages
 WITH entries AS (
-    SELECT response_id, CAST(generate_subscripts(entries, 1) - 1 AS INTEGER) AS entry_idx, fetched_at,
+    SELECT response_id, CAST(generate_subscripts(entries, 1) - 1 AS INTEGER) AS entry_idx,
+           fetched_at,
            json_extract(unnest(entries), [
                '$.listing_id', '$.region', '$.property_type', '$.bedrooms', '$.floor_area_sqm',
                '$.price.method', '$.price.amount', '$.listed_on', '$.headline']) AS fields

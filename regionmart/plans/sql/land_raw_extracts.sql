@@ -5,7 +5,8 @@ WITH winners AS (
     WHERE source IN ('building_consents', 'hud_rental_index')
     GROUP BY folder_id, source, load_date
 )
-SELECT folder_id, source, load_date, source || strftime(load_date, '_%Y%m%d') AS extract_name, file_id,
+SELECT folder_id, source, load_date, source || strftime(load_date, '_%Y%m%d') AS extract_name,
+       file_id,
        count(DISTINCT sheet) AS sheet_count, count(row_idx) AS row_count,
        CAST(coalesce(sum(list_count(cells)), 0) AS BIGINT) AS cell_count
 FROM winners

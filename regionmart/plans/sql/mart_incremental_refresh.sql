@@ -3,7 +3,8 @@ SELECT m.*, CAST(NULL AS BIGINT) AS update_id
 FROM mart_affordability m
 ANTI JOIN winning_updates u ON u.region = m.region AND u.date_id = DATE_ID(m.period)
 UNION ALL
-SELECT region, period, date_id // 100, date_id % 100, rental_price_index, annual_change_pct, rate_pct,
+SELECT region, period, date_id // 100, date_id % 100, rental_price_index, annual_change_pct,
+       rate_pct,
        PER_RATE(rental_price_index, rate_pct), all_dwellings, houses, apartments, townhouses,
        PRESSURE(annual_change_pct, all_dwellings), update_id
 FROM winning_updates

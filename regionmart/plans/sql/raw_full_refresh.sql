@@ -1,6 +1,7 @@
 -- uses: ingest_building_consents, ingest_rental_index, ingest_mortgage_rates
 WITH choices AS (
-    SELECT folder_id, upper(source) AS table_name, file_id IS NOT NULL AS is_loaded FROM latest_release
+    SELECT folder_id, upper(source) AS table_name, file_id IS NOT NULL AS is_loaded
+    FROM latest_release
     UNION ALL
     SELECT folder_id, 'MORTGAGE_RATES', count(file_id) > 0 FROM rate_file_choice GROUP BY folder_id
 ), sizes AS (

@@ -5,10 +5,12 @@ WITH chosen AS (
     FROM workbook_files
     JOIN (SELECT CAST(DATE '2025-06-15' + to_months(range) AS DATE) AS run_date FROM range(8))
         ON CAST(landed_at AS DATE) <= run_date
-    WHERE source = 'hud_rental_index' AND date_diff('month', release_month, run_date) BETWEEN 2 AND 9
+    WHERE source = 'hud_rental_index'
+        AND date_diff('month', release_month, run_date) BETWEEN 2 AND 9
     GROUP BY folder_id, run_date
 )
-SELECT own.folder_id, own.run_date, own.file_id, count(period) AS row_count, max(period) AS last_period,
+SELECT own.folder_id, own.run_date, own.file_id, count(period) AS row_count,
+       max(period) AS last_period,
        own.file_id IS DISTINCT FROM past.file_id AS is_new
 FROM chosen own
 LEFT JOIN chosen past

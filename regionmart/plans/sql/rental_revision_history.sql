@@ -13,6 +13,7 @@ WITH states AS (
         lag(rental_price_index) OVER (PARTITION BY region, date_id ORDER BY valid_from)
 )
 SELECT region, date_id, CAST(row_number() OVER history AS INTEGER) AS version, rental_price_index,
-       release_month, valid_from, lead(valid_from) OVER history AS valid_to, valid_to IS NULL AS is_current
+       release_month, valid_from, lead(valid_from) OVER history AS valid_to,
+       valid_to IS NULL AS is_current
 FROM changes
 WINDOW history AS (PARTITION BY region, date_id ORDER BY valid_from)

@@ -8,7 +8,8 @@ WITH contents AS (
     UNION ALL SELECT 'stg_building_consents', to_json(r) FROM stg_building_consents r
     UNION ALL SELECT 'mart_affordability', to_json(r) FROM mart_affordability r
 )
-SELECT relation, layer, if(layer = 'STAGING', 'view', 'table') AS kind, count(whole_row) AS row_count,
+SELECT relation, layer, if(layer = 'STAGING', 'view', 'table') AS kind,
+       count(whole_row) AS row_count,
        count(DISTINCT whole_row) AS distinct_rows, column_count
 FROM (
     VALUES ('raw_rental_index', 'RAW', 4), ('raw_mortgage_rates', 'RAW', 4),

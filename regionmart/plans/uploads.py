@@ -45,10 +45,11 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
         dates = [field.name for field in stored.schema if isinstance(field.dataType, DateType)]
         return stored.selectExpr("upload_id", "row_idx", *(f"{name} AS day" for name in dates[:1]))
 
-    unknown = uploads.where(~is_known).select("upload_id", "source", F.lit(UNKNOWN_SOURCE).alias("reason"))
+    unknown = uploads.where(~is_known).withColumn("reason", F.lit(UNKNOWN_SOURCE))
+    refused = stack([unknown.select("upload_id", "source", "reason"), unreadable_uploads(decoded)])
     quarantine, *loaded = run_together(
         warehouse.spark,
-        partial(warehouse.store, Layer.AUDIT, QUARANTINE, stack([unknown, unreadable_uploads(decoded)])),
+        partial(warehouse.store, Layer.AUDIT, QUARANTINE, refused),
         *(partial(load, source) for source in SOURCES.values()),
     )
     status = (
@@ -84,5 +85,6 @@ def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = N
 def ingest_uploaded_workbooks(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Take all uploads from bytes to raw rows, replacing an earlier load, and report the outcomes."""
-    return ingest_uploads(Warehouse(spark, location), read_table(spark, data_dir, "workbook_uploads"))
+    """Take all uploads from bytes to raw rows, replacing an earlier load, and report on each."""
+    uploads = read_table(spark, data_dir, "workbook_uploads")
+    return ingest_uploads(Warehouse(spark, location), uploads)

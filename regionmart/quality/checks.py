@@ -11,7 +11,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionmart.operators.columns import single_row, stack
+from regionmart.operators.columns import each_of, single_row, stack
 
 
 @dataclass(frozen=True)
@@ -121,7 +121,7 @@ def run_suite(
         .count()
         .select(*scope, "test", failures.alias("failures"))
     )
-    every_test = scopes.select("*", F.explode(F.sequence(F.lit(0), F.lit(len(tests) - 1))).alias("test"))
+    every_test = scopes.withColumn("test", each_of(range(len(tests))))
     totals = (
         stack([failed, every_test])
         .groupBy(*scope, "test")

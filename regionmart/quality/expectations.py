@@ -99,7 +99,7 @@ def measure_loads(rows: DataFrame, feed: Feed) -> DataFrame:
 
 
 def _margin() -> Column:
-    """How far from the `centre` of its recent `values` a metric may lie, in loads of that `size`."""
+    """How far from the `centre` of its recent `values` a metric may lie in loads of that `size`."""
     centre, size = F.col("centre"), F.col("size")
     offsets = F.sort_array(F.transform("values", lambda value: F.abs(value - centre)))
     # Even a perfectly steady feed varies by chance, the more so the smaller its loads are.

@@ -22,7 +22,7 @@ SKETCH_BITS = 14
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
-    """Per column: exact counts of rows and nulls, the longest text and a distinct-value estimate."""
+    """Per column: exact counts of rows and nulls, the longest text, and roughly how many values."""
 
     def profile(field: StructField) -> Column:
         value = F.col(field.name)
@@ -44,7 +44,9 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 @job
 def approx_raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of every column of the raw tables, as stored."""
-    return stack(
-        profile_columns(read_table(spark, data_dir, name)).select(F.lit(name).alias("table_name"), "*")
-        for name in PROFILED_TABLES
-    )
+
+    def profile(name: str) -> DataFrame:
+        columns = profile_columns(read_table(spark, data_dir, name))
+        return columns.select(F.lit(name).alias("table_name"), "*")
+
+    return stack(map(profile, PROFILED_TABLES))

@@ -68,7 +68,10 @@ def join_coverage(rents: DataFrame, rates: DataFrame, consents: DataFrame) -> Da
     monthly_rates = (
         rates.where(DEFAULT_RULES.is_benchmark())
         .groupBy(date_id_of("rate_date").alias("date_id"))
-        .agg(F.count("*").alias("rate_rows"), F.count_if(F.col("rate_pct") > 0).alias("usable_rates"))
+        .agg(
+            F.count("*").alias("rate_rows"),
+            F.count_if(F.col("rate_pct") > 0).alias("usable_rates"),
+        )
     )
     return (
         months.join(F.broadcast(monthly_rates), "date_id", "left")
@@ -155,9 +158,10 @@ def compare_changes(
 
 @job
 def rental_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Store the faulty raw rent rows with their reasons, and check that no row is unaccounted for."""
+    """Store the faulty raw rent rows with their reasons, and check that all rows are counted."""
     raw = read_table(spark, data_dir, "raw_rental_index")
-    quarantine = Warehouse(spark, location).store(Layer.AUDIT, "rental_quarantine", faulty_rows(raw))
+    warehouse = Warehouse(spark, location)
+    quarantine = warehouse.store(Layer.AUDIT, "rental_quarantine", faulty_rows(raw))
     reconcile(raw, STAGED_RENTS.apply(raw), quarantine)
     return quarantine
 

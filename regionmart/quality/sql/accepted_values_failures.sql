@@ -5,7 +5,8 @@ FROM (
     SELECT 'landed' AS dataset, 'term' AS column_name, term AS bad_value, file_id
     FROM rate_sheet_melt ANTI JOIN standard_terms USING (term)
     UNION ALL
-    SELECT 'loaded', 'term', term, NULL FROM raw_mortgage_rates ANTI JOIN standard_terms USING (term)
+    SELECT 'loaded', 'term', term, NULL
+    FROM raw_mortgage_rates ANTI JOIN standard_terms USING (term)
     UNION ALL
     SELECT 'loaded', 'series', series, NULL
     FROM raw_mortgage_rates ANTI JOIN known_series USING (series)

@@ -5,12 +5,14 @@ WITH files AS (
     WHERE source = 'building_consents'
 ), expected AS (
     SELECT file_id, true AS is_expected,
-           unnest(['houses', 'apartments', 'retirement_village_units', 'townhouses,_flats,_and_units',
+           unnest(['houses', 'apartments', 'retirement_village_units',
+           'townhouses,_flats,_and_units',
                    'all_dwellings', 'floor_area(2)(3)', 'value']) AS header
     FROM files
     WHERE has_sheet
 ), found AS (
-    SELECT file_id, header, count(*) AS times FROM consent_cells WHERE header IS NOT NULL GROUP BY ALL
+    SELECT file_id, header, count(*) AS times
+    FROM consent_cells WHERE header IS NOT NULL GROUP BY ALL
 )
 SELECT file_id, header,
        CASE WHEN is_expected IS NULL THEN 'unexpected'

@@ -15,7 +15,8 @@ FROM (
            unnest([region IS NULL, period IS NULL, rental_price_index IS NULL])
     FROM mart_affordability
     UNION ALL
-    SELECT 'stg_mortgage_rates', term, rate_date, unnest(['rate_date', 'rate_pct', 'term', 'series']),
+    SELECT 'stg_mortgage_rates', term, rate_date,
+           unnest(['rate_date', 'rate_pct', 'term', 'series']),
            unnest([rate_date IS NULL, rate_pct IS NULL, term IS NULL, series IS NULL])
     FROM stg_mortgage_rates
 )

@@ -24,7 +24,8 @@ FROM (
     SELECT 'stg_mortgage_rates', 'series', 'accepted_values', count(DISTINCT series)
     FROM stg_mortgage_rates ANTI JOIN known_series USING (series)
     UNION ALL
-    SELECT 'mart_affordability', 'supply_pressure', 'accepted_values', count(DISTINCT supply_pressure)
+    SELECT 'mart_affordability', 'supply_pressure', 'accepted_values',
+           count(DISTINCT supply_pressure)
     FROM mart_affordability
     WHERE supply_pressure NOT IN ('High Pressure', 'Moderate Pressure', 'Low Pressure')
 )

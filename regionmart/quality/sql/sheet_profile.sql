@@ -6,7 +6,8 @@ WITH shape AS (
     GROUP BY ALL
 ), openings AS (
     SELECT file_id, sheet, list(opening ORDER BY row_idx)[:3] AS texts
-    FROM (SELECT file_id, sheet, row_idx, arg_min(text, col_idx) AS opening FROM sheet_cells GROUP BY ALL)
+    FROM (SELECT file_id, sheet, row_idx, arg_min(text, col_idx) AS opening
+          FROM sheet_cells GROUP BY ALL)
     GROUP BY file_id, sheet
 )
 SELECT file_id, sheet, stored_rows, coalesce(height, 0) AS filled_rows,

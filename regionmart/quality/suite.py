@@ -10,6 +10,7 @@ from regionmart.functions.text import as_whole_number
 from regionmart.ingest.rates import rate_sheet_melt
 from regionmart.jobs import job
 from regionmart.models.affordability import MART, read_models
+from regionmart.models.rent_series import INDEX
 from regionmart.models.staging import STAGED_CONSENTS, STAGED_RATES, STAGED_RENTS
 from regionmart.operators.columns import stack
 from regionmart.quality.checks import AcceptedValues, NotNull, Suite, Unique, run_suite
@@ -88,14 +89,13 @@ def unique_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         ).where("subject IS NOT NULL AND date_id IS NOT NULL")
 
     rents = STAGED_RENTS.parse_once(
-        read_table(spark, data_dir, STAGED_RENTS.raw_table),
-        ["region", "period", "rental_price_index"],
+        read_table(spark, data_dir, STAGED_RENTS.raw_table), ["region", "period", INDEX]
     )
     consents = STAGED_CONSENTS.parse_once(
         read_table(spark, data_dir, STAGED_CONSENTS.raw_table), ["consent_year"], ["all_dwellings"]
     )
     datasets = [
-        readings("rental", rents, F.col("region"), date_id_of("period"), F.col("rental_price_index")),
+        readings("rental", rents, F.col("region"), date_id_of("period"), F.col(INDEX)),
         readings(
             "rates",
             STAGED_RATES.read(spark, data_dir),

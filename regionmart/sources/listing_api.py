@@ -1,4 +1,4 @@
-"""Pages of the listings API as typed rows. One bad field spoils neither its listing nor its page."""
+"""Pages of the listings API as typed rows. A bad field spoils neither its listing nor its page."""
 
 from __future__ import annotations
 
@@ -20,8 +20,8 @@ ENTRY_TYPE = (
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 LISTING_SCHEMA = (
-    "response_id bigint, entry_idx int, fetched_at timestamp_ntz, listing_id bigint, region string, "
-    "property_type string, bedrooms int, floor_area_sqm int, price_method string, "
+    "response_id bigint, entry_idx int, fetched_at timestamp_ntz, listing_id bigint, "
+    "region string, property_type string, bedrooms int, floor_area_sqm int, price_method string, "
     "asking_price bigint, listed_on date, headline string"
 )
 REJECT_SCHEMA = (
@@ -55,13 +55,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ).select("*", F.posexplode_outer("listings").alias("entry_idx", "entry"))
 
     lacks_id = F.isnotnull("entry_idx") & F.isnull("entry.listing_id")
+    page_fault = F.nullif("outcome", F.lit(LOADED))
     return entries.select(
         "response_id",
         "entry_idx",
         "fetched_at",
         "http_status",
         "outcome",
-        F.when(lacks_id, NO_LISTING_ID).otherwise(F.nullif("outcome", F.lit(LOADED))).alias("reason"),
+        F.when(lacks_id, NO_LISTING_ID).otherwise(page_fault).alias("reason"),
         F.when(lacks_id, F.to_json("entry")).otherwise(F.col("body")).alias("payload"),
         "entry.listing_id",
         _text("entry.region").alias("region"),

@@ -13,7 +13,7 @@ Result = TypeVar("Result")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
-    """Run the actions at once and return their results. A failure is raised after all have ended."""
+    """Run the actions at once and return their results. A failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

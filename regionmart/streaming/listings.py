@@ -35,7 +35,10 @@ class ListingIngest(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         self.listings = warehouse.table(
-            Layer.RAW, "streamed_listings", f"{listing_api.LISTING_SCHEMA}, batch_id bigint", ["batch_id"]
+            Layer.RAW,
+            "streamed_listings",
+            f"{listing_api.LISTING_SCHEMA}, batch_id bigint",
+            ["batch_id"],
         )
         self.quarantine = warehouse.table(
             Layer.AUDIT,
@@ -56,9 +59,10 @@ class ListingIngest(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(listing_api.parse_responses(self.ledger.unseen(batch, batch_id))) as entries:
+            lacks_id = F.col("reason") == listing_api.NO_LISTING_ID
             outcomes = entries.groupBy(
                 "response_id", week_start("fetched_at").alias("pull_week"), "outcome"
-            ).agg(F.count_if(F.col("reason") == listing_api.NO_LISTING_ID).alias("rejected_entries"))
+            ).agg(F.count_if(lacks_id).alias("rejected_entries"))
             accepted = listing_api.accepted_listings(entries)
             rejected = listing_api.rejected_entries(entries)
             run_together(
@@ -84,7 +88,7 @@ class ListingIngest(StreamJob):
 
 
 class ListingFacts(StreamJob):
-    """Keeps each listing's counted sighting per month, and the fact rows of the months that change."""
+    """Keeps each listing's counted sighting per month, and recounts the months that change."""
 
     name = "fact_listings"
 
@@ -97,7 +101,9 @@ class ListingFacts(StreamJob):
             "region string, asking_price bigint, listed_on date",
             ["date_id"],
         )
-        self.facts = warehouse.table(Layer.MARTS, "fact_listings_live", LISTING_FACT_SCHEMA, ["date_id"])
+        self.facts = warehouse.table(
+            Layer.MARTS, "fact_listings_live", LISTING_FACT_SCHEMA, ["date_id"]
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return monthly_sightings(arrivals, *LISTING_FACT_INPUTS)
@@ -265,14 +271,18 @@ class ListingSpells(StreamJob):
 
 
 @job
-def stream_listing_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_listing_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Ingest the API pages that have arrived, and return the ledger of their outcomes."""
     arrivals = stream_table(spark, data_dir, "listing_responses")
     return ListingIngest(Warehouse(spark, location)).catch_up(arrivals)
 
 
 @job
-def stream_fact_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_fact_listings(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Bring the region-month listings fact up to date, correcting months as late rows come."""
     arrivals = stream_table(spark, data_dir, "listing_snapshots")
     return ListingFacts(Warehouse(spark, location)).catch_up(arrivals)
@@ -288,7 +298,9 @@ def stream_weekly_listings(
 
 
 @job
-def stream_listing_spells(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_listing_spells(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Bring each listing's unbroken spells on the market up to date."""
     arrivals = stream_table(spark, data_dir, "listing_snapshots")
     return ListingSpells(Warehouse(spark, location)).catch_up(arrivals)

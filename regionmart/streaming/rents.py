@@ -64,7 +64,10 @@ class ReleaseIngest(StreamJob):
             Layer.RAW, "rental_index_live", f"{release}, {MELTED_COLUMNS}, bucket int", ["bucket"]
         )
         self.unusable = warehouse.table(
-            Layer.AUDIT, "unusable_rent_files", f"{release}, reason string, batch_id bigint", ["batch_id"]
+            Layer.AUDIT,
+            "unusable_rent_files",
+            f"{release}, reason string, batch_id bigint",
+            ["batch_id"],
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -153,7 +156,8 @@ class RentQuality(StreamJob):
 
     name = "rental_quality"
     KEY = ("release_month", "landing_date")
-    COUNTS = ("delivered_rows", "unique_rows", "missing_value", "bad_period", "bad_index", "usable_rows")
+    VERDICTS = ("missing_value", "bad_period", "bad_index", "usable_rows")
+    COUNTS = ("delivered_rows", "unique_rows", *VERDICTS)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -196,11 +200,12 @@ class RentQuality(StreamJob):
                     (F.count("update_id") - F.count(reason)).alias("usable_rows"),
                 )
             )
+            failing = unseen.where(reason.isNotNull())
             run_together(
                 batch.sparkSession,
                 partial(self.updates.record, unseen, batch_id),
                 partial(self.counts.replace_partition, (batch_id,), counts),
-                partial(self.quarantine.replace_partition, (batch_id,), unseen.where(reason.isNotNull())),
+                partial(self.quarantine.replace_partition, (batch_id,), failing),
             )
 
     def result(self) -> DataFrame:
@@ -209,23 +214,29 @@ class RentQuality(StreamJob):
 
 
 @job
-def stream_release_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_release_ingest(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
     """Load the rent files that have landed, and describe the release now held for each folder."""
-    job = ReleaseIngest(Warehouse(spark, location), partial(read_table, spark, data_dir, "sheet_rows"))
-    return job.catch_up(stream_table(spark, data_dir, "workbook_files"))
+    read_sheet_rows = partial(read_table, spark, data_dir, "sheet_rows")
+    arrivals = stream_table(spark, data_dir, "workbook_files")
+    return ReleaseIngest(Warehouse(spark, location), read_sheet_rows).catch_up(arrivals)
 
 
 @job
-def stream_affordability(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Bring affordability and supply pressure up to date with the rent updates that have arrived."""
-    job = LiveAffordability(
-        Warehouse(spark, location), fact_mortgage(spark, data_dir), STAGED_CONSENTS.read(spark, data_dir)
-    )
-    return job.catch_up(stream_table(spark, data_dir, "rental_updates"))
+def stream_affordability(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Bring affordability and supply pressure up to date with the rent updates that have come."""
+    mortgage, consents = fact_mortgage(spark, data_dir), STAGED_CONSENTS.read(spark, data_dir)
+    arrivals = stream_table(spark, data_dir, "rental_updates")
+    return LiveAffordability(Warehouse(spark, location), mortgage, consents).catch_up(arrivals)
 
 
 @job
-def stream_rental_quality(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Test the rent updates that have arrived, and return the counts per release and landing day."""
+def stream_rental_quality(
+    spark: SparkSession, data_dir: str, location: str | None = None
+) -> DataFrame:
+    """Test the rent updates that have arrived, and count them by release and landing day."""
     arrivals = stream_table(spark, data_dir, "rental_updates")
     return RentQuality(Warehouse(spark, location)).catch_up(arrivals)

@@ -6,7 +6,8 @@ WITH gaps AS (
     FROM sightings
 ), numbered AS (
     SELECT *,
-           count(*) FILTER (follows_break) OVER (PARTITION BY listing_id ORDER BY seen_at, sighting_id)
+           count(*) FILTER (follows_break)
+               OVER (PARTITION BY listing_id ORDER BY seen_at, sighting_id)
                AS spell
     FROM gaps
 )

@@ -6,7 +6,8 @@ WITH judged AS (
                 ELSE 'usable' END AS verdict
     FROM rental_updates
 )
-SELECT release_month, landing_date, count(*) AS delivered_rows, count(DISTINCT update_id) AS unique_rows,
+SELECT release_month, landing_date, count(*) AS delivered_rows,
+       count(DISTINCT update_id) AS unique_rows,
        count(DISTINCT update_id) FILTER (verdict = 'missing') AS missing_value,
        count(DISTINCT update_id) FILTER (verdict = 'period') AS bad_period,
        count(DISTINCT update_id) FILTER (verdict = 'index') AS bad_index,

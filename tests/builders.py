@@ -67,7 +67,7 @@ def rate_sheets(file_id: int, one_year_rates: Mapping[str, str]) -> list[tuple]:
     """A rate workbook with one coded column, which its definitions call '1 year'."""
     data = [["Date", "R.1Y"], *map(list, one_year_rates.items())]
     definitions = [["Series Id", "Series"], ["R.1Y", "1 year"]]
-    return sheet(file_id, "Data", data, 2) + sheet(file_id, "Series Definitions", definitions, pos=1)
+    return sheet(file_id, "Data", data) + sheet(file_id, "Series Definitions", definitions, pos=1)
 
 
 def rent(region: str | None, period: str | None, index: object, change: str | None = "1") -> tuple:
@@ -87,7 +87,9 @@ def update(update_id: int, landed: str, release: str, *reading) -> tuple:
     return update_id, moment(landed), day(release), *rent(*reading)
 
 
-def sighting(sighting_id: int, listing_id: int, seen: str, price: int | None = 500, **others) -> dict:
+def sighting(
+    sighting_id: int, listing_id: int, seen: str, price: int | None = 500, **others
+) -> dict:
     return {
         "sighting_id": sighting_id,
         "listing_id": listing_id,
@@ -153,7 +155,8 @@ def workbook_from_xml(sheets: Mapping[str, str], strings: str = "", from_1904=Fa
         ),
     }
     for part, name in parts.items():
-        files[part] = f'<worksheet xmlns="urn:test"><sheetData>{sheets[name]}</sheetData></worksheet>'
+        rows = f"<sheetData>{sheets[name]}</sheetData>"
+        files[part] = f'<worksheet xmlns="urn:test">{rows}</worksheet>'
 
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:

@@ -145,7 +145,8 @@ class OddTables:
             for region in REGIONS[:2]:
                 yield region, "5.5", self._date(month, 0), self._number(level, level + 40, 0)
             for _ in range(6):
-                yield self._region(), self._number(0, 8), self._date(month), self._number(990, level)
+                region, change = self._region(), self._number(0, 8)
+                yield region, change, self._date(month), self._number(990, level)
 
     def _updates(self) -> Iterator[tuple]:
         for update_id in range(200):
@@ -162,7 +163,8 @@ class OddTables:
     def _sightings(self) -> Iterator[dict]:
         for sighting_id in self.random.sample(range(10_000), 500):
             listing_id = self._mostly(self.random.randrange(60), (0,), 0.2)
-            seen_at = datetime(2023, 9, 4) + timedelta(3 * listing_id + 5 * self.random.randrange(25))
+            days = 3 * listing_id + 5 * self.random.randrange(25)
+            seen_at = datetime(2023, 9, 4) + timedelta(days)
             yield builders.sighting(
                 sighting_id,
                 listing_id,
@@ -180,7 +182,8 @@ class OddTables:
 
     def _responses(self) -> Iterator[tuple]:
         def entry() -> object:
-            price = {"method": "asking", "amount": self._mostly(450_000, ("on request", 1.5, 2**63))}
+            amount = self._mostly(450_000, ("on request", 1.5, 2**63))
+            price = {"method": "asking", "amount": amount}
             listing = {
                 "listing_id": self._mostly(self.random.randrange(50, 65), ("7", 7.5, None)),
                 "region": self._mostly(self._region(), (5, ["North"])),
@@ -192,7 +195,8 @@ class OddTables:
             }
             return self._mostly(listing, (None, 5, "text", [], {}), 0.05)
 
-        bad_bodies = ('{"listings": [{"listing_id": 1}', '{"listings": {}}', "[]", "<html>", "", None)
+        cut_off = '{"listings": [{"listing_id": 1}'
+        bad_bodies = (cut_off, '{"listings": {}}', "[]", "<html>", "", None)
         for response_id in range(30):
             yield builders.response(
                 response_id,

@@ -1,4 +1,4 @@
-"""Every job on sample, odd and empty tables: it runs, plans well, and returns what its SQL states."""
+"""Every job on sample, odd and empty tables: it plans well and returns what its SQL states."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ JOBS = {
     for name, job in all_jobs().items()
     if all(p.default is not p.empty for p in list(inspect.signature(job).parameters.values())[2:])
 }
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
+UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 # On tables this small a job mostly waits for its plans, so several are run at a time.
 JOBS_AT_A_TIME = 5

@@ -102,7 +102,8 @@ def test_a_history_too_long_for_one_task_gives_the_same_versions(spark, odd_dir)
 def test_pulled_listings_replace_stored_ones_unless_they_are_older(spark, warehouse):
     weekly = listings.WeeklyListings(warehouse)
     seen = {1: "2025-06-09", 2: "2025-06-17", 3: "2025-06-18"}
-    weekly.rebuild(frame(spark, "listing_snapshots", [sighting(n, n, at) for n, at in seen.items()]))
+    sightings = [sighting(n, n, seen_at) for n, seen_at in seen.items()]
+    weekly.rebuild(frame(spark, "listing_snapshots", sightings))
     untouched = file_stamps(f"{weekly.table.path}/week_start=2025-06-09")
 
     page = response(1, [{"listing_id": n} for n in (2, 3, 4)], fetched="2025-06-17")

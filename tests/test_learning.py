@@ -92,7 +92,8 @@ def test_valuations_beat_regional_medians_without_seeing_later_prices(spark, dat
     changed = read_sightings(spark, data_dir).withColumn(
         "asking_price", scrambled("asking_price", "seen_at >= TIMESTAMP_NTZ '2024-07-01'")
     )
-    assert_same_rows(prices.value_listings(changed).drop("actual_price"), valued.drop("actual_price"))
+    revalued = prices.value_listings(changed)
+    assert_same_rows(revalued.drop("actual_price"), valued.drop("actual_price"))
 
 
 @pytest.mark.parametrize("known_prices", [[], [400_000], [400_000] * 3, [1, 10**15]])
@@ -154,8 +155,11 @@ def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, dat
     assert score < 0.75 * baseline
 
     monthly = read_monthly_index(spark, data_dir)
-    changed = rents.pressure_warnings(monthly.withColumn(INDEX, scrambled(INDEX, "date_id > 202401")))
-    assert_same_rows(*(rows.where("date_id = 202401").drop("outcome") for rows in (changed, warnings)))
+    changed = monthly.withColumn(INDEX, scrambled(INDEX, "date_id > 202401"))
+    assert_same_rows(
+        rents.pressure_warnings(changed).where("date_id = 202401").drop("outcome"),
+        warnings.where("date_id = 202401").drop("outcome"),
+    )
 
 
 def test_forecasts_and_warnings_stay_in_range_despite_gaps_and_outliers(spark, odd_dir):

@@ -64,7 +64,8 @@ def test_bad_pages_and_entries_are_quarantined_once(spark, warehouse):
     for _ in range(2):
         listings = load_responses(warehouse, frame(spark, "listing_responses", pages))
     assert_same_rows(listings.select("response_id", "entry_idx", "listing_id"), [(1, 1, 5)])
+    quarantine = warehouse.read(Layer.AUDIT, "listing_quarantine")
     assert_same_rows(
-        warehouse.read(Layer.AUDIT, "listing_quarantine").select("response_id", "entry_idx", "reason"),
+        quarantine.select("response_id", "entry_idx", "reason"),
         [(1, 0, "no_listing_id"), (2, None, "http_error"), (3, None, "bad_body")],
     )

@@ -77,7 +77,8 @@ def test_the_next_month_replaces_loaded_folders_and_leaves_skipped_ones(data_dir
     assert_same_rows(mart_of(next_month), [(1, 650.0, 100.0, "Low Pressure"), EXPECTED_MART[1]])
     summary = next_month.result(Stage.LOAD).where("table_name = 'HUD_RENTAL_INDEX'")
     assert_same_rows(
-        summary.drop("table_name"), [(1, "loaded", 1, 3), (2, "skipped", 1, 0), (3, "skipped", 0, 1)]
+        summary.drop("table_name"),
+        [(1, "loaded", 1, 3), (2, "skipped", 1, 0), (3, "skipped", 0, 1)],
     )
 
 

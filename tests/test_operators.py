@@ -43,7 +43,8 @@ def test_a_parsed_column_is_computed_once_however_often_it_is_filtered_on(spark)
 
 def test_latest_keeps_a_whole_row_and_ranks_nulls_least(spark):
     rows = [("a", 1, "old"), ("a", 2, None), ("a", None, "undated"), (None, 1, "keyless")]
-    winners = latest(frame(spark, "key string, version int, text string", rows), ["key"], ["version"])
+    versions = frame(spark, "key string, version int, text string", rows)
+    winners = latest(versions, ["key"], ["version"])
     assert_same_rows(winners, [("a", 2, None), (None, 1, "keyless")])
 
 
@@ -52,7 +53,8 @@ def test_groups_are_replaced_whole_unless_the_incoming_version_is_older(spark):
     stay = [("newer", 5, "held"), ("untouched", 1, "held"), (None, None, "held")]
     go = [("older", 1, "held"), ("older", 1, "too"), ("same", 2, "held"), ("bare", None, "held")]
     come = [(key, 2, "offered") for key in ("older", "same", "bare", "new", "new")]
-    stored, incoming = frame(spark, schema, stay + go), frame(spark, schema, [*come, ("newer", 2, "")])
+    stored = frame(spark, schema, stay + go)
+    incoming = frame(spark, schema, [*come, ("newer", 2, "offered")])
     assert_same_rows(replace_groups(stored, incoming, ["key"], ["version"]), stay + come)
 
 
@@ -172,7 +174,10 @@ def test_period_effects_equal_a_regression_on_indicator_columns(spark):
         for _ in range(400)
     ]
     strata = {stratum for _, stratum, _ in rows}
-    design = [[p == period for p in range(1, 6)] + [s == own for s in strata] for period, own, _ in rows]
+    design = [
+        [period == own_period for period in range(1, 6)] + [stratum == own for stratum in strata]
+        for own_period, own, _ in rows
+    ]
     fitted = np.linalg.lstsq(np.array(design, float), [value for *_, value in rows])[0]
     counts = np.bincount([period for period, *_ in rows]).tolist()
 
@@ -188,8 +193,8 @@ def test_k_means_finds_the_best_grouping_despite_a_crowd_of_equal_points(spark):
     weights = np.array([300, 1, 1, 1, 1, 1, 1, 1])
 
     def cost(labels: np.ndarray) -> float:
-        members = (labels == label for label in set(labels))
-        return sum(np.repeat(places[held], weights[held]).var() * weights[held].sum() for held in members)
+        groups = (np.repeat(places, weights * (labels == label)) for label in set(labels))
+        return sum(group.var() * len(group) for group in groups)
 
     least = min(cost(np.array(labels)) for labels in product(range(3), repeat=len(places)))
     points = frame(spark, "x double", zip(np.repeat(places, weights)))

@@ -43,12 +43,14 @@ def test_consents_are_matched_by_header_and_lose_footnotes_and_junk(landed):
 
 
 def test_monthly_consents_carry_the_year_down_to_the_end_of_the_block(landed):
-    top = [CONSENT_HEADER, ["2020", "May", "0"], ["Month "], [None, "Oct", "0"], ["2023", "Nov", "1"]]
+    top = [CONSENT_HEADER, ["2020", "May"], ["Month "], [None, "Oct", "0"], ["2023", "Nov", "1"]]
     bottom = [[None, " DECEMBER", "2"], ["2024", "Jan", ".."], ["Change"], ["2024", "Feb", "0"]]
     monthly = consents.monthly_consents(
         *landed(sheet(1, "Table 1", top, 6), sheet(1, "Table 1", bottom, FAR_DOWN))
     )
-    assert_same_rows(monthly.select("date_id", "houses"), [(202311, 1), (202312, 2), (202401, None)])
+    assert_same_rows(
+        monthly.select("date_id", "houses"), [(202311, 1), (202312, 2), (202401, None)]
+    )
 
 
 def test_rents_melt_to_the_numbers_under_date_headers(landed):
@@ -176,7 +178,7 @@ def test_recovery_gives_back_what_a_sheet_held_before_it_was_displaced(spark, tm
 
 
 def test_recovery_finds_the_rates_and_definitions_that_detection_misses(spark):
-    def rate_book(file_id: int, name: str, pos: int, header_row: int, label: str = "Series") -> list:
+    def rate_book(file_id: int, name: str, pos: int, header_row: int, label="Series") -> list:
         data = [["Series Id", "R.6M", "R.1Y", "R.2Y"], [JANUARY, None, "6.5"]]
         definitions = [[label, "Series Id"], ["1 year", "R.1Y"]]
         return [

@@ -96,7 +96,8 @@ def test_a_redelivered_page_is_stored_and_quarantined_once(warehouse):
     page = response(1, [{"listing_id": 5}, {}])
     feed(ingest, "listing_responses", [page, page], [page, response(2, None, status=503)])
     assert_same_rows(ingest.listings.read().select("listing_id"), [(5,)])
-    assert_same_rows(ingest.quarantine.read().select("reason"), [("no_listing_id",), ("http_error",)])
+    reasons = ingest.quarantine.read().select("reason")
+    assert_same_rows(reasons, [("no_listing_id",), ("http_error",)])
 
 
 def test_a_redelivered_failing_update_is_quarantined_once(warehouse):

@@ -56,7 +56,8 @@ def test_cells_survive_the_round_trip_through_a_workbook(spark, tmp_path):
         if cell is not None
     ]
     twice = uploads((RENTS, workbook(sheets)), ("other", workbook(sheets)))
-    assert_same_rows(workbook_decode(spark, data_folder(tmp_path, workbook_uploads=twice)), expected)
+    data_dir = data_folder(tmp_path, workbook_uploads=twice)
+    assert_same_rows(workbook_decode(spark, data_dir), expected)
 
 
 @pytest.mark.parametrize("custom_dates", [False, True])
@@ -69,7 +70,8 @@ def test_every_kind_of_cell_is_read_as_a_spreadsheet_shows_it(spark, custom_date
         '<c r="AA7" s="2"><v>31</v></c><c s="3"><v>31</v></c></row>'
     )
     content = workbook_from_xml({"Sheet": row}, strings, from_1904=True)
-    decoded = decode_uploads(frame(spark, "workbook_uploads", uploads((RENTS, content))), custom_dates)
+    uploaded = frame(spark, "workbook_uploads", uploads((RENTS, content)))
+    decoded = decode_uploads(uploaded, custom_dates)
     assert_same_rows(
         typed_cells(decoded).drop("upload_id", "sheet_pos", "sheet"),
         [
@@ -95,7 +97,7 @@ def test_unreadable_uploads_are_quarantined_and_give_no_cells(spark, warehouse,
     )
 
 
-def test_each_upload_is_cleaned_by_its_source_and_a_rerun_doubles_nothing(spark, warehouse, tmp_path):
+def test_uploads_are_cleaned_by_source_and_a_rerun_doubles_nothing(spark, warehouse, tmp_path):
     mixed = uploads(
         (CONSENTS, CONSENT_BOOK),
         (RENTS, RENT_BOOK),
