@@ -37,18 +37,18 @@ def with_changes(monthly: DataFrame) -> DataFrame:
 
 def fill_gaps(monthly: DataFrame) -> DataFrame:
     """Each region's months without a break; missing ones are interpolated on a straight line."""
-    order = in_month_order()
+    order, index, step = in_month_order(), F.col(INDEX), F.col("step")
     spans = monthly.withColumns(
         {
             "span": F.coalesce(F.lead(MONTH).over(order) - F.col(MONTH), F.lit(1)),
-            "rise": F.zeroifnull(F.lead(INDEX).over(order) - F.col(INDEX)),
+            "rise": F.lead(index).over(order) - index,
         }
     )
-    step = F.col("step")
+    on_line = index + F.col("rise") * (step / F.col("span"))
     return spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("span") - 1))).select(
         "region",
         date_id_at(F.col(MONTH) + step).alias("date_id"),
-        (F.col(INDEX) + F.col("rise") * step / F.col("span")).alias(INDEX),
+        F.when(step > 0, on_line).otherwise(index).alias(INDEX),
         (step > 0).alias("is_filled"),
     )
 

@@ -53,7 +53,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
                 "--warehouse", dest=name, required=required, help="the folder to keep tables in"
             )
         elif kind is bool:
-            command.add_argument(option, action="store_true")
+            switch = argparse.BooleanOptionalAction
+            command.add_argument(option, action=switch, default=parameter.default)
         elif isinstance(kind, EnumType):
             command.add_argument(option, type=kind, choices=list(kind), required=required)
         elif kind in OPTION_READERS:

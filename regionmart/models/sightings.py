@@ -20,19 +20,19 @@ def read_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def located(sightings: DataFrame) -> DataFrame:
     """The sightings that name a region, under its standard spelling."""
-    return sightings.where(F.trim("region") != "").withColumn("region", standard_region())
+    return _naming_a_region(sightings).withColumn("region", standard_region())
 
 
 def monthly_sightings(sightings: DataFrame, *columns: str) -> DataFrame:
     """The located sightings with their `date_id`, cut down to their identity and `columns`."""
-    return located(sightings).select(
-        "listing_id", date_id_of("seen_at").alias("date_id"), *SIGHTING_ORDER, "region", *columns
-    )
+    return _by_month(located(sightings), *columns)
 
 
 def counted_sightings(sightings: DataFrame, *columns: str) -> DataFrame:
     """The sighting through which a listing counts in a month: its last one that names a region."""
-    return latest(monthly_sightings(sightings, *columns), ["listing_id", "date_id"], SIGHTING_ORDER)
+    monthly = _by_month(_naming_a_region(sightings), *columns)
+    counted = latest(monthly, ["listing_id", "date_id"], SIGHTING_ORDER)
+    return counted.withColumn("region", standard_region())
 
 
 def last_of_each_week(sightings: DataFrame, *columns: str) -> DataFrame:
@@ -41,3 +41,13 @@ def last_of_each_week(sightings: DataFrame, *columns: str) -> DataFrame:
         "listing_id", week_start("seen_at").alias("week_start"), *SIGHTING_ORDER, *columns
     )
     return latest(weekly, ["listing_id", "week_start"], SIGHTING_ORDER)
+
+
+def _naming_a_region(sightings: DataFrame) -> DataFrame:
+    return sightings.where(F.trim("region") != "")
+
+
+def _by_month(sightings: DataFrame, *columns: str) -> DataFrame:
+    return sightings.select(
+        "listing_id", date_id_of("seen_at").alias("date_id"), *SIGHTING_ORDER, "region", *columns
+    )

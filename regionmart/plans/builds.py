@@ -113,14 +113,15 @@ def check_star_keys(warehouse: Warehouse) -> DataFrame:
 
 @job
 def warehouse_build(
-    spark: SparkSession, data_dir: str, location: str | None = None, builds: int = 2
+    spark: SparkSession, data_dir: str, location: str | None = None, repeat: bool = True
 ) -> DataFrame:
     """Build the raw, staging and mart layers and list what they hold.
 
-    The build is repeated by default, which shows in the counts that a rebuild changes nothing.
+    With `repeat` the build is done twice, so that the counts show a rebuild to change nothing.
     """
     warehouse = Warehouse(spark, location)
-    for _ in range(builds):
+    build_layers(warehouse, data_dir)
+    if repeat:
         build_layers(warehouse, data_dir)
     return layer_inventory(warehouse)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from regionmart.functions.periods import day_of
 from regionmart.ingest.releases import RELEASED_SOURCES
 from regionmart.jobs import job
 from regionmart.operators.latest import latest, replace_groups
-from regionmart.sources.tables import SCHEMAS, read_table
+from regionmart.sources.tables import SCHEMAS, landed_since, read_table
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, Warehouse
 
@@ -65,12 +66,22 @@ def archive_contents(archive: Table) -> DataFrame:
 
 
 @job
-def land_raw_extracts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Archive all downloads, land the latest day again as a rerun would, and list the archive."""
-    files = read_table(spark, data_dir, "workbook_files")
+def land_raw_extracts(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    since: date | None = None,
+    repeat: bool = True,
+) -> DataFrame:
+    """Archive the downloads, or those landed `since` a day, and list what the archive holds.
+
+    With `repeat` the latest day is landed again, so that the counts show a rerun to be harmless.
+    """
+    files = landed_since(read_table(spark, data_dir, "workbook_files"), since)
     sheet_rows = read_table(spark, data_dir, "sheet_rows")
     archive = download_archive(Warehouse(spark, location))
     land_downloads(archive, files, sheet_rows)
-    last_day = downloads(files).agg(F.max("load_date")).first()[0]
-    land_downloads(archive, files.where(day_of("landed_at") == F.lit(last_day)), sheet_rows)
+    if repeat:
+        last_day = downloads(files).agg(F.max("load_date")).first()[0]
+        land_downloads(archive, landed_since(files, last_day), sheet_rows)
     return archive_contents(archive)

@@ -92,15 +92,16 @@ def raw_full_refresh(
     data_dir: str,
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
-    loads: int = 2,
+    repeat: bool = True,
 ) -> DataFrame:
     """Ingest all sources, refresh the raw tables and report what they hold.
 
-    The load is repeated by default, which shows in the counts that it replaces and never appends.
+    With `repeat` the load is done twice, so that the counts show it to replace and not to append.
     """
     warehouse = Warehouse(spark, location)
     create_raw_tables(warehouse)
     run = IngestRun(warehouse, run_date).land(data_dir)
-    for _ in range(loads):
+    load_run(run)
+    if repeat:
         load_run(run)
     return load_summary(run)

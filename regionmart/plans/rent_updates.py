@@ -31,7 +31,7 @@ from regionmart.operators.running import (
     sum_before,
     with_running,
 )
-from regionmart.sources.tables import SCHEMAS, read_table
+from regionmart.sources.tables import SCHEMAS, landed_since, read_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached
 from regionmart.storage.warehouse import Layer, Warehouse
@@ -111,7 +111,7 @@ class RefreshableMart:
 
 def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
     """All updates, cut by landing day into consecutive batches of about equally many days."""
-    day = day_of("landed_at")
+    day = F.unix_date(day_of("landed_at"))
     days = sorted(row[0] for row in updates.select(day).distinct().collect())
     size = max(math.ceil(len(days) / batches), 1)
     return [updates.where(day.between(part[0], part[-1])) for part in batched(days, size)]
@@ -153,11 +153,6 @@ def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     )
 
 
-def _updates_since(spark: SparkSession, data_dir: str, since: date | None) -> DataFrame:
-    updates = read_table(spark, data_dir, "rental_updates")
-    return updates.where(F.col("landed_at") >= since) if since else updates
-
-
 @job
 def rental_upsert(
     spark: SparkSession,
@@ -176,7 +171,8 @@ def rental_upsert(
     if rebuild or not series.readings.is_built():
         series.rebuild(read_table(spark, data_dir, "raw_rental_index"))
         since = None
-    for batch in arrival_batches(_updates_since(spark, data_dir, since), batches):
+    updates = landed_since(read_table(spark, data_dir, "rental_updates"), since)
+    for batch in arrival_batches(updates, batches):
         series.merge(batch)
     return series.readings.read().drop("landed_at")
 
@@ -208,5 +204,5 @@ def mart_incremental_refresh(
     if rebuild or not mart.table.is_built():
         mart.rebuild(rents)
         since = None
-    mart.refresh(_updates_since(spark, data_dir, since))
+    mart.refresh(landed_since(read_table(spark, data_dir, "rental_updates"), since))
     return mart.read()

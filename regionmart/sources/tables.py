@@ -5,6 +5,8 @@ A data folder holds one `<table>.parquet` per table, either a single file or a f
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from regionmart.storage import files
@@ -54,6 +56,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def landed_since(rows: DataFrame, day: date | None) -> DataFrame:
+    """The rows that landed on or after `day`; all of them if there is none."""
+    return rows.where(f"landed_at >= TIMESTAMP_NTZ '{day}'") if day else rows
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_MICRO_BATCH
 ) -> DataFrame:

@@ -43,6 +43,13 @@ def test_updates_merge_to_the_same_series_in_any_order(spark, warehouse, odd_row
     )
 
 
+def test_batches_hold_every_update_once_whenever_it_landed(spark):
+    landings = ["0001-01-01", "1582-10-10", "2025-10-01 08:00", "2025-10-01 23:59", "9999-12-31"]
+    updates = [update(n, at, "2025-07-01", None, None, None) for n, at in enumerate(landings)]
+    batches = rent_updates.arrival_batches(frame(spark, "rental_updates", updates), 2)
+    assert [[row.update_id for row in batch.collect()] for batch in batches] == [[0, 1], [2, 3, 4]]
+
+
 def test_a_stopped_refresh_can_be_rerun_and_rewrites_only_touched_months(spark, warehouse, odd_dir):
     rents, rates, consents = (model.read(spark, odd_dir) for model in STAGING_MODELS)
     updates = read_table(spark, odd_dir, "rental_updates")
