@@ -18,6 +18,7 @@ from regionmart.models.sightings import (
 from regionmart.operators.columns import copied_if
 from regionmart.operators.components import connected_components
 from regionmart.operators.joins import lookup_join
+from regionmart.operators.latest import latest
 from regionmart.operators.quantiles import exact_quantiles
 from regionmart.operators.series import MONTH, in_month_order, months_away, numbered
 from regionmart.operators.subtotals import subtotals
@@ -142,6 +143,31 @@ def chain_listings(sightings: DataFrame) -> DataFrame:
     )
 
 
+def home_facts(sightings: DataFrame) -> DataFrame:
+    """Per month and region: homes for sale, and their mean days on market by listing and by home.
+
+    A home is a chain of relistings and counts once a month, through its last counted sighting. Its
+    days run from that listing's date or, if earlier, from the first sighting of the chain.
+    """
+    chains = chain_listings(sightings).select("listing_id", "chain_id", "first_seen")
+    counted = counted_sightings(sightings, "listed_on", "relisted_from").join(chains, "listing_id")
+    seen_on = day_of("seen_at")
+
+    def mean_days_since(start: Column) -> Column:
+        return F.avg(F.when(F.col("listed_on") <= seen_on, F.datediff(seen_on, start)))
+
+    return (
+        latest(counted, ["chain_id", "date_id"], SIGHTING_ORDER)
+        .groupBy("date_id", "region")
+        .agg(
+            F.count("*").alias("homes"),
+            F.count("relisted_from").alias("relisted_homes"),
+            mean_days_since(F.col("listed_on")).alias("listing_days"),
+            mean_days_since(F.least("listed_on", "first_seen")).alias("home_days"),
+        )
+    )
+
+
 def estimate_active(sightings: DataFrame) -> DataFrame:
     """Distinct listings at each of `ACTIVE_GRAINS`, from one mergeable sketch per region and year.
 
@@ -197,6 +223,12 @@ def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain_listings(read_sightings(spark, data_dir))
 
 
+@job
+def homes_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes for sale by region and month, with days on market that relisting doesn't reset."""
+    return home_facts(read_sightings(spark, data_dir))
+
+
 @job
 def approx_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct listings by region and year with subtotals; monthly counts can't be added up."""

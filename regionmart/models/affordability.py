@@ -23,6 +23,10 @@ from regionmart.vocabulary import (
 )
 
 MART = "mart_affordability"
+MART_DESCRIPTION = (
+    "One row per rent reading and one-year special rate of its month, with the year's consents. "
+    "affordability_index is the rent index divided by that rate."
+)
 MART_SCHEMA = (
     "region string, period date, year int, month int, rental_price_index double, "
     "rental_annual_change_pct double, one_year_special_rate double, affordability_index double, "
@@ -116,6 +120,10 @@ def read_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {**staged, MART: affordability(*staged.values())}
 
 
+def store_mart(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
+    return warehouse.store(Layer.MARTS, MART, mart, MART_DESCRIPTION)
+
+
 def in_reading_order(stored_mart: DataFrame) -> DataFrame:
     """A stored mart by region and period, nulls last.
 
@@ -132,4 +140,4 @@ def mart_affordability(
 ) -> DataFrame:
     """Build the mart from the raw tables, replace the stored one and return it in reading order."""
     mart = read_models(spark, data_dir)[MART]
-    return in_reading_order(Warehouse(spark, location).store(Layer.MARTS, MART, mart))
+    return in_reading_order(store_mart(Warehouse(spark, location), mart))

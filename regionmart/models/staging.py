@@ -45,6 +45,7 @@ class StagingModel:
     """
 
     name: str
+    description: str
     source: str
     raw_table: str
     keep: str
@@ -79,7 +80,7 @@ class StagingModel:
         select = f"SELECT {selected} FROM {raw} WHERE {self.keep}"
         if self.totals:
             select += " GROUP BY ALL"
-        return warehouse.publish_view(Layer.STAGING, self.name, select)
+        return warehouse.publish_view(Layer.STAGING, self.name, select, self.description)
 
     def publish_over_folder(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """Register a data folder's raw table in the warehouse and publish the view over it."""
@@ -112,6 +113,7 @@ def _series_label() -> str:
 
 STAGED_CONSENTS = StagingModel(
     name="stg_building_consents",
+    description="Dwellings consented nationally, by type. One row per year.",
     source=CONSENTS,
     raw_table="raw_building_consents",
     keep=f"{whole_number_sql('period')} BETWEEN {FIRST_YEAR} AND {LAST_YEAR}",
@@ -125,6 +127,7 @@ STAGED_CONSENTS = StagingModel(
 
 STAGED_RENTS = StagingModel(
     name="stg_rental_index",
+    description="Rent index readings by region and month. Repeated readings are kept.",
     source=RENTS,
     raw_table="raw_rental_index",
     keep="region IS NOT NULL AND period IS NOT NULL AND rental_price_index IS NOT NULL",
@@ -138,6 +141,7 @@ STAGED_RENTS = StagingModel(
 
 STAGED_RATES = StagingModel(
     name="stg_mortgage_rates",
+    description="Mortgage rates in percent a year, by date, standard term and series.",
     source=RATES,
     raw_table="raw_mortgage_rates",
     keep=f"date IS NOT NULL AND rate_pct IS NOT NULL AND term IN ({', '.join(map(quoted, TERMS))})",

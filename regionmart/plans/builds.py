@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from regionmart.jobs import job
 from regionmart.models import star
-from regionmart.models.affordability import MART, affordability
+from regionmart.models.affordability import MART, affordability, store_mart
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.operators.columns import each_of, single_row, stack
 from regionmart.storage.parallel import run_together
@@ -31,7 +31,7 @@ class KeyViolationError(RuntimeError):
 def build_layers(warehouse: Warehouse, data_dir: str) -> None:
     """Register the raw tables, publish the staging views over them and store the mart."""
     staged = [model.publish_over_folder(warehouse, data_dir) for model in STAGING_MODELS]
-    warehouse.store(Layer.MARTS, MART, affordability(*staged))
+    store_mart(warehouse, affordability(*staged))
 
 
 def layer_inventory(warehouse: Warehouse) -> DataFrame:

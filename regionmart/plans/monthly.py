@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from regionmart.ingest.registry import SOURCES
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
-from regionmart.models.affordability import MART, affordability
+from regionmart.models.affordability import MART, affordability, store_mart
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.plans.ingest import IngestRun
 from regionmart.plans.raw_load import create_raw_tables, load_run, load_summary
@@ -75,8 +75,7 @@ class MonthlyJob:
 
     def _transform(self) -> None:
         """Publish the staging views and store the mart."""
-        mart = affordability(*self._publish_staging(), scope=PER_FOLDER)
-        self.warehouse.store(Layer.MARTS, MART, mart)
+        store_mart(self.warehouse, affordability(*self._publish_staging(), scope=PER_FOLDER))
 
     def _test(self) -> None:
         """Store every folder's result of every data test. Failures remove no rows."""

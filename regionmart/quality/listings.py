@@ -1,16 +1,19 @@
-"""Checks on the listings feed: row-level expectations, and region names that won't join."""
+"""Checks on the listings feed: row-level expectations, lost pages and names that won't join."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.functions.numeric import if_positive, ratio
 from regionmart.functions.periods import date_id_of, week_start
 from regionmart.jobs import job
 from regionmart.models.sightings import located, read_sightings
 from regionmart.models.staging import STAGED_RENTS
 from regionmart.operators.columns import stack
 from regionmart.operators.spelling import one_edit_matches
+from regionmart.sources.listing_api import LOADED, parse_responses
+from regionmart.sources.tables import read_table
 from regionmart.storage.scratch import checkpointed
 
 # Each rule, and the condition under which a sighting fails it. A null condition passes.
@@ -50,6 +53,30 @@ def validate_sightings(sightings: DataFrame) -> DataFrame:
     ).selectExpr("date_id", "rule_name", "checked", "failed", "failed / checked AS failed_share")
 
 
+def pull_completeness(responses: DataFrame) -> DataFrame:
+    """Per weekly pull, the pages and listings that arrived against those that the API announced.
+
+    Pages are numbered from 1, so those missing before the last loaded one can be counted. Pages
+    lost after it show only in `coverage`.
+    """
+    is_loaded, opens_response = F.col("outcome") == LOADED, F.zeroifnull("entry_idx") == 0
+    page = F.when(is_loaded, if_positive("page"))
+    announced, received = F.max(F.when(is_loaded, F.col("total"))), F.count_distinct("listing_id")
+    return (
+        parse_responses(responses.distinct())
+        .groupBy(week_start("fetched_at").alias("pull_week"))
+        .agg(
+            F.count_if(opens_response).alias("responses"),
+            F.count_if(opens_response & ~is_loaded).alias("failed_responses"),
+            F.count_distinct(page).alias("loaded_pages"),
+            (F.max(page) - F.count_distinct(page)).alias("missing_pages"),
+            announced.alias("announced_listings"),
+            received.alias("received_listings"),
+            ratio(received, announced).alias("coverage"),
+        )
+    )
+
+
 def match_regions(sightings: DataFrame, rents: DataFrame) -> DataFrame:
     """Each region name of the listings with the rent region that is equal or one typo away."""
     listed = located(sightings).select("region", "sighting_id").distinct()
@@ -91,6 +118,12 @@ def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_sightings(read_sightings(spark, data_dir))
 
 
+@job
+def listing_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which weekly pulls lost pages, whose listings would seem to have left the market."""
+    return pull_completeness(read_table(spark, data_dir, "listing_responses"))
+
+
 @job
 def region_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mapping from the listings' region names to the rent index's, tolerating one typo."""

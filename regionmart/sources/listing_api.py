@@ -33,16 +33,18 @@ REJECT_SCHEMA = (
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One row per entry of each response, and one with a null `entry_idx` if it has none.
 
-    `outcome` is the response's. `reason` and `payload` are filled on the rows to be set aside.
-    Redeliveries should have been removed first.
+    `outcome`, `page` and `total` are the response's. `reason` and `payload` are filled on the rows
+    to be set aside. Redeliveries should have been removed first.
     """
-    typed, loose = _listings_of("typed"), _listings_of("loose")
+    typed, loose = _page_of("typed"), _page_of("loose")
     is_ok = F.col("http_status").eqNullSafe(200)
     # An entry that isn't an object defeats the typed reading; such pages are read entry by entry.
     pages = (
         responses.withColumn("typed", F.when(is_ok, _read_body(ENTRY_TYPE)))
-        .withColumn("loose", F.when(is_ok & typed.isNull(), _read_body("variant")))
-        .withColumn("listings", F.coalesce(typed, F.transform(loose, _typed_entry)))
+        .withColumn("loose", F.when(is_ok & typed["listings"].isNull(), _read_body("variant")))
+        .withColumn(
+            "listings", F.coalesce(typed["listings"], F.transform(loose["listings"], _typed_entry))
+        )
     )
     outcome = F.when(~is_ok, HTTP_ERROR).when(F.isnull("listings"), BAD_BODY).otherwise(LOADED)
     entries = pages.select(
@@ -50,6 +52,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "http_status",
         "listings",
+        *(F.coalesce(typed[name], loose[name]).alias(name) for name in ("page", "total")),
         outcome.alias("outcome"),
         F.when(F.isnull("listings"), F.col("body")).alias("body"),
     ).select("*", F.posexplode_outer("listings").alias("entry_idx", "entry"))
@@ -61,6 +64,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "entry_idx",
         "fetched_at",
         "http_status",
+        "page",
+        "total",
         "outcome",
         F.when(lacks_id, NO_LISTING_ID).otherwise(page_fault).alias("reason"),
         F.when(lacks_id, F.to_json("entry")).otherwise(F.col("body")).alias("payload"),
@@ -88,13 +93,13 @@ def rejected_entries(entries: DataFrame) -> DataFrame:
 def _read_body(entry_type: str) -> Column:
     """The body, followed by an end mark: on its own, text after the object would go unnoticed."""
     marked = F.concat(F.lit("["), "body", F.lit(',{"is_end":true}]'))
-    schema = f"array<struct<listings array<{entry_type}>, is_end boolean>>"
-    return F.from_json(marked, schema, STRICT_JSON)
+    fields = f"page bigint, total bigint, listings array<{entry_type}>, is_end boolean"
+    return F.from_json(marked, f"array<struct<{fields}>>", STRICT_JSON)
 
 
-def _listings_of(read_body: str) -> Column:
+def _page_of(read_body: str) -> Column:
     is_complete = (F.size(read_body) == 2) & F.get(read_body, 1)["is_end"]
-    return F.when(is_complete, F.get(read_body, 0)["listings"])
+    return F.when(is_complete, F.get(read_body, 0))
 
 
 def _typed_entry(entry: Column) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from enum import StrEnum
 
@@ -15,6 +16,11 @@ from regionmart.storage import files
 from regionmart.storage.scratch import scratch_folder
 from regionmart.storage.table import Table
 
+logger = logging.getLogger(__name__)
+
+# The session setting that names a lasting warehouse in the catalog.
+NAME_SETTING = "spark.regionmart.name"
+
 # The empty file that marks a folder as a warehouse.
 MARKER = "_regionmart"
 
@@ -37,7 +43,8 @@ class Warehouse:
     """Tables under `location`, published in the catalog as `<name>_<layer>.<table>`.
 
     Without a location the warehouse is a scratch one that lasts as long as the application.
-    Without a name, one is derived from the location, so that two warehouses never share a schema.
+    Without a name, here or in `NAME_SETTING`, one is derived from the location, so that two
+    warehouses never share a schema.
 
     Jobs replace their own tables. So that they can never replace anything else, a location must be
     new, empty or a warehouse already.
@@ -46,6 +53,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str | None = None, name: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, str(location or scratch_folder(spark)))
+        if location and not name:
+            name = spark.conf.get(NAME_SETTING, None)
         self.name = name or f"regionmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
         self._claim_location()
 
@@ -84,13 +93,15 @@ class Warehouse:
             raise MissingRelationError(f"The warehouse at {self.location} has no {layer}.{name}.")
         return self.spark.read.parquet(self.path(layer, name))
 
-    def store(self, layer: Layer, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, layer: Layer, name: str, rows: DataFrame, description: str = "") -> DataFrame:
         """Write and publish `rows` as a table, replacing an earlier one, and read it back."""
         table = self.table(layer, name, rows.schema)
         table.replace(rows)
-        return self.attach(layer, name, table.path, table.schema)
+        return self.attach(layer, name, table.path, table.schema, description)
 
-    def attach(self, layer: Layer, name: str, path: str, schema: StructType | str) -> DataFrame:
+    def attach(
+        self, layer: Layer, name: str, path: str, schema: StructType | str, description: str = ""
+    ) -> DataFrame:
         """Publish existing Parquet data as an external table; no file is touched."""
         self._create_schema(layer)
         relation = self.relation(layer, name)
@@ -100,15 +111,18 @@ class Warehouse:
             self.spark.sql(f"DROP TABLE {relation}")
         self.spark.sql(
             f"CREATE TABLE {relation} ({struct_of(schema).toDDL()}) USING parquet "
-            f"LOCATION {quoted(files.qualified(self.spark, path))}"
+            f"COMMENT {quoted(description)} LOCATION {quoted(files.qualified(self.spark, path))}"
         )
-        return self.read(layer, name)
+        logger.info("Published the table %s", relation)
+        return self.spark.table(relation)
 
-    def publish_view(self, layer: Layer, name: str, select: str) -> DataFrame:
+    def publish_view(self, layer: Layer, name: str, select: str, description: str) -> DataFrame:
         """Publish a query as a view, which follows later changes to the tables it reads."""
         self._create_schema(layer)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.relation(layer, name)} AS {select}")
-        return self.read(layer, name)
+        view = self.relation(layer, name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {quoted(description)} AS {select}")
+        logger.info("Published the view %s", view)
+        return self.spark.table(view)
 
     def _claim_location(self) -> None:
         present = files.children(self.spark, self.location)

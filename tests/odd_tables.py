@@ -5,6 +5,7 @@ Few keys and few moments are used, so that ties, repeats and conflicts are commo
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from random import Random
@@ -198,9 +199,14 @@ class OddTables:
         cut_off = '{"listings": [{"listing_id": 1}'
         bad_bodies = (cut_off, '{"listings": {}}', "[]", "<html>", "", None)
         for response_id in range(30):
+            page = {
+                "page": self._mostly(self.random.randint(1, 12), (0, "2", {"of": 9}, None)),
+                "total": self._mostly(40, (41, "many", [40])),
+                "listings": [entry() for _ in range(self.random.randrange(9))],
+            }
             yield builders.response(
                 response_id,
-                self._mostly([entry() for _ in range(self.random.randrange(9))], bad_bodies, 0.2),
+                self._mostly(json.dumps(page), bad_bodies, 0.2),
                 str(datetime(2024, 4, 1) + timedelta(self.random.randrange(15))),
                 self._mostly(200, (404, None)),
             )

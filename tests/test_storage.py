@@ -11,7 +11,7 @@ from regionmart.operators.latest import upsert
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import checkpointed, shared_folder
 from regionmart.storage.table import Table
-from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
+from regionmart.storage.warehouse import NAME_SETTING, Layer, MissingRelationError, Warehouse
 from tests.support import Stop, assert_same_rows, file_stamps, frame, stopping
 
 SCHEMA = "key string, version int, month int"
@@ -78,8 +78,15 @@ def test_a_stopped_merge_is_forgotten_once_the_table_is_replaced(table, rows):
 
 
 def test_stored_tables_can_be_queried_by_name_and_may_change_their_columns(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "it's here"), name="housing")
-    warehouse.store(Layer.MARTS, "example", spark.range(5))
+    spark.conf.set(NAME_SETTING, "housing")
+    try:
+        warehouse, scratch = Warehouse(spark, str(tmp_path / "it's here")), Warehouse(spark)
+    finally:
+        spark.conf.unset(NAME_SETTING)
+    assert scratch.name != "housing"
+
+    warehouse.store(Layer.MARTS, "example", spark.range(5), "It's an example.")
+    assert spark.catalog.getTable("housing_marts.example").description == "It's an example."
     warehouse.store(Layer.MARTS, "example", spark.range(1).selectExpr("'new' AS text"))
     assert_same_rows(spark.sql("SELECT text FROM housing_marts.example"), [("new",)])
 
