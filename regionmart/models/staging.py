@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +22,8 @@ from regionmart.functions.text import (
 )
 from regionmart.jobs import job
 from regionmart.operators.columns import struct_of, with_parsed
-from regionmart.sources.tables import SCHEMAS, read_table, table_path
-from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
+from regionmart.sources.tables import SCHEMAS, read_table, require_columns, table_path
+from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.vocabulary import (
     CONSENTS,
     DWELLING_TYPES,
@@ -84,13 +83,8 @@ class StagingModel:
 
     def publish_over_folder(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """Register a data folder's raw table in the warehouse and publish the view over it."""
+        require_columns(warehouse.spark, data_dir, self.raw_table)
         path, schema = table_path(data_dir, self.raw_table), SCHEMAS[self.raw_table]
-        try:
-            stored = {name.lower() for name in warehouse.spark.read.parquet(path).columns}
-        except AnalysisException as error:
-            raise MissingRelationError(f"Raw table {self.raw_table} isn't at {path}.") from error
-        if missing := [name for name in struct_of(schema).names if name not in stored]:
-            raise MissingRelationError(f"Raw table {self.raw_table} lacks {', '.join(missing)}.")
         warehouse.attach(Layer.RAW, self.raw_table, path, schema)
         return self.publish(warehouse, self.raw_table)
 

@@ -6,6 +6,8 @@ again replaces only that day:
 - `audit.file_choices` has a row for every file that was looked for, found or not.
 - `lake.extracts` holds the sheet rows of those found.
 - `audit.rate_layouts` tells how each rate workbook was read, and which codes lack a definition.
+
+A note under `audit/ingest_state` tells whether all three were written to the end.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
 from regionmart.operators.columns import stack
 from regionmart.sources.tables import SCHEMAS, read_table
+from regionmart.storage.files import child, read_note, write_note
 from regionmart.storage.table import Partition, Table
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
@@ -30,6 +33,7 @@ from regionmart.vocabulary import CONSENTS, RATES, RENTS
 logger = logging.getLogger(__name__)
 
 CHOICE_COLUMNS = "folder_id bigint, series string, file_id bigint"
+STARTED, LANDED = "started", "landed"
 
 
 class IngestRun:
@@ -57,6 +61,7 @@ class IngestRun:
             source.choose(files, self.run_date).withColumn("source", F.lit(source.name))
             for source in self.sources
         ).withColumn("status", F.when(F.isnull("file_id"), "skipped").otherwise("found"))
+        self._note_state(STARTED)
         self._save(self._choices, choices, self.sources)
 
         # A file that serves two series is copied once.
@@ -68,10 +73,14 @@ class IngestRun:
             extract = self._load(self._extracts, source)
             layouts = rates.labelled_layouts(extract, self.found(source), source.place)
             self._save(self._rate_layouts, layouts, [source])
+        self._note_state(LANDED)
         if logger.isEnabledFor(logging.INFO):
             self._report()
         return self
 
+    def has_landed(self, source: Source) -> bool:
+        return read_note(self.warehouse.spark, self._state_path(source)) == LANDED
+
     def all_choices(self) -> DataFrame:
         """Every file that the run looked for, with `status` 'found' or 'skipped'."""
         return self._choices.read_partitions(self._partitions(self.sources))
@@ -95,6 +104,14 @@ class IngestRun:
     def dated_rate_rows(self) -> DataFrame:
         return rates.dated_rows(self._load(self._extracts, SOURCES[RATES]), self.rate_layouts())
 
+    def _note_state(self, state: str) -> None:
+        for source in self.sources:
+            write_note(self.warehouse.spark, self._state_path(source), state)
+
+    def _state_path(self, source: Source) -> str:
+        folder = self.warehouse.path(Layer.AUDIT, "ingest_state")
+        return child(folder, f"{source.name}_{self.run_date}")
+
     def _report(self) -> None:
         counts = self.all_choices().groupBy("source", "status").count()
         for source, status, count in sorted(counts.collect()):

@@ -88,7 +88,9 @@ class MonthlyJob:
             models[model.name] = warehouse.read(Layer.STAGING, model.name)
         files = read_table(warehouse.spark, self.data_dir, "workbook_files")
         results = run_suite(models, WAREHOUSE_SUITE, files.select(*PER_FOLDER).distinct())
-        warehouse.store(Layer.AUDIT, TEST_RESULTS, results)
+        stored = warehouse.store(Layer.AUDIT, TEST_RESULTS, results)
+        if logger.isEnabledFor(logging.INFO):
+            logger.info("%d data tests failed", stored.where("NOT passed").count())
 
     def _publish_staging(self) -> list[DataFrame]:
         create_raw_tables(self.warehouse)

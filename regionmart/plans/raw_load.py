@@ -55,6 +55,9 @@ def load_raw_table(
 
 def load_run(run: IngestRun) -> None:
     """Load each source of a run into its raw table, for the folders in which a file was found."""
+    # After a stopped ingest, folders whose sheets weren't copied yet would lose their rows.
+    if not all(map(run.has_landed, run.sources)):
+        raise MissingRelationError(f"The ingest of {run.run_date} must finish before its load.")
 
     def load(source: Source) -> None:
         folders = run.found(source).select("folder_id")

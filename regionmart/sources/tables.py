@@ -7,9 +7,11 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from regionmart.storage import files
+from regionmart.storage.warehouse import MissingRelationError
 
 SCHEMAS = {
     "workbook_files": (
@@ -53,7 +55,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    try:
+        return spark.read.schema(SCHEMAS[name]).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise MissingRelationError(f"Table {name} isn't at {path}.") from error
+        raise
+
+
+def require_columns(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Fail unless the table has all its declared columns, which would otherwise be read as null."""
+    declared = read_table(spark, data_dir, name).columns
+    stored = {column.lower() for column in spark.read.parquet(table_path(data_dir, name)).columns}
+    if missing := [column for column in declared if column not in stored]:
+        raise MissingRelationError(f"Table {name} lacks {', '.join(missing)}.")
 
 
 def landed_since(rows: DataFrame, day: date | None) -> DataFrame:

@@ -31,5 +31,6 @@ def test_failed_data_tests_change_the_exit_status_only_on_request(odd_dir, empty
     assert cli.main(["quality_suite", "--data", empty_dir, "--strict"]) == 0
 
 
-def test_a_missing_raw_table_has_its_own_exit_status(spark, tmp_path):
-    assert cli.main(["warehouse_build", "--data", str(tmp_path)]) == cli.EXIT_MISSING_INPUT
+@pytest.mark.parametrize("job", ["warehouse_build", "rental_trends"])
+def test_a_missing_table_has_its_own_exit_status(spark, tmp_path, job):
+    assert cli.main([job, "--data", str(tmp_path)]) == cli.EXIT_MISSING_INPUT

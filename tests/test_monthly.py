@@ -8,10 +8,11 @@ from regionmart.ingest.registry import SOURCES
 from regionmart.plans.ingest import IngestRun, ingest_mortgage_rates, ingest_rental_index
 from regionmart.plans.monthly import MonthlyJob, Stage
 from regionmart.plans.raw_load import create_raw_tables, load_raw_table
+from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
 from tests.builders import consent_sheet, day, landed_file, rate_sheets, rent_sheet, sheet
-from tests.support import add_file, assert_same_rows, data_folder, frame
+from tests.support import add_file, assert_same_rows, data_folder, frame, stopping
 
 JANUARY = "2024-01-31"
 EXPECTED_MART = [(1, 1300.0, 200.0, "High Pressure"), (2, 900.0, None, "Moderate Pressure")]
@@ -82,6 +83,18 @@ def test_the_next_month_replaces_loaded_folders_and_leaves_skipped_ones(data_dir
     )
 
 
+def test_a_load_refuses_an_ingest_that_was_stopped(data_dir, warehouse):
+    monthly = MonthlyJob(warehouse, data_dir)
+    monthly.run(Stage.INGEST)
+    with stopping(Table, "replace_partitions"):
+        monthly.run(Stage.INGEST)
+    with pytest.raises(MissingRelationError, match="must finish"):
+        monthly.run(Stage.LOAD)
+
+    monthly.run()
+    assert_same_rows(mart_of(monthly), EXPECTED_MART)
+
+
 def test_a_same_day_rerun_replaces_that_days_extract_only(spark, data_dir, warehouse):
     yesterday, today = day("2026-01-14"), day("2026-01-15")
     for run_date in (yesterday, today):
