@@ -1,28 +1,24 @@
-"""Models of rent growth: forecasts, market segments and early warnings of high pressure.
+"""Forecasts of each region's rent index.
 
-A single region has too few months to learn from, so each model is fitted on all regions together.
+A single region has too few months to learn from, so one model is fitted on all regions together.
 Every feature of a month looks backwards only.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from regionmart.analytics.rents import with_changes
 from regionmart.functions.numeric import array_median
-from regionmart.functions.periods import month_of_year, shifted, year_of
+from regionmart.functions.periods import month_of_year, shifted
 from regionmart.jobs import job
-from regionmart.learning.linear import clipped, fit_least_squares, fit_probability, indicator
-from regionmart.models.affordability import DEFAULT_RULES
+from regionmart.learning.linear import clipped, fit_least_squares, indicator
 from regionmart.models.rent_series import INDEX, read_monthly_index
-from regionmart.operators.clustering import k_means
 from regionmart.operators.columns import each_of
-from regionmart.operators.series import MONTH, in_month_order, months_away, neighbours
+from regionmart.operators.series import MONTH, in_month_order, neighbours
 from regionmart.storage.scratch import checkpointed
 
 HORIZON_MONTHS = 6
@@ -35,8 +31,6 @@ GROWTH_SPAN_BORDERS = (0, 3, 6, 9, 12, 18, 24, 36)
 
 DEFAULT_FORECAST_ORIGIN = 202412
 MIN_HISTORY_MONTHS = 24
-DEFAULT_WARNING_YEAR = 2024
-DEFAULT_PROFILE_YEARS = range(2020, 2025)
 
 
 def _with_growth_history(monthly: DataFrame) -> DataFrame:
@@ -120,13 +114,14 @@ def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataF
     seasoned = checkpointed(cases.where(F.col("history") >= MIN_HISTORY_MONTHS))
 
     horizon = F.col("horizon")
-    features = [
+    features = F.array(
         F.col("seasonal"),
         *(indicator(horizon == months) for months in range(1, HORIZON_MONTHS + 1)),
         *(feature * horizon**power for feature in _growth_features() for power in (1, 2)),
-    ]
+    )
+    seasoned = seasoned.withColumn("features", features)
     examples = seasoned.where("surprise IS NOT NULL")
-    expected = fit_least_squares(examples, features, F.col("surprise"))
+    expected = fit_least_squares(examples, F.col("features"), F.col("surprise"))
     change = clipped(horizon * F.col("drift") + expected, HORIZON_MONTHS * IMPLAUSIBLE_MOVE)
     return seasoned.where(F.col("date_id") == origin).select(
         "region",
@@ -137,81 +132,9 @@ def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataF
     )
 
 
-def pressure_warnings(
-    monthly: DataFrame,
-    year: int = DEFAULT_WARNING_YEAR,
-    threshold_pct: float = DEFAULT_RULES.high_change_pct,
-) -> DataFrame:
-    """For each month of `year`, the chance that annual growth is above the threshold 6 months on.
-
-    The model learns only from months whose outcome was known before the year began.
-    """
-    later_change = months_away("yoy_change_pct", HORIZON_MONTHS)
-    # Half of the year in question has already happened.
-    known_months = 12 - HORIZON_MONTHS
-    known_move = clipped(F.log(F.col(INDEX) / F.col("known_from")), IMPLAUSIBLE_MOVE)
-    examples = checkpointed(
-        _with_growth_history(with_changes(monthly))
-        .withColumns({"later": later_change, "known_from": months_away(INDEX, -known_months)})
-        .where(F.isnotnull("yoy_change_pct") & (year_of() <= year))
-        .select(
-            "region",
-            "date_id",
-            (F.round("later", 6) > threshold_pct).alias("outcome"),
-            F.coalesce(known_move, known_months * F.col("drift")).alias("known_move"),
-            "drift",
-            _cycle(),
-        )
-    )
-    is_settled = F.isnotnull("outcome") & (year_of(shifted("date_id", HORIZON_MONTHS)) < year)
-    features = [F.col("known_move"), *_growth_features()]
-    probability = fit_probability(examples.where(is_settled), features, F.col("outcome"))
-    return examples.where(year_of() == year).select(
-        "region", "date_id", "outcome", probability.alias("probability")
-    )
-
-
-def segments(
-    monthly: DataFrame, years: Sequence[int] = DEFAULT_PROFILE_YEARS, count: int = 4
-) -> DataFrame:
-    """Group the regions by their median annual growth in each of `years`, if they have them all."""
-    profile = {f"growth_{year}": year for year in years}
-
-    def median_growth(year: int) -> Column:
-        changes = F.collect_list(F.when(year_of() == year, F.col("yoy_change_pct")))
-        return array_median(F.sort_array(changes))
-
-    profiles = checkpointed(
-        with_changes(monthly)
-        .groupBy("region")
-        .agg(*(median_growth(year).alias(name) for name, year in profile.items()))
-        .dropna()
-    )
-    return k_means(profiles, list(profile), count).select(
-        "region",
-        (sum(map(F.col, profile)) / len(profile)).alias("mean_growth_pct"),
-        F.col("cluster").alias("segment"),
-        "distance",
-    )
-
-
 @job
 def rental_forecast(
     spark: SparkSession, data_dir: str, origin: int = DEFAULT_FORECAST_ORIGIN
 ) -> DataFrame:
     """Six months of rent forecasts per region, beside what happened."""
     return forecast(read_monthly_index(spark, data_dir), origin)
-
-
-@job
-def pressure_early_warning(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_WARNING_YEAR
-) -> DataFrame:
-    """Which regions' rent growth is likely to be in the high-pressure range in six months."""
-    return pressure_warnings(read_monthly_index(spark, data_dir), year)
-
-
-@job
-def region_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four market segments of regions whose rents have grown alike."""
-    return segments(read_monthly_index(spark, data_dir))

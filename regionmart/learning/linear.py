@@ -1,12 +1,11 @@
 """MLlib's linear models, fitted on Column expressions and returned as Column expressions.
 
-A prediction is then plain arithmetic in the query plan, with no model to ship and no UDF to call.
+`features` is an array of doubles. A prediction is plain arithmetic on it in the query plan, with no
+model to ship and no UDF to call.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
@@ -28,7 +27,7 @@ def clipped(value: Column, limit: float) -> Column:
     return F.when(value > limit, limit).when(value < -limit, -limit).otherwise(value)
 
 
-def fit_least_squares(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_least_squares(examples: DataFrame, features: Column, label: Column) -> Column:
     """The ridge regression's prediction of `label`; zero if there are no examples."""
     with cached(_training_set(examples, features, label)) as training:
         size = training.count()
@@ -38,7 +37,7 @@ def fit_least_squares(examples: DataFrame, features: Sequence[Column], label: Co
     return _score(model, features)
 
 
-def fit_probability(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
+def fit_probability(examples: DataFrame, features: Column, label: Column) -> Column:
     """The logistic regression's probability that `label` is true.
 
     Unless the examples show both outcomes there is nothing to fit, and their smoothed share stands
@@ -52,12 +51,12 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], label: Colu
     return 1 / (1 + F.exp(-_score(model, features)))
 
 
-def _training_set(examples: DataFrame, features: Sequence[Column], label: Column) -> DataFrame:
+def _training_set(examples: DataFrame, features: Column, label: Column) -> DataFrame:
     return examples.select(
-        array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")
+        array_to_vector(features).alias("features"), label.cast("double").alias("label")
     )
 
 
-def _score(model, features: Sequence[Column]) -> Column:
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))
+def _score(model, features: Column) -> Column:
+    terms = (float(weight) * features[place] for place, weight in enumerate(model.coefficients))
     return sum(terms, F.lit(model.intercept))

@@ -61,12 +61,12 @@ def _index_within(prices: DataFrame, stratum: Sequence[str]) -> DataFrame:
     return effects.selectExpr("date_id", "count AS prices", "100 * exp(effect) AS price_index")
 
 
-def _home_features(start: date) -> list[Column]:
+def _home_features(start: date) -> Column:
     """Type, bedrooms and size, each with a mark for unknown, and the market's path to `start`."""
     bedrooms = F.when(F.col("bedrooms").between(*PLAUSIBLE_BEDROOMS), F.log1p("bedrooms"))
     area = clipped(F.log(if_positive("floor_area_sqm") / TYPICAL_AREA_SQM), 3)
     years_before = F.datediff(F.lit(start), day_of("seen_at")) / 365.25
-    return [
+    return F.array(
         *(indicator(F.col("property_type") == name) for name in PROPERTY_TYPES),
         F.zeroifnull(bedrooms),
         F.zeroifnull(area),
@@ -77,7 +77,7 @@ def _home_features(start: date) -> list[Column]:
         indicator(bedrooms.isNull()) * F.zeroifnull(area),
         indicator(area.isNull() & bedrooms.isNull()),
         *(clipped(years_before - year - 0.5, 0.5) for year in range(HISTORY_YEARS)),
-    ]
+    )
 
 
 def _with_level(listings: DataFrame, examples: DataFrame, value: Column) -> DataFrame:
@@ -103,7 +103,7 @@ def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START)
         .groupBy("listing_id")
         .agg(F.min(home).alias("first"))
         .select("listing_id", "first.*")
-    )
+    ).withColumn("features", _home_features(start))
     is_past = day_of("seen_at") < F.lit(start)
     examples = listings.where(is_past & (F.col("asking_price") > 0))
     national = examples.agg(F.avg(F.log("asking_price"))).first()[0] or 0.0
@@ -111,7 +111,7 @@ def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START)
 
     above_region = log_price - F.col("level")
     plausible = _with_level(examples, examples, log_price).where(F.abs(above_region) < MISTYPED)
-    home_effect = fit_least_squares(plausible, _home_features(start), above_region)
+    home_effect = fit_least_squares(plausible, F.col("features"), above_region)
     return _with_level(listings.where(~is_past), examples, log_price - home_effect).select(
         "listing_id",
         "region",

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from regionmart.storage.scratch import checkpointed
+
 # The largest group that is sorted and scanned by a single task.
 ROWS_PER_TASK = 200_000
 
+# Beyond this many blocks they grow instead, since every task is sent all their borders.
+MAX_BLOCKS = 20_000
+
 
 @dataclass(frozen=True)
 class Running:
@@ -38,10 +45,23 @@ def sum_before(value: Column) -> Running:
     return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
 
 
-def has_large_group(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> bool:
-    """Whether any key has more than `limit` rows."""
+def cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], position: Column, limit: int = ROWS_PER_TASK
+) -> tuple[DataFrame, Column | None]:
+    """The rows and the `block` for `with_running`, which is none unless a group exceeds `limit`.
+
+    Blocks are cut at quantiles of the numeric `position`, so bursts are spread like anything else.
+    """
     sizes = rows.groupBy(F.xxhash64(*keys)).count()
-    return (sizes.agg(F.max("count")).first()[0] or 0) > limit
+    largest, total = sizes.agg(F.zeroifnull(F.max("count")), F.sum("count")).first()
+    if largest <= limit:
+        return rows, None
+    blocks = min(math.ceil(total / limit), MAX_BLOCKS)
+    cutter = QuantileDiscretizer(
+        numBuckets=blocks, relativeError=0.25 / blocks, inputCol="position", outputCol="block"
+    )
+    placed = checkpointed(rows.withColumn("position", position.cast("double")))
+    return cutter.fit(placed).transform(placed).drop("position"), F.col("block")
 
 
 def with_running(

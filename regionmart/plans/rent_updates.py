@@ -14,6 +14,7 @@ from regionmart.functions.periods import date_id_of, day_of
 from regionmart.jobs import job
 from regionmart.models.affordability import MART_SCHEMA, affordability
 from regionmart.models.rent_series import (
+    INDEX,
     READING_KEY,
     UPDATE_COLUMNS,
     UPDATE_ORDER,
@@ -25,7 +26,7 @@ from regionmart.operators.columns import with_parsed
 from regionmart.operators.latest import latest, replace_groups, upsert
 from regionmart.operators.running import (
     ROWS_PER_TASK,
-    has_large_group,
+    cut_into_blocks,
     max_before,
     min_after,
     sum_before,
@@ -120,18 +121,18 @@ def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
 def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every value that each reading has had, with the stretch of time in which it was current.
 
-    If one reading has more updates than suits a task, the histories are scanned a day at a time.
+    If one reading has more updates than suits a task, the histories are scanned in blocks of time.
     """
-    index = "rental_price_index"
-    usable = usable_readings(updates, UPDATE_ORDER).select(*READING_KEY, *UPDATE_ORDER, index)
-    block = day_of("landed_at") if has_large_group(usable, READING_KEY, rows_per_task) else None
+    usable = usable_readings(updates, UPDATE_ORDER).select(*READING_KEY, *UPDATE_ORDER, INDEX)
+    moment = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '2000-01-01', landed_at)")
+    usable, block = cut_into_blocks(usable, READING_KEY, moment, rows_per_task)
     moments = latest(usable, [*READING_KEY, "landed_at"], ["release_month", "update_id"])
 
-    holder = max_before(F.struct("release_month", "landed_at", index))
+    holder = max_before(F.struct("release_month", "landed_at", INDEX))
     takes_over = F.col("release_month") >= F.col("holder.release_month")
     changes = (
         with_running(moments, READING_KEY, "landed_at", block, holder=holder)
-        .where(F.isnull("holder") | (takes_over & (F.col(index) != F.col(f"holder.{index}"))))
+        .where(F.isnull("holder") | (takes_over & (F.col(INDEX) != F.col("holder")[INDEX])))
         .drop("holder", "update_id")
     )
     versions = with_running(
@@ -145,7 +146,7 @@ def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) ->
     return versions.select(
         *READING_KEY,
         (F.col("earlier") + 1).cast("int").alias("version"),
-        index,
+        INDEX,
         "release_month",
         F.col("landed_at").alias("valid_from"),
         "valid_to",

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from regionmart.learning import prices, rents
+from regionmart.learning import forecast, pressure, prices, segments
 from regionmart.models.rent_series import INDEX, read_monthly_index
 from regionmart.models.sightings import read_sightings
 from tests.builders import sighting
@@ -122,7 +122,7 @@ def test_forecasts_beat_the_last_value_without_seeing_later_months(spark, data_d
         """,
         using=["monthly_rents"],
     ).fetchall()
-    forecasts = rents.rental_forecast(spark, data_dir)
+    forecasts = forecast.rental_forecast(spark, data_dir)
     assert_same_rows(forecasts.drop("forecast_index"), [row[:4] for row in expected])
 
     found = forecasts.orderBy("region", "date_id").toPandas()
@@ -131,7 +131,8 @@ def test_forecasts_beat_the_last_value_without_seeing_later_months(spark, data_d
 
     monthly = read_monthly_index(spark, data_dir)
     changed = monthly.withColumn(INDEX, scrambled(INDEX, "date_id > 202412"))
-    assert_same_rows(rents.forecast(changed).drop("actual_index"), forecasts.drop("actual_index"))
+    repeated = forecast.forecast(changed)
+    assert_same_rows(repeated.drop("actual_index"), forecasts.drop("actual_index"))
 
 
 def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, data_dir):
@@ -147,7 +148,7 @@ def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, dat
         """,
         using=["rental_trends"],
     ).fetchall()
-    warnings = rents.pressure_early_warning(spark, data_dir)
+    warnings = pressure.pressure_early_warning(spark, data_dir)
     assert_same_rows(warnings.drop("probability"), [row[:3] for row in expected])
 
     score = warnings.selectExpr("avg(pow(probability - int(outcome), 2))").first()[0]
@@ -157,15 +158,15 @@ def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, dat
     monthly = read_monthly_index(spark, data_dir)
     changed = monthly.withColumn(INDEX, scrambled(INDEX, "date_id > 202401"))
     assert_same_rows(
-        rents.pressure_warnings(changed).where("date_id = 202401").drop("outcome"),
+        pressure.pressure_warnings(changed).where("date_id = 202401").drop("outcome"),
         warnings.where("date_id = 202401").drop("outcome"),
     )
 
 
 def test_forecasts_and_warnings_stay_in_range_despite_gaps_and_outliers(spark, odd_dir):
-    forecasts = rents.rental_forecast(spark, odd_dir).collect()
+    forecasts = forecast.rental_forecast(spark, odd_dir).collect()
     assert forecasts and all(0 < row.forecast_index < math.inf for row in forecasts)
-    warnings = rents.pressure_early_warning(spark, odd_dir).collect()
+    warnings = pressure.pressure_early_warning(spark, odd_dir).collect()
     assert warnings and all(0 <= row.probability <= 1 for row in warnings)
 
 
@@ -193,7 +194,7 @@ def test_segments_are_settled_and_as_tight_as_the_best_of_many_runs(spark, data_
             labels = distances_to_means(labels).argmin(axis=1)
         return np.square(distances_to_means(labels).min(axis=1)).sum()
 
-    found = rents.region_segments(spark, data_dir).orderBy("region").toPandas()
+    found = segments.region_segments(spark, data_dir).orderBy("region").toPandas()
     assert found.region.tolist() == [region for region, _ in profiles]
     assert set(found.segment) == {0, 1, 2, 3}
     assert found.mean_growth_pct.tolist() == pytest.approx(points.mean(axis=1))
