@@ -182,11 +182,17 @@ def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data sheet, header row and number of filled body rows of every rate workbook."""
     sheet_rows, files = grid.landed(spark, data_dir, RATES)
     layout = rate_layouts(sheet_rows).drop("header").join(files, "file_id")
-    rows = sheet_rows.select("file_id", "sheet", "row_idx", grid.first_filled().alias("col_idx"))
+    # Only one bit per row, for whether it is filled, is shuffled to meet its header's place.
+    bit = F.when(grid.first_filled().isNotNull(), F.expr("shiftleft(1L, row_idx & 63)"))
+    blocks = sheet_rows.groupBy("file_id", "sheet", F.expr("row_idx & -64").alias("row_idx")).agg(
+        F.bit_or(bit).alias("filled")
+    )
+    in_body = F.expr("if(above < 64, bit_count(shiftrightunsigned(filled, int(above))), 0)")
     return (
-        grid.with_layout(rows, layout)
+        grid.with_layout(blocks, layout)
+        .withColumn("above", F.expr("greatest(header_row + 1L - row_idx, 0)"))
         .groupBy("file_id", "sheet", "header_row", "header_found")
-        .agg(F.expr("count_if(row_idx > header_row AND col_idx IS NOT NULL)").alias("body_rows"))
+        .agg(F.zeroifnull(F.sum(in_body)).alias("body_rows"))
     )
 
 

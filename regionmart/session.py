@@ -18,6 +18,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let cached intermediate results use as few partitions as their size needs.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Text cells compress so well that even a file of a few megabytes is worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording a Python call site for every Column slows down building large plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

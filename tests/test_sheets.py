@@ -87,6 +87,23 @@ def test_rate_layouts_prefer_the_data_sheet_and_its_first_date_row(landed):
     )
 
 
+def test_body_rows_are_counted_wherever_the_header_lies(spark, tmp_path):
+    header_rows = (0, 62, 63, 64, 199)
+    data_dir = data_folder(
+        tmp_path,
+        workbook_files=[landed_file(header_row, RATES) for header_row in header_rows],
+        sheet_rows=[
+            (header, "Data", 0, row, ["Date" if row == header else "x" if row % 5 else None])
+            for header in header_rows
+            for row in range(200)
+        ],
+    )
+    assert_same_rows(
+        rates.rate_sheet_layout(spark, data_dir).select("header_row", "body_rows"),
+        [(header, sum(row % 5 > 0 for row in range(header + 1, 200))) for header in header_rows],
+    )
+
+
 def test_rates_are_labelled_by_their_own_file_or_keep_their_codes(landed):
     data = [["Date", "A", " A", None], [JANUARY, "6.5", "n/a", "7"], ["45322", "1"], [FEBRUARY]]
     definitions = [["Series", "Series Id"], ["Floating", "A"], [" 1 year ", "A "], [None, "A"]]
