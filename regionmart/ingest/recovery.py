@@ -17,7 +17,7 @@ from regionmart.functions.text import DATE_PATTERN, NUMBER_PATTERN, normalised_h
 from regionmart.ingest import consents, grid, rates, rents
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.jobs import job
-from regionmart.operators.columns import stack, with_parsed
+from regionmart.operators.columns import each_of, stack, with_parsed
 from regionmart.sources.tables import read_table
 from regionmart.storage.scratch import checkpointed
 from regionmart.vocabulary import CONSENTS, RATES, RENTS, TERMS
@@ -70,23 +70,10 @@ class Signature:
         if self.data_titles:
             named = F.filter("cells", lambda text: _holds(text, self.data_titles))
         else:
-            named = F.array_compact(F.transform("cells", self._published_title))
+            named = F.array_compact(F.transform("cells", self.published_title))
         return F.size(F.array_distinct(named))
 
-    def with_mended_header(self, rows: DataFrame) -> DataFrame:
-        """Add `header`: the cells with published titles for variants, unless both are there."""
-
-        def as_spelt(text: Column, title: Column) -> Column:
-            return F.when(title.isNotNull(), self.spelling(text)).otherwise("")
-
-        def mended(text: Column, title: Column) -> Column:
-            return F.when(~F.array_contains("spelt", title), title).otherwise(text)
-
-        rows = with_parsed(rows, titles=F.transform("cells", self._published_title))
-        rows = with_parsed(rows, spelt=F.zip_with("cells", "titles", as_spelt))
-        return rows.withColumn("header", F.zip_with("cells", "titles", mended))
-
-    def _published_title(self, text: Column) -> Column:
+    def published_title(self, text: Column) -> Column:
         """The published title that a cell is a variant of; null for other cells."""
         matches = (F.when(_holds(text, words), title) for title, words in self.titles.items())
         return F.coalesce(*matches, F.lit(None).cast("string"))
@@ -129,57 +116,86 @@ SIGNATURES = (
 )
 
 
-def possible_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows, with their file's `source`, that are neither a lone title nor a run of numbers."""
+def _by_signature(value: Callable[[Signature], Column | str | int]) -> Column:
+    """The `value` of the signature whose place in `SIGNATURES` the row has as `signature`."""
+    own = F.col("signature")
+    return F.coalesce(*(F.when(own == n, value(each)) for n, each in enumerate(SIGNATURES)))
+
+
+def recognised_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows that fit a `signature` of their file's source, with their `score`."""
     middle = (F.size("cells") / 2).cast("int")
     left, right = (grid.cell(middle + step).rlike(NUMBER_PATTERN) for step in (0, 1))
-    rows = sheet_rows.where((F.size("cells") > 1) & ~(left & right).eqNullSafe(True))
-    return rows.join(files.select("file_id", "source"), "file_id")
+    # Lone titles and runs of numbers, which are most rows, are ruled out before the join.
+    candidates = (
+        sheet_rows.where((F.size("cells") > 1) & ~(left & right).eqNullSafe(True))
+        .join(files.select("file_id", "source"), "file_id")
+        .withColumn("signature", each_of(range(len(SIGNATURES))))
+        .where(F.col("source") == _by_signature(lambda each: each.source))
+    )
+    scored = with_parsed(candidates, score=_by_signature(lambda each: each.score()))
+    return scored.where(F.col("score") >= _by_signature(lambda each: each.min_score))
 
 
-def locate_table(candidates: DataFrame, signature: Signature) -> DataFrame:
-    """Per file: where the table is and belongs, its mended `header`, and which `CHANGES` it shows.
+def locate_tables(headers: DataFrame) -> DataFrame:
+    """The header row of each file's table of each signature.
 
     The published place wins if a header is there; else the earliest header of the best sheet does.
     """
-    is_renamed, is_moved = signature.is_renamed(), signature.is_moved()
-    own = candidates.where(F.col("source") == signature.source)
-    earliest = F.struct(
-        (is_renamed | is_moved).alias("is_elsewhere"), "row_idx", "sheet_pos", "score", "cells"
-    )
-    rank = F.struct(
-        "is_elsewhere", is_renamed, -F.col("score"), "sheet_pos", "sheet", "row_idx", "cells"
-    )
-    best = (
-        with_parsed(own, score=signature.score())
-        .where(F.col("score") >= signature.min_score)
-        .groupBy("file_id", "sheet")
-        .agg(F.min(earliest).alias("earliest"))
-        .select("file_id", "sheet", "earliest.*")
-        .groupBy("file_id")
-        .agg(F.min(rank).alias("best"))
-        .select("file_id", "best.sheet", "best.sheet_pos", "best.row_idx", "best.cells")
-    )
-    return signature.with_mended_header(best).select(
-        "file_id",
-        F.col("sheet").alias("found_sheet"),
-        F.col("row_idx").alias("found_row"),
-        F.lit(signature.place.sheet).alias("published_sheet"),
-        (F.col("row_idx") - signature.place.header_row).alias("rows_moved"),
-        "header",
-        is_renamed.alias("sheet_renamed"),
-        is_moved.alias("header_moved"),
-        (F.col("header") != F.col("cells")).alias("columns_retitled"),
+    placed = headers.withColumns(
+        {
+            "sheet_renamed": _by_signature(lambda each: each.is_renamed()),
+            "header_moved": _by_signature(lambda each: each.is_moved()),
+            "misfit": -F.col("score"),
+        }
+    ).withColumn("is_elsewhere", F.col("sheet_renamed") | F.col("header_moved"))
+    traits = ("sheet_renamed", "misfit", "sheet_pos", "header_moved")
+    return (
+        placed.groupBy("file_id", "signature", "sheet")
+        .agg(F.min(F.struct("is_elsewhere", "row_idx", *traits, "cells")).alias("earliest"))
+        .select("file_id", "signature", "sheet", "earliest.*")
+        .groupBy("file_id", "signature")
+        .agg(F.min(F.struct("is_elsewhere", *traits, "sheet", "row_idx", "cells")).alias("best"))
+        .select("file_id", "signature", "best.*")
     )
 
 
+def with_mended_header(tables: DataFrame) -> DataFrame:
+    """Add `header`: the cells with published titles for their variants, unless both are there."""
+
+    def published(text: Column) -> Column:
+        return _by_signature(lambda each: each.published_title(text))
+
+    def as_spelt(text: Column, title: Column) -> Column:
+        return F.when(title.isNull(), "").otherwise(_by_signature(lambda each: each.spelling(text)))
+
+    def mended(text: Column, title: Column) -> Column:
+        return F.when(~F.array_contains("spelt", title), title).otherwise(text)
+
+    tables = with_parsed(tables, titles=F.transform("cells", published))
+    tables = with_parsed(tables, spelt=F.zip_with("cells", "titles", as_spelt))
+    return tables.withColumn("header", F.zip_with("cells", "titles", mended))
+
+
 def displaced_tables(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """All located tables of the files in which any isn't as published, and the file's `changes`."""
-    candidates = checkpointed(possible_headers(sheet_rows, files))
-    tables = stack(locate_table(candidates, signature) for signature in SIGNATURES)
+    tables = with_mended_header(locate_tables(recognised_headers(sheet_rows, files)))
     in_file = Window.partitionBy("file_id")
     changes = F.concat_ws(",", *(F.when(F.bool_or(name).over(in_file), name) for name in CHANGES))
-    return tables.withColumn("changes", changes).where("changes != ''").drop(*CHANGES)
+    published_row = _by_signature(lambda each: each.place.header_row)
+    return (
+        tables.withColumn("columns_retitled", F.col("header") != F.col("cells"))
+        .select(
+            "file_id",
+            F.col("sheet").alias("found_sheet"),
+            F.col("row_idx").alias("found_row"),
+            _by_signature(lambda each: each.place.sheet).alias("published_sheet"),
+            (F.col("row_idx") - published_row).alias("rows_moved"),
+            "header",
+            changes.alias("changes"),
+        )
+        .where("changes != ''")
+    )
 
 
 def as_published(sheet_rows: DataFrame, tables: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from regionmart.plans.monthly import monthly_run
 from regionmart.plans.uploads import QUARANTINE, ingest_uploaded_workbooks, workbook_decode
 from regionmart.plans.workbook_import import import_workbooks
+from regionmart.sources import xlsx
 from regionmart.sources.workbooks import decode_uploads, typed_cells
 from regionmart.storage.warehouse import Layer
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
@@ -97,6 +98,14 @@ def test_unreadable_uploads_are_quarantined_and_give_no_cells(spark, warehouse,
     )
 
 
+def test_no_damage_to_a_workbook_raises_an_error():
+    random = Random(0)
+    for _ in range(5_000):
+        content = bytearray(RATE_BOOK)
+        content[random.randrange(len(content))] = random.choice((0, 12, 14, 255))
+        assert xlsx.read_rows(bytes(content))
+
+
 def test_uploads_are_cleaned_by_source_and_a_rerun_doubles_nothing(spark, warehouse, tmp_path):
     mixed = uploads(
         (CONSENTS, CONSENT_BOOK),
