@@ -2,6 +2,7 @@
 
 Workbooks lie at `<root>/<source>/<name>.xlsx`, or at `<root>/<number>/<source>/<name>.xlsx` where
 there are several independent runs. Their names tell the release month or the rate series.
+Saved extracts, named `<source>_<yyyyMMdd>.xlsx`, and rate workbooks may lie in any folder.
 """
 
 from __future__ import annotations
@@ -9,14 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.functions.periods import month_start
 from regionmart.ingest.registry import SOURCES
-from regionmart.ingest.releases import RELEASED_SOURCES, month_in_name
+from regionmart.ingest.releases import (
+    RATE_FILE_STEMS,
+    RELEASED_SOURCES,
+    ReleaseWindow,
+    month_in_name,
+)
 from regionmart.jobs import job
 from regionmart.sources.tables import SCHEMAS, table_path
 from regionmart.sources.workbooks import as_sheet_rows, decode_uploads, unreadable_uploads
 from regionmart.storage.scratch import checkpointed
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, Warehouse
+from regionmart.vocabulary import RATES
+
+EXTRACT_NAME = rf"^({'|'.join(RELEASED_SOURCES)})_(\d{{8}})\.xlsx$"
+
+
+def _source(folder: Column, name: Column) -> Column:
+    return (
+        F.when(folder.isin(*SOURCES), folder)
+        .when(name.rlike(EXTRACT_NAME), F.regexp_extract(name, EXTRACT_NAME, 1))
+        .when(name.rlike("|".join(RATE_FILE_STEMS.values())), RATES)
+    )
+
+
+def _release_month(name: Column) -> Column:
+    """An extract doesn't name its release, and is taken for the newest that its day could have."""
+    saved_on = F.try_to_date(F.regexp_extract(name, EXTRACT_NAME, 2), "yyyyMMdd")
+    newest = month_start(F.add_months(saved_on, -ReleaseWindow().first_lag))
+    return F.coalesce(month_in_name(name), newest)
 
 
 def read_workbook_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -31,14 +56,15 @@ def read_workbook_folder(spark: SparkSession, root: str) -> DataFrame:
     def level(from_end: int) -> Column:
         return F.split_part("path", F.lit("/"), F.lit(-from_end))
 
-    name, source = level(1), level(2)
-    workbooks = reader.load(root).where(source.isin(*SOURCES))
+    name = level(1)
+    source = _source(level(2), name)
+    workbooks = reader.load(root).where(source.isNotNull())
     return workbooks.select(
         F.monotonically_increasing_id().alias("file_id"),
         F.zeroifnull(level(3).try_cast("bigint")).alias("folder_id"),
         source.alias("source"),
         name.alias("file_name"),
-        F.when(source.isin(*RELEASED_SOURCES), month_in_name(name)).alias("release_month"),
+        F.when(source.isin(*RELEASED_SOURCES), _release_month(name)).alias("release_month"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         "content",
     )

@@ -14,6 +14,8 @@ from pathlib import Path
 _SPACE = r"[ \t\n\v\f\r]*"
 _NUMBER = rf"regexp_extract(@1, '^{_SPACE}([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){_SPACE}$', 1)"
 _DATE = rf"regexp_extract(@1, '^{_SPACE}(\d\d\d\d-\d\d-\d\d)([ T]|{_SPACE}$)', 1)"
+
+# What each shorthand stands for; `@1` and `@2` are its arguments.
 _SHORTHANDS = {
     "NUMBER": f"nullif(nullif(try_cast({_NUMBER} AS DOUBLE), 'inf'), '-inf')",
     "WHOLE": f"try_cast(round(try_cast({_NUMBER} AS DECIMAL(38, 18))) AS BIGINT)",

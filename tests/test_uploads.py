@@ -134,7 +134,10 @@ def test_uploads_are_cleaned_by_source_and_a_rerun_doubles_nothing(spark, wareho
 
 def test_a_folder_of_downloaded_files_becomes_the_mart(spark, warehouse, tmp_path):
     downloads = {
-        f"{CONSENTS}/consents-october-2025.xlsx": CONSENT_BOOK,
+        f"{CONSENTS}/consents-september-2025.xlsx": workbook({"Contents": [["Withdrawn"]]}),
+        f"saved/{CONSENTS}_20251201.xlsx": CONSENT_BOOK,
+        "saved/hb20-monthly.xlsx": RATE_BOOK,
+        "saved/budget.xlsx": RATE_BOOK,
         f"{RENTS}/Rents for Sept-2025.xlsx": RENT_BOOK,
         f"{RENTS}/Rents for Aug-2025.xlsx": b"<html>Not found</html>",
         f"{RATES}/hb21-monthly (1).xlsx": RATE_BOOK,
@@ -145,6 +148,7 @@ def test_a_folder_of_downloaded_files_becomes_the_mart(spark, warehouse, tmp_pat
         path.write_bytes(content)
 
     imported = import_workbooks(spark, str(tmp_path / "downloads"), warehouse.location)
+    assert_same_rows(imported.groupBy("source").count(), [(CONSENTS, 2), (RENTS, 2), (RATES, 2)])
     assert_same_rows(
         imported.where("reason IS NOT NULL").select("file_name", "release_month"),
         [("Rents for Aug-2025.xlsx", date(2025, 8, 1))],
