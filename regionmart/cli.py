@@ -11,9 +11,9 @@ from enum import EnumType
 
 from pyspark.sql import DataFrame
 
+from regionmart.errors import MissingRelationError
 from regionmart.jobs import Job, all_jobs
 from regionmart.session import build_session
-from regionmart.storage.warehouse import MissingRelationError
 
 logger = logging.getLogger(__name__)
 

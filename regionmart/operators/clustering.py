@@ -39,11 +39,14 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) ->
         means, moved_share, farthest = _assign(points, columns, centres, earlier)
         if moved_share <= SETTLED_SHARE:
             break
-        if len(means) == len(centres) and (len(means) == k or farthest is None):
-            earlier, centres = centres, means
+        if len(means) < k and farthest is not None:
+            # A cluster is empty, so the worst-placed point starts it anew.
+            earlier, centres = None, np.vstack([means, farthest])
         else:
-            earlier, centres = None, means if farthest is None else np.vstack([means, farthest])
+            earlier = centres if len(means) == len(centres) else None
+            centres = means
 
+    # `centres` are the exact means of the clusters that `earlier` gave.
     distances = F.array(*_squared_distances(columns, centres))
     return points.withColumn("cluster", _nearest(columns, earlier)["cluster"]).withColumn(
         "distance", F.sqrt(F.get(distances, "cluster"))

@@ -93,15 +93,11 @@ def with_running(
             for name, spec in columns.items()
         ),
     )
-    return blocked.join(carried, stretch).select(
-        *rows.columns,
-        *(
-            spec.combine(_scan(spec, spec.value, stretch, order), F.col(f"_carried_{name}")).alias(
-                name
-            )
-            for name, spec in columns.items()
-        ),
-    )
+    combined = {
+        name: spec.combine(_scan(spec, spec.value, stretch, order), F.col(f"_carried_{name}"))
+        for name, spec in columns.items()
+    }
+    return blocked.join(carried, stretch).withColumns(combined).select(*rows.columns, *columns)
 
 
 def _scan(spec: Running, value: Column, keys: Sequence[str], order: str) -> Column:

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.errors import KeyViolationError
 from regionmart.jobs import job
 from regionmart.models import star
 from regionmart.models.affordability import MART, affordability, store_mart
@@ -24,10 +25,6 @@ STAR_KEYS = {
 }
 
 
-class KeyViolationError(RuntimeError):
-    """A stored table repeats a primary key or refers to a month that the dimension lacks."""
-
-
 def build_layers(warehouse: Warehouse, data_dir: str) -> None:
     """Register the raw tables, publish the staging views over them and store the mart."""
     staged = [model.publish_over_folder(warehouse, data_dir) for model in STAGING_MODELS]

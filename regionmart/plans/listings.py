@@ -36,7 +36,7 @@ def load_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
         listings, _ = run_together(
             warehouse.spark,
             partial(warehouse.store, Layer.RAW, "listings", accepted_listings(entries)),
-            partial(warehouse.store, Layer.AUDIT, "listing_quarantine", rejected_entries(entries)),
+            partial(warehouse.quarantine, "listing_quarantine", rejected_entries(entries)),
         )
     return listings
 

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.errors import MissingRelationError
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
@@ -16,7 +17,7 @@ from regionmart.operators.joins import lookup_join
 from regionmart.plans.ingest import IngestRun
 from regionmart.storage.parallel import run_together
 from regionmart.storage.table import Table
-from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
+from regionmart.storage.warehouse import Layer, Warehouse
 
 
 def _target(warehouse: Warehouse, source: Source) -> Table:

@@ -49,7 +49,7 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
     refused = stack([unknown.select("upload_id", "source", "reason"), unreadable_uploads(decoded)])
     quarantine, *loaded = run_together(
         warehouse.spark,
-        partial(warehouse.store, Layer.AUDIT, QUARANTINE, refused),
+        partial(warehouse.quarantine, QUARANTINE, refused),
         *(partial(load, source) for source in SOURCES.values()),
     )
     status = (
@@ -77,7 +77,7 @@ def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = N
     """The typed cells of every readable upload; the others are quarantined with a reason."""
     warehouse = Warehouse(spark, location)
     decoded = _decode(warehouse, read_table(spark, data_dir, "workbook_uploads"))
-    warehouse.store(Layer.AUDIT, "unreadable_uploads", unreadable_uploads(decoded))
+    warehouse.quarantine("unreadable_uploads", unreadable_uploads(decoded))
     return typed_cells(decoded)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.errors import ReconciliationError
 from regionmart.functions.numeric import array_median, percent_change
 from regionmart.functions.periods import date_id_at, date_id_of, first_day, year_of
 from regionmart.functions.text import as_number
@@ -22,17 +23,13 @@ from regionmart.models.staging import STAGED_CONSENTS, STAGED_RENTS, STAGING_MOD
 from regionmart.operators.columns import stack, with_parsed
 from regionmart.operators.series import MONTH, in_month_order, months_away, neighbours, numbered
 from regionmart.sources.tables import read_table
-from regionmart.storage.warehouse import Layer, Warehouse
+from regionmart.storage.warehouse import Warehouse
 
 NEIGHBOUR_MONTHS = 3
 MIN_NEIGHBOURS = 3
 USUAL_RATIO = (0.8, 1.25)
 
 
-class ReconciliationError(RuntimeError):
-    """Rows went missing between the raw table, staging and the quarantine."""
-
-
 def faulty_rows(raw: DataFrame) -> DataFrame:
     """The raw rent rows that staging drops or damages, with the first `reason` that applies."""
     bad_change = F.isnotnull("annual_change") & as_number("annual_change").isNull()
@@ -160,8 +157,7 @@ def compare_changes(
 def rental_quarantine(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the faulty raw rent rows with their reasons, and check that all rows are counted."""
     raw = read_table(spark, data_dir, "raw_rental_index")
-    warehouse = Warehouse(spark, location)
-    quarantine = warehouse.store(Layer.AUDIT, "rental_quarantine", faulty_rows(raw))
+    quarantine = Warehouse(spark, location).quarantine("rental_quarantine", faulty_rows(raw))
     reconcile(raw, STAGED_RENTS.apply(raw), quarantine)
     return quarantine
 

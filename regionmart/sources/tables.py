@@ -10,8 +10,8 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from regionmart.errors import MissingRelationError
 from regionmart.storage import files
-from regionmart.storage.warehouse import MissingRelationError
 
 SCHEMAS = {
     "workbook_files": (

@@ -20,6 +20,11 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rare rows, such as rejects, brought together so that not every task writes a tiny file."""
+    return rows.hint("rebalance")
+
+
 class Table:
     """A stored table with one writer at a time. Every write can be repeated without harm.
 

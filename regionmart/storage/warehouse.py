@@ -10,11 +10,12 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from regionmart.errors import MissingRelationError
 from regionmart.functions.text import quoted
 from regionmart.operators.columns import struct_of
 from regionmart.storage import files
 from regionmart.storage.scratch import scratch_folder
-from regionmart.storage.table import Table
+from regionmart.storage.table import Table, gathered
 
 logger = logging.getLogger(__name__)
 
@@ -35,10 +36,6 @@ class Layer(StrEnum):
     AUDIT = "audit"
 
 
-class MissingRelationError(LookupError):
-    """A table or column that a job depends on doesn't exist."""
-
-
 class Warehouse:
     """Tables under `location`, published in the catalog as `<name>_<layer>.<table>`.
 
@@ -99,6 +96,10 @@ class Warehouse:
         table.replace(rows)
         return self.attach(layer, name, table.path, table.schema, description)
 
+    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store the rows that a job sets aside."""
+        return self.store(Layer.AUDIT, name, gathered(rows), "Rows set aside, with the reason.")
+
     def attach(
         self, layer: Layer, name: str, path: str, schema: StructType | str, description: str = ""
     ) -> DataFrame:

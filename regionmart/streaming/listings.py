@@ -18,7 +18,7 @@ from regionmart.sources import listing_api
 from regionmart.sources.tables import stream_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached
-from regionmart.storage.table import Partition
+from regionmart.storage.table import Partition, gathered
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
 from regionmart.streaming.job import StreamJob
@@ -64,7 +64,7 @@ class ListingIngest(StreamJob):
                 "response_id", week_start("fetched_at").alias("pull_week"), "outcome"
             ).agg(F.count_if(lacks_id).alias("rejected_entries"))
             accepted = listing_api.accepted_listings(entries)
-            rejected = listing_api.rejected_entries(entries)
+            rejected = gathered(listing_api.rejected_entries(entries))
             run_together(
                 batch.sparkSession,
                 partial(self.listings.replace_partition, (batch_id,), accepted),

@@ -29,6 +29,7 @@ from regionmart.operators.latest import latest, replace_groups, upsert
 from regionmart.sources.tables import SCHEMAS, read_table, stream_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached
+from regionmart.storage.table import gathered
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
 from regionmart.streaming.job import StreamJob
@@ -86,7 +87,7 @@ class ReleaseIngest(StreamJob):
             .alias("reason")
         )
         with cached(judged.select(*batch.columns, reason)) as files:
-            unusable = files.where("reason IS NOT NULL")
+            unusable = gathered(files.where("reason IS NOT NULL"))
             run_together(
                 batch.sparkSession,
                 partial(self._load, files.where("reason IS NULL").drop("reason"), sheet_rows),
@@ -200,7 +201,7 @@ class RentQuality(StreamJob):
                     (F.count("update_id") - F.count(reason)).alias("usable_rows"),
                 )
             )
-            failing = unseen.where(reason.isNotNull())
+            failing = gathered(unseen.where(reason.isNotNull()))
             run_together(
                 batch.sparkSession,
                 partial(self.updates.record, unseen, batch_id),

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import pytest
 
+from regionmart.errors import MissingRelationError
 from regionmart.ingest.registry import SOURCES
 from regionmart.plans.ingest import IngestRun, ingest_mortgage_rates, ingest_rental_index
 from regionmart.plans.monthly import MonthlyJob, Stage
 from regionmart.plans.raw_load import create_raw_tables, load_raw_table
 from regionmart.storage.table import Table
-from regionmart.storage.warehouse import Layer, MissingRelationError, Warehouse
+from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
 from tests.builders import consent_sheet, day, landed_file, rate_sheets, rent_sheet, sheet
 from tests.support import add_file, assert_same_rows, data_folder, frame, stopping

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import pytest
 
+from regionmart.errors import MissingRelationError
 from regionmart.operators.latest import upsert
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import checkpointed, shared_folder
 from regionmart.storage.table import Table
-from regionmart.storage.warehouse import NAME_SETTING, Layer, MissingRelationError, Warehouse
+from regionmart.storage.warehouse import NAME_SETTING, Layer, Warehouse
 from tests.support import Stop, assert_same_rows, file_stamps, frame, stopping
 
 SCHEMA = "key string, version int, month int"
