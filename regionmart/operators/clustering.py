@@ -22,6 +22,10 @@ STEPS_PER_START = 20
 
 # Refining ends once no more than this share of the points would change cluster.
 SETTLED_SHARE = 0.005
+MAX_PASSES = 300
+
+# Points are compared to this many decimals. A mean's own error would blur any finer difference.
+DECIMALS = 9
 
 
 def k_means(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) -> DataFrame:
@@ -33,24 +37,34 @@ def k_means(points: DataFrame, columns: Sequence[str], k: int, seed: int = 0) ->
     if points.isEmpty():
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(*_summary(points, columns, k, seed), k, np.random.default_rng(seed))
+    axes = {f"_axis_{name}": F.rint(F.col(name) * 10.0**DECIMALS) for name in columns}
+    points, columns = points.withColumns(axes), list(axes)
+    start = _best_start(*_summary(points, columns, k, seed), k, np.random.default_rng(seed))
+    centres, means = _refine(points, columns, start, k)
+    gap = F.get(F.array(*_squared_distances(columns, means)), "cluster")
+    return (
+        points.withColumn("cluster", _nearest(columns, centres)["cluster"])
+        .withColumn("distance", F.sqrt(gap) / 10.0**DECIMALS)
+        .drop(*axes)
+    )
+
+
+def _refine(
+    points: DataFrame, columns: Sequence[str], centres: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's passes: the centres that give the settled clusters, and their means."""
     earlier = None
-    while True:
+    for _ in range(MAX_PASSES):
         means, moved_share, farthest = _assign(points, columns, centres, earlier)
         if moved_share <= SETTLED_SHARE:
-            break
+            return earlier, centres
         if len(means) < k and farthest is not None:
             # A cluster is empty, so the worst-placed point starts it anew.
             earlier, centres = None, np.vstack([means, farthest])
         else:
             earlier = centres if len(means) == len(centres) else None
             centres = means
-
-    # `centres` are the exact means of the clusters that `earlier` gave.
-    distances = F.array(*_squared_distances(columns, centres))
-    return points.withColumn("cluster", _nearest(columns, earlier)["cluster"]).withColumn(
-        "distance", F.sqrt(F.get(distances, "cluster"))
-    )
+    raise RuntimeError(f"The clusters didn't settle in {MAX_PASSES} passes.")
 
 
 def _summary(

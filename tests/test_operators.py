@@ -202,12 +202,17 @@ def test_k_means_finds_the_best_grouping_despite_a_crowd_of_equal_points(spark):
     assert np.square(distances).sum() == pytest.approx(least)
 
 
-def test_k_means_leaves_no_cluster_empty_however_close_the_points(spark):
+def test_k_means_leaves_no_cluster_empty_among_close_points(spark):
     places = [1e6] * 2_000 + [1e6 + 1e-6, 1e6 + 2e-6, -1e9]
     clusters = k_means(frame(spark, "x double", zip(places)), ["x"], 4).select("x", "cluster")
     assert sorted(row.cluster for row in clusters.distinct().collect()) == [0, 1, 2, 3]
 
 
+def test_k_means_ends_although_points_differ_by_less_than_a_mean_can_tell(spark):
+    places = [0.1, np.nextafter(0.1, 1)] * 3_000
+    assert k_means(frame(spark, "x double", zip(places)), ["x"], 2).count() == len(places)
+
+
 def test_k_means_gives_fewer_clusters_only_for_fewer_different_points(spark):
     clustered = k_means(frame(spark, "x double", [(1,), (1,), (5,)]), ["x"], 4)
     assert_same_rows(clustered, [(1.0, 0, 0.0), (1.0, 0, 0.0), (5.0, 1, 0.0)])
