@@ -171,7 +171,10 @@ def weekly_prices_against_rates(
 
 @job
 def affordability_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart summarised by region, year and quarter, with subtotals."""
+    """The mart summarised by region, year and quarter, with subtotals.
+
+    Means are taken over the mart's rows at every grain, and never over other means.
+    """
     return roll_up(read_models(spark, data_dir)[MART])
 
 
@@ -184,13 +187,19 @@ def affordability_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def pressure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long regions stay in a pressure band, judged by each month's own rent growth."""
+    """How long regions stay in a pressure band, judged by each month's own rent growth.
+
+    Each row is an unbroken run of months in one band; a missing month ends it.
+    """
     return band_spells(read_monthly_index(spark, data_dir), STAGED_CONSENTS.read(spark, data_dir))
 
 
 @job
 def weekly_affordability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly asking prices against the one-year rate that was current at each sighting."""
+    """Weekly asking prices against the one-year rate that was current at each sighting.
+
+    Each listing counts once a week, through its last sighting. Later rates are never used.
+    """
     return weekly_prices_against_rates(
         read_sightings(spark, data_dir), STAGED_RATES.read(spark, data_dir)
     )

@@ -201,25 +201,39 @@ def estimate_percentiles(sightings: DataFrame) -> DataFrame:
 
 @job
 def listing_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each region's monthly stock of listings comes about."""
+    """How each region's monthly stock of listings comes about.
+
+    Listings are new, continue in the same region or return; those no longer there have departed.
+    """
     return stock_flows(read_sightings(spark, data_dir))
 
 
 @job
 def asking_price_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and quartile asking prices, which mistyped prices don't distort."""
+    """Median and quartile asking prices, which mistyped prices don't distort.
+
+    They are exact, per region and year, over each listing's last price of each month.
+    """
     return price_quartiles(read_sightings(spark, data_dir))
 
 
 @job
 def time_on_market_survival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long listings stay on the market, allowing for those that haven't left yet."""
+    """How long listings stay on the market, allowing for those that haven't left yet.
+
+    This is the Kaplan-Meier curve by property type. A listing seen in the last three weeks of the
+    data is taken to be still open.
+    """
     return survival_curves(read_sightings(spark, data_dir))
 
 
 @job
 def relisting_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relisted homes linked into chains, so that a new id doesn't reset their days on market."""
+    """Relisted homes linked into chains, so that a new id doesn't reset their days on market.
+
+    There is one row per listing. A chain may be of any length, and is named by its smallest seen
+    id.
+    """
     return chain_listings(read_sightings(spark, data_dir))
 
 
@@ -231,11 +245,17 @@ def homes_on_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_active_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct listings by region and year with subtotals; monthly counts can't be added up."""
+    """Distinct listings by region and year with subtotals; monthly counts can't be added up.
+
+    Counts are exact up to 16,384 listings, and typically within 1% beyond.
+    """
     return estimate_active(read_sightings(spark, data_dir))
 
 
 @job
 def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The national spread of asking prices by month and property type."""
+    """The national spread of asking prices by month and property type.
+
+    Each percentile is a price that occurs, within 0.1% of the wanted rank.
+    """
     return estimate_percentiles(read_sightings(spark, data_dir))

@@ -64,5 +64,8 @@ def region_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def price_to_rent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether asking prices outrun rents in each region."""
+    """Whether asking prices outrun rents in each region.
+
+    Both are set to 100 in the first month in which the region has both.
+    """
     return prices_against_rents(read_monthly_index(spark, data_dir), fact_listings(spark, data_dir))

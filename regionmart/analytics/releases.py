@@ -159,7 +159,10 @@ def dwelling_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rental_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What every rent release changed, folder by folder."""
+    """What every rent release changed, folder by folder.
+
+    Each row is a reading that was 'added', 'dropped' or 'revised' since the release before.
+    """
     return compare_releases(
         read_table(spark, data_dir, "workbook_files"), read_table(spark, data_dir, "sheet_rows")
     )

@@ -147,19 +147,28 @@ def chain_regions(monthly: DataFrame) -> DataFrame:
 
 @job
 def rental_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's monthly index with its own changes; the published one is a single figure."""
+    """Each region's monthly index with its own changes; the published one is a single figure.
+
+    Changes go by the calendar: a missing month gives null, and no nearby month stands in.
+    """
     return with_changes(read_monthly_index(spark, data_dir)).drop(MONTH)
 
 
 @job
 def rental_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An unbroken monthly rent series for every region."""
+    """An unbroken monthly rent series for every region.
+
+    Missing months are interpolated and marked; nothing is added before the first or after the last.
+    """
     return fill_gaps(read_monthly_index(spark, data_dir))
 
 
 @job
 def rental_seasonal_adjustment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's trend, seasonal factors and seasonally adjusted index."""
+    """Each region's trend, seasonal factors and seasonally adjusted index.
+
+    A region needs a trend for every month of the year before it gets any factors.
+    """
     return adjust_seasonally(read_monthly_index(spark, data_dir))
 
 
@@ -171,5 +180,8 @@ def rental_trend_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def national_rental_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A national rent index that regions joining or leaving don't move."""
+    """A national rent index that regions joining or leaving don't move.
+
+    It starts at 1000 and moves by the geometric mean change of the regions that have both months.
+    """
     return chain_regions(read_monthly_index(spark, data_dir))

@@ -133,11 +133,17 @@ def lagged_sensitivity(
 
 @job
 def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each region's listing volume and prices move in the month in which the rate changes."""
+    """How each region's listing volume and prices move in the month in which the rate changes.
+
+    A slope is the percentage change per point of the rate, and needs at least three monthly steps.
+    """
     return regional_sensitivity(fact_listings(spark, data_dir), fact_mortgage(spark, data_dir))
 
 
 @job
 def rate_sensitivity_lags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many months listings take to respond to a rate change, over all regions."""
+    """How many months listings take to respond to a rate change, over all regions.
+
+    There is one row for volume and one for price at each lag from 0 to 12 months.
+    """
     return lagged_sensitivity(fact_listings(spark, data_dir), fact_mortgage(spark, data_dir))

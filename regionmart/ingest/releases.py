@@ -140,7 +140,10 @@ def latest_release(
     run_date: date = DEFAULT_RUN_DATE,
     window: ReleaseWindow = ReleaseWindow(),
 ) -> DataFrame:
-    """Each folder's newest consents and rent release, with its lag and the months tried."""
+    """Each folder's newest consents and rent release, with its lag and the months tried.
+
+    Publishers run late, so releases two to nine months before the run date are tried, newest first.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     lag = months_apart("release_month", F.lit(run_date))
     return choose_releases(files, run_date, window=window).withColumns(

@@ -136,5 +136,8 @@ def forecast(monthly: DataFrame, origin: int = DEFAULT_FORECAST_ORIGIN) -> DataF
 def rental_forecast(
     spark: SparkSession, data_dir: str, origin: int = DEFAULT_FORECAST_ORIGIN
 ) -> DataFrame:
-    """Six months of rent forecasts per region, beside what happened."""
+    """Six months of rent forecasts per region, beside what happened.
+
+    Only months up to `origin` are learnt from. A region needs that month and 24 in all.
+    """
     return forecast(read_monthly_index(spark, data_dir), origin)

@@ -122,7 +122,10 @@ def value_listings(sightings: DataFrame, start: date = DEFAULT_VALUATION_START)
 
 @job
 def mix_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A monthly asking-price index that changes in what is listed, and where, don't move."""
+    """A monthly asking-price index that changes in what is listed, and where, don't move.
+
+    Log prices are fitted as a month effect plus an effect for each region, type and bedroom count.
+    """
     return price_index(read_sightings(spark, data_dir))
 
 
@@ -136,5 +139,8 @@ def repeat_listing_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def asking_price_model(
     spark: SparkSession, data_dir: str, start: date = DEFAULT_VALUATION_START
 ) -> DataFrame:
-    """A predicted price for each recent listing, including those that show none."""
+    """A predicted price for each recent listing, including those that show none.
+
+    The model learns only from listings first seen before `start`, and values those from then on.
+    """
     return value_listings(read_sightings(spark, data_dir), start)

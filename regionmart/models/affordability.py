@@ -138,6 +138,11 @@ def in_reading_order(stored_mart: DataFrame) -> DataFrame:
 def mart_affordability(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Build the mart from the raw tables, replace the stored one and return it in reading order."""
+    """Build the mart from the raw tables, replace the stored one and return it in reading order.
+
+    Each staged rent reading gets its month's one-year special rate and its year's consents.
+    Pressure is high if rents rise over 5% a year while under 40,000 dwellings are consented, and
+    moderate if they rise over 2%.
+    """
     mart = read_models(spark, data_dir)[MART]
     return in_reading_order(store_mart(Warehouse(spark, location), mart))

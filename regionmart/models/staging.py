@@ -161,7 +161,10 @@ def stg_building_consents(
 
 @job
 def stg_rental_index(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Publish the rent index with standard region names, dates and numbers."""
+    """Publish the rent index with standard region names, dates and numbers.
+
+    Rows without a region, period or index are dropped. Text that doesn't parse becomes null.
+    """
     return STAGED_RENTS.publish_over_folder(Warehouse(spark, location), data_dir)
 
 
@@ -169,5 +172,8 @@ def stg_rental_index(spark: SparkSession, data_dir: str, location: str | None =
 def stg_mortgage_rates(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Publish the rates of the eight standard terms, typed and with a label for each series."""
+    """Publish the rates of the eight standard terms, typed and with a label for each series.
+
+    Terms are compared exactly, so a padded one is dropped. Text that doesn't parse becomes null.
+    """
     return STAGED_RATES.publish_over_folder(Warehouse(spark, location), data_dir)

@@ -139,7 +139,11 @@ def fact_mortgage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly sightings rolled up to region and month, each listing counting once a month."""
+    """Weekly sightings rolled up to region and month, each listing counting once a month.
+
+    A listing's last sighting of the month gives its region, price and days on market. Prices of
+    zero or less and negative days are left out of the means.
+    """
     return listing_facts(read_sightings(spark, data_dir))
 
 
@@ -153,7 +157,10 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's share of the month's consents, less its active listings."""
+    """Each region's share of the month's consents, less its active listings.
+
+    Consents are national and yearly, so a twelfth is shared out by each month's listings.
+    """
     listings = fact_listings(spark, data_dir).select("date_id", "region", "num_listings")
     return with_supply(checkpointed(listings), fact_supply(spark, data_dir)).select(
         *listings.columns, "listing_share", "consents_issued", "supply_gap"
@@ -164,7 +171,10 @@ def supply_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_listing_affordability(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Build the listing-price mart, replace the stored one and return it."""
+    """Build the listing-price mart, replace the stored one and return it.
+
+    Each row of the listings fact gets its price per point of the one-year rate, and its supply gap.
+    """
     listings = checkpointed(fact_listings(spark, data_dir))
     mortgage, supply = fact_mortgage(spark, data_dir), fact_supply(spark, data_dir)
     mart = listing_affordability(listings, mortgage, supply)

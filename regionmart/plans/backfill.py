@@ -97,7 +97,10 @@ def release_backfill(
     last_run: date = DEFAULT_RUN_DATE,
     rerun: bool = False,
 ) -> DataFrame:
-    """Replay the monthly runs that the warehouse lacks, or with `rerun` all, and list them."""
+    """Replay the monthly runs that the warehouse lacks, or with `rerun` all, and list them.
+
+    Each run sees only the rent files that had landed by its date, so later files never change it.
+    """
     backfill = RentBackfill(Warehouse(spark, location))
     run_dates = monthly_dates(first_run, last_run)
     backfill.replay(

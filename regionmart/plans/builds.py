@@ -125,7 +125,10 @@ def warehouse_build(
 
 @job
 def star_schema_build(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Build and store the star schema, and return its key checks."""
+    """Build and store the star schema, and return its key checks.
+
+    There is one row per table. The job fails if a key repeats or a month isn't in the dimension.
+    """
     warehouse = Warehouse(spark, location)
     build_star(warehouse, data_dir)
     return check_star_keys(warehouse)

@@ -145,7 +145,11 @@ def ingest_building_consents(
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Land each folder's newest consents release and return it in the raw table's columns."""
+    """Land each folder's newest consents release and return it in the raw table's columns.
+
+    The release must lie two to nine months before the run date. If its sheet is missing, no older
+    release stands in.
+    """
     run = IngestRun(Warehouse(spark, location), run_date, [CONSENTS]).land(data_dir)
     return run.rows(SOURCES[CONSENTS])
 
@@ -157,7 +161,11 @@ def ingest_rental_index(
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Land each folder's newest rent release and return it as long raw rows."""
+    """Land each folder's newest rent release and return it as long raw rows.
+
+    The release must lie two to nine months before the run date. Each row is one numeric cell, with
+    its place on the sheet.
+    """
     run = IngestRun(Warehouse(spark, location), run_date, [RENTS]).land(data_dir)
     return run.rows(SOURCES[RENTS])
 
@@ -169,7 +177,10 @@ def ingest_mortgage_rates(
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Land each folder's three rate workbooks and return one long table, each series by date."""
+    """Land each folder's three rate workbooks and return one long table, each series by date.
+
+    Each row is one filled cell beside a date. A missing file doesn't affect the other series.
+    """
     run = IngestRun(Warehouse(spark, location), run_date, [RATES]).land(data_dir)
     # Melting keeps the order, so the far fewer wide rows are sorted.
     in_order = run.dated_rate_rows().orderBy("folder_id", "series", "date", "row_idx")

@@ -152,7 +152,10 @@ def apply_restatements(facts: Table, changes: DataFrame) -> None:
 
 @job
 def ingest_listings(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load the API's pages into the raw listings table, setting bad pages and entries aside."""
+    """Load the API's pages into the raw listings table, setting bad pages and entries aside.
+
+    Each row is one entry with an integer id on a good page. A redelivered page counts once.
+    """
     responses = read_table(spark, data_dir, "listing_responses")
     return load_responses(Warehouse(spark, location), responses)
 
@@ -179,7 +182,11 @@ def listings_merge(
 def late_listing_restatement(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Store each month's facts as closed on time, restate them for late sightings, and list how."""
+    """Store each month's facts as closed on time, restate them for late sightings, and list how.
+
+    A month closes three days after its end. There is one row per region and month in which a late
+    sighting changes which sightings count.
+    """
     warehouse = Warehouse(spark, location)
     facts = closed_fact_table(warehouse)
     with cached(closed_and_final_facts(read_sightings(spark, data_dir))) as compared:

@@ -107,7 +107,11 @@ def monthly_run(
     location: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
 ) -> DataFrame:
-    """Take every folder from landed workbooks to a tested affordability mart, and return that."""
+    """Take every folder from landed workbooks to a tested affordability mart, and return that.
+
+    It ingests, loads, transforms and tests, in that order. Sums and matches never cross folders, an
+    unavailable source is skipped, and failed tests are recorded without removing rows.
+    """
     monthly = MonthlyJob(Warehouse(spark, location), data_dir, run_date)
     monthly.run()
     return monthly.result(Stage.TRANSFORM)

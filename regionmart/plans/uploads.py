@@ -74,7 +74,10 @@ def ingest_uploads(warehouse: Warehouse, uploads: DataFrame) -> DataFrame:
 
 @job
 def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """The typed cells of every readable upload; the others are quarantined with a reason."""
+    """The typed cells of every readable upload; the others are quarantined with a reason.
+
+    Each row is one cell that holds text, a number or a date; a formula gives its stored result.
+    """
     warehouse = Warehouse(spark, location)
     decoded = _decode(warehouse, read_table(spark, data_dir, "workbook_uploads"))
     warehouse.quarantine("unreadable_uploads", unreadable_uploads(decoded))
@@ -85,6 +88,9 @@ def workbook_decode(spark: SparkSession, data_dir: str, location: str | None = N
 def ingest_uploaded_workbooks(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Take all uploads from bytes to raw rows, replacing an earlier load, and report on each."""
+    """Take all uploads from bytes to raw rows, replacing an earlier load, and report on each.
+
+    An upload's status is 'unknown_source', 'unreadable', 'empty' or 'loaded'.
+    """
     uploads = read_table(spark, data_dir, "workbook_uploads")
     return ingest_uploads(Warehouse(spark, location), uploads)

@@ -192,7 +192,11 @@ def _measure_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def expectation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed data tests for the next load of the rent index, its updates and the listings."""
+    """Proposed data tests for the next load of the rent index, its updates and the listings.
+
+    Each row bounds one metric of one column, and tells how many past loads that rule would have
+    passed.
+    """
     return suggest_bounds(_measure_feeds(spark, data_dir))
 
 

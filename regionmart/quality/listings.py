@@ -114,7 +114,10 @@ def match_regions(sightings: DataFrame, rents: DataFrame) -> DataFrame:
 
 @job
 def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings feed's failures of each expectation, by month."""
+    """The listings feed's failures of each expectation, by month.
+
+    A redelivered sighting counts once, and one sighting can fail several rules.
+    """
     return validate_sightings(read_sightings(spark, data_dir))
 
 
@@ -126,5 +129,8 @@ def listing_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def region_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A mapping from the listings' region names to the rent index's, tolerating one typo."""
+    """A mapping from the listings' region names to the rent index's, tolerating one typo.
+
+    A name is 'exact', 'near' one rent region, 'ambiguous' between several, or has 'none'.
+    """
     return match_regions(read_sightings(spark, data_dir), STAGED_RENTS.read(spark, data_dir))

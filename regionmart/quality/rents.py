@@ -176,7 +176,10 @@ def rental_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def rental_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rent readings that don't fit their neighbouring months, such as slipped decimal points."""
+    """Rent readings that don't fit their neighbouring months, such as slipped decimal points.
+
+    A month is flagged above 1.25 or below 0.8 times the median of the three months on either side.
+    """
     return outliers(read_monthly_index(spark, data_dir))
 
 

@@ -51,7 +51,10 @@ ROW_LABELS = {
 
 @job
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The result of every declared test, passing ones included."""
+    """The result of every declared test, passing ones included.
+
+    Nulls are counted by row; repeated and unaccepted values are counted once each.
+    """
     return run_suite(read_models(spark, data_dir), WAREHOUSE_SUITE)
 
 

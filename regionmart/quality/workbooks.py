@@ -155,6 +155,10 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_freshness(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Whether each folder's sources are fresh, late, stale or missing on the run date."""
+    """Whether each folder's sources are fresh, late, stale or missing on the run date.
+
+    Data is fresh up to four months behind, late up to nine and stale beyond. Files without any
+    sheet rows don't count.
+    """
     files = read_table(spark, data_dir, "workbook_files")
     return freshness(files, read_table(spark, data_dir, "sheet_rows"), run_date)

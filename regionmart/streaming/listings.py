@@ -274,7 +274,10 @@ class ListingSpells(StreamJob):
 def stream_listing_ingest(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Ingest the API pages that have arrived, and return the ledger of their outcomes."""
+    """Ingest the API pages that have arrived, and return the ledger of their outcomes.
+
+    A page is 'loaded', an 'http_error' or a 'bad_body', and counts once however often it comes.
+    """
     arrivals = stream_table(spark, data_dir, "listing_responses")
     return ListingIngest(Warehouse(spark, location)).catch_up(arrivals)
 
@@ -292,7 +295,10 @@ def stream_fact_listings(
 def stream_weekly_listings(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Bring each region's weekly volume, price range and count of late sightings up to date."""
+    """Bring each region's weekly volume, price range and count of late sightings up to date.
+
+    A sighting is late if it arrives more than a week after its pull. It still counts.
+    """
     arrivals = stream_table(spark, data_dir, "listing_snapshots")
     return WeeklyFigures(Warehouse(spark, location)).catch_up(arrivals)
 
@@ -301,6 +307,9 @@ def stream_weekly_listings(
 def stream_listing_spells(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Bring each listing's unbroken spells on the market up to date."""
+    """Bring each listing's unbroken spells on the market up to date.
+
+    A pause of more than 25 days ends a spell, and a late sighting can join two.
+    """
     arrivals = stream_table(spark, data_dir, "listing_snapshots")
     return ListingSpells(Warehouse(spark, location)).catch_up(arrivals)

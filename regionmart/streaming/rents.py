@@ -218,7 +218,10 @@ class RentQuality(StreamJob):
 def stream_release_ingest(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Load the rent files that have landed, and describe the release now held for each folder."""
+    """Load the rent files that have landed, and describe the release now held for each folder.
+
+    A late older release, or a file without readings, changes nothing.
+    """
     read_sheet_rows = partial(read_table, spark, data_dir, "sheet_rows")
     arrivals = stream_table(spark, data_dir, "workbook_files")
     return ReleaseIngest(Warehouse(spark, location), read_sheet_rows).catch_up(arrivals)
@@ -228,7 +231,10 @@ def stream_release_ingest(
 def stream_affordability(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """Bring affordability and supply pressure up to date with the rent updates that have come."""
+    """Bring affordability and supply pressure up to date with the rent updates that have come.
+
+    The newest release of each region and month wins, whatever the order of arrival.
+    """
     mortgage, consents = fact_mortgage(spark, data_dir), STAGED_CONSENTS.read(spark, data_dir)
     arrivals = stream_table(spark, data_dir, "rental_updates")
     return LiveAffordability(Warehouse(spark, location), mortgage, consents).catch_up(arrivals)

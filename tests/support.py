@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -32,6 +32,11 @@ def stopping(owner: type, method: str) -> Iterator[None]:
         yield
 
 
+def losing_cached_rows() -> AbstractContextManager:
+    """Let nothing stay cached, as if each executor were lost as soon as it held a block."""
+    return mock.patch("pyspark.sql.classic.dataframe.DataFrame.persist")
+
+
 def sample_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

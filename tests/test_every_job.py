@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import inspect
+import re
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from pathlib import Path
 
 import pytest
 from pyspark import inheritable_thread_target
@@ -19,6 +21,7 @@ JOBS = {
     for name, job in all_jobs().items()
     if all(p.default is not p.empty for p in list(inspect.signature(job).parameters.values())[2:])
 }
+DOCUMENTATION = Path(__file__).parents[1] / "docs" / "jobs.md"
 UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 # On tables this small a job mostly waits for its plans, so several are run at a time.
@@ -28,7 +31,7 @@ JOBS_AT_A_TIME = 5
 @dataclass
 class Run:
     data_dir: str
-    columns: list[str]
+    types: dict[str, str]
     rows: list
     plan: str
 
@@ -40,7 +43,7 @@ def runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future[Run
 
     def run(name: str) -> Run:
         result = JOBS[name](spark, data_dir)
-        return Run(data_dir, result.columns, result.collect(), physical_plan(result))
+        return Run(data_dir, dict(result.dtypes), result.collect(), physical_plan(result))
 
     cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
     selected = dict.fromkeys(case["name"] for case in cases if case["runs"] == request.param)
@@ -53,10 +56,19 @@ def runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future[Run
 def test_result_is_as_its_sql_states(runs, name):
     run = runs[name].result()
     columns, expected = specified_rows(name, run.data_dir)
-    assert run.columns == columns
+    assert list(run.types) == columns
     assert_same_rows(run.rows, expected)
 
 
+@pytest.mark.skipif(not DOCUMENTATION.exists(), reason="The documentation isn't in this copy.")
+@pytest.mark.parametrize("name", JOBS)
+def test_columns_are_as_documented(runs, name):
+    text = DOCUMENTATION.read_text(encoding="utf-8")
+    documented = re.search(rf"### {name}\n[^#]*Returns: `([^`]*)`", text)[1]
+    columns = [tuple(column.split()) for column in documented.split(",")]
+    assert list(runs[name].result().types.items()) == columns
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_plan_has_no_unscalable_step(runs, name):
     plan = runs[name].result().plan

@@ -21,16 +21,20 @@ from tests.support import (
     data_folder,
     file_stamps,
     frame,
+    losing_cached_rows,
 )
 
-STREAMS = [
+CACHING_UNSEEN_ROWS = [
     (listings.stream_listing_ingest, listings.ListingIngest, "listing_responses"),
+    (listings.stream_listing_spells, listings.ListingSpells, "listing_snapshots"),
+    (rents.stream_rental_quality, rents.RentQuality, "rental_updates"),
+]
+STREAMS = [
+    *CACHING_UNSEEN_ROWS,
     (listings.stream_fact_listings, listings.ListingFacts, "listing_snapshots"),
     (listings.stream_weekly_listings, listings.WeeklyFigures, "listing_snapshots"),
-    (listings.stream_listing_spells, listings.ListingSpells, "listing_snapshots"),
     (rents.stream_release_ingest, rents.ReleaseIngest, "workbook_files"),
     (rents.stream_affordability, rents.LiveAffordability, "rental_updates"),
-    (rents.stream_rental_quality, rents.RentQuality, "rental_updates"),
 ]
 
 
@@ -62,6 +66,21 @@ def test_shuffled_arrivals_and_a_restart_change_nothing(
     assert_as_specified(job(spark, data_dir, warehouse.location), job.__name__, data_dir)
 
 
+@pytest.mark.parametrize(("job", "stream", "table"), CACHING_UNSEEN_ROWS)
+def test_a_replay_survives_losing_its_cache_between_writes(
+    spark, warehouse, odd_rows, odd_dir, job, stream, table
+):
+    def in_turn(_, *actions) -> list:
+        return [action() for action in actions]
+
+    running = stream(warehouse)
+    with losing_cached_rows(), mock.patch(f"{stream.__module__}.run_together", in_turn):
+        for batch_id in (0, 1, 1):
+            batch = frame(spark, table, odd_rows[table][batch_id::2])
+            running.process(running.prepare(batch), batch_id)
+    assert_as_specified(running.result(), job.__name__, odd_dir)
+
+
 def test_a_running_stream_keeps_the_fact_current(spark, warehouse, tmp_path):
     data_dir = data_folder(tmp_path / "data", listing_snapshots=[sighting(1, 1, "2024-01-01")])
     facts = listings.ListingFacts(warehouse)
