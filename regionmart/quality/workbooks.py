@@ -44,7 +44,7 @@ def profile_sheets(sheet_rows: DataFrame) -> DataFrame:
         return F.slice(F.sort_array(openings), 1, PREVIEW_ROWS)
 
     def all_columns(column_sets: str) -> Column:
-        return F.array_distinct(F.flatten(F.collect_list(column_sets)))
+        return F.array_distinct(F.flatten(F.collect_set(column_sets)))
 
     stretches = rows.groupBy("file_id", "sheet", "stretch").agg(
         F.count("*").alias("stored_rows"),
