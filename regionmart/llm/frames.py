@@ -57,7 +57,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def uniform(*keys: Column) -> Column:
+def uniform(*keys: Column | str) -> Column:
     """A number strictly between 0 and 1 that the keys decide, so that a retry draws it again."""
     return (F.shiftrightunsigned(F.xxhash64(*keys), 12) + 0.5) / float(2**52)
 

@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regionmart.llm.embedding_dedup import near_duplicate_vectors
 from regionmart.llm.exact_dedup import exact_duplicates
 from regionmart.llm.frames import stored, whole_text
+from regionmart.llm.jaccard_join import jaccard_join
+from regionmart.llm.licenses import scan_licenses
+from regionmart.llm.mixing import mix
 from regionmart.llm.packing import balance_steps, pack_documents
+from regionmart.llm.repeated_spans import remove_repeats
 from regionmart.llm.sharding import assign_shards, shard_of
 from regionmart.llm.tables import read_corpus_table, tokenizer_file
 from regionmart.llm.token_counts import count_tokens, read_vocabulary
+from regionmart.llm.topics import with_topics
+from regionmart.llm.toxicity import labelled_examples, score_toxicity
 
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SHARDS = 8
 
+# Half of the tokens are taken. Large sources are damped most, and topics least.
+MIX_TARGETS = {"topic": 0.9, "lang": 0.7, "source": 0.5}
+MIX_SHARE = 0.5
+
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document."""
@@ -24,6 +35,13 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its chance in the training mix, and tell whether it was drawn."""
+    docs = with_topics(read_corpus_table(spark, data_dir, "documents"))
+    sizes = stored(docs.select("doc_id", "source", "lang", "topic", "tokens"))
+    return mix(sizes, MIX_TARGETS, MIX_SHARE)
+
+
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which of those with the same text stays."""
     return exact_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("text_key")
@@ -41,6 +59,11 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return balance_steps(summed)
 
 
+def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies and its number of links."""
+    return jaccard_join(read_corpus_table(spark, data_dir, "documents")).drop("text_key")
+
+
 def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document in one of equal shards, and tell its shard if there were one more."""
     manifest = read_corpus_table(spark, data_dir, "documents").select(
@@ -51,3 +74,47 @@ def sharding(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     assigned = assign_shards(stored(manifest), [1] * SHARDS, ties=["text_crc32", "size"])
     return assigned.withColumn("grown_shard", shard_of(F.col("doc_id"), [1] * (SHARDS + 1)))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much of every document lies in long repeats, with a digest of what is left."""
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        _total_length(F.col("spans")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def _total_length(spans: Column) -> Column:
+    none = F.lit(0).cast("bigint")
+    return F.aggregate(spans, none, lambda total, span: total + span["end"] - span["start"])
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were kept for testing."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return score_toxicity(docs, training_examples(spark, data_dir)).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", "predicted", "evidence"
+    )
+
+
+def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled documents, without the quarter that is held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_is_held_out())
+    return labelled_examples(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every embedding its component of near duplicates and its number of links."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the licences that each document quotes."""
+    return scan_licenses(read_corpus_table(spark, data_dir, "documents"))
