@@ -4,21 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import array_median, ratio
 from regionmart.functions.text import as_date, as_number, date_sql
+from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
 from regionmart.operators.columns import stack, with_parsed
 from regionmart.sources.tables import read_table
 from regionmart.storage.scratch import checkpointed
 
-# How many of the latest loads the bounds are learnt from; older ones describe a market long gone.
-RECENT_LOADS = 12
+# A metric's level is the median of so many loads, which follows a trend but not one bad load.
+LEVEL_LOADS = 3
 
-# Bounds lie this many standard deviations from the median.
+# A date with less than this share of a feed's usual rows is taken to be mistyped, and no load.
+STRAY_SHARE = 0.05
+
+# Bounds lie this many standard deviations from the level.
 DEVIATIONS = 4.0
 
 # Volumes and values may always move by this share, however steady they have been.
@@ -36,9 +41,10 @@ WHOLE_ROW = "*"
 
 @dataclass(frozen=True)
 class Feed:
-    """A table, the SQL for the date of the load that a row came in, and the columns to watch."""
+    """A table, the column and SQL for the date of a row's load, and the columns to watch."""
 
     table: str
+    dated_by: str
     load: str
     numbers: Sequence[str]
     dates: Sequence[str] = ()
@@ -50,13 +56,22 @@ FEEDS = (
     # Raw rent rows don't say when they were loaded, so each month of readings counts as a load.
     Feed(
         "raw_rental_index",
+        "period",
         f"trunc({date_sql('period')}, 'month')",
         numbers=_RENT_NUMBERS,
         others=("region",),
     ),
-    Feed("rental_updates", "release_month", _RENT_NUMBERS, dates=("period",), others=("region",)),
+    Feed(
+        "rental_updates",
+        "release_month",
+        "release_month",
+        numbers=_RENT_NUMBERS,
+        dates=("period",),
+        others=("region",),
+    ),
     Feed(
         "listing_snapshots",
+        "seen_at",
         "trunc(CAST(seen_at AS DATE), 'week')",
         numbers=("asking_price", "bedrooms", "floor_area_sqm"),
         others=("region", "property_type", "price_method", "listed_on"),
@@ -65,7 +80,10 @@ FEEDS = (
 
 
 def measure_loads(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One row per load, column and metric, with the `value` measured and the load's `row_count`."""
+    """One row per load, column and metric, with the `value` measured and the load's `row_count`.
+
+    Rows whose date is missing or unreadable are measured too, under a null `load`.
+    """
     is_text = {name for name, kind in rows.dtypes if kind == "string"}
     typed = {name: as_number(name) if name in is_text else F.col(name) for name in feed.numbers}
     typed |= {name: as_date(name) for name in feed.dates}
@@ -90,59 +108,118 @@ def measure_loads(rows: DataFrame, feed: Feed) -> DataFrame:
     )
     return (
         with_parsed(rows, load=F.expr(feed.load))
-        .where("load IS NOT NULL")
         .withColumns({f"typed_{name}": value for name, value in typed.items()})
         .groupBy("load")
         .agg(size.alias("row_count"), F.array(*listed).alias("measures"))
-        .select(F.lit(feed.table).alias("table_name"), "load", "row_count", F.inline("measures"))
+        .withColumns({"table_name": F.lit(feed.table), "dated_by": F.lit(feed.dated_by)})
+        .select("table_name", "dated_by", "load", "row_count", F.inline("measures"))
+    )
+
+
+def feed_states(measured: DataFrame, run_date: date) -> DataFrame:
+    """A row per feed: its `newest` load on the run date, and the rows that are in none up to it.
+
+    Those are the `undated_rows` and the `later_rows`, such as ones with a mistyped year.
+    """
+    feed, load, size = Window.partitionBy("table_name"), F.col("load"), F.col("row_count")
+    due = F.when(load <= F.lit(run_date), size)
+    usual = F.percentile(due, 0.5, size).over(feed)
+    return (
+        measured.where("metric = 'row_count'")
+        .withColumn("is_load", due >= STRAY_SHARE * usual)
+        .withColumn("newest", F.max(F.when(F.col("is_load"), load)).over(feed))
+        .withColumn("is_past", (load <= F.col("newest")).eqNullSafe(True))
+        .groupBy("table_name", "dated_by", "newest")
+        .agg(
+            F.count_if("is_past").cast("int").alias("loads"),
+            F.sum(F.expr("if(load IS NULL, row_count, 0)")).alias("undated_rows"),
+            F.sum(F.expr("if(load IS NULL OR is_past, 0, row_count)")).alias("later_rows"),
+        )
     )
 
 
+def _stray_counts(states: DataFrame) -> DataFrame:
+    named = states.withColumnsRenamed({"dated_by": "column_name", "newest": "load"})
+    kept = ["table_name", "column_name", "load", "loads"]
+    counts = named.unpivot(kept, ["undated_rows", "later_rows"], "metric", "value")
+    return counts.withColumn("value", F.col("value").cast("double"))
+
+
 def _margin() -> Column:
-    """How far from the `centre` of its recent `values` a metric may lie in loads of that `size`."""
-    centre, size = F.col("centre"), F.col("size")
-    offsets = F.sort_array(F.transform("values", lambda value: F.abs(value - centre)))
+    """How far from its `centre` a metric may lie, given its `usual_step` and the load's size."""
+    centre, size = F.col("centre"), F.col("row_count")
     # Even a perfectly steady feed varies by chance, the more so the smaller its loads are.
     chance = F.coalesce(
         F.when(_is_rate(), F.sqrt((centre * (1 - centre) + 1 / size) / size)),
         F.when(F.col("metric") == "row_count", F.sqrt(centre)),
     )
-    # Whole numbers, such as bedrooms, can't move by less than one.
-    one_step = F.when(~_is_rate() & F.forall("values", lambda value: value == F.rint(value)), 1.0)
     return F.greatest(
-        DEVIATIONS * MAD_TO_DEVIATION * array_median(offsets),
+        DEVIATIONS * MAD_TO_DEVIATION * F.col("usual_step") * _step_unit(centre),
         DEVIATIONS * chance,
         MIN_RELATIVE_MARGIN * F.abs(centre),
-        one_step,
+        # Whole numbers, such as bedrooms, can't move by less than one.
+        F.when(~_is_rate() & F.col("is_whole"), 1.0),
     )
 
 
-def _bounds_after_each_load(measured: DataFrame, recent_loads: int) -> DataFrame:
-    """The bounds that each load and those before it suggest, and the `next_value` that came."""
+def _step_unit(level: Column) -> Column:
+    """Rates move in points, and all else in shares of its level, which keeps old steps of use."""
+    return F.when(_is_rate(), 1.0).otherwise(F.abs(level))
+
+
+def _bounds_after_each_load(measured: DataFrame) -> DataFrame:
+    """The bounds that each load and all before it suggest, and the `next_value` that came.
+
+    They lie around the current level, as far as past loads lay from the level that preceded them.
+    """
     order = Window.partitionBy(*TEST_KEY).orderBy("load")
-    recent = order.rowsBetween(1 - recent_loads, 0)
-    centre, margin = F.col("centre"), F.col("margin")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    value, centre, margin = F.col("value"), F.col("centre"), F.col("margin")
+    level = array_median(F.sort_array("latest"))
+    step = ratio(F.abs(value - F.col("expected")), _step_unit(F.col("expected")))
     return (
         measured.where("value IS NOT NULL")
+        .withColumn("latest", F.collect_list(value).over(order.rowsBetween(1 - LEVEL_LOADS, 0)))
+        .withColumns({"centre": level, "expected": F.lag(level).over(order)})
         .withColumns(
             {
-                "values": F.sort_array(F.collect_list("value").over(recent)),
-                "size": F.avg("row_count").over(recent),
-                "next_value": F.lead("value").over(order),
+                "usual_step": F.percentile_approx(step, 0.5, 1_000).over(so_far),
+                "is_whole": F.every(value == F.rint(value)).over(so_far),
+                "lowest": F.min(value).over(so_far),
+                "next_value": F.lead(value).over(order),
             }
         )
-        .withColumn("centre", array_median(F.col("values")))
         .withColumn("margin", _margin())
         .withColumns(
             {
-                "lower_bound": F.greatest(centre - margin, F.when(F.array_min("values") >= 0, 0.0)),
+                "lower_bound": F.greatest(centre - margin, F.when(F.col("lowest") >= 0, 0.0)),
                 "upper_bound": F.least(centre + margin, F.when(_is_rate(), 1.0)),
             }
         )
     )
 
 
-def suggest_bounds(measured: DataFrame, recent_loads: int = RECENT_LOADS) -> DataFrame:
+def _wording(lower: Column, upper: Column) -> Column:
+    return F.format_string("%s(%s) between %.7g and %.7g", "metric", "column_name", lower, upper)
+
+
+def suggest_stray_bounds(states: DataFrame) -> DataFrame:
+    """Bounds on a table's rows outside all loads, to which the next load may add a usual share."""
+    added = F.col("value") / F.greatest("loads", F.lit(1))
+    lower, upper = F.lit(0.0), F.col("value") + added + DEVIATIONS * F.sqrt(added)
+    return _stray_counts(states).select(
+        *TEST_KEY,
+        _wording(lower, upper).alias("proposed_test"),
+        lower.alias("lower_bound"),
+        upper.alias("upper_bound"),
+        F.col("value").alias("typical_value"),
+        F.col("load").alias("last_load"),
+        F.col("loads").alias("loads_learnt_from"),
+        F.lit(0).alias("loads_backtested"),
+    )
+
+
+def suggest_bounds(measured: DataFrame) -> DataFrame:
     """Bounds on each metric for the next load, and how the same rule has fared on past loads.
 
     Every past load is tested against the bounds learnt from the loads before it, so the share that
@@ -153,17 +230,16 @@ def suggest_bounds(measured: DataFrame, recent_loads: int = RECENT_LOADS) -> Dat
         return F.max_by(value, "load")
 
     lower, upper, tested = newest("lower_bound"), newest("upper_bound"), F.count("next_value")
-    wording = F.format_string("%s(%s) between %.7g and %.7g", "metric", "column_name", lower, upper)
     return (
-        _bounds_after_each_load(measured, recent_loads)
+        _bounds_after_each_load(measured)
         .groupBy(*TEST_KEY)
         .agg(
-            wording.alias("proposed_test"),
+            _wording(lower, upper).alias("proposed_test"),
             lower.alias("lower_bound"),
             upper.alias("upper_bound"),
             newest("centre").alias("typical_value"),
             F.max("load").alias("last_load"),
-            newest(F.size("values")).alias("loads_learnt_from"),
+            F.count("*").cast("int").alias("loads_learnt_from"),
             tested.alias("loads_backtested"),
             ratio(F.count_if(_within_bounds("next_value")), tested).alias("backtest_pass_rate"),
         )
@@ -186,24 +262,45 @@ def _within_bounds(value: str) -> Column:
     return F.col(value).between(F.col("lower_bound"), F.col("upper_bound"))
 
 
-def _measure_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stack(measure_loads(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS)
+def _measure_feeds(
+    spark: SparkSession, data_dir: str, run_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The measures of all loads, each with its feed's `newest`, and the `feed_states`."""
+    feeds = (measure_loads(read_table(spark, data_dir, feed.table), feed) for feed in FEEDS)
+    measured = checkpointed(stack(feeds))
+    states = feed_states(measured, run_date)
+    return measured.join(F.broadcast(states.select("table_name", "newest")), "table_name"), states
 
 
 @job
-def expectation_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+def expectation_suggestions(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
     """Proposed data tests for the next load of the rent index, its updates and the listings.
 
-    Each row bounds one metric of one column, and tells how many past loads that rule would have
-    passed.
+    Each row bounds one metric of one column, learnt from all loads up to the run date, and tells
+    how many of them that rule would have passed.
     """
-    return suggest_bounds(_measure_feeds(spark, data_dir))
+    measured, states = _measure_feeds(spark, data_dir, run_date)
+    return stack([suggest_bounds(measured.where("load <= newest")), suggest_stray_bounds(states)])
 
 
 @job
-def latest_load_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test each feed's newest load against the bounds learnt from the loads before it."""
-    newest = F.max("load").over(Window.partitionBy("table_name"))
-    measured = checkpointed(_measure_feeds(spark, data_dir).withColumn("newest", newest))
+def latest_load_check(
+    spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, stray_rows: int = 0
+) -> DataFrame:
+    """Test each feed's newest load on the run date against bounds learnt from all earlier loads.
+
+    Rows without a readable date, and rows dated after that load, may belong to it for all that can
+    be told. More than `stray_rows` of either kind fail a test of their own.
+    """
+    measured, states = _measure_feeds(spark, data_dir, run_date)
     bounds = suggest_bounds(measured.where("load < newest"))
-    return check_loads(measured.where("load = newest").drop("newest", "row_count"), bounds)
+    tested = measured.where("load = newest").select(*TEST_KEY, "load", "value")
+    strays = (
+        _stray_counts(states)
+        .drop("loads")
+        .withColumns({"lower_bound": F.lit(0.0), "upper_bound": F.lit(float(stray_rows))})
+        .withColumn("passed", _within_bounds("value"))
+    )
+    return stack([check_loads(tested, bounds), strays])

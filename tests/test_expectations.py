@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from regionmart.quality.expectations import expectation_suggestions, latest_load_check
-from tests.builders import rent
+from tests.builders import day, rent
 from tests.support import data_folder, sample_dir
 
 
@@ -35,10 +35,41 @@ def load(month: int, size: int = 200, scale: float = 1, unnamed: int = 2, marks:
 def test_the_newest_load_fails_just_the_tests_for_what_changed(spark, tmp_path, change, failing):
     rows = [row for month in range(1, 12) for row in load(month)] + load(12, **change)
     results = latest_load_check(spark, data_folder(tmp_path, raw_rental_index=rows)).collect()
-    assert len(results) == 12
+    assert len(results) == 14
     assert {f"{row.column_name} {row.metric}" for row in results if not row.passed} == failing
 
 
+def failures(results) -> dict[str, float]:
+    return {f"{row.column_name} {row.metric}": row.value for row in results if not row.passed}
+
+
+def test_a_load_whose_dates_are_unreadable_fails(spark, tmp_path):
+    broken = [rent(f"Region {n}", "28/12/2024" if n else None, 1000) for n in range(200)]
+    data_dir = data_folder(tmp_path, raw_rental_index=sum(map(load, range(1, 12)), broken))
+    assert failures(latest_load_check(spark, data_dir).collect()) == {"period undated_rows": 200}
+    assert failures(latest_load_check(spark, data_dir, stray_rows=200).collect()) == {}
+
+
+def test_mistyped_dates_are_reported_and_do_not_hide_the_real_load(spark, tmp_path):
+    strays = [rent("Region 1", period, 1000) for period in ("2204-12-28", "2025-12-28")]
+    rows = sum(map(load, range(1, 12)), load(12, scale=10) + strays)
+    results = latest_load_check(spark, data_folder(tmp_path, raw_rental_index=rows)).collect()
+    assert {row.load for row in results} == {day("2024-12-01")}
+    assert failures(results)["period later_rows"] == 2
+    assert "rental_price_index median" in failures(results)
+
+
+def test_bounds_are_learnt_from_all_loads_and_follow_a_trend(spark, tmp_path):
+    periods = [f"{2020 + month // 12}-{month % 12 + 1:02}-28" for month in range(40)]
+    rows = [rent("North", period, 100 * 1.05**month) for month, period in enumerate(periods)]
+    data_dir = data_folder(tmp_path, raw_rental_index=rows + [rent("North", "soon", 1)] * 40)
+    suggested = {row[1:3]: row for row in expectation_suggestions(spark, data_dir).collect()}
+    median = suggested["rental_price_index", "median"]
+    assert (median.loads_learnt_from, median.backtest_pass_rate) == (40, 1)
+    assert median.typical_value == pytest.approx(100 * 1.05**38)
+    assert suggested["period", "undated_rows"].upper_bound == 40 + 1 + 4
+
+
 def test_suggested_bounds_would_have_passed_most_past_loads(spark):
     suggested = expectation_suggestions(spark, sample_dir("sf0.01")).toPandas()
     assert suggested.table_name.nunique() == 3
