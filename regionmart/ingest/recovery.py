@@ -1,8 +1,8 @@
 """Recovering workbooks whose sheet was renamed, header moved or columns retitled.
 
-A table is recognised by what its header row holds, wherever that row is. It is then laid out again
-as published, so that the ordinary cleaner, with all its rules, can read it. The archive is scanned
-twice: once for rows that could be headers, and once for the rows of the displaced tables.
+A table is recognised by what its header row holds, wherever that row is; a narrow one, whose few
+titles prove little, also by the numbers under them. It is then laid out again as published, so that
+the ordinary cleaner, with all its rules, can read it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,10 @@ from regionmart.storage.scratch import checkpointed
 from regionmart.vocabulary import CONSENTS, RATES, RENTS, TERMS
 
 CHANGES = ("sheet_renamed", "header_moved", "columns_retitled")
+NO_TABLE, NO_ROWS = "no_table_found", "no_readable_rows"
+
+# A narrow table must show a number within so many rows of its header.
+BODY_REACH = 5
 
 # What a title must hold to be taken for each consents column; the first match counts.
 CONSENT_KEYWORDS = {
@@ -35,8 +39,8 @@ CONSENT_KEYWORDS = {
     "all_dwellings": r"^\s*(all|total)(?![a-z])",
 }
 
-# A column of rates is headed by a dotted series code or by its term.
-RATE_TITLE_PATTERN = rf"^\s*+([a-z]\w*+(\.\w++)++|{'|'.join(TERMS)})\s*+$"
+# A column of a rate table is headed by a dotted series code, by its term or by "date".
+RATE_TITLE_PATTERN = rf"^\s*+([a-z]\w*+(\.\w++)++|date|{'|'.join(TERMS)})\s*+$"
 
 
 def _holds(text: Column, pattern: str) -> Column:
@@ -49,7 +53,8 @@ class Signature:
     """How the header row of a table that belongs at `place` is recognised.
 
     `titles` maps each published title to the pattern of its variants, and `spelling` is how the
-    cleaner compares titles. A wide table is known by its `data_titles`, such as months, instead.
+    cleaner compares titles. A wide table is known by its `data_titles`, such as months, too.
+    A row that names `sure_score` columns needs no look at the rows below it.
     """
 
     source: str
@@ -57,7 +62,7 @@ class Signature:
     titles: Mapping[str, str] = field(default_factory=dict)
     spelling: Callable[[Column], Column] = stripped
     data_titles: str | None = None
-    min_score: int = 3
+    sure_score: int = 3
 
     def is_renamed(self) -> Column:
         return F.col("sheet") != self.place.sheet
@@ -67,11 +72,12 @@ class Signature:
 
     def score(self) -> Column:
         """How many different columns of the table a row names."""
-        if self.data_titles:
-            named = F.filter("cells", lambda text: _holds(text, self.data_titles))
-        else:
-            named = F.array_compact(F.transform("cells", self.published_title))
-        return F.size(F.array_distinct(named))
+        return F.size(F.array_distinct(F.array_compact(F.transform("cells", self.column_named))))
+
+    def column_named(self, text: Column) -> Column:
+        if not self.data_titles:
+            return self.published_title(text)
+        return F.when(_holds(text, self.data_titles), text).otherwise(self.published_title(text))
 
     def published_title(self, text: Column) -> Column:
         """The published title that a cell is a variant of; null for other cells."""
@@ -111,7 +117,7 @@ SIGNATURES = (
             rates.LABEL_HEADER: r"^\s*(series|(series\s*)?(description|name|label|term))\s*$",
         },
         spelling=lambda title: title,
-        min_score=2,
+        sure_score=2,
     ),
 )
 
@@ -123,7 +129,7 @@ def _by_signature(value: Callable[[Signature], Column | str | int]) -> Column:
 
 
 def recognised_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The rows that fit a `signature` of their file's source, with their `score`."""
+    """The rows that fit a `signature` of their file's source, with `score` and `doubt`."""
     middle = (F.size("cells") / 2).cast("int")
     left, right = (grid.cell(middle + step).rlike(NUMBER_PATTERN) for step in (0, 1))
     # Lone titles and runs of numbers, which are most rows, are ruled out before the join.
@@ -134,13 +140,33 @@ def recognised_headers(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
         .where(F.col("source") == _by_signature(lambda each: each.source))
     )
     scored = with_parsed(candidates, score=_by_signature(lambda each: each.score()))
-    return scored.where(F.col("score") >= _by_signature(lambda each: each.min_score))
+    doubt = F.greatest(_by_signature(lambda each: each.sure_score) - F.col("score"), F.lit(0))
+    return scored.where("score > 0").withColumn("doubt", doubt)
+
+
+def confirmed_headers(sheet_rows: DataFrame, headers: DataFrame) -> DataFrame:
+    """The sure headers, and for a table without one, the doubtful ones that have numbers below."""
+    sure = headers.where("doubt = 0")
+    below = sheet_rows.selectExpr("file_id", "sheet", "bigint(row_idx) AS below", "cells AS body")
+    # The first column names the rows, so only the others count.
+    has_number = F.exists(
+        F.slice(F.arrays_zip("cells", "body"), 2, F.size("cells")),
+        lambda column: column["cells"].isNotNull() & column["body"].rlike(NUMBER_PATTERN),
+    )
+    confirmed = (
+        headers.join(sure, ["file_id", "signature"], "left_anti")
+        .withColumn("step", each_of(range(1, BODY_REACH + 1)))
+        .withColumn("below", F.col("row_idx").cast("bigint") + F.col("step"))
+        .join(below, ["file_id", "sheet", "below"])
+        .where(has_number)
+    )
+    return sure.unionByName(confirmed.select(*sure.columns))
 
 
 def locate_tables(headers: DataFrame) -> DataFrame:
     """The header row of each file's table of each signature.
 
-    The published place wins if a header is there; else the earliest header of the best sheet does.
+    The published place wins if a header is there; else the best sheet's first sure one does.
     """
     placed = headers.withColumns(
         {
@@ -152,8 +178,8 @@ def locate_tables(headers: DataFrame) -> DataFrame:
     traits = ("sheet_renamed", "misfit", "sheet_pos", "header_moved")
     return (
         placed.groupBy("file_id", "signature", "sheet")
-        .agg(F.min(F.struct("is_elsewhere", "row_idx", *traits, "cells")).alias("earliest"))
-        .select("file_id", "signature", "sheet", "earliest.*")
+        .agg(F.min(F.struct("is_elsewhere", "doubt", "row_idx", *traits, "cells")).alias("first"))
+        .select("file_id", "signature", "sheet", "first.*")
         .groupBy("file_id", "signature")
         .agg(F.min(F.struct("is_elsewhere", *traits, "sheet", "row_idx", "cells")).alias("best"))
         .select("file_id", "signature", "best.*")
@@ -177,9 +203,10 @@ def with_mended_header(tables: DataFrame) -> DataFrame:
     return tables.withColumn("header", F.zip_with("cells", "titles", mended))
 
 
-def displaced_tables(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """All located tables of the files in which any isn't as published, and the file's `changes`."""
-    tables = with_mended_header(locate_tables(recognised_headers(sheet_rows, files)))
+def found_tables(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """All located tables with their file's `changes`, which are empty if it is as published."""
+    headers = checkpointed(recognised_headers(sheet_rows, files))
+    tables = with_mended_header(locate_tables(confirmed_headers(sheet_rows, headers)))
     in_file = Window.partitionBy("file_id")
     changes = F.concat_ws(",", *(F.when(F.bool_or(name).over(in_file), name) for name in CHANGES))
     published_row = _by_signature(lambda each: each.place.header_row)
@@ -194,7 +221,6 @@ def displaced_tables(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
             "header",
             changes.alias("changes"),
         )
-        .where("changes != ''")
     )
 
 
@@ -214,27 +240,50 @@ def as_published(sheet_rows: DataFrame, tables: DataFrame) -> DataFrame:
 
 
 def recover(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The cleaned rows of the displaced tables, with their own `row_idx` and what had changed."""
-    tables = checkpointed(displaced_tables(sheet_rows, files))
-    restored = checkpointed(as_published(sheet_rows, tables))
+    """The cleaned rows of the displaced tables, with their own `row_idx` and what had changed.
+
+    A file whose table isn't found, or is displaced and gives no rows, has one row with a `problem`.
+    """
+    tables = checkpointed(found_tables(sheet_rows, files))
+    is_displaced = F.col("changes") != ""
+    restored = checkpointed(as_published(sheet_rows, tables.where(is_displaced)))
 
     def cleaned(source: Source) -> DataFrame:
         found = tables.where(F.col("published_sheet") == source.place.sheet).select(
-            F.lit(source.name).alias("source"), "file_id", "changes", "found_sheet", "found_row"
+            "file_id", "changes", "found_sheet", "found_row"
+        )
+        rows = source.clean(restored, found.where(is_displaced).select("file_id"))
+        problem = F.when(F.isnull("changes"), NO_TABLE).when(F.isnull("row_idx"), NO_ROWS)
+        troubled = (
+            files.where(F.col("source") == source.name)
+            .join(found, "file_id", "left")
+            .where(~is_displaced.eqNullSafe(False))
+            .select("source", *found.columns)
+        )
+        unread = troubled.join(rows.select("file_id").distinct(), "file_id", "left_anti")
+        return (
+            stack([troubled.join(rows, "file_id"), unread])
+            .withColumnRenamed("date", "period")
+            .withColumns(
+                {
+                    "problem": problem,
+                    "row_idx": F.col("row_idx") - source.place.header_row + F.col("found_row"),
+                    "period": F.col("period").cast("string"),
+                }
+            )
         )
-        row_idx = F.col("row_idx") - source.place.header_row + F.col("found_row")
-        rows = source.clean(restored, found).withColumn("row_idx", row_idx)
-        rows = rows.withColumnRenamed("date", "period")
-        return rows.withColumn("period", F.col("period").cast("string"))
 
-    return stack(map(cleaned, SOURCES.values()))
+    recovered = stack(map(cleaned, SOURCES.values()))
+    leading = ["source", "file_id", "problem"]
+    return recovered.select(*leading, *recovered.drop(*leading).columns)
 
 
 @job
 def sheet_layout_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows of every landed workbook that the ordinary cleaners would misread.
 
-    A row has its source's raw columns, with a rate's date as `period`, and nulls in the others.
+    A row has its source's raw columns, with a rate's date as `period`, and nulls in the others. A
+    workbook that can't be recovered is listed with its `problem`.
     """
     return recover(
         read_table(spark, data_dir, "sheet_rows"), read_table(spark, data_dir, "workbook_files")

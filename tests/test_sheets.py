@@ -181,7 +181,7 @@ def test_recovery_gives_back_what_a_sheet_held_before_it_was_displaced(spark, tm
     assert_same_rows(
         recovery.sheet_layout_recovery(spark, data_dir).selectExpr(
             "file_id",
-            "changes",
+            "coalesce(problem, changes)",
             "row_idx",
             "period",
             "concat_ws(' ', houses, all_dwellings, value, annual_change, rental_price_index)",
@@ -190,6 +190,7 @@ def test_recovery_gives_back_what_a_sheet_held_before_it_was_displaced(spark, tm
             (2, "sheet_renamed,header_moved", 5, "2024", "4 10 7"),
             (3, "columns_retitled", 7, "2024", "4 10 7"),
             (5, "header_moved,columns_retitled", 13, JANUARY, "3 990.0"),
+            (6, "no_table_found", None, None, ""),
         ],
     )
 
@@ -223,3 +224,32 @@ def test_recovery_finds_the_rates_and_definitions_that_detection_misses(spark):
             (5, "columns_retitled", 5, JANUARY, "1 year", "6.5"),
         ],
     )
+
+
+def test_recovery_knows_narrow_tables_by_their_body_and_lists_what_it_cannot_read(spark):
+    cover = [["Published", "2024-03-15"], ["By", "the ministry"]]
+    books = [
+        sheet(1, "Rents", [[None, "Annual Change", JANUARY, FEBRUARY], ["N", "3", "10", "11"]], 9),
+        sheet(2, "Rents", [[None, "Annual Change", JANUARY], ["N", "3", "20"]], 9),
+        sheet(3, "Rents", cover) + sheet(3, "Rents", [["Region", JANUARY], ["N", "30"]], 12),
+        rent_sheet(4, [JANUARY], ["N", "3", "40"]),
+        sheet(5, "Rents", cover),
+        sheet(6, "Rents", [[None, "Annual Change", JANUARY, FEBRUARY], ["N", "..", ".."]], 9),
+        sheet(8, "Data", [["Date", "A"], [JANUARY, "6.5"]]),
+    ]
+    files = [landed_file(n, RATES if n == 8 else RENTS) for n in range(1, 9)]
+    recovered = recovery.recover(
+        frame(spark, "sheet_rows", sum(books, [])), frame(spark, "workbook_files", files)
+    )
+    assert_same_rows(
+        recovered.select("file_id", "problem", "period", "rental_price_index"),
+        [
+            (1, None, JANUARY, 10.0),
+            (1, None, FEBRUARY, 11.0),
+            (2, None, JANUARY, 20.0),
+            (3, None, JANUARY, 30.0),
+            (5, "no_table_found", None, None),
+            (6, "no_readable_rows", None, None),
+            (7, "no_table_found", None, None),
+        ],
+    )
