@@ -44,6 +44,8 @@ def repeat_index(sightings: DataFrame) -> DataFrame:
     """The monthly price level from the first prices of homes that were listed more than once.
 
     Each home, a chain of relistings, is a stratum of its own, so it is only compared with itself.
+    It counts if it has prices in two months or more. The index is 100 in the first month of the
+    largest set that such homes link, and null in months outside that set.
     """
     homes = connected_components(sightings.select("listing_id", "relisted_from"))
     first_prices = (
@@ -53,11 +55,11 @@ def repeat_index(sightings: DataFrame) -> DataFrame:
         .select("listing_id", date_id_of("first.seen_at").alias("date_id"), "first.asking_price")
     )
     relisted = first_prices.join(homes.toDF("listing_id", "home"), "listing_id")
-    return _index_within(relisted, ["home"])
+    return _index_within(relisted, ["home"], sparse=True)
 
 
-def _index_within(prices: DataFrame, stratum: Sequence[str]) -> DataFrame:
-    effects = period_effects(prices, "date_id", stratum, F.log("asking_price"))
+def _index_within(prices: DataFrame, stratum: Sequence[str], sparse: bool = False) -> DataFrame:
+    effects = period_effects(prices, "date_id", stratum, F.log("asking_price"), sparse)
     return effects.selectExpr("date_id", "count AS prices", "100 * exp(effect) AS price_index")
 
 

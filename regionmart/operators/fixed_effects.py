@@ -18,11 +18,15 @@ _SYSTEM_SCHEMA = "period int, other int, overlap double, excess double"
 
 
 def period_effects(
-    rows: DataFrame, period: str, stratum: Sequence[str], value: Column
+    rows: DataFrame, period: str, stratum: Sequence[str], value: Column, sparse: bool = False
 ) -> DataFrame:
     """Each integer `period` with its `count` of rows and its `effect` relative to the earliest.
 
     The effect is null for a period that no chain of shared strata links to the earliest.
+
+    Where strata are `sparse`, that could be nearly all periods. Strata within one period are then
+    left out, and the base is the earliest of the largest linked set of periods. Of equally large
+    sets, that with most rows and then the latest is taken.
     """
     strata = (
         rows.groupBy(*stratum, F.col(period).alias("period"))
@@ -31,13 +35,14 @@ def period_effects(
         .agg(F.collect_list(F.struct("period", "size", "total")).alias("cells"))
     )
     system = (
-        strata.select("cells")
+        strata.where(F.size("cells") > int(sparse))
+        .select("cells")
         .mapInArrow(_system_builder(), _SYSTEM_SCHEMA)
         .groupBy("period", "other")
         .sum("overlap", "excess")
         .toArrow()
     )
-    periods, counts, effects = _solve(*(column.to_numpy() for column in system.columns))
+    periods, counts, effects = _solve(*(column.to_numpy() for column in system.columns), sparse)
     solved = pa.table(
         {
             period: pa.array(periods, pa.int32()),
@@ -72,19 +77,30 @@ def _system_builder() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def _solve(
-    period: np.ndarray, other: np.ndarray, overlap: np.ndarray, excess: np.ndarray
+    period: np.ndarray, other: np.ndarray, overlap: np.ndarray, excess: np.ndarray, sparse: bool
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     periods, row = np.unique(period, return_inverse=True)
     overlaps = np.zeros((len(periods), len(periods)))
     overlaps[row, np.searchsorted(periods, other)] = overlap
     counts = overlaps.sum(axis=1)
 
-    linked = np.arange(len(periods)) == 0
-    while not np.array_equal(reached := overlaps[linked].any(axis=0), linked):
-        linked = reached
+    sets = _linked_sets(overlaps)
+    sizes = zip(np.bincount(sets), np.rint(np.bincount(sets, counts)), range(len(sets)))
+    linked = sets == (max(sizes, default=[0])[-1] if sparse else 0)
     free = np.flatnonzero(linked)[1:]
 
     effects = np.where(linked, 0.0, np.nan)
     equations = (np.diag(counts) - overlaps)[np.ix_(free, free)]
     effects[free] = np.linalg.solve(equations, np.bincount(row, excess, len(periods))[free])
     return periods, counts, effects
+
+
+def _linked_sets(overlaps: np.ndarray) -> np.ndarray:
+    """For each period, the earliest that a chain of shared strata links it to."""
+    sets = np.full(len(overlaps), -1)
+    while (sets < 0).any():
+        linked = np.arange(len(sets)) == (first := sets.argmin())
+        while not np.array_equal(reached := overlaps[linked].any(axis=0), linked):
+            linked = reached
+        sets[linked] = first
+    return sets

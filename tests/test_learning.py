@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from regionmart.analytics.rents import rental_trends
 from regionmart.learning import forecast, pressure, prices, segments
 from regionmart.models.rent_series import INDEX, read_monthly_index
 from regionmart.models.sightings import read_sightings
@@ -64,6 +65,26 @@ def test_the_repeat_index_compares_each_relisted_home_with_itself(spark):
     )
 
 
+def test_homes_that_link_to_no_other_month_leave_the_repeat_index_alone(spark):
+    sightings = [
+        sighting(1, 1, "2024-01-01", 100),
+        sighting(2, 2, "2024-02-05", 110, relisted_from=1),
+        sighting(3, 3, "2022-01-03", 70, relisted_from=98),
+        sighting(4, 4, "2024-01-01", 70, relisted_from=99),
+        sighting(5, 5, "2023-01-02", 50),
+        sighting(6, 6, "2023-02-06", 500, relisted_from=5),
+    ]
+    assert_same_rows(
+        prices.repeat_index(frame(spark, "listing_snapshots", sightings)),
+        [(202301, 1, None), (202302, 1, None), (202401, 1, 100.0), (202402, 1, 110.0)],
+    )
+
+
+def test_the_smallest_samples_repeat_index_rests_on_linked_months(spark):
+    index = prices.repeat_listing_index(spark, sample_dir("sf0.001"))
+    assert index.where("price_index IS NOT NULL").count() > 2
+
+
 def test_valuations_beat_regional_medians_without_seeing_later_prices(spark, data_dir):
     expected = query(
         data_dir,
@@ -163,6 +184,19 @@ def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, dat
     )
 
 
+@pytest.mark.parametrize("year", [2022, 2023])
+def test_warnings_beat_assuming_no_change_in_earlier_years_too(spark, data_dir, year):
+    warnings = pressure.pressure_early_warning(spark, data_dir, year)
+    score, baseline = (
+        warnings.join(rental_trends(spark, data_dir), ["region", "date_id"])
+        .selectExpr(
+            "avg(pow(probability - int(outcome), 2))", "avg(int(outcome != (yoy_change_pct > 5)))"
+        )
+        .first()
+    )
+    assert score < baseline
+
+
 def test_forecasts_and_warnings_stay_in_range_despite_gaps_and_outliers(spark, odd_dir):
     forecasts = forecast.rental_forecast(spark, odd_dir).collect()
     assert forecasts and all(0 < row.forecast_index < math.inf for row in forecasts)
