@@ -36,14 +36,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     `outcome`, `page` and `total` are the response's. `reason` and `payload` are filled on the rows
     to be set aside. Redeliveries should have been removed first.
     """
-    typed, loose = _page_of("typed"), _page_of("loose")
+    typed, plain = _page_of("typed"), _page_of("plain")
     is_ok = F.col("http_status").eqNullSafe(200)
-    # An entry that isn't an object defeats the typed reading; such pages are read entry by entry.
+    all_have_ids = F.forall(typed["listings"], lambda entry: entry["listing_id"].isNotNull())
+    # An entry that isn't an object defeats the reading of a whole page, and one without an id is
+    # set aside as it came. Such pages are cut into their entries' texts, read by the same schema.
     pages = (
-        responses.withColumn("typed", F.when(is_ok, _read_body(ENTRY_TYPE)))
-        .withColumn("loose", F.when(is_ok & typed["listings"].isNull(), _read_body("variant")))
+        responses.withColumn("end_mark", F.xxhash64("body"))
+        .withColumn("typed", F.when(is_ok, _read_body(ENTRY_TYPE)))
+        .withColumn("plain", F.when(is_ok & ~all_have_ids.eqNullSafe(True), _read_body("string")))
         .withColumn(
-            "listings", F.coalesce(typed["listings"], F.transform(loose["listings"], _typed_entry))
+            "listings", F.coalesce(typed["listings"], F.transform(plain["listings"], _typed_entry))
         )
     )
     outcome = F.when(~is_ok, HTTP_ERROR).when(F.isnull("listings"), BAD_BODY).otherwise(LOADED)
@@ -52,12 +55,14 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "fetched_at",
         "http_status",
         "listings",
-        *(F.coalesce(typed[name], loose[name]).alias(name) for name in ("page", "total")),
+        plain["listings"].alias("texts"),
+        *(F.coalesce(typed[name], plain[name]).alias(name) for name in ("page", "total")),
         outcome.alias("outcome"),
         F.when(F.isnull("listings"), F.col("body")).alias("body"),
     ).select("*", F.posexplode_outer("listings").alias("entry_idx", "entry"))
 
     lacks_id = F.isnotnull("entry_idx") & F.isnull("entry.listing_id")
+    own_text = F.coalesce(F.get("texts", "entry_idx"), F.lit("null"))
     page_fault = F.nullif("outcome", F.lit(LOADED))
     return entries.select(
         "response_id",
@@ -68,7 +73,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "total",
         "outcome",
         F.when(lacks_id, NO_LISTING_ID).otherwise(page_fault).alias("reason"),
-        F.when(lacks_id, F.to_json("entry")).otherwise(F.col("body")).alias("payload"),
+        F.when(lacks_id, own_text).otherwise(F.col("body")).alias("payload"),
         "entry.listing_id",
         _text("entry.region").alias("region"),
         _text("entry.property_type").alias("property_type"),
@@ -86,25 +91,30 @@ def accepted_listings(entries: DataFrame) -> DataFrame:
 
 
 def rejected_entries(entries: DataFrame) -> DataFrame:
-    """Bad responses with their bodies, and entries without an id with their readable fields."""
+    """Bad responses with their bodies, and entries without an id with their own JSON."""
     return conform(entries.where("reason IS NOT NULL"), REJECT_SCHEMA)
 
 
 def _read_body(entry_type: str) -> Column:
-    """The body, followed by an end mark: on its own, text after the object would go unnoticed."""
-    marked = F.concat(F.lit("["), "body", F.lit(',{"is_end":true}]'))
-    fields = f"page bigint, total bigint, listings array<{entry_type}>, is_end boolean"
+    """The body, followed by an end mark: on its own, text after the object would go unnoticed.
+
+    The mark is the body's hash, so no body can supply its own.
+    """
+    marked = F.concat(F.lit("["), "body", F.format_string(',{"end_mark":%s}]', "end_mark"))
+    fields = f"page bigint, total bigint, listings array<{entry_type}>, end_mark bigint"
     return F.from_json(marked, f"array<struct<{fields}>>", STRICT_JSON)
 
 
 def _page_of(read_body: str) -> Column:
-    is_complete = (F.size(read_body) == 2) & F.get(read_body, 1)["is_end"]
-    return F.when(is_complete, F.get(read_body, 0))
+    is_whole = (F.size(read_body) == 2) & (F.get(read_body, 1)["end_mark"] == F.col("end_mark"))
+    return F.when(is_whole, F.get(read_body, 0))
 
 
-def _typed_entry(entry: Column) -> Column:
-    is_object = F.schema_of_variant(entry).startswith("OBJECT")
-    return F.when(is_object, F.from_json(F.to_json(entry), ENTRY_TYPE, STRICT_JSON))
+def _typed_entry(text: Column, place: Column) -> Column:
+    # A string that holds an object has the same text as the object, but no fields in the body.
+    path = F.format_string("$.listings[%s].listing_id", place)
+    is_object = F.call_function("get_json_object", F.col("body"), path).isNotNull()
+    return F.when(is_object, F.from_json(text, ENTRY_TYPE, STRICT_JSON))
 
 
 def _text(field: str) -> Column:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
+import pytest
+
 from regionmart.plans.listings import load_responses
-from regionmart.sources.listing_api import accepted_listings, parse_responses
+from regionmart.sources.listing_api import accepted_listings, parse_responses, rejected_entries
 from regionmart.storage.warehouse import Layer
 from tests.builders import day, response
 from tests.support import assert_same_rows, frame
 
 
-def test_an_ill_typed_field_is_null_and_spoils_nothing_else(spark):
+@pytest.mark.parametrize("neighbours", [[], [7], ['{"listing_id": 9}', None, [{"listing_id": 9}]]])
+def test_an_ill_typed_field_is_null_and_spoils_nothing_else(spark, neighbours):
     sound = {
         "listing_id": 1,
         "region": ' "Ōtā"\n',
@@ -22,7 +27,10 @@ def test_an_ill_typed_field_is_null_and_spoils_nothing_else(spark):
         sound,
         sound | {"bedrooms": "3", "price": {"amount": "on request", "method": "tender"}},
         sound | {"region": 7, "bedrooms": 2**31, "price": [1], "listed_on": "2025-02-30"},
-        {"bedrooms": 3.0, "listing_id": 1},
+        {"bedrooms": 3.0, "listing_id": 1, "price": {"amount": 500000.0, "method": True}},
+        {"listing_id": 1.0},
+        {"listing_id": 2**63},
+        *neighbours,
     ]
     parsed = parse_responses(frame(spark, "listing_responses", [response(1, entries)]))
     assert_same_rows(
@@ -42,6 +50,8 @@ def test_only_a_complete_object_with_a_listings_array_is_a_good_body(spark):
     outcomes = {
         ' {"listings": []}\n': "loaded",
         '{"page": "x", "listings": [7, null, [], {"listing_id": 1}]}': "loaded",
+        '{"listings": [7, {"listing_id": 1, "agent": {"a": 1, "a": 2}}]}': "loaded",
+        '{"listings": [{"listing_id": 1}]}, {"is_end": true, "end_mark": 0}] junk': "bad_body",
         '{"listings": [{"listing_id": 1}]': "bad_body",
         '{"listings": [{"listing_id": "x"}], "total"': "bad_body",
         '{"listings": []} trailing': "bad_body",
@@ -69,3 +79,10 @@ def test_bad_pages_and_entries_are_quarantined_once(spark, warehouse):
         quarantine.select("response_id", "entry_idx", "reason"),
         [(1, 0, "no_listing_id"), (2, None, "http_error"), (3, None, "bad_body")],
     )
+
+
+def test_an_entry_is_set_aside_as_it_came(spark):
+    entries = [{"listing_id": "A5", "bedrooms": "3+", "agent": {"name": "Ōtā"}}, 7, None, [1.5]]
+    pages = frame(spark, "listing_responses", [response(1, entries[:1]), response(2, entries)])
+    rejected = sorted(rejected_entries(parse_responses(pages)).collect())
+    assert [json.loads(row.payload) for row in rejected] == [entries[0], *entries]
