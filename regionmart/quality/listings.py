@@ -54,27 +54,38 @@ def validate_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def pull_completeness(responses: DataFrame) -> DataFrame:
-    """Per weekly pull, the pages and listings that arrived against those that the API announced.
+    """For every week from the first pull to the last, what arrived against what was announced.
 
-    Pages are numbered from 1, so those missing before the last loaded one can be counted. Pages
-    lost after it show only in `coverage`.
+    Pages are numbered from 1, so those missing before the last loaded one can be counted. To them
+    are added the fewest pages that could hold the other announced entries. A pull `is_complete` if
+    it has pages and misses none; without any, `missing_pages` is null.
     """
     is_loaded, opens_response = F.col("outcome") == LOADED, F.zeroifnull("entry_idx") == 0
     page = F.when(is_loaded, if_positive("page"))
     announced, received = F.max(F.when(is_loaded, F.col("total"))), F.count_distinct("listing_id")
-    return (
+    undelivered = announced.cast("double") - F.count_distinct(page, "entry_idx")
+    page_size = F.zeroifnull(F.max("entry_idx")) + 1
+    missing = F.greatest(F.max(page) - F.count_distinct(page), F.ceil(undelivered / page_size))
+    pulls = checkpointed(
         parse_responses(responses.distinct())
         .groupBy(week_start("fetched_at").alias("pull_week"))
         .agg(
             F.count_if(opens_response).alias("responses"),
             F.count_if(opens_response & ~is_loaded).alias("failed_responses"),
             F.count_distinct(page).alias("loaded_pages"),
-            (F.max(page) - F.count_distinct(page)).alias("missing_pages"),
+            F.when(F.count(page) > 0, missing).alias("missing_pages"),
             announced.alias("announced_listings"),
             received.alias("received_listings"),
             ratio(received, announced).alias("coverage"),
         )
     )
+    weeks = pulls.selectExpr("explode(sequence(min(pull_week), max(pull_week), INTERVAL 7 DAYS))")
+    return (
+        weeks.toDF("pull_week")
+        .join(pulls, "pull_week", "left")
+        .fillna(0, ["responses", "failed_responses", "loaded_pages", "received_listings"])
+        .withColumn("is_complete", F.col("missing_pages").eqNullSafe(0))
+    )
 
 
 def match_regions(sightings: DataFrame, rents: DataFrame) -> DataFrame:
@@ -123,7 +134,7 @@ def listing_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def listing_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which weekly pulls lost pages, whose listings would seem to have left the market."""
+    """Which weekly pulls were lost in part or whole, so that listings seem to have gone."""
     return pull_completeness(read_table(spark, data_dir, "listing_responses"))
 
 

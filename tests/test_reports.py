@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from regionmart.analytics import affordability, listings, market, rents, repayments, sensitivity
@@ -167,13 +169,25 @@ def test_a_misspelt_region_is_corrected_only_if_it_has_one_candidate(spark, sigh
     )
 
 
-def test_a_pull_that_lost_a_page_is_incomplete(spark):
-    def page(number: int) -> str:
-        return f'{{"page": {number}, "total": 4, "listings": [{{"listing_id": {number}}}]}}'
+def test_a_pull_is_incomplete_if_it_lost_any_page_or_all(spark):
+    def pull(day_of_june: int, *numbers: int) -> list[tuple]:
+        pages = ({"page": n, "total": 3, "listings": [{"listing_id": n}]} for n in numbers)
+        bodies = map(json.dumps, pages)
+        fetched = f"2025-06-{day_of_june:02}"
+        return [response(10 * day_of_june + n, body, fetched) for n, body in enumerate(bodies)]
 
-    pages = [response(n, page(number)) for n, number in enumerate((1, 3, 3))]
-    pulls = pull_completeness(frame(spark, "listing_responses", [*pages, response(9, None)]))
-    assert_same_rows(pulls, [(day("2025-06-16"), 4, 1, 2, 1, 4, 2, 0.5)])
+    errors = [response(1, None, "2025-06-02"), response(2, "", "2025-06-16", status=503)]
+    pages = [*pull(2, 1, 3, 3), *errors, *pull(23, 1, 2), *pull(30, 1, 2, 3)]
+    assert_same_rows(
+        pull_completeness(frame(spark, "listing_responses", pages)),
+        [
+            (day("2025-06-02"), 4, 1, 2, 1, 3, 2, 2 / 3, False),
+            (day("2025-06-09"), 0, 0, 0, None, None, 0, None, False),
+            (day("2025-06-16"), 1, 1, 0, None, None, 0, None, False),
+            (day("2025-06-23"), 2, 0, 2, 1, 3, 2, 2 / 3, False),
+            (day("2025-06-30"), 3, 0, 3, 0, 3, 3, 1.0, True),
+        ],
+    )
 
 
 def test_revisions_are_told_from_restatements_and_slips(spark):
