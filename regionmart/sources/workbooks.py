@@ -17,36 +17,45 @@ from regionmart.sources import xlsx
 
 DECODED_SCHEMA = (
     "upload_id bigint, source string, problem string, sheet string, sheet_pos int, row_idx int, "
-    "kinds array<string>, cells array<string>"
+    "columns array<int>, kinds array<string>, texts array<string>"
 )
-ROWS_PER_BATCH = 5_000
+
+# A batch is passed on once it weighs so much. A cell weighs its characters and a fixed amount.
+BATCH_WEIGHT = 4 << 20
+CELL_WEIGHT = 64
 
 # The helper travels with the task, so executors needn't have this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
 
 
 def decode_uploads(uploads: DataFrame, custom_dates: bool = False) -> DataFrame:
-    """One row per filled sheet row of each upload, or one row with the `problem` of reading it.
+    """One row per filled sheet row of each upload, and one with the `problem` if it has one.
 
-    `cells` is text as in landed sheets, with dates as yyyy-MM-dd; `kinds` has each cell's kind.
+    Only filled cells are listed, by their `columns`, `kinds` and `texts`, with dates as yyyy-MM-dd.
     A number is a date if it has a built-in date format or, with `custom_dates`, any date format.
+    Rows are passed on as they are read, so no workbook is ever held whole. The functions below
+    leave out those of an upload that then proves damaged; store the result before using them.
     """
     schema = struct_of(DECODED_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
     read_rows = partial(xlsx.read_rows, custom_dates=custom_dates)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[dict] = []
+        rows, weight = [], 0
         for batch in batches:
             for upload in batch.to_pylist():
-                rows.extend(row | upload for row in read_rows(upload.pop("content")))
-                if len(rows) >= ROWS_PER_BATCH:
-                    yield from pa.Table.from_pylist(rows, arrow_schema).to_batches(ROWS_PER_BATCH)
-                    rows = []
+                for row in read_rows(upload.pop("content")):
+                    rows.append(row | upload)
+                    weight += sum(CELL_WEIGHT + len(text) for text in row.get("texts", [""]))
+                    if weight >= BATCH_WEIGHT:
+                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                        rows, weight = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    # Unpacking costs far more than moving the bytes, so uploads are first spread evenly.
-    spread = uploads.select("upload_id", "source", "content").repartition("upload_id")
+    # Unpacking costs far more than moving the bytes, so uploads are first spread evenly. Without
+    # a stated count, Spark would merge the partitions again because they are small while packed.
+    tasks = int(uploads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = uploads.select("upload_id", "source", "content").repartition(tasks, "upload_id")
     return spread.mapInArrow(decode, schema)
 
 
@@ -55,24 +64,31 @@ def unreadable_uploads(decoded: DataFrame) -> DataFrame:
     return unreadable.selectExpr("upload_id", "source", "problem AS reason")
 
 
+def _readable(decoded: DataFrame) -> DataFrame:
+    return decoded.join(unreadable_uploads(decoded), "upload_id", "left_anti")
+
+
 def as_sheet_rows(decoded: DataFrame) -> DataFrame:
     """Decoded uploads in the shape of landed sheets, with the upload's id as `file_id`."""
-    return decoded.where("problem IS NULL").selectExpr(
-        "upload_id AS file_id", "sheet", "sheet_pos", "row_idx", "cells"
+    blanks = "array_repeat(string(NULL), columns[i] - coalesce(get(columns, i - 1) + 1, 0))"
+    cells = f"flatten(transform(texts, (text, i) -> array_append({blanks}, text)))"
+    return _readable(decoded).selectExpr(
+        "upload_id AS file_id", "sheet", "sheet_pos", "row_idx", f"explode(array({cells})) AS cells"
     )
 
 
 def typed_cells(decoded: DataFrame) -> DataFrame:
     """One row per cell, with its value in the one column that suits its kind."""
-    kind = F.get("kinds", "col_idx")
+    kind = F.get("kinds", "place")
     values = {
         "text_value": F.when(kind == xlsx.TEXT, F.col("text")),
         "number_value": F.when(kind == xlsx.NUMBER, as_number("text")),
         "date_value": F.when(kind == xlsx.DATE, as_date("text")),
     }
-    cells = decoded.select("*", F.posexplode("cells").alias("col_idx", "text"))
+    cells = _readable(decoded).select("*", F.posexplode("texts").alias("place", "text"))
     return (
         with_parsed(cells, **values)
+        .withColumn("col_idx", F.get("columns", "place"))
         .dropna(how="all", subset=list(values))
         .select("upload_id", "sheet_pos", "row_idx", "col_idx", "sheet", *values)
     )

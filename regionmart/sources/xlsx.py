@@ -40,20 +40,19 @@ _DAMAGE = (
 )
 
 
-def read_rows(content: bytes | None, custom_dates: bool = False) -> list[dict]:
-    """A record per sheet row that holds values, or a single record naming the `problem`.
+def read_rows(content: bytes | None, custom_dates: bool = False) -> Iterator[dict]:
+    """A record of each sheet row's filled cells, and one with the `problem` if reading fails.
 
     With `custom_dates`, the workbook's own formats that show a day or year also mark dates.
     """
-    if not content:
-        return [{"problem": "no_content"}]
-    if not content.startswith(b"PK"):
-        return [{"problem": "not_a_workbook"}]
+    if not (content or b"").startswith(b"PK"):
+        yield {"problem": "not_a_workbook" if content else "no_content"}
+        return
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            return list(_Workbook(archive, custom_dates).rows())
+            yield from _Workbook(archive, custom_dates).rows()
     except _DAMAGE:
-        return [{"problem": "damaged_workbook"}]
+        yield {"problem": "damaged_workbook"}
 
 
 class _Workbook:
@@ -79,24 +78,24 @@ class _Workbook:
             for row in self._sheet_rows(targets[attributes["id"]]):
                 number = int(row.get("r") or _row_of_first_cell(row) or number + 1)
                 if values := self._values(row):
-                    dense = [values.get(place, (None, None)) for place in range(max(values) + 1)]
-                    kinds, cells = zip(*dense)
+                    columns, kinds, texts = zip(*sorted(values.values()))
                     yield {
                         "sheet": attributes["name"],
                         "sheet_pos": sheet_pos,
                         "row_idx": _within(number - 1, 2**31),
+                        "columns": columns,
                         "kinds": kinds,
-                        "cells": cells,
+                        "texts": texts,
                     }
 
-    def _values(self, row: Element) -> dict[int, tuple[str, str]]:
+    def _values(self, row: Element) -> dict[int, tuple[int, str, str]]:
         values, col_idx = {}, -1
         for cell in row:
             address = cell.get("r")
             col_idx = _column_of(address) if address else col_idx + 1
             kind, text = self._value(cell)
             if text:
-                values[col_idx] = (kind, text)
+                values[col_idx] = (col_idx, kind, text)
         return values
 
     def _value(self, cell: Element) -> tuple[str | None, str | None]:

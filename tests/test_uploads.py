@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from datetime import date, datetime, timedelta
 from random import Random
 
@@ -11,7 +12,7 @@ from regionmart.plans.monthly import monthly_run
 from regionmart.plans.uploads import QUARANTINE, ingest_uploaded_workbooks, workbook_decode
 from regionmart.plans.workbook_import import import_workbooks
 from regionmart.sources import xlsx
-from regionmart.sources.workbooks import decode_uploads, typed_cells
+from regionmart.sources.workbooks import as_sheet_rows, decode_uploads, typed_cells
 from regionmart.storage.warehouse import Layer
 from regionmart.vocabulary import CONSENTS, RATES, RENTS
 from tests.builders import CONSENT_HEADER, workbook, workbook_from_xml
@@ -103,7 +104,28 @@ def test_no_damage_to_a_workbook_raises_an_error():
     for _ in range(5_000):
         content = bytearray(RATE_BOOK)
         content[random.randrange(len(content))] = random.choice((0, 12, 14, 255))
-        assert xlsx.read_rows(bytes(content))
+        assert list(xlsx.read_rows(bytes(content)))
+
+
+def test_memory_follows_the_filled_cells_and_rows_are_made_dense_in_spark(spark):
+    row = '<row><c r="XFD{0}"><v>{0}</v></c><c r="B{0}"><v>0</v></c></row>'
+    content = workbook_from_xml({"Far right": "".join(map(row.format, range(1, 501)))})
+    tracemalloc.start()
+    try:
+        assert sum(1 for _ in xlsx.read_rows(content)) == 500
+        assert tracemalloc.get_traced_memory()[1] < 2**21
+    finally:
+        tracemalloc.stop()
+
+    decoded = decode_uploads(frame(spark, "workbook_uploads", uploads((RENTS, content))))
+    (last,) = as_sheet_rows(decoded).where("row_idx = 499").collect()
+    assert last.cells == [None, "0", *[None] * (xlsx.MAX_COLUMNS - 3), "500"]
+
+
+def test_small_uploads_are_still_decoded_by_many_tasks(spark):
+    many = frame(spark, "workbook_uploads", uploads(*[(RENTS, RENT_BOOK)] * 40)).coalesce(1)
+    tasks = decode_uploads(many).selectExpr("spark_partition_id()").collect()
+    assert len(set(tasks)) > 4
 
 
 def test_uploads_are_cleaned_by_source_and_a_rerun_doubles_nothing(spark, warehouse, tmp_path):
