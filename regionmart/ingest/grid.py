@@ -27,9 +27,14 @@ class Place:
 
 
 def landed(spark: SparkSession, data_dir: str, source: str) -> tuple[DataFrame, DataFrame]:
-    """All sheet rows, and the `file_id` of every landed file of one source."""
+    """The sheet rows and the `file_id` of every landed file of one source."""
     files = read_table(spark, data_dir, "workbook_files").where(F.col("source") == source)
-    return read_table(spark, data_dir, "sheet_rows"), files.select("file_id")
+    return of_files(read_table(spark, data_dir, "sheet_rows"), files), files.select("file_id")
+
+
+def of_files(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the wanted files. A cleaner detects a layout for every file that it is given."""
+    return sheet_rows.join(files.select("file_id"), "file_id", "left_semi")
 
 
 def cell(col_idx: Column | str) -> Column:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionmart.functions.text import as_date, stripped
@@ -24,6 +24,7 @@ DATE_HEADER = "date"
 DEFINITIONS = grid.Place(sheet="Series Definitions", header_row=0)
 CODE_HEADER = "Series Id"
 LABEL_HEADER = "Series"
+DEFINITION_PARTS = 16
 
 UNNAMED_PREFIX = "Unnamed: "
 
@@ -99,16 +100,23 @@ def rate_layouts(sheet_rows: DataFrame, place: grid.Place = PLACE) -> DataFrame:
 
 
 def definitions(sheet_rows: DataFrame) -> DataFrame:
-    """Per file and series `code`, its `label`; of several definitions the last counts."""
-    layout = grid.layouts(sheet_rows, DEFINITIONS).select(
-        "file_id",
-        "stretches",
-        grid.position("header", CODE_HEADER).alias("code_col"),
-        grid.position("header", LABEL_HEADER).alias("label_col"),
-    )
-    code, label = grid.cell("code_col"), grid.cell("label_col")
+    """Per file and series `code`, its `label`; of several definitions the last counts.
+
+    The sheet is read once. Its header is sent to each of the parts that a long one is shared among.
+    """
+    is_header = F.col("row_idx") == DEFINITIONS.header_row
+    columns = F.array(*(grid.position("cells", title) for title in (CODE_HEADER, LABEL_HEADER)))
+    own_part = F.array((grid.stretch() % DEFINITION_PARTS).cast("int"))
+    parts = F.when(is_header, F.lit(list(range(DEFINITION_PARTS)))).otherwise(own_part)
+    code, label = (grid.cell(F.get("columns", place)) for place in (0, 1))
     return (
-        grid.with_layout(grid.below_header(sheet_rows, DEFINITIONS), layout)
+        grid.on_sheet(sheet_rows, DEFINITIONS)
+        .where(F.col("row_idx") >= DEFINITIONS.header_row)
+        .withColumns(
+            {"columns": F.when(is_header, columns), "cells": F.when(~is_header, F.col("cells"))}
+        )
+        .withColumn("part", F.explode(parts))
+        .withColumn("columns", F.max("columns").over(Window.partitionBy("file_id", "part")))
         .where(code.isNotNull() & label.isNotNull())
         .select("file_id", "row_idx", stripped(code).alias("code"), stripped(label).alias("label"))
         .groupBy("file_id", "code")
@@ -172,16 +180,16 @@ def melt_rates(sheet_rows: DataFrame, files: DataFrame, place: grid.Place = PLAC
 
 def rate_dates(sheet_rows: DataFrame, files: DataFrame) -> DataFrame:
     """`file_id` and `date` of the rows that hold a rate, without the cost of looking up terms."""
-    with_rate = sheet_rows.where(F.size(F.array_compact("cells")) > 1)
-    layouts = rate_layouts(sheet_rows).join(files, "file_id")
-    return dated_rows(with_rate, layouts).select("file_id", "date")
+    wanted = grid.of_files(sheet_rows, files)
+    with_rate = wanted.where(F.size(F.array_compact("cells")) > 1)
+    return dated_rows(with_rate, rate_layouts(wanted)).select("file_id", "date")
 
 
 @job
 def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data sheet, header row and number of filled body rows of every rate workbook."""
-    sheet_rows, files = grid.landed(spark, data_dir, RATES)
-    layout = rate_layouts(sheet_rows).drop("header").join(files, "file_id")
+    sheet_rows, _ = grid.landed(spark, data_dir, RATES)
+    layout = rate_layouts(sheet_rows).drop("header")
     # Only one bit per row, for whether it is filled, is shuffled to meet its header's place.
     bit = F.when(grid.first_filled().isNotNull(), F.expr("shiftleft(1L, row_idx & 63)"))
     blocks = sheet_rows.groupBy("file_id", "sheet", F.expr("row_idx & -64").alias("row_idx")).agg(
@@ -199,8 +207,8 @@ def rate_sheet_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def series_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rate workbook's own lookup from series codes to terms."""
-    sheet_rows, files = grid.landed(spark, data_dir, RATES)
-    return definitions(sheet_rows).join(files, "file_id")
+    sheet_rows, _ = grid.landed(spark, data_dir, RATES)
+    return definitions(sheet_rows)
 
 
 @job

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from regionmart.ingest import consents, rates, rents
-from regionmart.ingest.grid import Place
+from regionmart.ingest.grid import Place, of_files
 from regionmart.ingest.releases import DEFAULT_RUN_DATE, choose_rate_files, choose_releases
 from regionmart.operators.columns import struct_of
 from regionmart.sources.tables import SCHEMAS, read_table
@@ -60,7 +60,7 @@ class Source:
     ) -> DataFrame:
         """The cleaned rows that a run would ingest for each folder, without storing anything."""
         chosen = self.choose(read_table(spark, data_dir, "workbook_files"), run_date)
-        return self.clean(read_table(spark, data_dir, "sheet_rows"), chosen)
+        return self.clean(of_files(read_table(spark, data_dir, "sheet_rows"), chosen), chosen)
 
 
 SOURCES = {

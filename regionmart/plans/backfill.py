@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import day_of, month_start, months_apart
+from regionmart.ingest.grid import of_files
 from regionmart.ingest.releases import DEFAULT_RUN_DATE, ReleaseWindow
 from regionmart.ingest.rents import MELTED_COLUMNS, melt_rents
 from regionmart.jobs import job
@@ -73,7 +74,7 @@ class RentBackfill:
         self.ledger.empty_partitions(partitions)
         self.rows.empty_partitions(partitions)
         chosen = releases_as_of(files, run_dates)
-        self.rows.replace_partitions(melt_rents(sheet_rows, chosen))
+        self.rows.replace_partitions(melt_rents(of_files(sheet_rows, chosen), chosen))
         self.ledger.replace_partitions(
             stack([chosen, self.rows.read_partitions(partitions)])
             .groupBy(*chosen.columns)
