@@ -79,7 +79,8 @@ class StagingModel:
         select = f"SELECT {selected} FROM {raw} WHERE {self.keep}"
         if self.totals:
             select += " GROUP BY ALL"
-        return warehouse.publish_view(Layer.STAGING, self.name, select, self.description)
+        names = [*carry, *self.columns, *self.totals]
+        return warehouse.publish_view(Layer.STAGING, self.name, names, select, self.description)
 
     def publish_over_folder(self, warehouse: Warehouse, data_dir: str) -> DataFrame:
         """Register a data folder's raw table in the warehouse and publish the view over it."""

@@ -12,16 +12,19 @@ from regionmart.errors import MissingRelationError
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
-from regionmart.operators.columns import conform, stack
+from regionmart.operators.columns import conform, single_row, stack
 from regionmart.operators.joins import lookup_join
 from regionmart.plans.ingest import IngestRun
 from regionmart.storage.parallel import run_together
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, Warehouse
 
+LOAD_OUTCOMES = "table_loads"
+_OUTCOME_COLUMNS = "table_name string, succeeded boolean, error string, run_date date"
+
 
 def _target(warehouse: Warehouse, source: Source) -> Table:
-    return warehouse.table(Layer.RAW, source.target, source.target_schema)
+    return warehouse.table(Layer.RAW, source.target, source.target_schema, published=False)
 
 
 def create_raw_tables(warehouse: Warehouse) -> None:
@@ -55,16 +58,40 @@ def load_raw_table(
 
 
 def load_run(run: IngestRun) -> None:
-    """Load each source of a run into its raw table, for the folders in which a file was found."""
+    """Load each source of a run into its raw table, for the folders in which a file was found.
+
+    One table's failure doesn't stop the others. It is raised once all outcomes are in the audit.
+    """
     # After a stopped ingest, folders whose sheets weren't copied yet would lose their rows.
     if not all(map(run.has_landed, run.sources)):
         raise MissingRelationError(f"The ingest of {run.run_date} must finish before its load.")
 
-    def load(source: Source) -> None:
-        folders = run.found(source).select("folder_id")
-        load_raw_table(run.warehouse, source, run.rows(source), folders)
-
-    run_together(run.warehouse.spark, *(partial(load, source) for source in run.sources))
+    def load(source: Source) -> Exception | None:
+        try:
+            folders = run.found(source).select("folder_id")
+            load_raw_table(run.warehouse, source, run.rows(source), folders)
+        except Exception as error:
+            return error
+        return None
+
+    errors = run_together(run.warehouse.spark, *(partial(load, source) for source in run.sources))
+    _record_outcomes(run, errors)
+    if failure := next(filter(None, errors), None):
+        raise failure
+
+
+def _record_outcomes(run: IngestRun, errors: list[Exception | None]) -> None:
+    outcomes = (
+        F.struct(
+            F.lit(source.target).alias("table_name"),
+            F.lit(error is None).alias("succeeded"),
+            F.lit(error and f"{type(error).__name__}: {error}").cast("string").alias("error"),
+        )
+        for source, error in zip(run.sources, errors)
+    )
+    rows = single_row(run.warehouse.spark).select(F.inline(F.array(*outcomes)))
+    audit = run.warehouse.table(Layer.AUDIT, LOAD_OUTCOMES, _OUTCOME_COLUMNS, ["run_date"])
+    audit.replace_partition((run.run_date,), rows)
 
 
 def load_summary(run: IngestRun) -> DataFrame:

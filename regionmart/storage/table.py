@@ -33,6 +33,7 @@ class Table:
 
     Rows are shuffled by partition before they are written, which keeps files few and large. A
     table whose writes each go to a handful of partitions can save that with `clustered=False`.
+    `on_write` is called with the table after each write.
     """
 
     def __init__(
@@ -42,12 +43,14 @@ class Table:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         clustered: bool = True,
+        on_write: Callable[[Table], None] | None = None,
     ):
         self.spark = spark
         self.path = path
         self.schema = struct_of(schema)
         self.partition_by = list(partition_by)
         self.clustered = clustered
+        self.on_write = on_write
         self._staged_rows = files.child(f"{path}.staged", "rows")
         self._staged_note = files.child(f"{path}.staged", "pending")
 
@@ -88,9 +91,9 @@ class Table:
             files.write_note(self.spark, self._staged_note, "")
         self._write(rows, "", "static")
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, shuffle: bool = True) -> None:
         """Replace the partitions in which `rows` fall and leave all others alone."""
-        self._write(rows, "", "dynamic")
+        self._write(rows, "", "dynamic", shuffle)
 
     def replace_partition(self, partition: Partition, rows: DataFrame) -> None:
         """Replace what lies under the given leading partition values, even with no rows."""
@@ -131,7 +134,7 @@ class Table:
         """Finish a `merge` or `rewrite` that stopped after its result had been staged."""
         vacated = self._pending()
         if vacated is not None:
-            self.replace_partitions(self._staged())
+            self.replace_partitions(self._staged().read(), shuffle=False)
             self._empty(vacated)
             files.write_note(self.spark, self._staged_note, "")
 
@@ -139,15 +142,16 @@ class Table:
         """Write a result beside the table, and note which `replaced` folders it leaves empty.
 
         An overwrite isn't atomic, and a stop in the middle would lose stored rows that can't be
-        derived again. Copying a staged result in can simply be done once more.
+        derived again. Copying a staged result in can simply be done once more. It is staged in its
+        partitions, so their folders tell which it fills, and the copy needs no shuffle.
         """
-        conform(rows, self.schema).write.mode("overwrite").parquet(self._staged_rows)
-        filled = map(self._folder, self.partitions_of(self._staged())) if replaced else ()
+        self._staged().replace(rows)
+        filled = map(self._folder, self._staged().partitions()) if self.partition_by else replaced
         vacated = sorted(set(replaced).difference(filled))
         files.write_note(self.spark, self._staged_note, json.dumps(vacated))
 
-    def _staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staged_rows)
+    def _staged(self) -> Table:
+        return Table(self.spark, self._staged_rows, self.schema, self.partition_by, self.clustered)
 
     def _pending(self) -> list[str] | None:
         """The note of a staged result. One that is blank or was cut off stands for none."""
@@ -174,14 +178,16 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*paths).selectExpr(*(f"`{name}`" for name in self.schema.names))
 
-    def _write(self, rows: DataFrame, folder: str, overwrite: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, overwrite: str, shuffle: bool = True) -> None:
         """Write below `folder`, whose name gives the values of the leading partition columns."""
         logger.info("Writing %s", files.child(self.path, folder))
         depth = folder.count("=")
         fixed, free = self.partition_by[:depth], self.partition_by[depth:]
         rows = conform(rows, self.schema).drop(*fixed)
-        if free and self.clustered:
+        if free and self.clustered and shuffle:
             # Unlike a plain repartition, this spreads a large partition over many tasks.
             rows = rows.hint("rebalance", *free)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*free).parquet(files.child(self.path, folder))
+        if self.on_write:
+            self.on_write(self)

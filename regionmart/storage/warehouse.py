@@ -6,10 +6,12 @@ import hashlib
 import logging
 from collections.abc import Sequence
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from regionmart.descriptions import COLUMN_DESCRIPTIONS
 from regionmart.errors import MissingRelationError
 from regionmart.functions.text import quoted
 from regionmart.operators.columns import struct_of
@@ -53,6 +55,7 @@ class Warehouse:
         if location and not name:
             name = spark.conf.get(NAME_SETTING, None)
         self.name = name or f"regionmart_{hashlib.sha256(self.location.encode()).hexdigest()[:12]}"
+        self._is_lasting = bool(location)
         self._claim_location()
 
     def folder(self, layer: Layer) -> str:
@@ -76,8 +79,11 @@ class Warehouse:
         schema: StructType | str,
         partition_by: Sequence[str] = (),
         clustered: bool = True,
+        published: bool = True,
     ) -> Table:
-        return Table(self.spark, self.path(layer, name), schema, partition_by, clustered)
+        """A table that jobs update. In a lasting warehouse, the catalog follows each write."""
+        follow = partial(self._follow, layer, name) if published and self._is_lasting else None
+        return Table(self.spark, self.path(layer, name), schema, partition_by, clustered, follow)
 
     def has(self, layer: Layer, name: str) -> bool:
         return self.spark.catalog.tableExists(self.relation(layer, name))
@@ -92,7 +98,7 @@ class Warehouse:
 
     def store(self, layer: Layer, name: str, rows: DataFrame, description: str = "") -> DataFrame:
         """Write and publish `rows` as a table, replacing an earlier one, and read it back."""
-        table = self.table(layer, name, rows.schema)
+        table = self.table(layer, name, rows.schema, published=False)
         table.replace(rows)
         return self.attach(layer, name, table.path, table.schema, description)
 
@@ -101,7 +107,13 @@ class Warehouse:
         return self.store(Layer.AUDIT, name, gathered(rows), "Rows set aside, with the reason.")
 
     def attach(
-        self, layer: Layer, name: str, path: str, schema: StructType | str, description: str = ""
+        self,
+        layer: Layer,
+        name: str,
+        path: str,
+        schema: StructType | str,
+        description: str = "",
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Publish existing Parquet data as an external table; no file is touched."""
         self._create_schema(layer)
@@ -110,21 +122,39 @@ class Warehouse:
             if self.spark.catalog.getTable(relation).tableType != "EXTERNAL":
                 raise ValueError(f"{relation} exists and isn't an external table.")
             self.spark.sql(f"DROP TABLE {relation}")
+        columns = ", ".join(
+            f"`{field.name}` {field.dataType.simpleString()} {_comment(layer, field.name)}"
+            for field in struct_of(schema)
+        )
+        partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
         self.spark.sql(
-            f"CREATE TABLE {relation} ({struct_of(schema).toDDL()}) USING parquet "
+            f"CREATE TABLE {relation} ({columns}) USING parquet {partitions} "
             f"COMMENT {quoted(description)} LOCATION {quoted(files.qualified(self.spark, path))}"
         )
         logger.info("Published the table %s", relation)
         return self.spark.table(relation)
 
-    def publish_view(self, layer: Layer, name: str, select: str, description: str) -> DataFrame:
+    def publish_view(
+        self, layer: Layer, name: str, columns: Sequence[str], select: str, description: str
+    ) -> DataFrame:
         """Publish a query as a view, which follows later changes to the tables it reads."""
         self._create_schema(layer)
         view = self.relation(layer, name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {quoted(description)} AS {select}")
+        described = ", ".join(f"`{column}` {_comment(layer, column)}" for column in columns)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} ({described}) COMMENT {quoted(description)} AS {select}"
+        )
         logger.info("Published the view %s", view)
         return self.spark.table(view)
 
+    def _follow(self, layer: Layer, name: str, table: Table) -> None:
+        if not self.has(layer, name):
+            self.attach(layer, name, table.path, table.schema, partition_by=table.partition_by)
+        if table.partition_by:
+            self.spark.sql(f"REPAIR TABLE {self.relation(layer, name)} SYNC PARTITIONS")
+        else:
+            self.spark.catalog.refreshTable(self.relation(layer, name))
+
     def _claim_location(self) -> None:
         present = files.children(self.spark, self.location)
         if not present:
@@ -138,3 +168,9 @@ class Warehouse:
     def _create_schema(self, layer: Layer) -> None:
         folder = quoted(self.folder(layer))
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} LOCATION {folder}")
+
+
+def _comment(layer: Layer, column: str) -> str:
+    """The clause that describes a column. Only in modelled layers has a name a fixed meaning."""
+    is_described = layer in (Layer.STAGING, Layer.MARTS) and column in COLUMN_DESCRIPTIONS
+    return f"COMMENT {quoted(COLUMN_DESCRIPTIONS[column])}" if is_described else ""

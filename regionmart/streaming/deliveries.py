@@ -19,7 +19,7 @@ class DeliveryLog:
     def __init__(self, warehouse: Warehouse, name: str, columns: str, id_column: str, period: str):
         self.id_column, self.period = id_column, period
         self.table = warehouse.table(
-            Layer.AUDIT, name, f"{columns}, batch_id bigint", [period, "batch_id"]
+            Layer.AUDIT, name, f"{columns}, batch_id bigint", [period, "batch_id"], published=False
         )
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
