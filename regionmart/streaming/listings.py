@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regionmart.functions.numeric import if_positive
@@ -17,8 +17,8 @@ from regionmart.operators.latest import upsert
 from regionmart.sources import listing_api
 from regionmart.sources.tables import stream_table
 from regionmart.storage.parallel import run_together
-from regionmart.storage.scratch import cached
-from regionmart.storage.table import Partition, gathered
+from regionmart.storage.scratch import cached, checkpointed
+from regionmart.storage.table import gathered
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
 from regionmart.streaming.job import StreamJob
@@ -27,6 +27,10 @@ LATE_AFTER_DAYS = 7
 SPELL_GAP_DAYS = 25
 
 
+def _spell_gap() -> Column:
+    return F.expr(f"INTERVAL {SPELL_GAP_DAYS} DAYS")
+
+
 class ListingIngest(StreamJob):
     """Appends each API page's listings exactly once, and keeps a ledger of the pages."""
 
@@ -109,9 +113,10 @@ class ListingFacts(StreamJob):
         return monthly_sightings(arrivals, *LISTING_FACT_INPUTS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        months = self.counted.partitions_of(batch)
         newest = partial(upsert, keys=["listing_id", "date_id"], order=SIGHTING_ORDER)
-        self.counted.merge(batch, newest, months)
+        with cached(batch):
+            months = self.counted.partitions_of(batch)
+            self.counted.merge(batch, newest, months)
         self.facts.replace_partitions(summarise_listings(self.counted.read_partitions(months)))
 
     def result(self) -> DataFrame:
@@ -175,9 +180,9 @@ class ListingSpells(StreamJob):
     """Folds new sightings into the stored spells, which may lengthen one or join several.
 
     Spells can be merged without the sightings behind them, so old sightings are never read again.
-    They are stored by the month in which they end, so those that ended long before a batch's
-    sightings aren't read either. A spell notes the last batch that changed it, which keeps a
-    replayed batch from being counted twice.
+    They are stored by the month in which they end, and a batch rewrites only the months of the
+    spells that it changes. A spell notes the last batch that changed it, which keeps a replayed
+    batch from being counted twice.
     """
 
     name = "listing_spells"
@@ -226,15 +231,43 @@ class ListingSpells(StreamJob):
 
     def _fold_in(self, sightings: DataFrame, batch_id: int) -> None:
         self.spells.recover()
-        months = self._months_in_reach(sightings)
-        self.spells.merge(self._pieces(sightings), partial(self._join_up, batch_id), months)
-
-    def _months_in_reach(self, sightings: DataFrame) -> list[Partition]:
-        """The stored months whose spells end late enough for one of the sightings to join them."""
-        stored = self.spells.partitions()
-        reach = date_id_of(F.date_sub(day_of(F.min("seen_at")), SPELL_GAP_DAYS))
-        first = sightings.agg(reach).first()[0] if stored else None
-        return [] if first is None else [(month,) for (month,) in stored if int(month) >= first]
+        pieces = self._pieces(sightings)
+        if not self.spells.exists():
+            self.spells.replace_partitions(self._join_up(batch_id, self.spells.read(), pieces))
+            return
+
+        superseded = checkpointed(self._spells_in_reach(sightings, pieces))
+        joined = checkpointed(self._join_up(batch_id, superseded, pieces))
+
+        def swap(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            others = stored.join(superseded, ["listing_id", "first_seen"], "left_anti")
+            return stack([others, incoming])
+
+        self.spells.merge(joined, swap, self.spells.partitions_of(stack([superseded, joined])))
+
+    def _spells_in_reach(self, sightings: DataFrame, pieces: DataFrame) -> DataFrame:
+        """The stored spells that a piece of their own listing lies in or near enough to join."""
+        first_month, last_start, *listings = sightings.agg(
+            date_id_of(F.min("seen_at") - _spell_gap()),
+            (F.max("seen_at") + _spell_gap()).cast("string"),
+            F.min("listing_id"),
+            F.max("listing_id"),
+        ).first()
+        stored = self.spells.partitions() if first_month else []
+        months = [(month,) for (month,) in stored if int(month) >= first_month]
+        reach = pieces.select(
+            F.col("listing_id").alias("sighted"),
+            (F.col("first_seen") - _spell_gap()).alias("from"),
+            (F.col("last_seen") + _spell_gap()).alias("to"),
+        )
+        is_near = "listing_id = sighted AND last_seen >= `from` AND first_seen <= `to`"
+        # The two ranges let the scan skip the files of later listings.
+        return (
+            self.spells.read_partitions(months)
+            .where(F.col("first_seen") <= F.lit(last_start).cast("timestamp_ntz"))
+            .where(F.col("listing_id").between(*listings))
+            .join(reach, F.expr(is_near), "left_semi")
+        )
 
     def _pieces(self, sightings: DataFrame) -> DataFrame:
         """Sightings summed up by slots too short for a break, which bounds a listing's rows."""
@@ -251,7 +284,7 @@ class ListingSpells(StreamJob):
     def _join_up(self, batch_id: int, stored: DataFrame, pieces: DataFrame) -> DataFrame:
         order = Window.partitionBy("listing_id").orderBy("first_seen", "last_seen")
         reached = F.max("last_seen").over(order.rowsBetween(Window.unboundedPreceding, -1))
-        follows_break = F.col("first_seen") > reached + F.expr(f"INTERVAL {SPELL_GAP_DAYS} DAYS")
+        follows_break = F.col("first_seen") > reached + _spell_gap()
         added = F.when(~F.max("batch_id").eqNullSafe(batch_id), F.sum("added"))
         return (
             stack([stored, pieces])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.functions.periods import day_of, year_of
+from regionmart.ingest.grid import of_files
 from regionmart.ingest.rents import MELTED_COLUMNS, files_with_readings, melt_rents
 from regionmart.jobs import job
 from regionmart.models.affordability import DEFAULT_RULES, affordability_index
@@ -28,7 +29,7 @@ from regionmart.operators.columns import stack
 from regionmart.operators.latest import latest, replace_groups, upsert
 from regionmart.sources.tables import SCHEMAS, read_table, stream_table
 from regionmart.storage.parallel import run_together
-from regionmart.storage.scratch import cached
+from regionmart.storage.scratch import cached, checkpointed
 from regionmart.storage.table import gathered
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.deliveries import DeliveryLog
@@ -36,8 +37,8 @@ from regionmart.streaming.job import StreamJob
 from regionmart.vocabulary import RENTS
 
 # Folders are stored in buckets of id ranges, so that a small batch rewrites few of them.
-FOLDERS_PER_RANGE = 1_024
-FOLDER_BUCKETS = 256
+FOLDERS_PER_RANGE = 16
+FOLDER_BUCKETS = 4_096
 
 RELEASE_ORDER = ("release_month", "landed_at", "file_id")
 
@@ -79,7 +80,7 @@ class ReleaseIngest(StreamJob):
         # The range of ids lets the scan skip the sheets of files that landed long ago.
         first, last = batch.agg(F.min("file_id"), F.max("file_id")).first()
         sheet_rows = self.read_sheet_rows().where(F.col("file_id").between(first, last))
-        readable = files_with_readings(sheet_rows, batch.select("file_id"))
+        readable = files_with_readings(of_files(sheet_rows, batch), batch.select("file_id"))
         judged = batch.join(readable.selectExpr("*", "true AS is_readable"), "file_id", "left")
         reason = (
             F.when(F.isnull("release_month"), "undated")
@@ -95,9 +96,23 @@ class ReleaseIngest(StreamJob):
             )
 
     def _load(self, usable: DataFrame, sheet_rows: DataFrame) -> None:
-        winners = latest(usable, ["folder_id"], RELEASE_ORDER)
+        """Melt only the files that beat their folder's held one, and touch only their buckets."""
+        self.rents.recover()
+        held = (
+            self.rents.read_partitions(self.rents.partitions_of(usable))
+            .select("folder_id", F.struct(*RELEASE_ORDER).alias("held"))
+            .distinct()
+        )
+        # Stored, since they must stay the same while the table that they came from is rewritten.
+        winners = checkpointed(
+            latest(usable, ["folder_id"], RELEASE_ORDER)
+            .join(held, "folder_id", "left")
+            .where(F.isnull("held") | (F.struct(*RELEASE_ORDER) > F.col("held")))
+            .drop("held")
+        )
         newer = partial(replace_groups, keys=["folder_id"], version=RELEASE_ORDER, offered=winners)
-        self.rents.merge(melt_rents(sheet_rows, winners), newer, self.rents.partitions_of(usable))
+        if buckets := self.rents.partitions_of(winners):
+            self.rents.merge(melt_rents(of_files(sheet_rows, winners), winners), newer, buckets)
 
     def result(self) -> DataFrame:
         return (

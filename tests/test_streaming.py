@@ -149,3 +149,30 @@ def test_only_a_newer_usable_release_replaces_a_folders_rows(spark, warehouse, t
         ingest.unusable.read().select("file_id", "reason"), [(4, "no_readings"), (5, "undated")]
     )
     assert other_folder and file_stamps(f"{ingest.rents.path}/bucket=2") == other_folder
+
+
+def test_a_losing_release_rewrites_no_rent_file(spark, warehouse):
+    sheets = sum((rent_sheet(n, ["2025-06-30"], ["North", "1", "100"]) for n in (1, 2)), [])
+    ingest = rents.ReleaseIngest(warehouse, partial(frame, spark, "sheet_rows", sheets))
+    feed(ingest, "workbook_files", [landed_file(1, RENTS, "2025-09-01")])
+    before = file_stamps(warehouse.folder("raw"))
+    feed(ingest, "workbook_files", [], [landed_file(2, RENTS, "2025-08-01", landed="2026-01-01")])
+    assert before and file_stamps(warehouse.folder("raw")) == before
+
+
+def test_an_old_sighting_rewrites_only_the_months_of_its_own_spell(warehouse):
+    spells = listings.ListingSpells(warehouse)
+    monthly = [sighting(month, month % 4, f"2024-{month:02}-25") for month in range(1, 13)]
+    feed(spells, "listing_snapshots", monthly)
+    before = file_stamps(spells.spells.path)
+    late = sighting(99, 2, "2024-03-01")
+    feed(spells, "listing_snapshots", [], [late])
+
+    changed = before.items() ^ file_stamps(spells.spells.path).items()
+    assert {name.partition("/")[0] for name, _ in changed} == {
+        "last_month=202402",
+        "last_month=202403",
+    }
+    lengthened = spells.result().where("sightings > 1").select("first_seen", "last_seen")
+    assert_same_rows(lengthened, [(monthly[1]["seen_at"], late["seen_at"])])
+    assert spells.result().count() == 12
