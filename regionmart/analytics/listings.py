@@ -16,7 +16,7 @@ from regionmart.models.sightings import (
     read_sightings,
 )
 from regionmart.operators.columns import copied_if
-from regionmart.operators.components import connected_components
+from regionmart.operators.components import EDGES_PER_TASK, connected_components
 from regionmart.operators.joins import lookup_join
 from regionmart.operators.latest import latest
 from regionmart.operators.quantiles import exact_quantiles
@@ -118,9 +118,10 @@ def survival_curves(sightings: DataFrame) -> DataFrame:
     )
 
 
-def chain_listings(sightings: DataFrame) -> DataFrame:
+def chain_listings(sightings: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each listing with the size and time span of the chain of relistings that it belongs to."""
-    components = connected_components(sightings.select("listing_id", "relisted_from"))
+    links = sightings.select("listing_id", "relisted_from")
+    components = connected_components(links, edges_per_task)
     spans = sightings.groupBy("listing_id").agg(
         day_of(F.min("seen_at")).alias("first_seen"), day_of(F.max("seen_at")).alias("last_seen")
     )

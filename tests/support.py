@@ -38,7 +38,9 @@ def losing_cached_rows() -> AbstractContextManager:
 
 
 def sample_dir(name: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
+    return str(Path(folder) / name)
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence | dict]) -> pa.Table:

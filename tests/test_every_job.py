@@ -8,9 +8,11 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrameWriter
 
 from regionmart.jobs import all_jobs
 from regionmart.specifications import has_specification
@@ -27,13 +29,16 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "Co
 # On tables this small a job mostly waits for its plans, so several are run at a time.
 JOBS_AT_A_TIME = 5
 
+# A Spark property, which the threads that a job starts inherit.
+RUNNING_JOB = "regionmart.tests.job"
+
 
 @dataclass
 class Run:
     data_dir: str
     types: dict[str, str]
     rows: list
-    plan: str
+    plans: list[str]
 
 
 @pytest.fixture(scope="module", params=["sample", "odd_dir", "empty_dir"])
@@ -41,15 +46,26 @@ def runs(request: pytest.FixtureRequest, spark) -> Iterator[dict[str, Future[Run
     is_sample = request.param == "sample"
     data_dir = sample_dir("sf0.01") if is_sample else request.getfixturevalue(request.param)
 
+    written: dict[str, list[str]] = {name: [] for name in JOBS}
+
+    def note_and_write(writer, path, write=DataFrameWriter.parquet) -> None:
+        if is_sample:
+            name = spark.sparkContext.getLocalProperty(RUNNING_JOB)
+            written[name].append(physical_plan(writer._df))
+        write(writer, path)
+
     def run(name: str) -> Run:
+        spark.sparkContext.setLocalProperty(RUNNING_JOB, name)
         result = JOBS[name](spark, data_dir)
-        return Run(data_dir, dict(result.dtypes), result.collect(), physical_plan(result))
+        rows = result.collect()
+        return Run(data_dir, dict(result.dtypes), rows, [*written[name], physical_plan(result)])
 
     cases = (item.callspec.params for item in request.session.items if "runs" in item.fixturenames)
     selected = dict.fromkeys(case["name"] for case in cases if case["runs"] == request.param)
     pool = ThreadPoolExecutor(JOBS_AT_A_TIME)
-    yield {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in selected}
-    pool.shutdown(cancel_futures=True)
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", list(filter(has_specification, JOBS)))
@@ -70,6 +86,6 @@ def test_columns_are_as_documented(runs, name):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_plan_has_no_unscalable_step(runs, name):
-    plan = runs[name].result().plan
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+def test_no_plan_that_is_written_or_returned_has_an_unscalable_step(runs, name):
+    plans = "".join(runs[name].result().plans)
+    assert [step for step in UNSCALABLE_STEPS if step in plans] == []
