@@ -36,6 +36,8 @@ ABSTENTION = 1.0
 # Votes, their toxic share and their weight, which steady the curve when examples are few.
 _PRIOR = ((0.0, 0.01, 10.0), (1.0, 0.99, 10.0))
 _BYTES_PER_COUNT = 2 << 20
+# With more of a term's 64 context bits set, they no longer tell how many contexts there are.
+_COUNTABLE_CONTEXTS = 40
 
 
 def labelled_examples(
@@ -72,7 +74,8 @@ def score_toxicity(
     examples that have none; without examples that is 0.01. Ids may be null or repeat, other columns
     are ignored, and no rows give no rows.
     """
-    examples = stored(examples.select("doc_id", "toxic", text_key(), readable_text()))
+    labelled = examples.where(F.col("toxic").isin(0, 1))
+    examples = stored(labelled.select("doc_id", "toxic", text_key(), readable_text()))
     terms = telling_terms(examples, max_terms)
     counts = stored(term_counts(docs.select("doc_id", text_key(), readable_text()), terms))
     known = stored(term_counts(examples, terms).orderBy("text_key").limit(max_examples))
@@ -89,26 +92,21 @@ def score_toxicity(
 
 
 def telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The sorted hashes of the terms that are far more common in toxic examples, beyond chance."""
-    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    """The sorted hashes of the terms that are far more common in toxic examples, beyond chance.
 
-    def count_examples(batches: Batches) -> Batches:
-        hasher = Hasher()
-        for batch in sized_batches(batches, _BYTES_PER_COUNT):
-            words = Words(batch["text"], hasher)
-            owners = np.tile(owners_of(words.offsets), 2)
-            terms, labels = words.hashes_and_stems(STEM_BYTES).ravel(), batch["toxic"].take(owners)
-            uses = pa.table({"term": terms.view(np.int64), "example": owners, "toxic": labels})
-            distinct = uses.group_by(uses.column_names, use_threads=False).aggregate([])
-            by_term = distinct.group_by("term", use_threads=False)
-            counted = by_term.aggregate([("toxic", "sum"), ("toxic", "count")])
-            yield from counted.select(["term", "toxic_sum", "toxic_count"]).to_batches()
-
-    counts = (
-        examples.select("text", "toxic")
-        .mapInArrow(count_examples, "term bigint, toxic_sum bigint, toxic_count bigint")
-        .groupBy("term")
-        .agg(F.sum("toxic_sum").alias("toxic"), F.sum("toxic_count").alias("total"))
+    Toxic examples that have a term between the same two words count once for it. Otherwise every
+    rare word of a toxic text with many near copies would seem to be an insult.
+    """
+    total, toxic = examples.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
+    uses = examples.select("text", "toxic").mapInArrow(
+        _term_uses, "term bigint, context bigint, examples bigint"
+    )
+    is_toxic, contexts = F.col("context") != 0, F.bit_count(F.bit_or("context"))
+    toxic_uses = F.sum(F.when(is_toxic, F.col("examples")))
+    clean_uses = F.sum(F.when(~is_toxic, F.col("examples")))
+    independent = F.when(contexts > _COUNTABLE_CONTEXTS, toxic_uses).otherwise(contexts)
+    counts = uses.groupBy("term").agg(
+        independent.alias("toxic"), (independent + F.zeroifnull(clean_uses)).alias("total")
     )
 
     def surprise(part: Column, whole: Column) -> Column:
@@ -129,6 +127,28 @@ def telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
 
 
+def _term_uses(batches: Batches) -> Batches:
+    """How many examples use a term in a context: one of 64 bits if they are toxic, and else 0."""
+    hasher = Hasher()
+    for batch in sized_batches(batches, _BYTES_PER_COUNT):
+        words = Words(batch["text"], hasher)
+        terms, owners = words.hashes_and_stems(STEM_BYTES), owners_of(words.offsets)
+        around, is_joined = np.zeros(len(owners), np.uint64), owners[1:] == owners[:-1]
+        around[1:] += terms[0, :-1] * is_joined
+        around[:-1] -= terms[0, 1:] * is_joined
+        labels = batch["toxic"].to_numpy().astype(np.int64)
+        uses = {
+            "term": terms.ravel().view(np.int64),
+            "example": np.tile(owners, 2),
+            "bit": np.tile(labels[owners] << (around >> 58).view(np.int64), 2),
+        }
+        by_example = pa.table(uses).group_by(["term", "example"], use_threads=False)
+        once_each = by_example.aggregate([("bit", "min")]).rename_columns({"bit_min": "context"})
+        by_context = once_each.group_by(["term", "context"], use_threads=False)
+        counted = by_context.aggregate([("example", "count")])
+        yield from counted.rename_columns({"example_count": "examples"}).to_batches()
+
+
 def term_counts(texts: DataFrame, terms: np.ndarray) -> DataFrame:
     """The rows with `text` replaced by the numbers of the `terms` in it, and their `counts`."""
     vocabulary = once_per_worker(texts.sparkSession, HashSet, terms)
@@ -203,7 +223,8 @@ def _vote(evidence: Column) -> Column:
     def weight(examples: Column) -> Column:
         return F.aggregate(examples, F.lit(0.0), lambda total, one: total + one["similarity"] ** 2)
 
-    return weight(F.filter(evidence, lambda one: one["toxic"] == 1)) / (weight(evidence) + ABSTENTION)
+    toxic = F.filter(evidence, lambda one: one["toxic"] == 1)
+    return weight(toxic) / (weight(evidence) + ABSTENTION)
 
 
 def _calibration(
@@ -221,7 +242,7 @@ def _calibration(
     design, line = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
     for _ in range(100):
         chances = (1 + np.tanh(design @ line / 2)) / 2
-        curvature = design.T * (weights * chances * (1 - chances)) @ design
-        step = np.linalg.solve(curvature + 1e-9 * np.eye(2), design.T @ (weights * (labels - chances)))
+        curvature = design.T * (weights * chances * (1 - chances)) @ design + 1e-9 * np.eye(2)
+        step = np.linalg.solve(curvature, design.T @ (weights * (labels - chances)))
         line += step / max(1.0, np.abs(step).max())
     return float(line[0]), float(line[1])

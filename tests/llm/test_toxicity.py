@@ -19,7 +19,8 @@ EXAMPLES = "doc_id bigint, text string, toxic int"
 
 
 def sparse(dense: np.ndarray) -> SparseVectors:
-    return SparseVectors(offsets_of((dense > 0).sum(axis=1)), np.nonzero(dense)[1], dense[dense > 0])
+    is_used = dense > 0
+    return SparseVectors(offsets_of(is_used.sum(axis=1)), np.nonzero(dense)[1], dense[is_used])
 
 
 def random_vectors(seed: int, count: int, width: int = 40) -> np.ndarray:
@@ -67,6 +68,13 @@ def test_scores_follow_the_nearest_examples(spark):
     assert found[3].evidence[0].similarity == pytest.approx(twice / math.hypot(word, stem, twice))
 
 
+def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
+    copies = [(500 + i, f"ba daffodil ba zorgle {prose(i, 3)}", 1) for i in range(30)]
+    known = examples(spark).union(frame(spark, EXAMPLES, [*copies, (600, "unlabelled", None)]))
+    scored = score_toxicity(documents(spark, [(1, "a daffodil"), (2, "a zorgle")]), known)
+    assert_same_rows(scored.select("doc_id", "predicted"), [(1, 0), (2, 1)])
+
+
 def test_without_examples_nothing_is_toxic_and_no_documents_give_no_rows(spark):
     (row,) = score_toxicity(documents(spark, [(1, "zorgle")]), frame(spark, EXAMPLES, [])).collect()
     assert (row.score, row.predicted) == (pytest.approx(0.01), 0)
@@ -83,7 +91,8 @@ def test_examples_are_distinct_labelled_texts_of_a_bounded_sample(spark):
 
 def test_held_out_labels_are_predicted_and_never_learnt(spark):
     data_dir = sample_dir("sf0.1")
-    rows = toxicity(spark, data_dir).join(read_corpus_table(spark, data_dir, "labels"), "doc_id").collect()
+    labels = read_corpus_table(spark, data_dir, "labels")
+    rows = toxicity(spark, data_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     held_out = [row for row in rows if row.held_out]
     assert by_id(training_examples(spark, data_dir)).keys().isdisjoint(r.doc_id for r in held_out)
