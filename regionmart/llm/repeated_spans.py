@@ -98,10 +98,12 @@ def _repeated_spans(
 
     start = F.col("start")
     copied = candidates.where("NOT varied").select("owner", start, start + F.col("length"))
+    # A segment's many overlapping spans are joined up once, before all its occurrences get them.
+    of_digest = _maximal(stack(found)).withColumnRenamed("owner", "digest")
     merged = (
-        candidates.where("varied")
-        .join(stack(found).toDF("digest", "first", "last"), "digest")
-        .select("owner", start + F.col("first"), start + F.col("last"))
+        lookup_join(candidates.where("varied"), of_digest, ["digest"])
+        .select("owner", start, F.explode("spans").alias("span"))
+        .select("owner", start + F.col("span.start"), start + F.col("span.end"))
     )
     return copied.union(merged).toDF("owner", "start", "end")
 
