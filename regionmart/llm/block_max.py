@@ -1,8 +1,8 @@
 """Exact nearest neighbours among sparse unit vectors, from a block-max inverted index.
 
 The examples are cut into blocks, and each term's postings record their greatest weight in every
-block. That bounds the cosine of a query with anything in a block. A query scores blocks in the order
-of their bounds, and stops at the first that can't reach its neighbours so far.
+block. That bounds the cosine of a query with anything in a block. A query scores blocks in the
+order of their bounds, and stops at the first that can't reach its neighbours so far.
 """
 
 from __future__ import annotations

@@ -65,7 +65,7 @@ def interleave(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray
     starts = offsets_of([len(transform) for transform in transforms])
     # Sorting a transform's symbols stably gives each row's successor: its suffix less one symbol.
     successors = np.concatenate(
-        [np.argsort(transform, kind="stable") + start for transform, start in zip(transforms, starts)]
+        [np.argsort(own, kind="stable") + start for own, start in zip(transforms, starts)]
     )
     letters = np.concatenate(transforms)[successors].astype(np.int64)
     ends = np.flatnonzero(letters == END)
@@ -85,9 +85,11 @@ def interleave(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray
     # `later` leads from a row to its suffix less `known` symbols, so each step doubles the depth.
     known, later, order = 1, successors, refine(letters, 1)
     for digit in bin(depth)[3:]:
-        keys, later, known = blocks * len(blocks) + blocks[later], later[later], 2 * known
+        keys = blocks * len(blocks) + blocks[later]
+        later, known = later[later], 2 * known
         if digit == "1":
-            keys, later, known = keys * (len(ends) + 257) + letters[later], successors[later], known + 1
+            keys = keys * (len(ends) + 257) + letters[later]
+            later, known = successors[later], known + 1
         order = refine(keys, known)
     return order, shared
 

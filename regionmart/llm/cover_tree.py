@@ -102,7 +102,8 @@ def close_nodes(
         if level == len(left.radii) - 1:
             close = undecided & (cosines >= threshold)
         else:
-            spread = left.radii[level, ours.starts, None] + SLACK + right.radii[level, theirs.starts]
+            radii = left.radii[level, ours.starts], right.radii[level, theirs.starts]
+            spread = np.add.outer(*radii) + SLACK
             beyond = chord(cosines) - reach
             close = undecided & (beyond <= -spread)
             undecided &= ~close & (beyond <= spread)

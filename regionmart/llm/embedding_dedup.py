@@ -173,7 +173,9 @@ def _findings(left: CoverTree, right: CoverTree, threshold: float) -> pa.RecordB
     connected = [np.empty((2, 0), np.int64)]
     for ours, theirs, close in close_nodes(left, right, threshold):
         theirs = theirs._make(side + shift for side in theirs)
-        for own, partners, pairs in [(ours, theirs, close), (theirs, ours, close.T)][: 2 - is_alone]:
+        # A tree that meets itself gives each pair both ways round already.
+        reverse = [] if is_alone else [(theirs, ours, close.T)]
+        for own, partners, pairs in [(ours, theirs, close), *reverse]:
             points, owners = own.members()
             links[points] += (pairs @ (before[partners.ends] - before[partners.starts]))[owners]
             connected.append(np.stack([points, own.starts[owners]]))

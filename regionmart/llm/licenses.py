@@ -155,12 +155,11 @@ class TemplateIndex:
         hits, members = find(wanted, shingles)
         places, members = places[hits].tolist(), members.tolist()
         held: Counter[int] = Counter()
+        longest = STRETCH * self._lengths[template]
         most = first = start = end = 0
         for place, member in zip(places, members):
             held[member] += 1
-            while place - places[first] >= STRETCH * self._lengths[template] or (
-                held[members[first]] > 1
-            ):
+            while place - places[first] >= longest or held[members[first]] > 1:
                 held[members[first]] -= 1
                 if not held[members[first]]:
                     del held[members[first]]
@@ -169,8 +168,8 @@ class TemplateIndex:
                 most, start, end = len(held), places[first], place + SHINGLE_WORDS
             if most == len(wanted):
                 break
-        share = most / len(wanted)
-        return Match(self._names[template], share, start, end) if share >= self._containment else None
+        best = Match(self._names[template], most / len(wanted), start, end)
+        return best if best.containment >= self._containment else None
 
 
 def _band_keys(minhashes: np.ndarray, rows: int) -> np.ndarray:

@@ -105,7 +105,8 @@ def _within_reach(weights: np.ndarray, available: np.ndarray, budget: float) ->
     is_open = available > 0
     goals = available.astype(float)
     while is_open.any():
-        goals[is_open] = (budget - goals[~is_open].sum()) * weights[is_open] / weights[is_open].sum()
+        rest = budget - goals[~is_open].sum()
+        goals[is_open] = rest * weights[is_open] / weights[is_open].sum()
         if not (is_short := goals > available).any():
             break
         goals[is_short] = available[is_short]

@@ -78,10 +78,11 @@ def _repeated_spans(
 ) -> DataFrame:
     """`owner`, `start` and `end` of stretches that together cover the repeats in `content`."""
     segments = stored(_segments(strings, length, cores[0]))
-    halves = ["digest.high", "digest.low"]
+    differ = [F.min(half) < F.max(half) for half in ("digest.high", "digest.low")]
+    # Equal segments repeat each other whole. Different ones need a merge, as does a periodic one.
     anchors = segments.groupBy("anchor").agg(
         F.sum("sites").alias("sites"),
-        F.greatest(*(F.min(half) < F.max(half) for half in halves), F.count("*") == 1).alias("varied"),
+        F.greatest(*differ, F.count("*") == 1).alias("varied"),
         ((F.sum("length") > merge_bytes) & F.lit(len(cores) > 1)).alias("crowded"),
     )
     shared = anchors.where(F.col("sites") > 1).drop("sites")

@@ -85,7 +85,7 @@ def count_tokens(docs: DataFrame, vocabulary: Mapping[str, float]) -> DataFrame:
 
 
 class PieceTrie:
-    """The vocabulary as a trie of bytes. State 0 is its root, and edge `i` leads to state `i + 1`."""
+    """The vocabulary as a trie of bytes. State 0 is its root; edge `i` leads to state `i + 1`."""
 
     def __init__(self, vocabulary: Mapping[str, float]):
         scores = {piece.encode(): score for piece, score in vocabulary.items()}

@@ -26,13 +26,13 @@ def expected(rows: list[tuple]) -> list[tuple]:
     for text, ids in groups.items():
         ids.sort(key=lambda doc_id: (doc_id is None, doc_id))
         digest = hashlib.sha256(text.encode()).hexdigest()
-        result += [(doc_id, ids[0], len(ids), place == 0, digest) for place, doc_id in enumerate(ids)]
+        result += [(own, ids[0], len(ids), place == 0, digest) for place, own in enumerate(ids)]
     return result
 
 
 def test_only_runs_of_ascii_white_space_are_levelled(spark):
     rows = [(5, "a b"), (3, "a \t\n b"), (4, "a\vb"), (1, " a b"), (2, "A b"), (0, "a b")]
-    found = exact_duplicates(documents(spark, rows)).select("doc_id", "keep_id", "group_size", "kept")
+    found = exact_duplicates(documents(spark, rows)).drop("text_sha256", "text_key")
     alone = [(doc_id, doc_id, 1, True) for doc_id in range(3)]
     assert_same_rows(found, [(3, 3, 3, True), (4, 3, 3, False), (5, 3, 3, False), *alone])
 
@@ -57,9 +57,9 @@ def test_a_third_of_all_rows_as_copies_is_shared_among_ranges(spark):
 def test_one_whole_row_of_each_group_stays(spark):
     rows = [(1, "a", "en"), (1, "a", "de"), (2, "a"), (1, "b"), (None, "c"), (None, "c"), (3, None)]
     kept = drop_exact_duplicates(with_clashes(documents(spark, rows), "key repeat text_key"))
+    staying = [(1, "a", "de"), (1, "b", None), (None, "c", None), (3, None, None)]
     assert_same_rows(
-        kept.select("doc_id", "text", "lang", "key"),
-        [(*row, "clash") for row in [(1, "a", "de"), (1, "b", None), (None, "c", None), (3, None, None)]],
+        kept.select("doc_id", "text", "lang", "key"), [(*row, "clash") for row in staying]
     )
 
 

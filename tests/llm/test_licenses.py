@@ -43,8 +43,9 @@ def test_matches_worked_by_hand(spark):
         *[(None, "keep out please")] * 2,
     ]
     docs = with_clashes(documents(spark, rows, partitions=1), "licenses matches")
+    scanned = scan_licenses(docs, templates).collect()
     assert_same_rows(
-        [(*row[:2], [tuple(m) for m in row.matches]) for row in scan_licenses(docs, templates).collect()],
+        [(row.doc_id, row.licenses, [*map(tuple, row.matches)]) for row in scanned],
         [
             (1, ["short"], [("short", 1.0, 2, 5)]),
             (2, ["long"], [("long", 0.8, 1, 7)]),
@@ -55,10 +56,11 @@ def test_matches_worked_by_hand(spark):
 
 
 def test_whole_and_edited_templates_are_found_at_any_offset_as_by_brute_force(spark):
-    quotes = [edited(text, seed, seed % 3 * len(text) // 150) for seed in range(6) for _, text in WORDINGS]
+    quotes = [edited(text, n, n % 3 * len(text) // 150) for n in range(6) for _, text in WORDINGS]
     texts = [f"{prose(i, i % 23)} {quote} {prose(-i, i % 5)}" for i, quote in enumerate(quotes)]
     found = by_id(scan_licenses(documents(spark, enumerate(texts))))
-    assert [[m[:2] for m in found[i].matches] for i in range(len(texts))] == [*map(brute_force, texts)]
+    for doc_id, text in enumerate(texts):
+        assert [match[:2] for match in found[doc_id].matches] == brute_force(text)
     assert [found[i].licenses for i in range(len(WORDINGS))] == [[name] for name, _ in WORDINGS]
 
 

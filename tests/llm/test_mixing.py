@@ -28,7 +28,7 @@ def chances(spark, tokens: dict, target, share: float, **settings) -> dict:
 
 
 def test_raking_meets_both_marginals_and_keeps_the_odds_ratio():
-    tokens, levels = np.array([400.0, 100, 100, 100]), [np.array([0, 0, 1, 1]), np.array([0, 1, 0, 1])]
+    tokens, levels = np.array([400.0, 100, 100, 100]), np.array([[0, 0, 1, 1], [0, 1, 0, 1]])
     shares = rake(tokens, levels, [np.ones(2), np.ones(2)], share=0.3)
     assert tokens * shares == pytest.approx([70, 35, 35, 70])
 
@@ -71,7 +71,8 @@ def test_light_sources_beyond_the_limit_are_raked_as_one(spark):
 
 
 def test_odd_rows_all_get_a_chance(spark):
-    rows = [(None,) * 5, (1, "a", None, None, -5), *[(2, "a", "en", "t", 10)] * 2, (3, "b", "en", "t", 0)]
+    rows = [(None,) * 5, (1, "a", None, None, -5), (3, "b", "en", "t", 0)]
+    rows += [(2, "a", "en", "t", 10)] * 2
     clashing = with_clashes(frame(spark, ROWS, rows), "probability sampled cell")
     mixed = mix(clashing, MIX_TARGETS, share=1).collect()
     assert [(row.cell, row.probability, row.sampled) for row in mixed] == [("clash", 1, True)] * 5

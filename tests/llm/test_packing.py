@@ -95,7 +95,9 @@ def test_a_document_is_cut_when_nothing_fits():
 
 def test_odd_documents_come_back_whole_from_balanced_sequences(spark):
     texts = [*ODD_TEXTS, prose(0, 20_000), *(prose(seed, seed % 70) for seed in range(300))]
-    docs = with_clashes(documents(spark, [*enumerate(texts), (None, "no id")]), "ids tier start step")
+    texts += [prose(seed, seed % 20) for seed in range(900)]
+    rows = [*enumerate(texts), (None, "no id")]
+    docs = with_clashes(documents(spark, rows), "ids tier start step")
     packed = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END, [32, 64, 256])
     balanced = balance_steps(with_clashes(packed, "cost rank bucket"), step_tokens=1024)
     sequences = {row.sequence_id: row for row in training_sequences(balanced, pad_id=7).collect()}
@@ -106,7 +108,7 @@ def test_odd_documents_come_back_whole_from_balanced_sequences(spark):
 
     pieces = grouped(balanced.collect(), "doc_id", "start")
     assert {doc_id: sum(map(read, own), []) for doc_id, own in pieces.items()} == {
-        doc_id: ids_of(text) for doc_id, text in [*enumerate(texts), (None, "no id")]
+        doc_id: ids_of(text) for doc_id, text in rows
     }
     padded = [row for row in sequences.values() if sum(row.piece_lengths) < row.tier]
     assert len(padded) <= 3 and all(row.ids.endswith(b"\7\0\0\0") for row in padded)
@@ -118,8 +120,8 @@ def test_odd_documents_come_back_whole_from_balanced_sequences(spark):
         steps = grouped(own, "step", "sequence_id")
         assert list(steps) == list(range(len(steps)))
         assert all(len(step) == 1024 // tier for step in list(steps.values())[:-1])
-        costs = [[np.square(s.piece_lengths).sum() / tier**2 for s in step] for step in steps.values()]
-        assert all(max(one) <= min(other) + 0.02 for one, other in zip(costs, costs[1:]))
+        costs = [[np.square(row.piece_lengths).sum() for row in step] for step in steps.values()]
+        assert all(max(one) <= min(other) + 0.02 * tier**2 for one, other in zip(costs, costs[1:]))
 
 
 def test_repeated_rows_are_each_packed_and_no_rows_give_none(spark):

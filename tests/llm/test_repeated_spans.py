@@ -19,7 +19,8 @@ from regionmart.llm.texts import text_bytes
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashes
 from tests.support import assert_same_rows, sample_dir
 
-SHARDS = st.lists(st.lists(st.text("ab", max_size=20), min_size=1, max_size=3), min_size=1, max_size=4)
+STRINGS = st.lists(st.text("ab", max_size=20), min_size=1, max_size=3)
+SHARDS = st.lists(STRINGS, min_size=1, max_size=4)
 
 
 def brute_force(texts: list[str | None], length: int) -> list[tuple[list[tuple], bytes]]:
@@ -76,9 +77,9 @@ def test_repeats_worked_by_hand(spark):
     rows = [(1, "xxABCDyy"), (2, "ABCDzABC"), (3, "12121"), (4, "1212"), (5, "uv"), (6, "wxuvwx")]
     rows += [(None, "aaaaa!"), (7, None), *[(8, "same row")] * 2]
     docs = with_clashes(documents(spark, rows), "owner content spans kept start end")
-    found = [(*row[:2], [tuple(s) for s in row.spans], row.kept) for row in remove_repeats(docs, 4).collect()]
+    found = remove_repeats(docs, 4).collect()
     assert_same_rows(
-        found,
+        [(row.doc_id, row.n_bytes, [*map(tuple, row.spans)], row.kept) for row in found],
         [
             (1, 8, [(2, 6)], b"xxyy"),
             (2, 8, [(0, 4)], b"zABC"),
@@ -93,7 +94,7 @@ def test_repeats_worked_by_hand(spark):
     )
 
 
-@pytest.mark.parametrize(("length", "merge_bytes"), [(400, 1 << 20), (400, 2000), (41, 100), (1, 9)])
+@pytest.mark.parametrize(("length", "merge_bytes"), [(400, 2**20), (400, 2000), (41, 100), (1, 9)])
 def test_odd_texts_and_hot_passages_lose_what_brute_force_removes(spark, length, merge_bytes):
     passage, long = prose(1, 90), prose(2, 12_000)
     texts = [*ODD_TEXTS, long, edited(long[:9000], 1, 15), "z" * 5000, "ab" * 201, "cd" * 200 + "c"]
