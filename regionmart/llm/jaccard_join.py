@@ -52,6 +52,8 @@ BLOCK_SHINGLES = 500_000
 
 # The first runs are enough for this many splits, and more follow only if a bucket needed more.
 _PLANNED_DEPTH = 6
+# Buckets are counted, which takes a shuffle, only after so many splits.
+_SPLITS_PER_ROUND = 2
 _LONGEST_STEP = 7
 
 
@@ -80,13 +82,10 @@ def jaccard_join(
     sketched = stored(_sketched(texts, shingle_words))
     sets = stored(_distinct_sets(sketched))
 
-    plan = RecallPlan(threshold, recall)
-    leaves, runs, depth = [], 0, _PLANNED_DEPTH
-    while runs < (needed := plan.runs(depth)):
-        levels = _chosen_paths(sets, range(runs, needed), threshold, small_bucket)
-        leaves, runs, depth = leaves + levels, needed, max(depth, len(levels))
-
-    screened = stored(_screened(_tiles(stack(leaves), sets, block_sets), plan.least_agreement))
+    # Half of what may be lost is granted to the first runs, and half to any further ones.
+    plan = RecallPlan(threshold, (1 + recall) / 2)
+    leaves = _leaves(sets.select("node", "shingles", "sketch"), plan, small_bucket)
+    screened = stored(_screened(_tiles(leaves, sets, block_sets), plan.least_agreement))
     found = _verified(screened, texts, shingle_words, threshold)
     return _documents(sketched, with_classes(sets, found, tie="set_key"))
 
@@ -100,7 +99,7 @@ class RecallPlan:
     """The chance of finding a pair at the threshold, over all ways that its sketches can agree."""
 
     def __init__(self, threshold: float, recall: float):
-        self._threshold, self._recall = threshold, recall
+        self.threshold, self._recall = threshold, recall
         chances = [
             math.comb(SKETCH_TOKENS, same) * threshold**same * (1 - threshold) ** (SKETCH_TOKENS - same)
             for same in range(SKETCH_TOKENS + 1)
@@ -112,7 +111,7 @@ class RecallPlan:
     def runs(self, depth: int) -> int:
         """The runs needed if every pair had to survive `depth` splits."""
         agreeing = np.arange(self.least_agreement, SKETCH_TOKENS + 1) / SKETCH_TOKENS
-        draws, extra = divmod(1 / self._threshold, 1)
+        draws, extra = divmod(1 / self.threshold, 1)
         lost = np.zeros(len(agreeing))
         for _ in range(depth):
             parted = 1 - agreeing * (1 - lost)
@@ -158,40 +157,58 @@ def _distinct_sets(sketched: DataFrame) -> DataFrame:
     )
 
 
-def _chosen_paths(sets: DataFrame, runs: range, threshold: float, small: int) -> list[DataFrame]:
-    """The members of the buckets that end at each depth. Sets that are left alone drop out."""
-    crowded = sets.select("node", "shingles", "sketch", each_of(runs).alias("bucket")).withColumns(
+def _leaves(sketched: DataFrame, plan: RecallPlan, small: int) -> DataFrame:
+    """The members of all final buckets. Sets that were split deeper than planned get more runs."""
+    runs = plan.runs(_PLANNED_DEPTH)
+    rounds = list(_chosen_paths(sketched, range(runs), plan.threshold, small))
+    leaves, depth = [ended for _, ended in rounds], _SPLITS_PER_ROUND * len(rounds)
+    while runs < (needed := plan.runs(depth)):
+        deep, _ = rounds[_PLANNED_DEPTH // _SPLITS_PER_ROUND]
+        more = list(_chosen_paths(deep, range(runs, needed), plan.threshold, small))
+        leaves += [ended for _, ended in more]
+        runs, depth = needed, max(depth, _SPLITS_PER_ROUND * len(more))
+    return stack(leaves)
+
+
+def _chosen_paths(
+    sketched: DataFrame, runs: range, threshold: float, small: int
+) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Each round's sets, and the members of the buckets that end in it. Lone sets drop out."""
+    paths = sketched.withColumn("bucket", each_of(runs)).withColumns(
         {"size": F.lit(math.inf), "place": F.pmod(F.xxhash64("bucket"), SKETCH_TOKENS)}
     )
-    is_leaf = (F.col("size") <= small) | (F.col("size") >= threshold * F.col("parent_size"))
-    leaves = []
+    is_dense = F.col("size") >= threshold**_SPLITS_PER_ROUND * F.col("parent_size")
+    is_leaf = (F.col("size") <= small) | is_dense
     while True:
-        members = _split(crowded, threshold)
+        for _ in range(_SPLITS_PER_ROUND):
+            paths = _split(paths, threshold)
+        members = paths.drop("sketch").withColumnRenamed("size", "parent_size")
         sizes = members.groupBy("bucket").agg(
             F.count("*").alias("size"), F.sum("shingles").alias("bucket_shingles")
         )
         level = stored(lookup_join(members, sizes.where(F.col("size") > 1), ["bucket"]))
-        leaves.append(level.where(is_leaf))
+        yield sketched, level.where(is_leaf)
         if level.where(~is_leaf).count() == 0:
-            return leaves
-        crowded = level.where(~is_leaf).join(sets.select("node", "sketch"), "node")
+            return
 
+        # Each set fetches its sketch once for all its paths, from the ever fewer sets that go on.
+        going_on = F.collect_list(F.struct("bucket", "size", "place")).alias("paths")
+        crowded = stored(level.where(~is_leaf).groupBy("node").agg(going_on).join(sketched, "node"))
+        sketched = crowded.drop("paths")
+        paths = crowded.select(*sketched.columns, F.inline("paths"))
 
-def _split(crowded: DataFrame, threshold: float) -> DataFrame:
+
+def _split(paths: DataFrame, threshold: float) -> DataFrame:
     """Send each set to one new bucket for each place of the sketch that its bucket samples."""
     draws = F.floor(1 / threshold + uniform("bucket"))
     # A path moves on by short random steps, so that it doesn't come back to a place that it used.
-    step = 1 + (F.pmod(F.xxhash64("bucket", "place"), _LONGEST_STEP) + F.col("draw")) % _LONGEST_STEP
-    moved = crowded.withColumn("draw", F.explode(F.sequence(F.lit(1), draws))).withColumn(
-        "place", ((F.col("place") + step) % SKETCH_TOKENS).cast("int")
-    )
+    step = 1 + F.pmod(F.hash("bucket").cast("bigint") + F.col("draw"), _LONGEST_STEP)
     token = F.substring("sketch", 4 * F.col("place") + 1, 4)
-    return moved.select(
-        "node",
-        "shingles",
-        "place",
-        F.xxhash64("bucket", "draw", token).alias("bucket"),
-        F.col("size").cast("double").alias("parent_size"),
+    return (
+        paths.withColumn("draw", F.explode(F.sequence(F.lit(1), draws)))
+        .withColumn("place", ((F.col("place") + step) % SKETCH_TOKENS).cast("int"))
+        .withColumn("bucket", F.xxhash64("bucket", "draw", token))
+        .drop("draw")
     )
 
 
