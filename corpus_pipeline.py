@@ -14,7 +14,8 @@ from regionmart.llm.exact_dedup import drop_exact_duplicates
 from regionmart.llm.frames import keep_documents, stored
 from regionmart.llm.jaccard_join import drop_near_duplicates
 from regionmart.llm.mixing import mix
-from regionmart.llm.queries import MIX_SHARE, MIX_TARGETS, packing_manifest, training_examples
+from regionmart.llm.packing import balance_steps
+from regionmart.llm.queries import MIX_SHARE, MIX_TARGETS, packed_pieces, training_examples
 from regionmart.llm.tables import SCHEMAS, read_corpus_table
 from regionmart.llm.topics import with_topics
 from regionmart.llm.toxicity import score_toxicity
@@ -45,8 +46,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """List each piece of each document with its place in the training sequences and steps."""
-    return packing_manifest(_as_documents(docs))
+    """Give each piece of each document, with its token ids, a place in a sequence and a step."""
+    return balance_steps(packed_pieces(_as_documents(docs)))
 
 
 STAGES = [

@@ -26,6 +26,7 @@ TREE_VALUES = 1 << 18
 
 _SIGNS = 8
 _GROUP = ["label", "dimensions"]
+_VECTOR = ["hash", "label", "embedding"]
 
 
 def near_duplicate_vectors(
@@ -39,7 +40,6 @@ def near_duplicate_vectors(
     component. Vectors of different lengths aren't compared. Repeated rows are linked, a null id
     comes after all others, other columns are ignored, and no rows give no rows.
     """
-    vectors = vectors.select("vec_id", "label", "embedding")
     nodes = stored(_distinct_vectors(vectors))
 
     def count_links(batches: Batches) -> Batches:
@@ -48,7 +48,7 @@ def near_duplicate_vectors(
     found = _tree_pairs(nodes, threshold, tree_vectors).mapInArrow(count_links, FINDINGS)
     classes = with_classes(nodes, found, tie="node")
     component = F.coalesce("class_id", "vec_id")
-    return lookup_join(vectors, classes, ["label", "embedding"], "left").select(
+    return lookup_join(_keyed(vectors), classes, _VECTOR, "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
@@ -85,6 +85,11 @@ def similar_pairs(
     )
 
 
+def _keyed(vectors: DataFrame) -> DataFrame:
+    """With a hash in front, a sort seldom has to compare two vectors value by value."""
+    return vectors.withColumn("hash", F.xxhash64("embedding")).select("vec_id", *_VECTOR)
+
+
 def _distinct_vectors(vectors: DataFrame) -> DataFrame:
     is_usable = (
         F.col("label").isNotNull()
@@ -92,8 +97,9 @@ def _distinct_vectors(vectors: DataFrame) -> DataFrame:
         & F.exists("embedding", lambda value: value != 0)
     )
     return (
-        vectors.where(is_usable)
-        .groupBy("label", "embedding")
+        _keyed(vectors)
+        .where(is_usable)
+        .groupBy(*_VECTOR)
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
         .withColumns({"dimensions": F.size("embedding"), "node": F.monotonically_increasing_id()})
     )

@@ -15,6 +15,8 @@ from regionmart.storage.scratch import checkpointed
 Built = TypeVar("Built")
 Batches = Iterator[pa.RecordBatch]
 
+DOC_KEY = "struct<doc_id bigint, text_key bigint>"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,15 +35,20 @@ def text_key() -> Column:
     return F.xxhash64(whole_text()).alias("text_key")
 
 
+def doc_key() -> Column:
+    """`doc_id` and `text_key` as one value, which can be joined on even if the id is null."""
+    # With the type that it has once stored, a join needn't cast it and can keep its partitioning.
+    return F.struct("doc_id", text_key()).cast(DOC_KEY)
+
+
 def keep_documents(docs: DataFrame, chosen: DataFrame, once: bool = False) -> DataFrame:
     """The rows of `docs` that `chosen` names by `doc_id` and `text_key`.
 
     With `once`, rows that repeat both are kept a single time.
     """
     key, repeat = unused_name(docs, "key"), unused_name(docs, "repeat")
-    kept = docs.withColumn(key, F.struct("doc_id", text_key())).join(
-        chosen.select(F.struct("doc_id", "text_key").alias(key)), key, "left_semi"
-    )
+    keys = chosen.select(F.struct("doc_id", "text_key").cast(DOC_KEY).alias(key))
+    kept = docs.withColumn(key, doc_key()).join(keys, key, "left_semi")
     if once:
         others = F.struct(*(f"`{name}`" for name in docs.columns if name != "text"))
         order = Window.partitionBy(key).orderBy(F.to_json(others))

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from regionmart.llm.arrays import offsets_of, run_offsets, scrambled, sums_of
 from regionmart.llm.frames import (
+    DOC_KEY,
     Batches,
+    doc_key,
     keep_documents,
     map_groups,
     readable_text,
     stored,
-    text_key,
     uniform,
 )
 from regionmart.llm.links import FINDINGS, findings, with_classes
@@ -78,7 +79,7 @@ def jaccard_join(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be in (0, 1], and the recall in (0, 1).")
-    texts = docs.select(F.struct("doc_id", text_key()).alias("doc"), readable_text())
+    texts = docs.select(doc_key().alias("doc"), readable_text())
     sketched = stored(_sketched(texts, shingle_words))
     sets = stored(_distinct_sets(sketched))
 
@@ -101,8 +102,8 @@ class RecallPlan:
     def __init__(self, threshold: float, recall: float):
         self.threshold, self._recall = threshold, recall
         chances = [
-            math.comb(SKETCH_TOKENS, same) * threshold**same * (1 - threshold) ** (SKETCH_TOKENS - same)
-            for same in range(SKETCH_TOKENS + 1)
+            math.comb(SKETCH_TOKENS, same) * threshold**same * (1 - threshold) ** different
+            for same, different in enumerate(range(SKETCH_TOKENS, -1, -1))
         ]
         # The screen may lose a tenth of what can be lost.
         self.least_agreement = sum(lost <= (1 - recall) / 10 for lost in accumulate(chances))
@@ -124,7 +125,8 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
         hasher = Hasher()
         for batch in sized_batches(batches, 2 * CACHED_BYTES):
             sets = _shingles(batch["text"], hasher, shingle_words)
-            halves = [sums_of(h.view(np.int64), sets.offsets) for h in (sets.items, scrambled(sets.items))]
+            hashes = sets.items.view(np.int64), scrambled(sets.items).view(np.int64)
+            halves = [sums_of(own, sets.offsets) for own in hashes]
             yield pa.record_batch(
                 {
                     "doc": batch["doc"],
@@ -134,8 +136,8 @@ def _sketched(texts: DataFrame, shingle_words: int) -> DataFrame:
                 }
             )
 
-    doc = texts.select("doc").schema.toDDL()
-    return texts.mapInArrow(sketch, f"{doc}, set_key binary, shingles bigint, sketch binary")
+    schema = f"doc {DOC_KEY}, set_key binary, shingles bigint, sketch binary"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _shingles(texts: pa.Array, hasher: Hasher, shingle_words: int) -> Sets:
@@ -224,8 +226,8 @@ def _tiles(leaves: DataFrame, sets: DataFrame, block_sets: int) -> DataFrame:
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     )
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return members.select("bucket", low, high, "block", "node", "copies", "doc", "buckets", "sketch")
+    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    return members.select("bucket", *tile, "block", "node", "copies", "doc", "buckets", "sketch")
 
 
 class _TileBatch:
@@ -236,8 +238,8 @@ class _TileBatch:
     def __init__(self, batch: pa.RecordBatch):
         self._bucket, self._low, self._high = (batch[key].to_numpy() for key in self.KEYS)
         self._block = batch["block"].to_numpy()
-        lists = batch["buckets"]
-        self._buckets = Sets(lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy()))
+        buckets, counts = batch["buckets"].flatten(), batch["buckets"].value_lengths()
+        self._buckets = Sets(buckets.to_numpy(), offsets_of(counts.to_numpy()))
 
     def sides(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The rows of each tile's two blocks, unless all of them meet in an earlier bucket."""

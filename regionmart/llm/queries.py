@@ -48,15 +48,15 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences, and list the pieces."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"))
+    """Pack all documents into training sequences, and list the pieces without their ids."""
+    return balance_steps(packed_pieces(read_corpus_table(spark, data_dir, "documents")).drop("ids"))
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Each piece's place in the sequences and steps, with a checksum in place of its ids."""
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece's place in its document and its sequence, a checksum of its ids, and the ids."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    summed = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
-    return balance_steps(summed)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select(*(checksum if name == "ids" else name for name in pieces.columns), "ids")
 
 
 def ngram_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,9 +62,14 @@ class Hasher:
         return hashes
 
     def stretches(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        sums = self._prefix_sums(data)
-        hashes = (sums[ends] - sums[starts]) * self._inverses[starts]
-        return scrambled(hashes * np.uint64(_BASE) + (ends - starts).view(np.uint64))
+        """The hashes of stretches that follow one another, for each row of `ends`."""
+        hashes, bounds = np.empty(ends.shape, np.uint64), np.append(starts, len(data))
+        for first, last in portions(bounds, CACHED_BYTES):
+            sums = self._prefix_sums(data[bounds[first] : bounds[last]])
+            begin, end = starts[first:last] - bounds[first], ends[..., first:last] - bounds[first]
+            own = (sums[end] - sums[begin]) * self._inverses[begin] * np.uint64(_BASE)
+            hashes[..., first:last] = scrambled(own + (end - begin).view(np.uint64))
+        return hashes
 
 
 class Words:

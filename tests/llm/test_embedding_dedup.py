@@ -54,7 +54,7 @@ def test_levels_are_nested_and_cover_within_halving_radii():
 
 def test_links_worked_by_hand(spark):
     chain = [(5, at(0), 1), (3, at(10), 1), (9, at(20), 1), (4, at(35), 1), (6, at(0), 2)]
-    scaled = [(7, [50.0, 0.0], 1), (7, [50.0, 0.0], 1), (None, at(36), 1), (8, [1.0, 0.0, 0.0], 1)]
+    scaled = [(7, [5.0, 0.0], 1), (7, [5.0, -0.0], 1), (None, at(36), 1), (8, [1.0, 0.0, 0.0], 1)]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     alone = [(20 + i, vector, 1) for i, vector in enumerate(unusable)]
     alone += [(40, at(0), None), (41, at(0), None)]
