@@ -28,6 +28,21 @@ def upsert(
     return latest(stored.unionByName(incoming.select(*stored.columns)), keys, order)
 
 
+def newer_than(
+    offered: DataFrame, stored: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
+    """The offered rows that beat every stored row of their key; null counts as least."""
+    held = stored.groupBy(*keys).agg(F.max(F.struct(*version)).alias("held"))
+    is_newer = F.isnull("held") | (F.struct(*version) > F.col("held"))
+    return offered.join(held, list(keys), "left").where(is_newer).drop("held")
+
+
+def swap_groups(stored: DataFrame, incoming: DataFrame, keys: DataFrame) -> DataFrame:
+    """The incoming rows in place of all stored rows that have one of the distinct `keys`."""
+    kept = lookup_join(stored, keys, keys.columns, "left_anti")
+    return kept.unionByName(incoming.select(*stored.columns))
+
+
 def replace_groups(
     stored: DataFrame,
     incoming: DataFrame,
@@ -52,6 +67,4 @@ def replace_groups(
         .where("held IS NULL OR offered >= held")
         .select(*keys)
     )
-    kept = lookup_join(stored, accepted, keys, "left_anti")
-    added = lookup_join(incoming, accepted, keys, "left_semi")
-    return kept.unionByName(added.select(*stored.columns))
+    return swap_groups(stored, lookup_join(incoming, accepted, keys, "left_semi"), accepted)

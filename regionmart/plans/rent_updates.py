@@ -23,7 +23,7 @@ from regionmart.models.rent_series import (
 )
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.operators.columns import with_parsed
-from regionmart.operators.latest import latest, replace_groups, upsert
+from regionmart.operators.latest import latest, newer_than, swap_groups, upsert
 from regionmart.operators.running import (
     ROWS_PER_TASK,
     cut_into_blocks,
@@ -34,7 +34,7 @@ from regionmart.operators.running import (
 )
 from regionmart.sources.tables import SCHEMAS, landed_since, read_table
 from regionmart.storage.parallel import run_together
-from regionmart.storage.scratch import cached
+from regionmart.storage.scratch import cached, checkpointed
 from regionmart.storage.warehouse import Layer, Warehouse
 
 
@@ -98,13 +98,17 @@ class RefreshableMart:
         self.table.replace(mart.withColumn("date_id", date_id_of("period")))
 
     def refresh(self, updates: DataFrame) -> None:
-        """Replace the rows of each region and month by those of its winning update."""
+        """Replace the rows of each region and month that an update beats; other months stay."""
+        self.table.recover()
         usable = usable_readings(updates, UPDATE_ORDER)
-        with cached(latest(usable, READING_KEY, UPDATE_ORDER)) as winners:
+        with cached(latest(usable, READING_KEY, UPDATE_ORDER)) as offered:
+            stored = self.table.read_partitions(self.table.partitions_of(offered))
+            updated = stored.where("update_id IS NOT NULL")
+            winners = checkpointed(newer_than(offered, updated, READING_KEY, UPDATE_ORDER))
+        if months := self.table.partitions_of(winners):
             carried = (*UPDATE_ORDER, "date_id")
             rows = affordability(winners, self.rates, self.consents, carry=carried)
-            newer = partial(replace_groups, keys=READING_KEY, version=UPDATE_ORDER, offered=winners)
-            self.table.merge(rows, newer, self.table.partitions_of(winners))
+            self.table.merge(rows, partial(swap_groups, keys=winners.select(*READING_KEY)), months)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("release_month", "landed_at", "date_id")

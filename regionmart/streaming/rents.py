@@ -26,7 +26,7 @@ from regionmart.models.rent_series import (
 from regionmart.models.staging import STAGED_CONSENTS
 from regionmart.models.star import benchmark_rates, fact_mortgage
 from regionmart.operators.columns import stack
-from regionmart.operators.latest import latest, replace_groups, upsert
+from regionmart.operators.latest import latest, newer_than, swap_groups, upsert
 from regionmart.sources.tables import SCHEMAS, read_table, stream_table
 from regionmart.storage.parallel import run_together
 from regionmart.storage.scratch import cached, checkpointed
@@ -98,21 +98,13 @@ class ReleaseIngest(StreamJob):
     def _load(self, usable: DataFrame, sheet_rows: DataFrame) -> None:
         """Melt only the files that beat their folder's held one, and touch only their buckets."""
         self.rents.recover()
-        held = (
-            self.rents.read_partitions(self.rents.partitions_of(usable))
-            .select("folder_id", F.struct(*RELEASE_ORDER).alias("held"))
-            .distinct()
-        )
+        offered = latest(usable, ["folder_id"], RELEASE_ORDER)
+        held = self.rents.read_partitions(self.rents.partitions_of(usable))
         # Stored, since they must stay the same while the table that they came from is rewritten.
-        winners = checkpointed(
-            latest(usable, ["folder_id"], RELEASE_ORDER)
-            .join(held, "folder_id", "left")
-            .where(F.isnull("held") | (F.struct(*RELEASE_ORDER) > F.col("held")))
-            .drop("held")
-        )
-        newer = partial(replace_groups, keys=["folder_id"], version=RELEASE_ORDER, offered=winners)
+        winners = checkpointed(newer_than(offered, held, ["folder_id"], RELEASE_ORDER))
         if buckets := self.rents.partitions_of(winners):
-            self.rents.merge(melt_rents(of_files(sheet_rows, winners), winners), newer, buckets)
+            rows = melt_rents(of_files(sheet_rows, winners), winners)
+            self.rents.merge(rows, partial(swap_groups, keys=winners.select("folder_id")), buckets)
 
     def result(self) -> DataFrame:
         return (

@@ -60,8 +60,10 @@ def test_a_stopped_refresh_can_be_rerun_and_rewrites_only_touched_months(spark,
     with stopping(Table, "replace_partitions"):
         mart.refresh(updates)
     mart.refresh(updates)
+    refreshed = file_stamps(mart.table.path)
     mart.refresh(updates.where("release_month = DATE '2025-07-01'"))
 
+    assert file_stamps(mart.table.path) == refreshed
     assert_as_specified(mart.read(), "mart_incremental_refresh", odd_dir)
     assert untouched and file_stamps(f"{mart.table.path}/date_id=202301") == untouched
 
