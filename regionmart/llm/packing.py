@@ -22,14 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from regionmart.llm.encoding import WordEncoder
-from regionmart.llm.frames import (
-    Batches,
-    once_per_worker,
-    readable_text,
-    shuffle_partitions,
-    stored,
-    with_position,
-)
+from regionmart.llm.frames import Batches, once_per_worker, readable_text, stored, with_position
 from regionmart.llm.texts import sized_batches
 from regionmart.operators.columns import struct_of
 
@@ -46,6 +39,7 @@ BYTES_PER_ROUND = 4 << 20
 # So many tokens are held back after each round, to have a choice of lengths for closing gaps.
 RESERVE_TOKENS = 1 << 20
 COST_LEVELS = 256
+SEQUENCES_PER_SORT = 1_000_000
 _PAIRS_TRIED = 32
 
 
@@ -93,13 +87,19 @@ def balance_steps(pieces: DataFrame, step_tokens: int = STEP_TOKENS) -> DataFram
     """
     pieces = stored(pieces.drop("step"))
     cost = F.sum(F.col("length") * F.col("length")) / F.col("tier") / F.col("tier")
-    sequences = pieces.groupBy("tier", "sequence_id").agg(cost.alias("cost"))
-
-    # All uncut windows of long documents cost the same, so each cost is spread over many buckets.
-    spread = shuffle_partitions(pieces.sparkSession)
-    level = F.floor(F.col("cost") * COST_LEVELS)
-    bucket = level * spread + F.pmod(F.xxhash64("sequence_id"), spread)
-    ranked = with_position(sequences, "rank", ["tier"], bucket, ["cost", "sequence_id"])
+    sequences = stored(
+        pieces.groupBy("tier", "sequence_id")
+        .agg(cost.alias("cost"))
+        .withColumn("level", F.floor(F.col("cost") * COST_LEVELS))
+    )
+
+    # A crowded level, such as that of all uncut windows, is split. There are few levels and tiers.
+    parts = F.ceil(F.count("*") / SEQUENCES_PER_SORT).alias("parts")
+    levels = F.broadcast(sequences.groupBy("tier", "level").agg(parts))
+    bucket = F.shiftleft("level", 32) + F.pmod(F.xxhash64("sequence_id"), F.col("parts"))
+    ranked = with_position(
+        sequences.join(levels, ["tier", "level"]), "rank", ["tier"], bucket, ["cost", "sequence_id"]
+    )
     per_step = F.greatest(F.floor(step_tokens / F.col("tier")), F.lit(1))
     steps = ranked.select("sequence_id", F.floor(F.col("rank") / per_step).alias("step"))
     return pieces.join(steps, "sequence_id").select(*pieces.columns, "step")
