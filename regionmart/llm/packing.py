@@ -124,7 +124,12 @@ class Piece(NamedTuple):
     arrival: int
     doc_id: int | None
     start: int
-    document: bytes
+    doc_tokens: int
+    ids: bytes
+
+    def part(self, first: int, length: int) -> Piece:
+        ids = self.ids[first * ID_BYTES : (first + length) * ID_BYTES]
+        return self._replace(length=len(ids) // ID_BYTES, start=self.start + first, ids=ids)
 
 
 class Stock:
@@ -138,10 +143,10 @@ class Stock:
     def add(self, doc_id: int | None, document: bytes) -> None:
         tokens, longest = len(document) // ID_BYTES, self._tiers[-1]
         self._tokens += tokens
+        self._arrivals += 1
+        whole = Piece(tokens, self._arrivals, doc_id, 0, tokens, document)
         for start in range(0, tokens, longest):
-            self._arrivals += 1
-            length = min(longest, tokens - start)
-            insort(self._pieces, Piece(length, self._arrivals, doc_id, start, document))
+            insort(self._pieces, whole.part(start, longest))
 
     def windows(self, reserve: int) -> Iterator[tuple[int, list[Piece]]]:
         """Tiers and their windows, longest first, until about `reserve` tokens are left."""
@@ -160,8 +165,8 @@ class Stock:
         fitting = self._up_to(gap)
         if not fitting:
             piece = self._pieces[0]
-            self._pieces[0] = piece._replace(length=piece.length - gap, start=piece.start + gap)
-            return piece._replace(length=gap)
+            self._pieces[0] = piece.part(gap, piece.length - gap)
+            return piece.part(0, gap)
         if self._pieces[fitting - 1].length < gap:
             for place in range(self._up_to(gap // 2), fitting)[:_PAIRS_TRIED]:
                 rest = gap - self._pieces[place].length
@@ -179,9 +184,7 @@ def _piece_rows(
     rows = []
     for (tier, window), sequence_id in zip(windows, sequence_ids):
         offset = 0
-        for length, _, doc_id, start, document in window:
-            ids = document[start * ID_BYTES : (start + length) * ID_BYTES]
-            doc_tokens = len(document) // ID_BYTES
+        for length, _, doc_id, start, doc_tokens, ids in window:
             rows.append((doc_id, start, length, ids, doc_tokens, sequence_id, offset, tier))
             offset += length
     if rows:
