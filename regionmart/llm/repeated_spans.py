@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from regionmart.llm.arrays import offsets_of, portions, run_offsets
 from regionmart.llm.bwt import repeated_places, symbols_of
-from regionmart.llm.frames import Batches, map_groups, stored, text_key, whole_text
-from regionmart.llm.texts import CACHED_BYTES, Hasher, sized_batches, text_bytes
+from regionmart.llm.frames import Batches, doc_key, map_groups, stored, whole_text
+from regionmart.llm.texts import Hasher, sized_batches, text_bytes
 from regionmart.operators.columns import stack
 from regionmart.operators.joins import lookup_join
 
@@ -35,6 +35,7 @@ MERGE_BYTES = 1 << 20
 
 # The second core is this much shorter than a window, and the last is the window itself.
 _NARROW_MARGIN = 16
+_WINDOWS_AT_A_TIME = 1 << 17
 
 
 def remove_repeats(
@@ -52,9 +53,7 @@ def remove_repeats(
     """
     if not 0 < min_length <= MAX_LENGTH:
         raise ValueError(f"The length of a repeat must be between 1 and {MAX_LENGTH}.")
-    texts = docs.select(
-        F.struct("doc_id", text_key()).alias("owner"), whole_text().cast("binary").alias("content")
-    )
+    texts = docs.select(doc_key().alias("owner"), whole_text().cast("binary").alias("content"))
     half = math.ceil(min_length / 2)
     cores = sorted({half, max(half, min_length - _NARROW_MARGIN), min_length})
     spans = stored(_maximal(_repeated_spans(texts, min_length, cores, merge_bytes)))
@@ -114,22 +113,23 @@ def _segments(strings: DataFrame, length: int, core: int) -> DataFrame:
 
     def cut(batches: Batches) -> Batches:
         hasher = Hasher()
-        for batch in sized_batches(batches, CACHED_BYTES // 2, "content"):
+        for batch in sized_batches(batches, _WINDOWS_AT_A_TIME, "content"):
             data, bounds = text_bytes(batch["content"])
-            owners, starts, ends, anchors, sites = anchored(data, bounds, length, core, hasher)
-            content = data.tobytes()
-            stretches = (content[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
-            digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, stretches)), np.int64)
-            yield pa.record_batch(
-                {
-                    "owner": batch["owner"].take(owners),
-                    "start": (starts - bounds[owners]).astype(np.int32),
-                    "length": (ends - starts).astype(np.int32),
-                    "anchor": anchors.view(np.int64),
-                    "sites": sites.astype(np.int32),
-                    "digest": pa.StructArray.from_arrays(digests.reshape(-1, 2).T, ["high", "low"]),
-                }
-            )
+            # Only a string that fills a batch alone has more than one of these overlapping parts.
+            for skipped in range(0, len(data) - length + 1, _WINDOWS_AT_A_TIME):
+                part = data[skipped : skipped + _WINDOWS_AT_A_TIME + length - 1]
+                within = np.minimum(bounds, len(part))
+                owners, starts, ends, anchors, sites = anchored(part, within, length, core, hasher)
+                yield pa.record_batch(
+                    {
+                        "owner": batch["owner"].take(owners),
+                        "start": (skipped + starts - within[owners]).astype(np.int32),
+                        "length": (ends - starts).astype(np.int32),
+                        "anchor": anchors.view(np.int64),
+                        "sites": sites.astype(np.int32),
+                        "digest": _digests(part.tobytes(), starts, ends),
+                    }
+                )
 
     return strings.where(F.length("content") >= length).mapInArrow(
         cut,
@@ -138,6 +138,12 @@ def _segments(strings: DataFrame, length: int, core: int) -> DataFrame:
     )
 
 
+def _digests(content: bytes, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    stretches = (content[start:end] for start, end in zip(starts.tolist(), ends.tolist()))
+    halves = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, stretches)), np.int64)
+    return pa.StructArray.from_arrays(halves.reshape(-1, 2).T, ["high", "low"])
+
+
 def anchored(
     data: np.ndarray, bounds: np.ndarray, length: int, core: int, hasher: Hasher
 ) -> tuple[np.ndarray, ...]:
@@ -165,12 +171,11 @@ def anchored(
 
 def _variants(candidates: DataFrame, strings: DataFrame) -> DataFrame:
     """Each distinct segment with its `content`, cut from one occurrence. Its digest owns it."""
-    places = [f"owner.{field}" for field in strings.schema["owner"].dataType.names]
-    # Plain columns keep this a hash aggregate, and `first` takes them all from the same row.
-    distinct = candidates.groupBy("digest", "anchor", "crowded", "length").agg(
-        F.struct(*(F.first(name).alias(name.partition(".")[2]) for name in places)).alias("owner"),
-        F.first("start").alias("start"),
-        F.count("*").alias("copies"),
+    # The choice of occurrence routes the row, so it must be the same if a task runs again.
+    distinct = (
+        candidates.groupBy("digest.high", "digest", "anchor", "crowded", "length")
+        .agg(F.min(F.struct("owner", "start")).alias("place"), F.count("*").alias("copies"))
+        .select("*", "place.*")
     )
     content = F.substring("content", F.col("start") + 1, F.col("length")).alias("content")
     return (

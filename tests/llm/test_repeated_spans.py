@@ -96,8 +96,9 @@ def test_repeats_worked_by_hand(spark):
 
 @pytest.mark.parametrize(("length", "merge_bytes"), [(400, 2**20), (400, 2000), (41, 100), (1, 9)])
 def test_odd_texts_and_hot_passages_lose_what_brute_force_removes(spark, length, merge_bytes):
-    passage, long = prose(1, 90), prose(2, 12_000)
-    texts = [*ODD_TEXTS, long, edited(long[:9000], 1, 15), "z" * 5000, "ab" * 201, "cd" * 200 + "c"]
+    passage, long = prose(1, 90), prose(2, 50_000)
+    texts = [*ODD_TEXTS, long, edited(long[120_000:130_000], 1, 15)]
+    texts += ["z" * 150_000, "ab" * 201, "cd" * 200 + "c"]
     texts += [f"{prose(seed, seed % 9)}{passage}{prose(-seed, 30)}" for seed in range(10, 70)]
     texts += [f"{end}{prose(3, 99)[:size]}{end}" for size in (370, 380, 390) for end in "éèü"]
     texts.append(f"{prose(4, 80)} and again {prose(4, 80)}")
