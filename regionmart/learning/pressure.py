@@ -41,7 +41,6 @@ def _examples(monthly: DataFrame, threshold_pct: float) -> DataFrame:
         .withColumns(
             {
                 "growth": F.zeroifnull(F.last(plausible, ignorenulls=True).over(so_far)),
-                "usual": F.zeroifnull(F.avg(plausible).over(so_far)),
                 "outcome": F.round(months_away(change, LEAD_MONTHS), 6) > threshold_pct,
                 # The month that the coming one will be compared with is known already.
                 "base_slipped": months_away(change, LEAD_MONTHS - 12) > PLAUSIBLE_CHANGE_PCT[1],
@@ -51,7 +50,6 @@ def _examples(monthly: DataFrame, threshold_pct: float) -> DataFrame:
     path = [F.coalesce(F.lag("growth", back).over(order), "growth") for back in PATH_POINTS]
     features = F.array(
         "growth",
-        F.col("growth") - F.col("usual"),
         indicator(F.col("base_slipped")),
         *(later - earlier for later, earlier in pairwise(path)),
     )

@@ -184,8 +184,9 @@ def test_warnings_beat_assuming_no_change_without_seeing_later_months(spark, dat
     )
 
 
-@pytest.mark.parametrize("year", [2022, 2023])
-def test_warnings_beat_assuming_no_change_in_earlier_years_too(spark, data_dir, year):
+# In 2023 hardly any region crosses the threshold, which leaves little to gain.
+@pytest.mark.parametrize(("year", "share"), [(2021, 0.75), (2022, 0.75), (2023, 1)])
+def test_warnings_beat_assuming_no_change_in_earlier_years_too(spark, data_dir, year, share):
     warnings = pressure.pressure_early_warning(spark, data_dir, year)
     score, baseline = (
         warnings.join(rental_trends(spark, data_dir), ["region", "date_id"])
@@ -194,7 +195,7 @@ def test_warnings_beat_assuming_no_change_in_earlier_years_too(spark, data_dir,
         )
         .first()
     )
-    assert score < baseline
+    assert score < share * baseline
 
 
 def test_forecasts_and_warnings_stay_in_range_despite_gaps_and_outliers(spark, odd_dir):
