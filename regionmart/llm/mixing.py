@@ -11,15 +11,16 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regionmart.llm.frames import stored, uniform, unused_name
+from regionmart.llm.frames import uniform, unused_name
 
 # Either weights by value, or the power to which each value's share of the corpus is raised.
 Target = Mapping[str, float] | float
 
-DISTINCT_VALUES = 100
+MAX_CELLS = 1_000_000
 MAX_SWEEPS = 1000
 TOLERANCE = 1e-9
 _MAX_SCALE = 1e100
@@ -30,7 +31,7 @@ def mix(
     targets: Mapping[str, Target],
     share: float,
     seed: int = 0,
-    distinct_values: int = DISTINCT_VALUES,
+    max_cells: int = MAX_CELLS,
 ) -> DataFrame:
     """`rows` with their `probability` and whether they are `sampled`, for `share` of the `tokens`.
 
@@ -40,41 +41,52 @@ def mix(
     than it has gives all that it has, and the others make up the rest. Targets that contradict each
     other are met for the last column.
 
-    The named values and the `distinct_values` heaviest of a column are raked separately. Any others
-    are raked as one value together with null, which bounds the table that is collected.
+    Only the table of cells is collected and broadcast. One with more than `max_cells` is refused;
+    `pool_light_values` makes a column such as the host coarse enough.
 
-    Null or negative tokens count as none. The draw follows `seed`, `doc_id` and `tokens`, so
-    repeated rows fare alike. Columns named like the results are replaced, and no rows give no rows.
-    `rows` is read twice and never shuffled.
+    Null is a value of its own, and null or negative tokens count as none. The draw follows `seed`,
+    `doc_id` and `tokens`, so repeated rows fare alike. Columns named like the results are replaced,
+    and no rows give no rows. `rows` is read twice and never shuffled.
     """
     if not targets or not 0 <= share <= 1:
         raise ValueError("Mixing needs at least one target, and a share between 0 and 1.")
-    cells = stored(
-        rows.groupBy(*(F.col(name).cast("string").alias(name) for name in targets)).agg(
-            F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
-        )
-    )
-    values = {name: _values(cells, name, targets[name], distinct_values) for name in targets}
     cell = unused_name(rows, "cell")
-    table = cells.groupBy(_cell_number(values).alias(cell)).sum("tokens").toArrow().sort_by(cell)
-    numbers, tokens = (column.to_numpy() for column in table.columns)
-
-    levels = np.unravel_index(numbers, [len(listed) + 1 for listed in values.values()])
-    wanted = [
-        _weights(targets[name], values[name], np.bincount(level, tokens, len(values[name]) + 1))
-        for name, level in zip(targets, levels)
-    ]
-    fitted = pa.table({cell: numbers, "probability": rake(tokens, levels, wanted, share)})
-
-    others = rows.drop("probability", "sampled")
+    rows = rows.drop("probability", "sampled").withColumn(
+        cell, F.array(*(F.col(name).cast("string") for name in targets))
+    )
+    # A fixed order of the cells keeps the rounding of their sums the same in every run.
+    totals = rows.groupBy(cell).agg(_total_tokens()).withColumn("order", F.to_json(cell))
+    cells = totals.limit(max_cells + 1).toArrow().sort_by("order")
+    if len(cells) > max_cells:
+        raise ValueError(f"The values of {', '.join(targets)} make more than {max_cells} cells.")
+
+    tokens, levels, weights = cells["tokens"].to_numpy(), [], []
+    for place, target in enumerate(targets.values()):
+        values = pc.list_element(cells[cell], place).combine_chunks().dictionary_encode("encode")
+        levels.append(values.indices.to_numpy())
+        totals = np.bincount(levels[-1], tokens)
+        weights.append(_weights(target, values.dictionary.to_pylist(), totals))
+
+    fitted = pa.table({cell: cells[cell], "probability": rake(tokens, levels, weights, share)})
     return (
-        others.withColumn(cell, _cell_number(values))
-        .join(F.broadcast(rows.sparkSession.createDataFrame(fitted)), cell)
+        rows.join(F.broadcast(rows.sparkSession.createDataFrame(fitted)), cell)
         .drop(cell)
         .withColumn("sampled", uniform(F.lit(seed), "doc_id", "tokens") < F.col("probability"))
     )
 
 
+def pool_light_values(rows: DataFrame, column: str, keep: int, pooled: str = "other") -> DataFrame:
+    """`rows` with `pooled` for all but the `keep` values of a column that have most tokens."""
+    totals = rows.where(F.col(column).isNotNull()).groupBy(column).agg(_total_tokens())
+    heaviest = [row[column] for row in totals.orderBy(F.desc("tokens"), column).take(keep)]
+    value = F.col(column)
+    return rows.withColumn(column, F.when(value.isin(heaviest), value).otherwise(pooled))
+
+
+def _total_tokens() -> Column:
+    return F.sum(F.greatest("tokens", F.lit(0))).cast("double").alias("tokens")
+
+
 def rake(
     tokens: np.ndarray, levels: Sequence[np.ndarray], weights: Sequence[np.ndarray], share: float
 ) -> np.ndarray:
@@ -92,7 +104,7 @@ def rake(
         error = 0.0
         for level, goal in zip(levels, goals):
             taken = np.bincount(level, tokens * np.minimum(scales, 1), len(goal))
-            error = max(error, np.abs(taken - goal).max())
+            error = max(error, np.abs(taken - goal).max(initial=0))
             factors = np.divide(goal, taken, out=np.ones(len(goal)), where=taken > 0)
             scales = np.minimum(scales * factors[level], _MAX_SCALE)
         if error <= TOLERANCE * budget:
@@ -114,27 +126,12 @@ def _within_reach(weights: np.ndarray, available: np.ndarray, budget: float) ->
     return goals
 
 
-def _values(cells: DataFrame, name: str, target: Target, most: int) -> list[str]:
-    totals = cells.where(F.col(name).isNotNull()).groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    heaviest = [row[name] for row in totals.orderBy(F.desc("tokens"), name).take(most)]
-    return sorted({*heaviest, *(target if isinstance(target, Mapping) else ())})
-
-
-def _cell_number(values: Mapping[str, list[str]]) -> Column:
-    """A row's place in the table. In each dimension, 0 stands for null and for unlisted values."""
-    number = F.lit(0).cast("bigint")
-    for name, listed in values.items():
-        place = F.array_position(F.lit(listed).cast("array<string>"), F.col(name).cast("string"))
-        number = number * (len(listed) + 1) + F.coalesce(place, F.lit(0))
-    return number
-
-
-def _weights(target: Target, values: list[str], tokens: np.ndarray) -> np.ndarray:
+def _weights(target: Target, values: list[str | None], tokens: np.ndarray) -> np.ndarray:
     if not isinstance(target, Mapping):
         return np.power(tokens, target, out=np.ones(len(tokens)), where=tokens > 0)
     if any(not 0 <= weight < np.inf for weight in target.values()):
         raise ValueError("Target weights must be finite and not negative.")
-    given = np.array([target.get(value, np.nan) for value in (None, *values)])
+    given = np.array([target.get(value, np.nan) for value in values], float)
     is_named = ~np.isnan(given)
     weight, held = given[is_named & (tokens > 0)].sum(), tokens[is_named].sum()
     return np.where(is_named, given * (held / weight if weight else 1), np.where(tokens, tokens, 1))

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from regionmart.llm.mixing import mix, rake
+from regionmart.llm.mixing import mix, pool_light_values, rake
 from regionmart.llm.queries import MIX_SHARE, MIX_TARGETS, source_mixing
 from regionmart.llm.topics import with_topics
 from tests.llm.corpus import documents, prose, with_clashes
@@ -21,9 +21,9 @@ def taken(rows: list, column: str, weight: str = "probability") -> dict:
     return totals
 
 
-def chances(spark, tokens: dict, target, share: float, **settings) -> dict:
+def chances(spark, tokens: dict, target, share: float) -> dict:
     rows = frame(spark, ROWS, [(1, source, None, None, count) for source, count in tokens.items()])
-    mixed = mix(rows, {"source": target}, share, **settings)
+    mixed = mix(rows, {"source": target}, share)
     return {row.source: row.probability for row in mixed.collect()}
 
 
@@ -64,10 +64,18 @@ def test_unnamed_sources_keep_their_share_and_absent_ones_get_none(spark):
     assert found == pytest.approx({"a": 0.2, "b": 0.6, None: 0.3})
 
 
-def test_light_sources_beyond_the_limit_are_raked_as_one(spark):
+def test_each_of_many_sources_meets_its_own_target(spark):
+    found = chances(spark, {f"host {n}": n for n in range(1000, 3001)}, 0.0, share=0.25)
+    assert found == pytest.approx({f"host {n}": 500 / n for n in range(1000, 3001)})
+
+
+def test_too_many_cells_are_refused_until_light_values_are_pooled(spark):
     tokens = {"a": 700, "b": 100, "c": 100, None: 100}
-    found = chances(spark, tokens, 0.0, share=0.42, distinct_values=1)
-    assert found == pytest.approx({"a": 0.3, "b": 0.7, "c": 0.7, None: 0.7})
+    rows = frame(spark, ROWS, [(1, source, None, None, count) for source, count in tokens.items()])
+    with pytest.raises(ValueError, match="more than 3 cells"):
+        mix(rows, {"source": 0.0}, share=0.42, max_cells=3)
+    mixed = mix(pool_light_values(rows, "source", keep=1), {"source": 0.0}, 0.42, max_cells=3)
+    assert_same_rows(mixed.select("source", "probability"), [("a", 0.3), *[("other", 0.7)] * 3])
 
 
 def test_odd_rows_all_get_a_chance(spark):
