@@ -25,17 +25,24 @@ def chord(cosines: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
 
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """In double precision, and scaled first so that no square can overflow."""
+    scaled = vectors.astype(float) / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 class CoverTree(NamedTuple):
     """`radii[level, i]` is the covering radius of the node with centre `i`, or NaN if none has."""
 
     points: np.ndarray
+    vectors: np.ndarray
     payload: np.ndarray
     radii: np.ndarray
 
     @staticmethod
-    def build(points: np.ndarray, payload: np.ndarray, finest: float) -> CoverTree:
+    def build(vectors: np.ndarray, payload: np.ndarray, finest: float) -> CoverTree:
         """Halve the radius from 2 down to `finest`; below that, each point is a leaf."""
-        count = len(points)
+        points, count = unit_vectors(vectors), len(vectors)
         levels = 1 + max(0, math.ceil(math.log2(2 / finest)))
         radii = np.full((levels + 1, count), np.nan)
         offsets, distances = np.array([0, count]), chord(points @ points[0])
@@ -46,22 +53,25 @@ class CoverTree(NamedTuple):
                 own = slice(offsets[node], offsets[node + 1])
                 centres[own] += _cover(points[own], distances[own], radius)
             order = np.lexsort((centres != np.arange(count), centres))
-            points, payload, distances = points[order], payload[order], distances[order]
+            points, vectors, payload = points[order], vectors[order], payload[order]
+            distances = distances[order]
             offsets = run_offsets(centres[order])
             radii[level, offsets[:-1]] = np.maximum.reduceat(distances, offsets[:-1])
         radii[-1] = 0
-        return CoverTree(points, payload, radii)
+        return CoverTree(points, vectors, payload, radii)
 
     def to_bytes(self) -> bytes:
+        """Saved with the vectors as they came, which mostly take half the room of the points."""
         stream = io.BytesIO()
-        for array in self:
+        for array in self[1:]:
             np.save(stream, array)
         return stream.getvalue()
 
     @staticmethod
     def from_bytes(saved: bytes) -> CoverTree:
         stream = io.BytesIO(saved)
-        return CoverTree(*(np.load(stream) for _ in CoverTree._fields))
+        vectors, payload, radii = (np.load(stream) for _ in range(3))
+        return CoverTree(unit_vectors(vectors), vectors, payload, radii)
 
     def children(self, level: int, parents: Nodes) -> tuple[Nodes, np.ndarray]:
         """The nodes of `level` under `parents`, and the parent of each."""

@@ -8,7 +8,7 @@ any size is spread over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +41,7 @@ def near_duplicate_vectors(
     comes after all others, other columns are ignored, and no rows give no rows.
     """
     nodes = stored(_distinct_vectors(vectors))
-
-    def count_links(batches: Batches) -> Batches:
-        yield from (_findings(left, right, threshold) for left, right in _loaded(batches))
-
-    found = _tree_pairs(nodes, threshold, tree_vectors).mapInArrow(count_links, FINDINGS)
+    found = _traverse(_tree_pairs(nodes, threshold, tree_vectors), _findings, threshold, FINDINGS)
     classes = with_classes(nodes, found, tie="node")
     component = F.coalesce("class_id", "vec_id")
     return lookup_join(_keyed(vectors), classes, _VECTOR, "left").select(
@@ -64,21 +60,9 @@ def similar_pairs(
     Equal vectors go by their smallest id. A group of near copies gives a row for each of its pairs.
     """
     nodes = stored(_distinct_vectors(vectors))
-
-    def list_pairs(batches: Batches) -> Batches:
-        for left, right in _loaded(batches):
-            for ours, theirs, close in close_nodes(left, right, threshold):
-                (one, rows), (other, columns) = ours.members(), theirs.members()
-                is_pair = close[rows][:, columns] & ((one[:, None] < other) | (left is not right))
-                cosines = (left.points[one] @ right.points[other].T)[is_pair]
-                rows, columns = np.nonzero(is_pair)
-                ends = left.payload[one[rows], 0], right.payload[other[columns], 0]
-                yield pa.record_batch([*ends, cosines], ["one", "other", "cosine"])
-
-    ids = nodes.select("node", "first_id")
+    ids, trees = nodes.select("node", "first_id"), _tree_pairs(nodes, threshold, tree_vectors)
     return (
-        _tree_pairs(nodes, threshold, tree_vectors)
-        .mapInArrow(list_pairs, "one bigint, other bigint, cosine double")
+        _traverse(trees, _close_pairs, threshold, "one bigint, other bigint, cosine double")
         .join(ids.toDF("one", "a"), "one")
         .join(ids.toDF("other", "b"), "other")
         .select(F.least("a", "b").alias("vec_id"), F.greatest("a", "b").alias("other_id"), "cosine")
@@ -118,12 +102,9 @@ def _trees(nodes: DataFrame, threshold: float, tree_vectors: int) -> DataFrame:
     )
 
     def build(block: pa.Table) -> pa.Table:
-        values = block["embedding"].combine_chunks().flatten().to_numpy().astype(float)
-        points = values.reshape(len(block), -1)
-        points /= np.abs(points).max(axis=1, keepdims=True)
-        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        values = block["embedding"].combine_chunks().flatten().to_numpy()
         payload = np.column_stack([block["node"].to_numpy(), block["copies"].to_numpy()])
-        tree = CoverTree.build(points, payload, chord(threshold) / 4)
+        tree = CoverTree.build(values.reshape(len(block), -1), payload, chord(threshold) / 4)
         row = block.select([*_GROUP, "block"]).slice(0, 1)
         root = {"centre": tree.points[0], "radius": tree.radii[0, 0], "tree": tree.to_bytes()}
         for name, value in root.items():
@@ -139,38 +120,49 @@ def _trees(nodes: DataFrame, threshold: float, tree_vectors: int) -> DataFrame:
 
 
 def _tree_pairs(nodes: DataFrame, threshold: float, tree_vectors: int) -> DataFrame:
-    """The pairs of saved trees whose roots may hold close points; each tree alone, too."""
+    """The `tree` of each side of each `pair` whose roots may hold close points; each alone too."""
     if not -1 <= threshold <= 1 - 1e-9:
         raise ValueError("The threshold must be at least -1 and below 1.")
     trees = stored(_trees(nodes, threshold, tree_vectors))
-    others = trees.toDF(*_GROUP, "other", "other_centre", "other_radius", "other_tree")
+    roots = trees.drop("tree")
 
     squares = F.zip_with("centre", "other_centre", lambda one, other: (one - other) ** 2)
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    near = (
-        trees.drop("tree")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
-        .join(others.drop("other_tree"), [*_GROUP, "other"])
-        .where(apart - F.col("radius") - F.col("other_radius") <= float(chord(threshold)) + SLACK)
-        .select(*_GROUP, "block", "other")
-    )
     return (
-        near.join(others, [*_GROUP, "other"])
-        .withColumn("other_tree", F.when(F.col("other") != F.col("block"), F.col("other_tree")))
-        .join(trees, [*_GROUP, "block"])
-        .repartition(shuffle_partitions(nodes.sparkSession), *_GROUP, "block", "other")
-        .select("tree", "other_tree")
+        roots.withColumn("other", F.explode(F.sequence(F.lit(0), "block")))
+        .join(roots.toDF(*_GROUP, "other", "other_centre", "other_radius"), [*_GROUP, "other"])
+        .where(apart - F.col("radius") - F.col("other_radius") <= float(chord(threshold)) + SLACK)
+        .select(*_GROUP, F.array_distinct(F.array("block", "other")).alias("pair"))
+        .withColumn("block", F.explode("pair"))
+        .join(trees.select(*_GROUP, "block", "tree"), [*_GROUP, "block"])
     )
 
 
-def _loaded(batches: Batches) -> Iterator[tuple[CoverTree, CoverTree]]:
-    for batch in batches:
-        for saved, other in zip(batch["tree"], batch["other_tree"]):
-            tree = CoverTree.from_bytes(saved.as_py())
-            yield tree, CoverTree.from_bytes(other.as_py()) if other.is_valid else tree
+def _traverse(
+    pairs: DataFrame,
+    visit: Callable[[CoverTree, CoverTree, float], Batches],
+    threshold: float,
+    schema: str,
+) -> DataFrame:
+    def load_and_visit(sides: Batches) -> Batches:
+        trees = [CoverTree.from_bytes(saved.as_py()) for side in sides for saved in side["tree"]]
+        yield from visit(trees[0], trees[-1], threshold)
+
+    spread = pairs.repartition(shuffle_partitions(pairs.sparkSession), *_GROUP, "pair")
+    return spread.groupBy(*_GROUP, "pair").applyInArrow(load_and_visit, schema)
+
+
+def _close_pairs(left: CoverTree, right: CoverTree, threshold: float) -> Batches:
+    for ours, theirs, close in close_nodes(left, right, threshold):
+        (one, rows), (other, columns) = ours.members(), theirs.members()
+        is_pair = close[rows][:, columns] & ((one[:, None] < other) | (left is not right))
+        cosines = (left.points[one] @ right.points[other].T)[is_pair]
+        rows, columns = np.nonzero(is_pair)
+        ends = left.payload[one[rows], 0], right.payload[other[columns], 0]
+        yield pa.record_batch([*ends, cosines], ["one", "other", "cosine"])
 
 
-def _findings(left: CoverTree, right: CoverTree, threshold: float) -> pa.RecordBatch:
+def _findings(left: CoverTree, right: CoverTree, threshold: float) -> Batches:
     """Links are counted, and points connected, through their nodes and never pair by pair."""
     is_alone = left is right
     shift = 0 if is_alone else len(left.points)
@@ -187,4 +179,4 @@ def _findings(left: CoverTree, right: CoverTree, threshold: float) -> pa.RecordB
             connected.append(np.stack([points, own.starts[owners]]))
         rows, columns = np.nonzero(close)
         connected.append(np.stack([ours.starts[rows], theirs.starts[columns]]))
-    return findings(nodes, links, *np.hstack(connected))
+    yield findings(nodes, links, *np.hstack(connected))

@@ -91,7 +91,9 @@ def test_links_and_pairs_are_those_of_brute_force(spark, dimensions, threshold,
 
 def test_trees_whose_roots_are_far_apart_never_meet(spark):
     rows = [(i, at(45 + 180 * (i % 2) + i / 100), 1) for i in range(40)]
-    assert _tree_pairs(stored(_distinct_vectors(vectors(spark, rows))), 0.98, 10).count() == 6
+    sides = _tree_pairs(stored(_distinct_vectors(vectors(spark, rows))), 0.98, 10)
+    pairs = {tuple(side.pair) for side in sides.collect()}
+    assert pairs == {(0,), (1,), (2,), (3,), (1, 0), (3, 2)}
 
 
 def test_no_vectors_give_no_rows(spark):
