@@ -12,7 +12,7 @@ from regionmart.errors import MissingRelationError
 from regionmart.ingest.registry import SOURCES, Source
 from regionmart.ingest.releases import DEFAULT_RUN_DATE
 from regionmart.jobs import job
-from regionmart.operators.columns import conform, single_row, stack
+from regionmart.operators.columns import single_row, stack
 from regionmart.operators.joins import lookup_join
 from regionmart.plans.ingest import IngestRun
 from regionmart.storage.parallel import run_together
@@ -52,8 +52,7 @@ def load_raw_table(
     if not stored.inputFiles() or others.isEmpty():
         table.replace(rows)
     else:
-        kept = lookup_join(stored, others, ["folder_id"], "left_semi")
-        table.rewrite(kept.unionByName(conform(rows, table.schema)))
+        table.replace_keeping(lookup_join(stored, others, ["folder_id"], "left_semi"), rows)
     warehouse.spark.catalog.refreshTable(warehouse.relation(Layer.RAW, source.target))
 
 

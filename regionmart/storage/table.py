@@ -125,13 +125,17 @@ class Table:
         else:
             self.replace_partitions(merged)
 
-    def rewrite(self, rows: DataFrame) -> None:
-        """Like `replace_partitions`, for rows that were computed from this table."""
-        self._stage(rows, [])
-        self.recover()
+    def replace_keeping(self, kept: DataFrame, rows: DataFrame) -> None:
+        """Make `rows` and the `kept` rows of this table the whole table.
+
+        Only `kept` is staged, since `rows` can be derived again if the write is stopped.
+        """
+        self._stage(kept, [])
+        self._write(self._staged().read().unionByName(conform(rows, self.schema)), "", "static")
+        files.write_note(self.spark, self._staged_note, "")
 
     def recover(self) -> None:
-        """Finish a `merge` or `rewrite` that stopped after its result had been staged."""
+        """Put back the rows that a stopped `merge` or `replace_keeping` had staged."""
         vacated = self._pending()
         if vacated is not None:
             self.replace_partitions(self._staged().read(), shuffle=False)

@@ -6,6 +6,7 @@ from functools import partial
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from regionmart.errors import MissingRelationError
 from regionmart.operators.latest import upsert
@@ -78,6 +79,20 @@ def test_a_stopped_merge_is_forgotten_once_the_table_is_replaced(table, rows):
     assert_same_rows(table.read(), [("e", 1, 3)])
 
 
+def test_kept_rows_survive_a_stopped_replacement_and_are_all_that_is_staged(warehouse, rows):
+    table = warehouse.table(Layer.RAW, "example", SCHEMA)
+    table.replace(rows(*STORED))
+    failing = rows(("e", 1, 3)).withColumn("key", F.raise_error("stopped"))
+    with pytest.raises(Exception, match="stopped"):
+        table.replace_keeping(table.read().where("key = 'a'"), failing)
+
+    table.recover()
+    table.replace_keeping(table.read().where("key = 'a'"), rows(("e", 1, 3)))
+    table.recover()
+    assert_same_rows(table.read(), [STORED[0], ("e", 1, 3)])
+    assert table.spark.read.parquet(f"{table.path}.staged/rows").count() == 1
+
+
 def test_stored_tables_can_be_queried_by_name_and_may_change_their_columns(spark, tmp_path):
     spark.conf.set(NAME_SETTING, "housing")
     try:
