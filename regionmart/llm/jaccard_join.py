@@ -19,7 +19,7 @@ from itertools import accumulate, count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionmart.llm.arrays import offsets_of, run_offsets, scrambled, sums_of
@@ -169,7 +169,30 @@ def _leaves(sketched: DataFrame, plan: RecallPlan, small: int) -> DataFrame:
         more = list(_chosen_paths(deep, range(runs, needed), plan.threshold, small))
         leaves += [ended for _, ended in more]
         runs, depth = needed, max(depth, _SPLITS_PER_ROUND * len(more))
-    return stack(leaves)
+    if len(rounds) == 1:
+        return leaves[0]
+    members, is_small = stack(leaves), F.col("size") <= small
+    return stack([members.where(is_small), _united(members.where(~is_small))])
+
+
+def _united(dense: DataFrame) -> DataFrame:
+    """Every run finds a large group of near copies again. Its buckets are made into one.
+
+    A set's home is its first bucket, and a bucket moves whole to the home of most of its sets.
+    """
+    home = F.min("bucket").over(Window.partitionBy("node")).alias("home")
+    votes = dense.select("bucket", home).groupBy("bucket", "home").count()
+    moves = votes.groupBy("bucket").agg(F.max(F.struct("count", "home"))["home"].alias("home"))
+    moved = lookup_join(dense, moves, ["bucket"]).selectExpr("node", "shingles", "home AS bucket")
+    return _sized(moved.distinct())
+
+
+def _sized(members: DataFrame) -> DataFrame:
+    """The members that aren't alone, with their bucket's `size` and `bucket_shingles`."""
+    sizes = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.sum("shingles").alias("bucket_shingles")
+    )
+    return lookup_join(members, sizes.where(F.col("size") > 1), ["bucket"])
 
 
 def _chosen_paths(
@@ -184,11 +207,7 @@ def _chosen_paths(
     while True:
         for _ in range(_SPLITS_PER_ROUND):
             paths = _split(paths, threshold)
-        members = paths.drop("sketch").withColumnRenamed("size", "parent_size")
-        sizes = members.groupBy("bucket").agg(
-            F.count("*").alias("size"), F.sum("shingles").alias("bucket_shingles")
-        )
-        level = stored(lookup_join(members, sizes.where(F.col("size") > 1), ["bucket"]))
+        level = stored(_sized(paths.drop("sketch").withColumnRenamed("size", "parent_size")))
         yield sketched, level.where(is_leaf)
         if level.where(~is_leaf).count() == 0:
             return

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from collections import Counter
 from itertools import chain, combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -59,6 +60,14 @@ def test_hot_groups_and_odd_texts_are_joined_as_by_brute_force(spark, monkeypatc
     assert_same_rows(found, brute_force(texts))
 
 
+def test_a_large_group_of_near_copies_is_compared_once_and_not_once_per_run(spark):
+    texts = [edited(prose(1, 400), seed, 1) for seed in range(600)]
+    with mock.patch.object(join_module, "_tiles", wraps=join_module._tiles) as tiles:
+        found = joined(spark, texts, small_bucket=100, block_sets=200)
+    assert_same_rows(found, [(doc_id, 0, 599, doc_id == 0) for doc_id in range(600)])
+    assert tiles.call_args.args[0].count() < 3 * 600
+
+
 def test_pairs_at_the_threshold_are_found_with_the_target_recall(spark):
     pairs = [[f"w{pair}x{word}" for word in range(44)] for pair in range(1500)]
     texts = [" ".join(words[:length]) for words in pairs for length in (36, 44)]
