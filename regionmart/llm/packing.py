@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from regionmart.llm.encoding import WordEncoder
-from regionmart.llm.frames import Batches, once_per_worker, readable_text, stored, with_position
+from regionmart.llm.frames import (
+    Batches,
+    once_per_worker,
+    readable_text,
+    shuffle_partitions,
+    stored,
+    with_position,
+)
 from regionmart.llm.texts import sized_batches
 from regionmart.operators.columns import struct_of
 
@@ -38,8 +45,7 @@ ID_BYTES = 4
 BYTES_PER_ROUND = 4 << 20
 # So many tokens are held back after each round, to have a choice of lengths for closing gaps.
 RESERVE_TOKENS = 1 << 20
-COST_LEVELS = 256
-SEQUENCES_PER_SORT = 1_000_000
+COST_LEVELS = 64
 _PAIRS_TRIED = 32
 
 
@@ -51,7 +57,7 @@ def pack_documents(
     Returns a row per piece: `doc_id`, `start` (the document's ids before it), `length`, `ids`
     (little-endian unsigned 32-bit), `doc_tokens`, `sequence_id`, `offset` and `tier`. Every
     sequence is exactly as long as its tier, but for the last of each task. A document is cut only
-    if it is longer than the longest tier, or if no whole one closes a gap.
+    if it is longer than the longest tier, or if no whole ones fill a window of any tier.
 
     A null or empty text is `end_id` alone. Repeated rows are each packed, ids may be null, other
     columns are ignored, and no rows give no rows. The layout follows the order of the input rows,
@@ -94,7 +100,8 @@ def balance_steps(pieces: DataFrame, step_tokens: int = STEP_TOKENS) -> DataFram
     )
 
     # A crowded level, such as that of all uncut windows, is split. There are few levels and tiers.
-    parts = F.ceil(F.count("*") / SEQUENCES_PER_SORT).alias("parts")
+    per_task = max(1.0, sequences.count() / shuffle_partitions(pieces.sparkSession))
+    parts = F.ceil(F.count("*") / per_task).alias("parts")
     levels = F.broadcast(sequences.groupBy("tier", "level").agg(parts))
     bucket = F.shiftleft("level", 32) + F.pmod(F.xxhash64("sequence_id"), F.col("parts"))
     ranked = with_position(
@@ -152,9 +159,13 @@ class Stock:
         """Tiers and their windows, longest first, until about `reserve` tokens are left."""
         while self._tokens > (reserve and max(reserve, self._tiers[-1])):
             window = [self._pieces.pop()]
-            tier = self._tiers[bisect_left(self._tiers, window[0].length)]
+            tier, *longer = self._tiers[bisect_left(self._tiers, window[0].length) :]
             gap = tier - window[0].length
             while gap and self._pieces:
+                # Where nothing fits, moving up a tier is better than cutting a document.
+                if longer and not self._up_to(gap) and self._tokens >= longer[0]:
+                    gap += longer[0] - tier
+                    tier = longer.pop(0)
                 window.append(self._filler(gap))
                 gap -= window[-1].length
             self._tokens -= tier - gap

@@ -89,7 +89,11 @@ def test_two_pieces_that_close_a_gap_go_before_one_that_nearly_does():
     assert windows([9, 6, 4, 3], [16])[0] == (16, [(0, 9), (2, 4), (3, 3)])
 
 
-def test_a_document_is_cut_when_nothing_fits():
+def test_a_window_that_nothing_fits_moves_up_a_tier():
+    assert windows([3, 3, 2], [4, 8]) == [(8, [(1, 3), (0, 3), (2, 2)])]
+
+
+def test_a_document_is_cut_when_nothing_fits_the_longest_tier():
     assert windows([6, 5], [4, 8]) == [(8, [(0, 6), (1, 2)]), (4, [(1, 3)])]
 
 
