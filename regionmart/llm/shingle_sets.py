@@ -8,7 +8,8 @@ import numpy as np
 
 from regionmart.llm.arrays import offsets_of, owners_of, portions, ranges, scrambled
 
-SKETCH_TOKENS = 128
+_PLACE_BITS = 7
+SKETCH_TOKENS = 1 << _PLACE_BITS
 
 _EMPTY = np.iinfo(np.uint64).max
 _COMPARED_BITS = 4
@@ -43,19 +44,22 @@ class Sets(NamedTuple):
 def sketches(sets: Sets) -> np.ndarray:
     """A row of sampled items per set. Two rows agree in a place with the sets' Jaccard similarity.
 
-    Items are thrown into the places, round after round, until none is empty (fast similarity
+    Items are thrown into the places, turn after turn, until none is empty (fast similarity
     sketching). A large set is thus hashed once, and not once for each place.
     """
     least = np.full((len(sets.offsets) - 1, SKETCH_TOKENS), _EMPTY)
     unfilled, first = np.flatnonzero(np.diff(sets.offsets)), 0
     while unfilled.size:
-        rounds = np.arange(first, max(1, 2 * first), dtype=np.uint64)[:, None]
+        turns = np.arange(first, max(1, 2 * first), dtype=np.uint64)
         items, offsets = sets.take(unfilled)
-        throws = scrambled(items + rounds * np.uint64(0x9E3779B97F4A7C15))
-        places = (throws % SKETCH_TOKENS).view(np.int64)
-        places += unfilled[owners_of(offsets)] * SKETCH_TOKENS
-        np.minimum.at(least.ravel(), places.ravel(), (rounds << 48 | throws >> 16).ravel())
-        unfilled, first = unfilled[least[unfilled].max(axis=1) == _EMPTY], first + len(rounds)
+        throws = (items | 1) * (scrambled(turns + 1) | 1)[:, None]
+        places = (throws >> (64 - _PLACE_BITS)).view(np.int64)
+        places += np.repeat(unfilled * SKETCH_TOKENS, np.diff(offsets))
+
+        landed = np.flatnonzero((least == _EMPTY).take(places))
+        ranks = turns[landed // len(items)] << 48 | throws.take(landed) << _PLACE_BITS >> 16
+        np.minimum.at(least.ravel(), places.take(landed), ranks)
+        unfilled, first = unfilled[least[unfilled].max(axis=1) == _EMPTY], first + len(turns)
     return least.astype(np.uint32)
 
 
