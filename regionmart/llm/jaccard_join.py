@@ -267,7 +267,8 @@ class _TileBatch:
         lowest, highest = (end.reduceat(earliest, offsets[:-1]) for end in (np.minimum, np.maximum))
         for tile in np.flatnonzero((lowest < highest) | (lowest == self._bucket[offsets[:-1]])):
             rows = np.arange(offsets[tile], offsets[tile + 1])
-            left, right = (rows[self._block[rows] == side[rows]] for side in (self._low, self._high))
+            blocks = self._block[rows]
+            left, right = rows[blocks == self._low[rows]], rows[blocks == self._high[rows]]
             if left.size and right.size:
                 yield left, right
 
