@@ -8,6 +8,7 @@ _DWELLINGS = {
     "all_dwellings": "Dwellings of all types",
 }
 
+# What a name means in every model that doesn't say otherwise.
 COLUMN_DESCRIPTIONS = {
     "folder_id": "The landing folder; rows of different folders are never combined.",
     "region": "The region's name in upper case, without outer spaces.",
@@ -45,4 +46,54 @@ COLUMN_DESCRIPTIONS = {
     "avg_asking_price": "The mean of the asking prices above zero.",
     "days_on_market": "The mean number of days from listing to the month's last sighting.",
     "supply_gap": "The region's share of the month's consents, less its listings.",
+    "listing_id": "The listing; a home that is listed again gets a new one.",
+    "property_type": "The kind of home, such as house, townhouse or apartment.",
+    "asking_price": "The price asked, in whole currency units; null if the listing names none.",
+    "listed_on": "The day on which the home was listed.",
 }
+
+
+def _described(columns: str, **own: str) -> dict[str, str]:
+    return {name: own.get(name) or COLUMN_DESCRIPTIONS[name] for name in columns.split()}
+
+
+_MART_COLUMNS = (
+    "region period year month rental_price_index rental_annual_change_pct one_year_special_rate "
+    "affordability_index annual_consents_all_dwellings annual_consents_houses "
+    "annual_consents_apartments annual_consents_townhouses supply_pressure"
+)
+_RENT_PER_RATE = "The rent index divided by the one-year rate; null unless that is above zero."
+
+# The columns that each model offers its readers. Its other columns only serve its upkeep.
+MODEL_COLUMNS = {
+    "stg_building_consents": _described(
+        f"consent_year {' '.join(_DWELLINGS)} floor_area_000sqm value_million_nzd"
+    ),
+    "stg_rental_index": _described("region period rental_price_index annual_change_pct"),
+    "stg_mortgage_rates": _described("rate_date term rate_pct series series_label"),
+    "mart_affordability": _described(_MART_COLUMNS, affordability_index=_RENT_PER_RATE),
+    "mart_affordability_current": _described(
+        f"{_MART_COLUMNS} update_id",
+        affordability_index=_RENT_PER_RATE,
+        update_id="The update that the row was rebuilt from; null if no release has changed it.",
+    ),
+    "rental_series": _described(
+        "region date_id period rental_price_index annual_change_pct release_month update_id",
+        period="The date of the reading that stands for the month.",
+        annual_change_pct="The yearly change of rents in percent, as published with the reading.",
+        release_month="The newest release that gave this reading; null if it is the raw table's.",
+        update_id="The update that gave this reading; null if it is the raw table's.",
+    ),
+    "weekly_listings": _described(
+        "listing_id week_start seen_at region property_type asking_price listed_on",
+        seen_at="When the listing was last seen in the week, in a snapshot or on an API page.",
+        region="The region as the listing spells it; it may be padded, misspelt or null.",
+    ),
+    "fact_listings_current": _described(
+        "date_id region avg_asking_price num_listings days_on_market"
+    ),
+}
+
+
+def column_description(model: str, column: str) -> str | None:
+    return MODEL_COLUMNS.get(model, {}).get(column) or COLUMN_DESCRIPTIONS.get(column)

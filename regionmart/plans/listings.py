@@ -91,6 +91,17 @@ class WeeklyListings:
         return rows.withColumn("outcome", F.coalesce("outcome", "effect"))
 
 
+def merged_weeks(warehouse: Warehouse, data_dir: str, rebuild: bool = False) -> WeeklyListings:
+    """The warehouse's weekly table, built if need be, with a data folder's pages merged in."""
+    spark, weekly = warehouse.spark, WeeklyListings(warehouse)
+    steps = [partial(load_responses, warehouse, read_table(spark, data_dir, "listing_responses"))]
+    if rebuild or not weekly.table.is_built():
+        steps.append(partial(weekly.rebuild, read_sightings(spark, data_dir)))
+    pulled, *_ = run_together(spark, *steps)
+    weekly.merge(pulled)
+    return weekly
+
+
 def closed_and_final_facts(sightings: DataFrame) -> DataFrame:
     """Per month and region: the facts as `closed` on time and as `final`, and whether they differ.
 
@@ -168,14 +179,7 @@ def listings_merge(
 
     The table is first built from the snapshots if the warehouse lacks it, or with `rebuild`.
     """
-    warehouse = Warehouse(spark, location)
-    weekly = WeeklyListings(warehouse)
-    steps = [partial(load_responses, warehouse, read_table(spark, data_dir, "listing_responses"))]
-    if rebuild or not weekly.table.is_built():
-        steps.append(partial(weekly.rebuild, read_sightings(spark, data_dir)))
-    pulled, *_ = run_together(spark, *steps)
-    weekly.merge(pulled)
-    return weekly.read()
+    return merged_weeks(Warehouse(spark, location), data_dir, rebuild).read()
 
 
 @job

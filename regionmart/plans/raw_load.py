@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionmart.errors import MissingRelationError
@@ -18,18 +20,40 @@ from regionmart.plans.ingest import IngestRun
 from regionmart.storage.parallel import run_together
 from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer, Warehouse
+from regionmart.vocabulary import RENTS
 
 LOAD_OUTCOMES = "table_loads"
-_OUTCOME_COLUMNS = "table_name string, succeeded boolean, error string, run_date date"
+LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
+
+_OUTCOME_COLUMNS = (
+    "run_no int, table_name string, status string, folders_attempted bigint, "
+    "folders_skipped bigint, rows_loaded bigint, error string, tables_attempted int, "
+    "tables_loaded int, run_date date"
+)
+
+
+class LoadOutcome(NamedTuple):
+    """How one raw table fared in one run."""
+
+    table_name: str
+    status: str
+    folders_attempted: int
+    folders_skipped: int
+    rows_loaded: int = 0
+    error: Exception | None = None
 
 
 def _target(warehouse: Warehouse, source: Source) -> Table:
     return warehouse.table(Layer.RAW, source.target, source.target_schema, published=False)
 
 
-def create_raw_tables(warehouse: Warehouse) -> None:
-    """Declare the raw tables. Those that already hold rows keep them."""
-    for source in SOURCES.values():
+def _audit(warehouse: Warehouse) -> Table:
+    return warehouse.table(Layer.AUDIT, LOAD_OUTCOMES, _OUTCOME_COLUMNS, ["run_no"])
+
+
+def create_raw_tables(warehouse: Warehouse, sources: Iterable[str] = tuple(SOURCES)) -> None:
+    """Declare the sources' raw tables. Those that already hold rows keep them."""
+    for source in (SOURCES[name] for name in sources):
         if not warehouse.has(Layer.RAW, source.target):
             table = _target(warehouse, source)
             table.create()
@@ -57,40 +81,57 @@ def load_raw_table(
 
 
 def load_run(run: IngestRun) -> None:
+    """Like `attempt_loads`, but a failure is raised once all outcomes are in the audit."""
+    for outcome in attempt_loads(run):
+        if outcome.status == FAILED:
+            raise outcome.error
+
+
+def attempt_loads(run: IngestRun) -> list[LoadOutcome]:
     """Load each source of a run into its raw table, for the folders in which a file was found.
 
-    One table's failure doesn't stop the others. It is raised once all outcomes are in the audit.
+    One table's failure neither stops nor undoes the others. The outcomes are added to the audit
+    under the next run number.
     """
     # After a stopped ingest, folders whose sheets weren't copied yet would lose their rows.
     if not all(map(run.has_landed, run.sources)):
         raise MissingRelationError(f"The ingest of {run.run_date} must finish before its load.")
-
-    def load(source: Source) -> Exception | None:
-        try:
-            folders = run.found(source).select("folder_id")
-            load_raw_table(run.warehouse, source, run.rows(source), folders)
-        except Exception as error:
-            return error
-        return None
-
-    errors = run_together(run.warehouse.spark, *(partial(load, source) for source in run.sources))
-    _record_outcomes(run, errors)
-    if failure := next(filter(None, errors), None):
-        raise failure
-
-
-def _record_outcomes(run: IngestRun, errors: list[Exception | None]) -> None:
-    outcomes = (
-        F.struct(
-            F.lit(source.target).alias("table_name"),
-            F.lit(error is None).alias("succeeded"),
-            F.lit(error and f"{type(error).__name__}: {error}").cast("string").alias("error"),
-        )
-        for source, error in zip(run.sources, errors)
-    )
-    rows = single_row(run.warehouse.spark).select(F.inline(F.array(*outcomes)))
-    audit = run.warehouse.table(Layer.AUDIT, LOAD_OUTCOMES, _OUTCOME_COLUMNS, ["run_date"])
-    audit.replace_partition((run.run_date,), rows)
+    attempts = (partial(_attempt_load, run, source) for source in run.sources)
+    outcomes = run_together(run.warehouse.spark, *attempts)
+    _record_outcomes(run, outcomes)
+    return outcomes
+
+
+def _attempt_load(run: IngestRun, source: Source) -> LoadOutcome:
+    folders = run.choices(source).groupBy("folder_id").agg(F.count("file_id").alias("files"))
+    attempted, skipped = folders.selectExpr("count_if(files > 0)", "count_if(files = 0)").first()
+    if not attempted:
+        return LoadOutcome(source.target, SKIPPED, attempted, skipped)
+    try:
+        found = run.found(source).select("folder_id")
+        load_raw_table(run.warehouse, source, run.rows(source), found)
+        rows = run.warehouse.read(Layer.RAW, source.target).count()
+    except Exception as error:
+        return LoadOutcome(source.target, FAILED, attempted, skipped, error=error)
+    return LoadOutcome(source.target, LOADED, attempted, skipped, rows)
+
+
+def _record_outcomes(run: IngestRun, outcomes: list[LoadOutcome]) -> None:
+    whole_run = {
+        "tables_attempted": sum(outcome.status != SKIPPED for outcome in outcomes),
+        "tables_loaded": sum(outcome.status == LOADED for outcome in outcomes),
+        "run_date": run.run_date,
+    }
+
+    def entry(outcome: LoadOutcome) -> Column:
+        reason = outcome.error and f"{type(outcome.error).__name__}: {outcome.error}"
+        values = outcome._asdict() | whole_run | {"error": reason}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    audit = _audit(run.warehouse)
+    run_no = 1 + max((int(number) for (number,) in audit.partitions()), default=0)
+    rows = single_row(run.warehouse.spark).select(F.inline(F.array(*map(entry, outcomes))))
+    audit.replace_partition((run_no,), rows)
 
 
 def load_summary(run: IngestRun) -> DataFrame:
@@ -135,3 +176,26 @@ def raw_full_refresh(
     if repeat:
         load_run(run)
     return load_summary(run)
+
+
+@job
+def load_audit(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    run_date: date = DEFAULT_RUN_DATE,
+    drill: bool = True,
+) -> DataFrame:
+    """Ingest and load all sources, and return the record of every load into this warehouse.
+
+    A table is 'loaded', 'failed' with a reason, or 'skipped' if no folder has a file for it. With
+    `drill`, a first run is made before the rent table is set up, to show how a failure is recorded.
+    """
+    warehouse = Warehouse(spark, location)
+    run = IngestRun(warehouse, run_date).land(data_dir)
+    if drill:
+        create_raw_tables(warehouse, [name for name in SOURCES if name != RENTS])
+        attempt_loads(run)
+    create_raw_tables(warehouse)
+    attempt_loads(run)
+    return _audit(warehouse).read().drop("run_date")

@@ -114,12 +114,43 @@ class RefreshableMart:
         return self.table.read().drop("release_month", "landed_at", "date_id")
 
 
-def arrival_batches(updates: DataFrame, batches: int) -> list[DataFrame]:
-    """All updates, cut by landing day into consecutive batches of about equally many days."""
-    day = F.unix_date(day_of("landed_at"))
-    days = sorted(row[0] for row in updates.select(day).distinct().collect())
+def arrival_batches(rows: DataFrame, batches: int, arrived: str = "landed_at") -> list[DataFrame]:
+    """All rows, cut by the day they `arrived` into consecutive batches of about as many days."""
+    day = F.unix_date(day_of(arrived))
+    days = sorted(row[0] for row in rows.select(day).distinct().collect())
     size = max(math.ceil(len(days) / batches), 1)
-    return [updates.where(day.between(part[0], part[-1])) for part in batched(days, size)]
+    return [rows.where(day.between(part[0], part[-1])) for part in batched(days, size)]
+
+
+def updated_series(
+    warehouse: Warehouse,
+    data_dir: str,
+    since: date | None = None,
+    rebuild: bool = False,
+    batches: int = 1,
+) -> RentSeries:
+    """The warehouse's rent series, built if need be, with a data folder's updates merged in."""
+    series = RentSeries(warehouse)
+    if rebuild or not series.readings.is_built():
+        series.rebuild(read_table(warehouse.spark, data_dir, "raw_rental_index"))
+        since = None
+    updates = landed_since(read_table(warehouse.spark, data_dir, "rental_updates"), since)
+    for batch in arrival_batches(updates, batches):
+        series.merge(batch)
+    return series
+
+
+def refreshed_mart(
+    warehouse: Warehouse, data_dir: str, since: date | None = None, rebuild: bool = False
+) -> RefreshableMart:
+    """The warehouse's current mart, built if need be, with a data folder's updates applied."""
+    rents, rates, consents = (model.read(warehouse.spark, data_dir) for model in STAGING_MODELS)
+    mart = RefreshableMart(warehouse, rates, consents)
+    if rebuild or not mart.table.is_built():
+        mart.rebuild(rents)
+        since = None
+    mart.refresh(landed_since(read_table(warehouse.spark, data_dir, "rental_updates"), since))
+    return mart
 
 
 def revision_history(updates: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -172,13 +203,7 @@ def rental_upsert(
     The series is first built from the raw table if the warehouse lacks it, or with `rebuild`.
     Otherwise `since` may name the landing day from which updates are still to be merged.
     """
-    series = RentSeries(Warehouse(spark, location))
-    if rebuild or not series.readings.is_built():
-        series.rebuild(read_table(spark, data_dir, "raw_rental_index"))
-        since = None
-    updates = landed_since(read_table(spark, data_dir, "rental_updates"), since)
-    for batch in arrival_batches(updates, batches):
-        series.merge(batch)
+    series = updated_series(Warehouse(spark, location), data_dir, since, rebuild, batches)
     return series.readings.read().drop("landed_at")
 
 
@@ -204,10 +229,4 @@ def mart_incremental_refresh(
     It is first built from the raw tables if the warehouse lacks it, or with `rebuild`. Otherwise
     `since` may name the landing day from which updates are still to be applied.
     """
-    rents, rates, consents = (model.read(spark, data_dir) for model in STAGING_MODELS)
-    mart = RefreshableMart(Warehouse(spark, location), rates, consents)
-    if rebuild or not mart.table.is_built():
-        mart.rebuild(rents)
-        since = None
-    mart.refresh(landed_since(read_table(spark, data_dir, "rental_updates"), since))
-    return mart.read()
+    return refreshed_mart(Warehouse(spark, location), data_dir, since, rebuild).read()

@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from regionmart.descriptions import COLUMN_DESCRIPTIONS
+from regionmart.descriptions import column_description
 from regionmart.errors import MissingRelationError
 from regionmart.functions.text import quoted
 from regionmart.operators.columns import struct_of
@@ -123,7 +123,7 @@ class Warehouse:
                 raise ValueError(f"{relation} exists and isn't an external table.")
             self.spark.sql(f"DROP TABLE {relation}")
         columns = ", ".join(
-            f"`{field.name}` {field.dataType.simpleString()} {_comment(layer, field.name)}"
+            f"`{field.name}` {field.dataType.simpleString()} {_comment(layer, name, field.name)}"
             for field in struct_of(schema)
         )
         partitions = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -134,13 +134,19 @@ class Warehouse:
         logger.info("Published the table %s", relation)
         return self.spark.table(relation)
 
+    def publish(self, layer: Layer, name: str, table: Table) -> None:
+        """Publish an updated table in place of any earlier entry, even if it was never written."""
+        table.create()
+        self.attach(layer, name, table.path, table.schema, partition_by=table.partition_by)
+        self._follow(layer, name, table)
+
     def publish_view(
         self, layer: Layer, name: str, columns: Sequence[str], select: str, description: str
     ) -> DataFrame:
         """Publish a query as a view, which follows later changes to the tables it reads."""
         self._create_schema(layer)
         view = self.relation(layer, name)
-        described = ", ".join(f"`{column}` {_comment(layer, column)}" for column in columns)
+        described = ", ".join(f"`{column}` {_comment(layer, name, column)}" for column in columns)
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {view} ({described}) COMMENT {quoted(description)} AS {select}"
         )
@@ -170,7 +176,7 @@ class Warehouse:
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema(layer)} LOCATION {folder}")
 
 
-def _comment(layer: Layer, column: str) -> str:
+def _comment(layer: Layer, model: str, column: str) -> str:
     """The clause that describes a column. Only in modelled layers has a name a fixed meaning."""
-    is_described = layer in (Layer.STAGING, Layer.MARTS) and column in COLUMN_DESCRIPTIONS
-    return f"COMMENT {quoted(COLUMN_DESCRIPTIONS[column])}" if is_described else ""
+    description = layer in (Layer.STAGING, Layer.MARTS) and column_description(model, column)
+    return f"COMMENT {quoted(description)}" if description else ""

@@ -106,7 +106,7 @@ class ListingFacts(StreamJob):
             ["date_id"],
         )
         self.facts = warehouse.table(
-            Layer.MARTS, "fact_listings_live", LISTING_FACT_SCHEMA, ["date_id"]
+            Layer.MARTS, "fact_listings_current", LISTING_FACT_SCHEMA, ["date_id"]
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:

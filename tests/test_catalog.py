@@ -2,20 +2,44 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from regionmart.errors import MissingRelationError
 from regionmart.models.affordability import MART
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.plans.builds import build_layers
+from regionmart.plans.catalog import warehouse_catalog
 from regionmart.plans.ingest import IngestRun
-from regionmart.plans.raw_load import LOAD_OUTCOMES, create_raw_tables, load_run
-from regionmart.plans.rent_updates import mart_incremental_refresh
+from regionmart.plans.listings import listings_merge
+from regionmart.plans.raw_load import LOAD_OUTCOMES, create_raw_tables, load_audit, load_run
+from regionmart.plans.rent_updates import mart_incremental_refresh, rental_upsert
+from regionmart.specifications import specification
+from regionmart.storage.table import Table
 from regionmart.storage.warehouse import Layer
 from regionmart.streaming.listings import stream_fact_listings
-from regionmart.vocabulary import RENTS
-from tests.builders import landed_file, rent, rent_sheet, sighting, update
-from tests.support import add_file, assert_same_rows, data_folder
+from regionmart.vocabulary import RATES, RENTS
+from tests.builders import landed_file, rate_sheets, rent, rent_sheet, response, sighting, update
+from tests.support import add_file, assert_same_rows, data_folder, file_stamps, query
+
+# The job whose SQL states each updated table.
+KEPT_BY = {
+    "rental_series": "rental_upsert",
+    "mart_affordability_current": "mart_incremental_refresh",
+    "weekly_listings": "listings_merge",
+    "fact_listings_current": "stream_fact_listings",
+}
+
+
+@pytest.fixture
+def two_folders(tmp_path: Path) -> str:
+    """Both have a rent file, though one is without sheets. One has rates, and none has consents."""
+    files = [landed_file(n, RENTS, folder_id=n) for n in (1, 2)]
+    files.append(landed_file(3, RATES, name="hb21-monthly.xlsx"))
+    sheets = rent_sheet(1, ["2024-01-31"], ["North", "6", "1300"])
+    sheets += rate_sheets(3, {"2024-01-31": "7", "2024-02-29": "6"})
+    return data_folder(tmp_path / "data", workbook_files=files, sheet_rows=sheets)
 
 
 def test_the_refreshed_mart_can_be_queried_by_name_after_each_update(spark, warehouse, tmp_path):
@@ -35,8 +59,8 @@ def test_a_streams_table_can_be_queried_by_name_after_each_batch(spark, warehous
     for listings in (1, 2):
         add_file(data_dir, "listing_snapshots", [sighting(listings, listings, "2024-01-01")])
         stream_fact_listings(spark, data_dir, warehouse.location)
-        counted = spark.sql(f"SELECT num_listings FROM {warehouse.name}_marts.fact_listings_live")
-        assert_same_rows(counted, [(listings,)])
+        facts = f"{warehouse.name}_marts.fact_listings_current"
+        assert_same_rows(spark.sql(f"SELECT num_listings FROM {facts}"), [(listings,)])
 
 
 def test_every_column_of_the_staging_views_and_the_mart_is_described(spark, warehouse, empty_dir):
@@ -48,20 +72,93 @@ def test_every_column_of_the_staging_views_and_the_mart_is_described(spark, ware
     assert columns[0].description == "The region's name in upper case, without outer spaces."
 
 
-def test_a_failed_load_is_in_the_audit_and_does_not_stop_the_others(spark, warehouse, tmp_path):
-    sheets = rent_sheet(1, ["2024-01-31"], ["North", "6", "1300"])
-    files = [landed_file(1, RENTS)]
-    data_dir = data_folder(tmp_path / "data", workbook_files=files, sheet_rows=sheets)
-    run = IngestRun(warehouse).land(data_dir)
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_the_dictionary_counts_what_each_models_sql_states(spark, request, tables):
+    data_dir, expected = request.getfixturevalue(tables), []
+    for relation in (*(model.name for model in STAGING_MODELS), MART, *KEPT_BY):
+        stated = query(data_dir, specification(KEPT_BY.get(relation, relation)))
+        names, rows = [column[0] for column in stated.description], stated.fetchall()
+        kind = "view" if relation.startswith("stg_") else "table"
+        expected += [
+            (relation, name, kind, len(rows), sum(row[place] is None for row in rows))
+            for place, name in enumerate(names)
+            if name != "outcome"
+        ]
+    entries = warehouse_catalog(spark, data_dir).collect()
+    assert_same_rows([(*entry[:3], *entry[-2:]) for entry in entries], expected)
+    for entry in entries:
+        assert entry.description.strip()
+        assert (entry.column_name, entry.data_type) in spark.table(entry.qualified_name).dtypes
+
+
+def test_published_names_follow_updates_and_keep_their_descriptions(spark, warehouse, tmp_path):
+    data_dir = data_folder(tmp_path / "data")
+    before = warehouse_catalog(spark, data_dir, warehouse.location).collect()
+    regions = {entry.relation: entry for entry in before if entry.column_name == "region"}
+    assert "upper case" in regions["rental_series"].description
+    assert "as the listing spells it" in regions["weekly_listings"].description
+
+    reading = update(1, "2025-09-01", "2025-07-01", "North", "2025-07-31", 100)
+    add_file(data_dir, "rental_updates", [reading])
+    add_file(data_dir, "listing_snapshots", [sighting(1, 1, "2024-01-01")])
+    add_file(data_dir, "listing_responses", [response(1, [{"listing_id": 2}])])
+    rental_upsert(spark, data_dir, warehouse.location, rebuild=True)
+    for keep_current in (mart_incremental_refresh, listings_merge, stream_fact_listings):
+        keep_current(spark, data_dir, warehouse.location)
+    for entry in map(regions.get, KEPT_BY):
+        published = spark.table(entry.qualified_name)
+        assert published.count() == 1
+        assert published.schema["region"].metadata["comment"] == entry.description
+
+    after = warehouse_catalog(spark, data_dir, warehouse.location).collect()
+    assert_same_rows([entry[:6] for entry in after], [entry[:6] for entry in before])
+    assert all(entry.row_count == (entry.relation in KEPT_BY) for entry in after)
+
+
+def test_a_failed_load_is_in_the_audit_and_does_not_stop_the_others(spark, warehouse, two_folders):
+    run = IngestRun(warehouse).land(two_folders)
     create_raw_tables(warehouse)
     spark.sql(f"DROP TABLE {warehouse.relation(Layer.RAW, 'MORTGAGE_RATES')}")
     with pytest.raises(MissingRelationError):
         load_run(run)
 
-    (failed,) = warehouse.read(Layer.AUDIT, LOAD_OUTCOMES).where("NOT succeeded").collect()
+    (failed,) = warehouse.read(Layer.AUDIT, LOAD_OUTCOMES).where("status = 'failed'").collect()
     assert failed.table_name == "MORTGAGE_RATES" and "must be created" in failed.error
+    assert not warehouse.has(Layer.RAW, "MORTGAGE_RATES")
     assert warehouse.read(Layer.RAW, "HUD_RENTAL_INDEX").count() == 1
 
+    first_run = file_stamps(warehouse.path(Layer.AUDIT, LOAD_OUTCOMES))
     create_raw_tables(warehouse)
     load_run(run)
-    assert_same_rows(warehouse.read(Layer.AUDIT, LOAD_OUTCOMES).select("succeeded"), [(True,)] * 3)
+    second_run = warehouse.read(Layer.AUDIT, LOAD_OUTCOMES).where("run_no = 2")
+    assert_same_rows(second_run.select("status"), [("loaded",), ("loaded",), ("skipped",)])
+    assert first_run.items() < file_stamps(warehouse.path(Layer.AUDIT, LOAD_OUTCOMES)).items()
+
+
+def test_the_audit_of_a_drill_worked_by_hand(spark, two_folders):
+    audit = load_audit(spark, two_folders)
+    assert_same_rows(
+        audit.withColumn("error", audit["error"].isNotNull()),
+        [
+            (1, "BUILDING_CONSENTS", "skipped", 0, 2, 0, False, 2, 1),
+            (1, "HUD_RENTAL_INDEX", "failed", 2, 0, 0, True, 2, 1),
+            (1, "MORTGAGE_RATES", "loaded", 1, 1, 2, False, 2, 1),
+            (2, "BUILDING_CONSENTS", "skipped", 0, 2, 0, False, 2, 2),
+            (2, "HUD_RENTAL_INDEX", "loaded", 2, 0, 1, False, 2, 2),
+            (2, "MORTGAGE_RATES", "loaded", 1, 1, 2, False, 2, 2),
+        ],
+    )
+
+
+def test_a_table_that_cannot_be_written_is_audited_as_failed(spark, two_folders, monkeypatch):
+    def refuse_rates(table, rows, replace=Table.replace):
+        if table.path.endswith("mortgage_rates"):
+            raise PermissionError
+        replace(table, rows)
+
+    monkeypatch.setattr(Table, "replace", refuse_rates)
+    attempted = load_audit(spark, two_folders, drill=False).where("status != 'skipped'")
+    assert_same_rows(
+        attempted.select("table_name", "status", "error"),
+        [("HUD_RENTAL_INDEX", "loaded", None), ("MORTGAGE_RATES", "failed", "PermissionError: ")],
+    )
