@@ -22,6 +22,10 @@ LISTING_FACT_SCHEMA = (
     "date_id int, region string, avg_asking_price double, num_listings bigint, "
     "days_on_market double"
 )
+LISTING_MART_SCHEMA = (
+    "date_id int, region string, avg_asking_price double, one_year_rate double, "
+    "consents_issued double, affordability_index double, supply_gap double"
+)
 
 # The sighting columns that the listings fact is computed from, besides region and time.
 LISTING_FACT_INPUTS = ("asking_price", "listed_on")
