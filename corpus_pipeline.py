@@ -11,22 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regionmart.llm.exact_dedup import drop_exact_duplicates
-from regionmart.llm.frames import keep_documents, stored
+from regionmart.llm.frames import stored
 from regionmart.llm.jaccard_join import drop_near_duplicates
 from regionmart.llm.mixing import mix
 from regionmart.llm.packing import balance_steps
 from regionmart.llm.queries import MIX_SHARE, MIX_TARGETS, packed_pieces, training_examples
 from regionmart.llm.tables import SCHEMAS, read_corpus_table
 from regionmart.llm.topics import with_topics
-from regionmart.llm.toxicity import score_toxicity
+from regionmart.llm.toxicity import drop_toxic_documents
 from regionmart.operators.columns import conform
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the labelled examples of the data folder don't mark as toxic."""
-    docs = _as_documents(docs)
-    scores = score_toxicity(docs, training_examples(spark, sf_dir))
-    return keep_documents(docs, scores.where("predicted = 0"))
+    return drop_toxic_documents(_as_documents(docs), training_examples(spark, sf_dir))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ fitted to the votes that each example gets from the others.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,14 @@ from pyspark.sql import functions as F
 
 from regionmart.llm.arrays import HashSet, offsets_of, owners_of
 from regionmart.llm.block_max import BlockMaxIndex, SparseVectors
-from regionmart.llm.frames import Batches, once_per_worker, readable_text, stored, text_key
+from regionmart.llm.frames import (
+    Batches,
+    once_per_worker,
+    readable_text,
+    stored,
+    text_key,
+    unused_name,
+)
 from regionmart.llm.texts import CACHED_BYTES, Hasher, Words, sized_batches
 
 NEIGHBOURS = 10
@@ -30,6 +37,8 @@ MAX_TERMS = 10_000
 STEM_BYTES = 4
 MIN_ODDS_RATIO = 10
 
+EVIDENCE = "array<struct<doc_id bigint, similarity double, toxic int>>"
+
 # Weight that votes for neither label, so that far neighbours alone make a weak vote.
 ABSTENTION = 1.0
 
@@ -74,23 +83,90 @@ def score_toxicity(
     examples that have none; without examples that is 0.01. Ids may be null or repeat, other columns
     are ignored, and no rows give no rows.
     """
-    labelled = examples.where(F.col("toxic").isin(0, 1))
-    examples = stored(labelled.select("doc_id", "toxic", text_key(), readable_text()))
-    terms = telling_terms(examples, max_terms)
-    counts = stored(term_counts(docs.select("doc_id", text_key(), readable_text()), terms))
-    known = stored(term_counts(examples, terms).orderBy("text_key").limit(max_examples))
-
-    with_evidence = _search(known, _inverse_frequencies(counts, len(terms)))
-    slope, intercept = _calibration(known, with_evidence, neighbours)
-    score = 1 / (1 + F.exp(-slope * _vote(F.col("evidence")) - intercept))
+    model = ToxicityModel(docs, examples, neighbours, max_examples, max_terms)
     return (
-        with_evidence(counts, neighbours)
-        .withColumn("score", score)
+        model.corpus_evidence()
+        .withColumn("score", model.score(F.col("evidence")))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         .select("doc_id", "score", "predicted", "evidence", "text_key")
     )
 
 
+def drop_toxic_documents(
+    docs: DataFrame, examples: DataFrame, threshold: float = THRESHOLD, **settings
+) -> DataFrame:
+    """The rows of `docs` that `score_toxicity` predicts to be clean, with all their columns.
+
+    Each text is read twice, for the frequencies and for its own score, and judged where it lies.
+    Joining the scores back would shuffle the whole corpus instead. Repeated rows fare alike.
+    """
+    model, name = ToxicityModel(docs, examples, **settings), unused_name(docs, "evidence")
+    searched = docs.withColumn(name, model.evidence(readable_text()))
+    return searched.where(model.score(F.col(name)) < threshold).drop(name)
+
+
+class ToxicityModel:
+    """Labelled examples, indexed under the document frequencies of a corpus, and calibrated."""
+
+    def __init__(
+        self,
+        corpus: DataFrame,
+        examples: DataFrame,
+        neighbours: int = NEIGHBOURS,
+        max_examples: int = MAX_EXAMPLES,
+        max_terms: int = MAX_TERMS,
+    ):
+        labelled = examples.where(F.col("toxic").isin(0, 1))
+        examples = stored(labelled.select("doc_id", "toxic", text_key(), readable_text()))
+        texts = corpus.select("doc_id", text_key(), readable_text())
+        self._spark, self._neighbours = corpus.sparkSession, neighbours
+        self._terms = telling_terms(examples, max_terms)
+        self._counts = stored(term_counts(texts, self._terms))
+        known = stored(term_counts(examples, self._terms).orderBy("text_key").limit(max_examples))
+
+        listed = known.where(F.size("terms") > 0).toArrow().sort_by("text_key")
+        rarity = _inverse_frequencies(self._counts, len(self._terms))
+        self._index = once_per_worker(self._spark, _ExampleIndex, listed, rarity)
+        spread = known.repartition(self._spark.sparkContext.defaultParallelism)
+        self._curve = _calibration(self._searched(spread, neighbours + 1), neighbours)
+
+    def corpus_evidence(self) -> DataFrame:
+        """`doc_id`, `text_key` and `evidence` of the corpus's rows, without reading it again."""
+        return self._searched(self._counts, self._neighbours)
+
+    def evidence(self, text: Column) -> Column:
+        """The nearest examples of any text, which must be valid UTF-8 and not null."""
+        vocabulary = once_per_worker(self._spark, HashSet, self._terms)
+        index, neighbours = self._index, self._neighbours
+
+        def search(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            hasher = Hasher()
+            for texts in columns:
+                parts = sized_batches([pa.record_batch({"text": texts})], CACHED_BYTES)
+                counted = zip(*(_counted(part["text"], vocabulary(), hasher) for part in parts))
+                yield index().nearest(*map(pa.concat_arrays, counted), neighbours)
+
+        # Marked so that the optimizer doesn't copy the call into each use of its result.
+        return F.arrow_udf(search, EVIDENCE).asNondeterministic()(text)
+
+    def score(self, evidence: Column) -> Column:
+        """The chance that a text with this evidence is toxic."""
+        slope, intercept = self._curve
+        return 1 / (1 + F.exp(-slope * _vote(evidence) - intercept))
+
+    def _searched(self, counted: DataFrame, neighbours: int) -> DataFrame:
+        """The rows with their term counts replaced by so many of the nearest examples."""
+        index = self._index
+
+        def search(batches: Batches) -> Batches:
+            for batch in batches:
+                evidence = index().nearest(batch["terms"], batch["counts"], neighbours)
+                yield batch.drop_columns(["terms", "counts"]).append_column("evidence", evidence)
+
+        carried = counted.drop("terms", "counts").schema.toDDL()
+        return counted.mapInArrow(search, f"{carried}, evidence {EVIDENCE}")
+
+
 def telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     """The sorted hashes of the terms that are far more common in toxic examples, beyond chance.
 
@@ -152,26 +228,29 @@ def _term_uses(batches: Batches) -> Batches:
 def term_counts(texts: DataFrame, terms: np.ndarray) -> DataFrame:
     """The rows with `text` replaced by the numbers of the `terms` in it, and their `counts`."""
     vocabulary = once_per_worker(texts.sparkSession, HashSet, terms)
-    width = max(len(terms), 1)
 
     def count(batches: Batches) -> Batches:
         hasher = Hasher()
         for batch in sized_batches(batches, CACHED_BYTES):
-            words = Words(batch["text"], hasher)
-            places, found = vocabulary().find(words.hashes_and_stems(STEM_BYTES).T.ravel())
-            owners = np.searchsorted(words.offsets, places // 2, "right") - 1
-            pairs, counts = np.unique(owners * width + found, return_counts=True)
-            offsets = offsets_of(np.bincount(pairs // width, minlength=len(batch)))
-            batch = batch.drop_columns("text")
-            for name, values in (("terms", pairs % width), ("counts", counts)):
-                lists = pa.ListArray.from_arrays(offsets, values.astype(np.int32))
-                batch = batch.append_column(name, lists)
-            yield batch
+            found, counts = _counted(batch["text"], vocabulary(), hasher)
+            others = batch.drop_columns("text")
+            yield others.append_column("terms", found).append_column("counts", counts)
 
     carried = texts.drop("text").schema.toDDL()
     return texts.mapInArrow(count, f"{carried}, terms array<int>, counts array<int>")
 
 
+def _counted(texts: pa.Array, vocabulary: HashSet, hasher: Hasher) -> list[pa.Array]:
+    """Two lists for each text: the numbers of its terms, and how often it has each."""
+    words, width = Words(texts, hasher), max(len(vocabulary.hashes), 1)
+    places, found = vocabulary.find(words.hashes_and_stems(STEM_BYTES).T.ravel())
+    owners = np.searchsorted(words.offsets, places // 2, "right") - 1
+    pairs, counts = np.unique(owners * width + found, return_counts=True)
+    offsets = offsets_of(np.bincount(pairs // width, minlength=len(texts)))
+    lists = pairs % width, counts
+    return [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in lists]
+
+
 def _inverse_frequencies(counts: DataFrame, width: int) -> np.ndarray:
     used = counts.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     frequencies = np.bincount(used["term"].to_numpy(), used["count"].to_numpy(), width)
@@ -185,36 +264,24 @@ def _unit_vectors(terms: pa.Array, counts: pa.Array, rarity: np.ndarray) -> Spar
     return SparseVectors(offsets, terms, weights / np.sqrt(np.bincount(owners, weights**2))[owners])
 
 
-def _search(known: DataFrame, rarity: np.ndarray) -> Callable[[DataFrame, int], DataFrame]:
-    """A function that replaces rows' term counts by so many of the nearest `known` examples."""
-    listed = known.where(F.size("terms") > 0).toArrow().sort_by("text_key")
-    terms, counts, ids, labels = (
-        listed[name].combine_chunks() for name in ("terms", "counts", "doc_id", "toxic")
-    )
-    shared = once_per_worker(
-        known.sparkSession,
-        lambda vectors, *others: (BlockMaxIndex(*vectors, len(rarity)), *others),
-        tuple(_unit_vectors(terms, counts, rarity)),
-        ids.cast(pa.int64()),
-        labels.cast(pa.int32()),
-    )
-
-    def with_evidence(rows: DataFrame, neighbours: int) -> DataFrame:
-        def search(batches: Batches) -> Batches:
-            index, ids, labels = shared()
-            for batch in batches:
-                queries = _unit_vectors(batch["terms"], batch["counts"], rarity)
-                offsets, nearest, cosines = index.nearest(queries, neighbours)
-                fields = [ids.take(nearest), pa.array(cosines), labels.take(nearest)]
-                found = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"])
-                evidence = pa.ListArray.from_arrays(offsets, found)
-                yield batch.drop_columns(["terms", "counts"]).append_column("evidence", evidence)
+class _ExampleIndex:
+    """The examples' vectors in a block-max index, beside their ids and labels."""
 
-        carried = rows.drop("terms", "counts").schema.toDDL()
-        evidence = "evidence array<struct<doc_id bigint, similarity double, toxic int>>"
-        return rows.mapInArrow(search, f"{carried}, {evidence}")
+    def __init__(self, examples: pa.Table, rarity: np.ndarray):
+        terms, counts, ids, labels = (
+            examples[name].combine_chunks() for name in ("terms", "counts", "doc_id", "toxic")
+        )
+        self._vectors = BlockMaxIndex(*_unit_vectors(terms, counts, rarity), len(rarity))
+        self._ids, self._labels = ids.cast(pa.int64()), labels.cast(pa.int32())
+        self._rarity = rarity
 
-    return with_evidence
+    def nearest(self, terms: pa.Array, counts: pa.Array, neighbours: int) -> pa.Array:
+        """The `EVIDENCE` for each text's terms and their counts."""
+        queries = _unit_vectors(terms, counts, self._rarity)
+        offsets, nearest, cosines = self._vectors.nearest(queries, neighbours)
+        fields = [self._ids.take(nearest), pa.array(cosines), self._labels.take(nearest)]
+        found = pa.StructArray.from_arrays(fields, ["doc_id", "similarity", "toxic"])
+        return pa.ListArray.from_arrays(offsets, found)
 
 
 def _vote(evidence: Column) -> Column:
@@ -227,13 +294,10 @@ def _vote(evidence: Column) -> Column:
     return weight(toxic) / (weight(evidence) + ABSTENTION)
 
 
-def _calibration(
-    known: DataFrame, with_evidence: Callable[[DataFrame, int], DataFrame], neighbours: int
-) -> tuple[float, float]:
+def _calibration(examples: DataFrame, neighbours: int) -> tuple[float, float]:
     """The slope and intercept of the log odds of being toxic, given the vote of other examples."""
-    spread = known.repartition(known.sparkSession.sparkContext.defaultParallelism)
     others = F.filter("evidence", lambda example: ~example["doc_id"].eqNullSafe(F.col("doc_id")))
-    voted = with_evidence(spread, neighbours + 1).select(
+    voted = examples.select(
         _vote(F.slice(others, 1, neighbours)).alias("vote"), "toxic", F.lit(1.0).alias("weight")
     )
     points = np.column_stack([column.to_numpy() for column in voted.toArrow().columns])

@@ -11,9 +11,9 @@ from regionmart.llm.arrays import offsets_of
 from regionmart.llm.block_max import BLOCK, BlockMaxIndex, SparseVectors
 from regionmart.llm.queries import toxicity, training_examples
 from regionmart.llm.tables import SCHEMAS, read_corpus_table
-from regionmart.llm.toxicity import labelled_examples, score_toxicity
+from regionmart.llm.toxicity import drop_toxic_documents, labelled_examples, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
-from tests.support import assert_same_rows, frame, sample_dir
+from tests.support import assert_same_rows, frame, physical_plan, sample_dir
 
 EXAMPLES = "doc_id bigint, text string, toxic int"
 
@@ -68,6 +68,15 @@ def test_scores_follow_the_nearest_examples(spark):
     assert found[3].evidence[0].similarity == pytest.approx(twice / math.hypot(word, stem, twice))
 
 
+def test_toxic_documents_are_dropped_where_they_lie(spark):
+    clean = [*enumerate([prose(900, 100_000), *ODD_TEXTS]), (None, "ba"), (None, "ba"), (20, "ba")]
+    toxic = [(20, "Zorgle!"), (None, "you zorgles"), (21, f"{prose(1, 100_000)} quux")]
+    rows = frame(spark, "doc_id bigint, text string", clean + toxic)
+    kept = drop_toxic_documents(with_clashes(rows, "Evidence score"), examples(spark))
+    assert "Exchange" not in physical_plan(kept)
+    assert_same_rows(kept, [(*row, "clash", "clash") for row in clean])
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     copies = [(500 + i, f"ba daffodil ba zorgle {prose(i, 3)}", 1) for i in range(30)]
     known = examples(spark).union(frame(spark, EXAMPLES, [*copies, (600, "unlabelled", None)]))
