@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pytest
@@ -12,8 +13,9 @@ from regionmart.ingest.grid import ROWS_PER_STRETCH
 from regionmart.ingest.rents import melt_rents
 from regionmart.operators import running
 from regionmart.operators.joins import lookup_join
+from regionmart.quality import listings
 from regionmart.storage.warehouse import Layer
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 ROWS = 160_000
 
@@ -75,3 +77,36 @@ def test_a_crowded_partition_is_written_by_many_tasks(warehouse, crowded):
     table.replace(crowded)
     assert len(table.read_partitions([(0,)]).inputFiles()) > 2
     assert len(table.read_partitions([(1,)]).inputFiles()) == 1
+
+
+@pytest.mark.parametrize("count", [20_000, 40_000])
+def test_more_sightings_are_validated_by_more_tasks(spark, monkeypatch, count):
+    monkeypatch.setattr(listings, "SIGHTINGS_PER_TASK", 2_000, raising=False)
+    # Listing 0 has all but 49 sightings, in a week that spans two months. Its first is in February.
+    once = spark.range(count).selectExpr(
+        "id AS sighting_id",
+        "if(id < 50, id, 0) AS listing_id",
+        "to_timestamp_ntz(if(id % 2 = 0, '2024-02-01', '2024-01-29')) AS seen_at",
+        "'North' AS region",
+        "'asking' AS price_method",
+        "id AS asking_price",
+        "3 AS bedrooms",
+        "DATE '2024-01-01' AS listed_on",
+    )
+    report = listings.validate_sightings(once.union(once))
+
+    by_id = r"hashpartitioning\((?:sighting|listing)_id#.*, (\d+)\), (\w+)"
+    tasks, origins = zip(*re.findall(by_id, physical_plan(report)))
+    assert min(map(int, tasks)) >= 2 * count / 2_000
+    # Spark merges the partitions of any other kind of shuffle.
+    assert set(origins) == {"REPARTITION_BY_NUM"}
+
+    half = count // 2
+    assert_same_rows(
+        [row[:4] for row in report.collect() if row.failed],
+        [
+            (202401, "once_per_week", half, half - 25),
+            (202402, "once_per_week", half, half - 25),
+            (202402, "price_positive", half, 1),
+        ],
+    )
