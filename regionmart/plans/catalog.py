@@ -15,9 +15,15 @@ from regionmart.models.staging import STAGING_MODELS
 from regionmart.operators.columns import stack
 from regionmart.plans.builds import build_layers
 from regionmart.plans.listings import merged_weeks
-from regionmart.plans.rent_updates import refreshed_mart, updated_series
-from regionmart.sources.tables import stream_table
+from regionmart.plans.rent_updates import (
+    RefreshableMart,
+    newest_updates,
+    refreshed_mart,
+    updated_series,
+)
+from regionmart.sources.tables import read_table, stream_table
 from regionmart.storage.parallel import run_together
+from regionmart.storage.scratch import cached
 from regionmart.storage.warehouse import Layer, Warehouse
 from regionmart.streaming.listings import ListingFacts
 
@@ -25,16 +31,25 @@ Relation = tuple[Layer, str]
 
 
 def publish_models(warehouse: Warehouse, data_dir: str) -> list[Relation]:
-    """Bring the built, merged and streamed models up to date, and publish each by name."""
+    """Bring the built, merged and streamed models up to date, and publish each by name.
+
+    The current mart starts as a copy of the built one, and takes the same updates as the series.
+    """
     spark, streamed = warehouse.spark, ListingFacts(warehouse)
-    series, mart, weekly, *_ = run_together(
-        spark,
-        partial(updated_series, warehouse, data_dir),
-        partial(refreshed_mart, warehouse, data_dir),
-        partial(merged_weeks, warehouse, data_dir),
-        partial(streamed.catch_up, stream_table(spark, data_dir, "listing_snapshots")),
-        partial(build_layers, warehouse, data_dir),
-    )
+
+    def build_and_refresh(offered: DataFrame) -> RefreshableMart:
+        build_layers(warehouse, data_dir)
+        built = warehouse.read(Layer.MARTS, MART)
+        return refreshed_mart(warehouse, data_dir, built=built, offered=offered)
+
+    with cached(newest_updates(read_table(spark, data_dir, "rental_updates"))) as offered:
+        series, mart, weekly, _ = run_together(
+            spark,
+            partial(updated_series, warehouse, data_dir, offered=offered),
+            partial(build_and_refresh, offered),
+            partial(merged_weeks, warehouse, data_dir),
+            partial(streamed.catch_up, stream_table(spark, data_dir, "listing_snapshots")),
+        )
     # A table that had nothing new to take in wasn't written, so this catalog may not know it yet.
     updated = {
         "rental_series": series.readings,
@@ -55,21 +70,23 @@ def data_dictionary(warehouse: Warehouse, relations: Iterable[Relation]) -> Data
     def entries(layer: Layer, name: str) -> DataFrame:
         qualified = warehouse.relation(layer, name)
         kind = "view" if catalog.getTable(qualified).tableType == "VIEW" else "table"
+        # Its schema holds the catalog's types and comments; `listColumns` would run Spark jobs.
+        rows = warehouse.spark.table(qualified)
         columns = (
             F.struct(
                 F.lit(name).alias("relation"),
                 F.lit(column.name).alias("column_name"),
                 F.lit(kind).alias("kind"),
-                F.lit(column.dataType).alias("data_type"),
+                F.lit(column.dataType.simpleString()).alias("data_type"),
                 F.lit(qualified).alias("qualified_name"),
-                F.lit(column.description).alias("description"),
+                F.lit(column.metadata.get("comment")).alias("description"),
                 F.count("*").alias("row_count"),
                 (F.count("*") - F.count(column.name)).alias("null_count"),
             )
-            for column in catalog.listColumns(qualified)
+            for column in rows.schema
             if column.name in MODEL_COLUMNS[name]
         )
-        counted = warehouse.spark.table(qualified).agg(F.array(*columns).alias("columns"))
+        counted = rows.agg(F.array(*columns).alias("columns"))
         return counted.select(F.inline("columns"))
 
     return stack(entries(*relation) for relation in relations)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from contextlib import nullcontext
 from datetime import date
 from functools import partial
 from itertools import batched
@@ -38,6 +39,11 @@ from regionmart.storage.scratch import cached, checkpointed
 from regionmart.storage.warehouse import Layer, Warehouse
 
 
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """For each region and month, the usable update that beats all others among `updates`."""
+    return latest(usable_readings(updates, UPDATE_ORDER), READING_KEY, UPDATE_ORDER)
+
+
 class RentSeries:
     """One stored reading per region and month, partitioned by month.
 
@@ -68,14 +74,18 @@ class RentSeries:
         own_values = self.ORDER[len(UPDATE_ORDER) :]
         self.readings.replace(latest(usable_readings(raw), READING_KEY, own_values))
 
-    def merge(self, updates: DataFrame) -> None:
-        """Merge a batch of updates into the months that it touches, and set unusable ones aside."""
+    def merge(self, updates: DataFrame, offered: DataFrame | None = None) -> None:
+        """Merge a batch of updates into the months that it touches, and set unusable ones aside.
+
+        A caller that already holds their `newest_updates` can pass them as `offered`.
+        """
+        usable = usable_readings(updates, UPDATE_ORDER) if offered is None else offered
         unusable = with_parsed(updates, reason=fault()).where("reason IS NOT NULL")
         newest = partial(upsert, keys=READING_KEY, order=self.ORDER)
         once_each = partial(upsert, keys=["update_id"], order=[])
         run_together(
             updates.sparkSession,
-            partial(self.readings.merge, usable_readings(updates, UPDATE_ORDER), newest),
+            partial(self.readings.merge, usable, newest),
             partial(self.quarantine.merge, unusable, once_each),
         )
 
@@ -92,16 +102,19 @@ class RefreshableMart:
             ["date_id"],
         )
 
-    def rebuild(self, rents: DataFrame) -> None:
-        """Start again from the staged rent rows."""
-        mart = affordability(rents, self.rates, self.consents)
+    def rebuild(self, rents: DataFrame, built: DataFrame | None = None) -> None:
+        """Start again from the staged rent rows, or from the mart already `built` from them."""
+        mart = affordability(rents, self.rates, self.consents) if built is None else built
         self.table.replace(mart.withColumn("date_id", date_id_of("period")))
 
-    def refresh(self, updates: DataFrame) -> None:
-        """Replace the rows of each region and month that an update beats; other months stay."""
+    def refresh(self, updates: DataFrame, offered: DataFrame | None = None) -> None:
+        """Replace the rows of each region and month that an update beats; other months stay.
+
+        A caller that already holds their `newest_updates` can pass them as `offered`.
+        """
         self.table.recover()
-        usable = usable_readings(updates, UPDATE_ORDER)
-        with cached(latest(usable, READING_KEY, UPDATE_ORDER)) as offered:
+        held = cached(newest_updates(updates)) if offered is None else nullcontext(offered)
+        with held as offered:
             stored = self.table.read_partitions(self.table.partitions_of(offered))
             updated = stored.where("update_id IS NOT NULL")
             winners = checkpointed(newer_than(offered, updated, READING_KEY, UPDATE_ORDER))
@@ -117,6 +130,8 @@ class RefreshableMart:
 def arrival_batches(rows: DataFrame, batches: int, arrived: str = "landed_at") -> list[DataFrame]:
     """All rows, cut by the day they `arrived` into consecutive batches of about as many days."""
     day = F.unix_date(day_of(arrived))
+    if batches == 1:
+        return [] if rows.where(day.isNotNull()).isEmpty() else [rows]
     days = sorted(row[0] for row in rows.select(day).distinct().collect())
     size = max(math.ceil(len(days) / batches), 1)
     return [rows.where(day.between(part[0], part[-1])) for part in batched(days, size)]
@@ -128,28 +143,42 @@ def updated_series(
     since: date | None = None,
     rebuild: bool = False,
     batches: int = 1,
+    offered: DataFrame | None = None,
 ) -> RentSeries:
-    """The warehouse's rent series, built if need be, with a data folder's updates merged in."""
+    """The warehouse's rent series, built if need be, with a data folder's updates merged in.
+
+    `offered` may give the folder's `newest_updates`, which saves parsing the usable ones again.
+    """
     series = RentSeries(warehouse)
     if rebuild or not series.readings.is_built():
         series.rebuild(read_table(warehouse.spark, data_dir, "raw_rental_index"))
         since = None
     updates = landed_since(read_table(warehouse.spark, data_dir, "rental_updates"), since)
     for batch in arrival_batches(updates, batches):
-        series.merge(batch)
+        series.merge(batch, offered)
     return series
 
 
 def refreshed_mart(
-    warehouse: Warehouse, data_dir: str, since: date | None = None, rebuild: bool = False
+    warehouse: Warehouse,
+    data_dir: str,
+    since: date | None = None,
+    rebuild: bool = False,
+    built: DataFrame | None = None,
+    offered: DataFrame | None = None,
 ) -> RefreshableMart:
-    """The warehouse's current mart, built if need be, with a data folder's updates applied."""
+    """The warehouse's current mart, built if need be, with a data folder's updates applied.
+
+    `built` may give the mart of the folder's raw tables, and `offered` the folder's
+    `newest_updates`, which saves computing them again.
+    """
     rents, rates, consents = (model.read(warehouse.spark, data_dir) for model in STAGING_MODELS)
     mart = RefreshableMart(warehouse, rates, consents)
     if rebuild or not mart.table.is_built():
-        mart.rebuild(rents)
+        mart.rebuild(rents, built)
         since = None
-    mart.refresh(landed_since(read_table(warehouse.spark, data_dir, "rental_updates"), since))
+    updates = landed_since(read_table(warehouse.spark, data_dir, "rental_updates"), since)
+    mart.refresh(updates, offered)
     return mart
 
 

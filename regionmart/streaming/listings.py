@@ -114,9 +114,14 @@ class ListingFacts(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         newest = partial(upsert, keys=["listing_id", "date_id"], order=SIGHTING_ORDER)
-        with cached(batch):
-            months = self.counted.partitions_of(batch)
-            self.counted.merge(batch, newest, months)
+        if self.counted.exists():
+            with cached(batch):
+                months = self.counted.partitions_of(batch)
+                self.counted.merge(batch, newest, months)
+        else:
+            # The first batch is read only once: its months are all that the table then has.
+            self.counted.merge(batch, newest)
+            months = self.counted.partitions()
         self.facts.replace_partitions(summarise_listings(self.counted.read_partitions(months)))
 
     def result(self) -> DataFrame:

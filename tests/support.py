@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from regionmart.operators.columns import struct_of
@@ -110,6 +110,19 @@ def physical_plan(rows: DataFrame) -> str:
     return utilities.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """The path and plan of each write in the enclosed block, in the order in which they begin."""
+    plans = []
+
+    def note_and_write(writer, path, write=DataFrameWriter.parquet) -> None:
+        plans.append((path.rstrip("/"), physical_plan(writer._df)))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans
+
+
 def file_stamps(folder: Path | str) -> dict[str, int]:
     """The data files under a folder with their times, to tell whether they were rewritten."""
     root = Path(str(folder).removeprefix("file:"))

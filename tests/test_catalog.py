@@ -10,7 +10,7 @@ from regionmart.errors import MissingRelationError
 from regionmart.models.affordability import MART
 from regionmart.models.staging import STAGING_MODELS
 from regionmart.plans.builds import build_layers
-from regionmart.plans.catalog import warehouse_catalog
+from regionmart.plans.catalog import data_dictionary, publish_models, warehouse_catalog
 from regionmart.plans.ingest import IngestRun
 from regionmart.plans.listings import listings_merge
 from regionmart.plans.raw_load import LOAD_OUTCOMES, create_raw_tables, load_audit, load_run
@@ -21,7 +21,15 @@ from regionmart.storage.warehouse import Layer
 from regionmart.streaming.listings import stream_fact_listings
 from regionmart.vocabulary import RATES, RENTS
 from tests.builders import landed_file, rate_sheets, rent, rent_sheet, response, sighting, update
-from tests.support import add_file, assert_same_rows, data_folder, file_stamps, query
+from tests.support import (
+    add_file,
+    assert_same_rows,
+    data_folder,
+    file_stamps,
+    query,
+    specified_rows,
+    written_plans,
+)
 
 # The job whose SQL states each updated table.
 KEPT_BY = {
@@ -91,6 +99,41 @@ def test_the_dictionary_counts_what_each_models_sql_states(spark, request, table
         assert (entry.column_name, entry.data_type) in spark.table(entry.qualified_name).dtypes
 
 
+def test_models_share_the_mart_and_the_updates_and_hold_what_their_sql_states(warehouse, odd_dir):
+    with written_plans() as plans:
+        publish_models(warehouse, odd_dir)
+
+    def first_plan(folder: str) -> str:
+        return next(plan for path, plan in plans if path.endswith(folder))
+
+    assert "Join" not in first_plan("mart_affordability_current")
+    assert "InMemoryTableScan" in first_plan("rental_series.staged/rows")
+    for relation, job in KEPT_BY.items():
+        columns, expected = specified_rows(job, odd_dir)
+        assert_same_rows(warehouse.read(Layer.MARTS, relation).select(columns), expected)
+
+
+def test_types_and_descriptions_come_from_the_catalog_without_a_job(spark, warehouse, empty_dir):
+    build_layers(warehouse, empty_dir)
+    relations = [(Layer.STAGING, model.name) for model in STAGING_MODELS] + [(Layer.MARTS, MART)]
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", warehouse.name)
+    try:
+        dictionary = data_dictionary(warehouse, relations)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    assert_same_rows(
+        dictionary.select("relation", "column_name", "data_type", "description"),
+        [
+            (name, column.name, column.dataType, column.description)
+            for layer, name in relations
+            for column in spark.catalog.listColumns(warehouse.relation(layer, name))
+        ],
+    )
+    assert context.statusTracker().getJobIdsForGroup(warehouse.name) == []
+
+
 def test_published_names_follow_updates_and_keep_their_descriptions(spark, warehouse, tmp_path):
     data_dir = data_folder(tmp_path / "data")
     before = warehouse_catalog(spark, data_dir, warehouse.location).collect()

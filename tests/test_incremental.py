@@ -50,6 +50,15 @@ def test_batches_hold_every_update_once_whenever_it_landed(spark):
     assert [[row.update_id for row in batch.collect()] for batch in batches] == [[0, 1], [2, 3, 4]]
 
 
+def test_a_single_batch_is_not_cut_by_day_and_there_is_none_without_arrivals(spark):
+    landed = [update(1, "2025-10-01", "2025-07-01", None, None, None)] * 2
+    updates = frame(spark, "rental_updates", landed)
+    (batch,) = rent_updates.arrival_batches(updates, 1)
+    assert batch.sameSemantics(updates)
+    for rows in ([], [{"update_id": 1}]):
+        assert rent_updates.arrival_batches(frame(spark, "rental_updates", rows), 1) == []
+
+
 def test_a_stopped_refresh_can_be_rerun_and_rewrites_only_touched_months(spark, warehouse, odd_dir):
     rents, rates, consents = (model.read(spark, odd_dir) for model in STAGING_MODELS)
     updates = read_table(spark, odd_dir, "rental_updates")

@@ -22,6 +22,7 @@ from tests.support import (
     file_stamps,
     frame,
     losing_cached_rows,
+    written_plans,
 )
 
 CACHING_UNSEEN_ROWS = [
@@ -95,6 +96,17 @@ def test_a_running_stream_keeps_the_fact_current(spark, warehouse, tmp_path):
         running.stop()
 
 
+def test_the_first_batch_of_the_fact_is_stored_without_being_cached(warehouse):
+    facts = listings.ListingFacts(warehouse)
+    twice = [sighting(1, 1, "2024-01-01")] * 2
+    undated = sighting(2, 2, "2024-01-01", seen_at=None)
+    unlocated = sighting(3, 3, "2024-02-01", region=None)
+    with written_plans() as plans:
+        feed(facts, "listing_snapshots", [*twice, undated, unlocated])
+    assert [path for path, plan in plans if "InMemoryTableScan" in plan] == []
+    assert_same_rows(facts.result().select("date_id", "num_listings"), [(202401, 1), (None, 0)])
+
+
 def test_a_late_sighting_joins_two_spells(warehouse):
     spells = listings.ListingSpells(warehouse)
     first, last = sighting(1, 1, "2024-01-01", None), sighting(3, 1, "2024-02-20", 300)
