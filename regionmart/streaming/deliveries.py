stream_weekly_listings: shuffle whole sightings once

Symptom: Keeping the weekly figures shuffled about six times the size of the sightings read.
Evidence: On 0.04 GB, nearly every sighting crossed four wide shuffles: 65 MB to drop redeliveries, 70 MB to lay out the log, and 72 and 51 MB for the distinct count of listings.
Fix: Send whole rows through one shuffle only. A backlog is sorted by range, which both finds its copies and lays out the log. Listings are counted as sightings less the surplus of those seen more than once, so only keys are shuffled by listing.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 210 -> 209 s, shuffle 2.98 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.87 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 470 -> 336 MB; at 6 GB of input CPU 879 -> 705 s, shuffle 18.07 -> 7.72 GB, spill 1.66 -> 1.05 GB, read 4.39 -> 5.46 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 906 -> 973 MB; with hot keys, at 1 GB of input CPU 215 -> 200 s, shuffle 2.89 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.86 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 470 -> 336 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regionmart.storage.table import Partition
@@ -22,18 +22,35 @@ class DeliveryLog:
             Layer.AUDIT, name, f"{columns}, batch_id bigint", [period, "batch_id"], published=False
         )
 
-    def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def accept(self, batch: DataFrame, batch_id: int) -> None:
+        """Record a batch's unseen rows, for a stream that has no other use for them.
+
+        The first batch, which holds the backlog, is joined to nothing. One sort then both finds its
+        copies and lays it out by period, so it needn't be shuffled again to be written.
+        """
+        is_first = not self.table.exists()
+        self.record(self.unseen(batch, batch_id, sort=is_first), batch_id, shuffle=not is_first)
+
+    def unseen(self, batch: DataFrame, batch_id: int, sort: bool = False) -> DataFrame:
         """One copy of each row that no earlier batch accepted. A replay gets the same rows."""
-        once_each = batch.distinct()
+        once_each = self._sorted_distinct(batch) if sort else batch.distinct()
         if not self.table.exists():
             return once_each
         periods = batch.select(self.period).distinct().collect()
         earlier = self.table.read_partitions(periods).where(F.col("batch_id") < batch_id)
         return once_each.join(earlier, self.id_column, "left_anti")
 
-    def record(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)))
+    def record(self, rows: DataFrame, batch_id: int, shuffle: bool = True) -> None:
+        self.table.replace_partitions(rows.withColumn("batch_id", F.lit(batch_id)), shuffle)
 
     def periods_added_to(self, batch_id: int) -> list[Partition]:
         """The periods in which a batch has recorded rows."""
         return [(period,) for period, _ in self.table.partitions(batch_id=batch_id)]
+
+    def _sorted_distinct(self, rows: DataFrame) -> DataFrame:
+        """The distinct rows by period and id. Ranges spread a crowded period over many tasks."""
+        order = [self.period, self.id_column, *rows.drop(self.period, self.id_column).columns]
+        # Unlike `distinct`, this holds no hash tables beside the sort that the write needs anyway.
+        copy = F.row_number().over(Window.partitionBy(*order).orderBy(self.id_column))
+        numbered = rows.repartitionByRange(*order).withColumn("_copy", copy)
+        return numbered.where("_copy = 1").drop("_copy")

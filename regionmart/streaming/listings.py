@@ -164,22 +164,39 @@ class WeeklyFigures(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         log = self.sightings
-        log.record(log.unseen(batch, batch_id), batch_id)
-        self.figures.replace_partitions(
-            log.table.read_partitions(log.periods_added_to(batch_id))
-            .groupBy("date_id", "week_start", "region")
+        log.accept(batch, batch_id)
+        logged = log.table.read_partitions(log.periods_added_to(batch_id))
+        self.figures.replace_partitions(self._recount(logged))
+
+    def result(self) -> DataFrame:
+        return self.figures.read().drop("date_id")
+
+    def _recount(self, logged: DataFrame) -> DataFrame:
+        """The figures of each week and region. Its listings are its sightings less the surplus.
+
+        A distinct count would carry all figures through a shuffle by listing. This way only keys
+        go through it, and only the listings that were seen more than once go any further.
+        """
+        counts_as = F.isnotnull("listing_id").cast("int")
+        surplus = (
+            logged.groupBy("week_start", "region", "listing_id")
+            .agg((F.count("*") - counts_as).alias("surplus"))
+            .where("surplus > 0")
+        )
+        sightings = F.count_if(F.isnull("surplus"))
+        return (
+            stack([logged, surplus])
+            .groupBy("week_start", "region")
             .agg(
-                F.count("*").alias("sightings"),
-                F.count_distinct("listing_id").alias("active_listings"),
+                sightings.alias("sightings"),
+                (sightings - F.zeroifnull(F.sum("surplus"))).alias("active_listings"),
                 F.min("price").alias("min_price"),
                 F.max("price").alias("max_price"),
                 F.count_if("is_late").alias("late_sightings"),
             )
+            .withColumn("date_id", date_id_of("week_start"))
         )
 
-    def result(self) -> DataFrame:
-        return self.figures.read().drop("date_id")
-
 
 class ListingSpells(StreamJob):
     """Folds new sightings into the stored spells, which may lengthen one or join several.

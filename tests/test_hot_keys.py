@@ -15,6 +15,7 @@ from regionmart.operators import running
 from regionmart.operators.joins import lookup_join
 from regionmart.quality import listings
 from regionmart.storage.warehouse import Layer
+from regionmart.streaming.deliveries import DeliveryLog
 from tests.support import assert_same_rows, physical_plan
 
 ROWS = 160_000
@@ -79,6 +80,14 @@ def test_a_crowded_partition_is_written_by_many_tasks(warehouse, crowded):
     assert len(table.read_partitions([(1,)]).inputFiles()) == 1
 
 
+def test_a_crowded_period_of_a_backlog_is_logged_by_many_tasks(warehouse, crowded):
+    log = DeliveryLog(warehouse, "crowded", "id bigint, key bigint", id_column="id", period="key")
+    log.accept(crowded.union(crowded), 0)
+    assert log.table.read().count() == ROWS
+    assert len(log.table.read_partitions([(0,)]).inputFiles()) > 2
+    assert len(log.table.read_partitions([(1,)]).inputFiles()) == 1
+
+
 @pytest.mark.parametrize("count", [20_000, 40_000])
 def test_more_sightings_are_validated_by_more_tasks(spark, monkeypatch, count):
     monkeypatch.setattr(listings, "SIGHTINGS_PER_TASK", 2_000, raising=False)

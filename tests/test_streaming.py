@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import partial
 from random import Random
 from unittest import mock
@@ -12,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from regionmart.sources.tables import read_table, stream_table
 from regionmart.streaming import listings, rents
 from regionmart.vocabulary import RENTS
-from tests.builders import landed_file, rent_sheet, response, sighting, update
+from tests.builders import day, landed_file, moment, rent_sheet, response, sighting, update
 from tests.support import (
     Stop,
     add_file,
@@ -107,6 +108,42 @@ def test_the_first_batch_of_the_fact_is_stored_without_being_cached(warehouse):
     assert_same_rows(facts.result().select("date_id", "num_listings"), [(202401, 1), (None, 0)])
 
 
+def test_a_backlog_is_logged_with_one_shuffle_and_only_keys_are_shuffled_by_listing(warehouse):
+    weekly = listings.WeeklyFigures(warehouse)
+    with written_plans() as plans:
+        feed(weekly, "listing_snapshots", [sighting(n, n, f"2024-0{n}-15") for n in (1, 2, 3)])
+    (_, log), (_, figures) = plans
+    assert len(re.findall(r"\) Exchange\n", log)) == 1
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", figures)
+    (by_listing,) = (columns for columns in shuffled if "listing_id" in columns)
+    assert set(re.findall(r"(\w+)#", by_listing)) == {"week_start", "region", "listing_id", "count"}
+
+
+@pytest.mark.parametrize("earlier_batches", [[], [[]]])
+def test_weekly_figures_of_copies_nulls_and_listings_seen_twice(warehouse, earlier_batches):
+    weekly = listings.WeeklyFigures(warehouse)
+    rows = [
+        sighting(1, 1, "2024-01-29", 300),
+        sighting(2, 1, "2024-02-01", None, received_at=moment("2024-02-09")),
+        sighting(3, 2, "2024-01-30", 0, received_at=None),
+        # An id that is used again with other values is no copy.
+        sighting(3, 3, "2024-01-30", 700),
+        sighting(4, None, "2024-01-30"),
+        sighting(5, 1, "2024-01-30", None, region="South"),
+        sighting(6, 1, "2024-01-30", region=None),
+        sighting(7, None, "2024-01-30", seen_at=None),
+    ]
+    feed(weekly, "listing_snapshots", *earlier_batches, rows * 2, rows[:2])
+    assert_same_rows(
+        weekly.result(),
+        [
+            (day("2024-01-29"), "NORTH", 5, 3, 300, 700, 1),
+            (day("2024-01-29"), "SOUTH", 1, 1, None, None, 0),
+            (None, "NORTH", 1, 0, 500, 500, 0),
+        ],
+    )
+
+
 def test_a_late_sighting_joins_two_spells(warehouse):
     spells = listings.ListingSpells(warehouse)
     first, last = sighting(1, 1, "2024-01-01", None), sighting(3, 1, "2024-02-20", 300)
