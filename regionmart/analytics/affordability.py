@@ -16,7 +16,7 @@ from regionmart.models.staging import STAGED_CONSENTS, STAGED_RATES
 from regionmart.models.star import benchmark_rates, fact_mortgage
 from regionmart.operators.columns import single_row, stack
 from regionmart.operators.joins import as_of_join
-from regionmart.operators.series import MONTH, in_month_order, months_away
+from regionmart.operators.series import BY_REGION, MONTH, in_month_order, months_away, numbered
 from regionmart.operators.subtotals import subtotals
 from regionmart.storage.scratch import checkpointed
 from regionmart.vocabulary import HIGH_PRESSURE, LOW_PRESSURE, MODERATE_PRESSURE
@@ -118,9 +118,11 @@ def band_spells(
 ) -> DataFrame:
     """The longest runs of consecutive months that a region spends in one pressure band."""
     band = rules.pressure(F.round("yoy_change_pct", 6), F.col("all_dwellings"))
+    # The month number follows from `date_id`, so it is left out of the windows' shuffle.
+    by_region = numbered(monthly.drop(MONTH).repartition(*BY_REGION))
     # Staged consents have one row for each of at most 99 years.
     banded = (
-        with_changes(monthly)
+        with_changes(by_region)
         .where("yoy_change_pct IS NOT NULL")
         .join(F.broadcast(consents), year_of() == F.col("consent_year"), "left")
         .select("region", "date_id", MONTH, "yoy_change_pct", band.alias("supply_pressure"))

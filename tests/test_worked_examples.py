@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from itertools import count
 from random import Random
 from unittest import mock
@@ -33,7 +34,7 @@ from tests.builders import (
     sheet,
     sighting,
 )
-from tests.support import assert_same_rows, data_folder, frame
+from tests.support import assert_same_rows, data_folder, frame, physical_plan
 
 JANUARY, FEBRUARY, MARCH = "2024-01-31", "2024-02-29", "2024-03-31"
 HIGH, MODERATE, LOW = "High Pressure", "Moderate Pressure", "Low Pressure"
@@ -456,6 +457,30 @@ def test_a_spell_of_pressure_ends_at_another_band_or_a_missing_month(run):
     )
 
 
+def test_spells_average_repeated_readings_and_skip_unusable_ones(run):
+    rents = [
+        rent("North", "2023-01-31", 100),
+        *[rent("North", JANUARY, 100)] * 2,
+        rent(" north ", "2024-01-01", 118),
+        rent("North", JANUARY, 0),
+        rent("North", JANUARY, None),
+        rent("North", None, 500),
+        rent(None, "2023-01-31", 100),
+        rent(None, JANUARY, 500),
+    ]
+    assert_same_rows(
+        run("pressure_spells", raw_rental_index=rents),
+        [("NORTH", 202401, 202401, 1, MODERATE, 6.0, None)],
+    )
+    assert run("pressure_spells").collect() == []
+
+
+def test_spells_shuffle_only_the_month_and_its_index_by_region(run):
+    plan = physical_plan(run("pressure_spells", **GROWING_RENTS))
+    (shuffled,) = re.findall(r"Input (.*)\nArguments: hashpartitioning\(region#\d+, \d+\)", plan)
+    assert re.findall(r"(\w+)#", shuffled) == ["region", "date_id", "rental_price_index"]
+
+
 def test_one_published_change_puts_faster_and_slower_months_in_the_wrong_band(run):
     audit = run("annual_change_audit", **GROWING_RENTS)
     assert_same_rows(audit, [("NORTH", 5, 3, 2.0, 202406, 2.0)])
